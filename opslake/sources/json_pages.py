@@ -1,0 +1,92 @@
+"""Landed API responses, unpacked into one row for each record."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from opslake.functions.arrays import using
+from opslake.operators.frames import with_computed
+
+# Records apply in the order in which their pages landed, and within a page from first to last.
+PAGE_ORDER = ("page_id", "record_no")
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+
+def parse_complete(text: Column, data_type: str) -> Column:
+    """The JSON text as that type, or null unless the text is one complete document.
+
+    Spark's parser salvages the start of a cut-off text and ignores anything after the end of a
+    document. Wrapping the text in an outer object exposes both.
+    """
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    schema = f"document {data_type}, complete boolean, corrupt string"
+    return using(
+        F.from_json(wrapped, schema, _STRICT),
+        lambda outer: F.when(outer["complete"] & outer["corrupt"].isNull(), outer["document"]),
+    )
+
+
+def odata_records(pages: DataFrame, entity: str, *, keep_raw: bool = False) -> DataFrame:
+    """The records in OData responses for one entity. See ``page_records``."""
+    return page_records(pages.where(F.col("entity") == entity), "value", keep_raw=keep_raw)
+
+
+def helpdesk_records(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
+    """The tickets in helpdesk responses. See ``page_records``."""
+    return page_records(pages, "requests", keep_raw=keep_raw)
+
+
+def rpc_records(pages: DataFrame, method: str) -> DataFrame:
+    """The records in JSON-RPC responses to one method. See ``page_records``."""
+    return page_records(pages.where(F.col("rpc_method") == method), "result", error_voids=True)
+
+
+def page_records(
+    pages: DataFrame, member: str, *, keep_raw: bool = False, error_voids: bool = False
+) -> DataFrame:
+    """Unpack the list that each page's ``body`` holds under ``member``.
+
+    Each record gives a row with its page's ``page_id`` and ``fetched_at``, its ``record_no`` from
+    1 and the parsed ``record``. A page that is no complete JSON, or has no such list, gives a
+    single refused row instead.
+
+    Args:
+        pages: Landed responses.
+        member: The name of the list.
+        keep_raw: Fill ``raw`` with each record's own text, at the cost of a second parse.
+        error_voids: A page with an ``error`` member is refused even if it has the list.
+    """
+    envelope = f"struct<{member}:array<variant>,error:variant>"
+    parsed = with_computed(pages, "page", parse_complete(F.col("body"), envelope))
+    page = F.col("page")
+    failed = page[member].isNull()
+    if error_voids:
+        failed |= page["error"].isNotNull()
+    reason = F.when(page.isNull(), "unreadable_page").when(failed, "error_page")
+    texts = F.array().cast("array<string>")
+    if keep_raw:
+        texts = F.from_json("body", f"{member} array<string>")[member]
+    items = F.arrays_zip(page[member], texts).cast("array<struct<record:variant,raw:string>>")
+
+    unpacked = parsed.select(
+        "page_id",
+        "fetched_at",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("body")).alias("refused_body"),
+        F.when(reason.isNull(), items).alias("items"),
+    ).select("*", F.posexplode_outer("items").alias("index", "item"))
+    return unpacked.where(F.col("index").isNotNull() | F.col("reason").isNotNull()).select(
+        "page_id",
+        (F.col("index") + 1).alias("record_no"),
+        "fetched_at",
+        "item.record",
+        "item.raw",
+        "reason",
+        F.coalesce("refused_body", F.to_json("item.record")).alias("payload"),
+    )
