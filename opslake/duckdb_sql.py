@@ -2,6 +2,7 @@
 
 Each statement is a file in the ``sql`` folder beside its job, named for what it computes. It
 reads the raw feeds as views, and the other statements that its ``-- uses:`` lines name.
+The connection's time zone must be UTC.
 """
 
 from __future__ import annotations

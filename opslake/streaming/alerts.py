@@ -15,8 +15,7 @@ from opslake.plans.loading import LandingPlace, StorePlace, places
 from opslake.session import checkpointed
 from opslake.sources.landing import MONITOR_PROBLEMS
 from opslake.sources.store import Store
-from opslake.streaming.consumers import Messages, message_stream
-from opslake.streaming.runner import run_stream
+from opslake.streaming.runner import Messages, message_stream, run_stream
 from opslake.tables import ACTIVE_ALERT_COUNTS, ACTIVE_ALERTS, DISASTER_OUTBOX, PROBLEMS
 
 

@@ -34,14 +34,12 @@ from opslake.session import concurrently
 from opslake.sources import files
 from opslake.sources.landing import TICKET_PAGES, TOPIC_MESSAGES, Landing
 from opslake.sources.store import Store
-from opslake.streaming.runner import run_stream
+from opslake.streaming.runner import Messages, message_stream, run_stream
 from opslake.tables import Table
 from opslake.topics import Topic
 
 log = logging.getLogger(__name__)
 
-Messages = LandingPlace | DataFrame
-
 _DIRECTORY_STATE = Table(
     "directory_state",
     """topic string, entity_key string, distinguished_name string, description string, ou string,
@@ -65,14 +63,7 @@ _TICKET_STATE = """
 """.split()
 
 
-def message_stream(spark: SparkSession, messages: Messages) -> DataFrame:
-    """The stream of a landing folder's messages, or the stream given."""
-    if isinstance(messages, DataFrame):
-        return messages
-    return Landing.at(spark, messages).stream(TOPIC_MESSAGES)
-
-
-def for_each_checked_batch(
+def _run_checked(
     messages: Messages,
     store: Store,
     name: str,
@@ -119,7 +110,7 @@ def consume(
         applied.update(arrived)
         log.info("messages applied so far: %s", dict(applied))
 
-    for_each_checked_batch(messages, store, name, chosen, apply_batch, follow)
+    _run_checked(messages, store, name, chosen, apply_batch, follow)
     return dict(applied)
 
 
@@ -197,7 +188,7 @@ def message_rejects(
         writes = [partial(store.upsert, table, part(checked)) for table, part in outputs.items()]
         concurrently(spark, writes)
 
-    for_each_checked_batch(messages, store, "message_rejects", topics.CONSUMED, apply_batch, follow)
+    _run_checked(messages, store, "message_rejects", topics.CONSUMED, apply_batch, follow)
     store.ensure(quarantine)
     return store.read(quarantine)
 

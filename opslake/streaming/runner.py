@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from opslake.sources.landing import TOPIC_MESSAGES, Landing
 from opslake.sources.store import Store
 
+Messages = str | Landing | DataFrame
+
 FOLLOW_INTERVAL = "5 seconds"
 
 
+def message_stream(spark: SparkSession, messages: Messages) -> DataFrame:
+    """The stream of a landing folder's messages, or the stream given."""
+    if isinstance(messages, DataFrame):
+        return messages
+    return Landing.at(spark, messages).stream(TOPIC_MESSAGES)
+
+
 def run_stream(
     rows: DataFrame,
     store: Store,
