@@ -17,7 +17,7 @@ from opslake.functions.arrays import first_where
 from opslake.functions.text import is_any_case, label, stripped
 from opslake.functions.times import from_sheet_date
 from opslake.operators.merge import first_rows
-from opslake.tables import LAPTOPS, OTHER_ASSETS
+from opslake.tables import LAPTOPS, OTHER_ASSETS, Table
 
 POSITION = ("workbook", "sheet", "row_no")
 DELIVERED, STOCK, MAINTENANCE, DONATED = "Delivered", "Stock", "Maintenance", "Donated"
@@ -124,7 +124,7 @@ def laptop_register(rows: DataFrame, sheets: Mapping[str, Layout] = LAPTOP_SHEET
     rank = label("sheet", {name: index for index, name in enumerate(sheets)})
     records = laptop_records(rows, sheets).withColumn("rank", rank)
     register = first_rows(records, ["asset_tag", "serial_number"], ["rank", "workbook", "row_no"])
-    return _without_spelled_nulls(register.drop("rank"))
+    return register.select(*_without_spelled_nulls(LAPTOPS))
 
 
 def other_assets(rows: DataFrame, sheets: Mapping[str, Layout] = OTHER_SHEETS) -> DataFrame:
@@ -132,7 +132,7 @@ def other_assets(rows: DataFrame, sheets: Mapping[str, Layout] = OTHER_SHEETS) -
     fields = [name for name in OTHER_ASSETS.names if name not in POSITION]
     records = read_fields(rows, sheets, fields)
     typed = records.withColumn("asset_type", F.coalesce("asset_type", "kind"))
-    return _without_spelled_nulls(typed.select(*OTHER_ASSETS.names))
+    return typed.select(*_without_spelled_nulls(OTHER_ASSETS))
 
 
 def read_fields(rows: DataFrame, sheets: Mapping[str, Layout], fields: list[str]) -> DataFrame:
@@ -142,7 +142,10 @@ def read_fields(rows: DataFrame, sheets: Mapping[str, Layout], fields: list[str]
     by priority and then from left to right. Headers are resolved to positions once for each sheet.
     """
     rows = rows.where(F.col("sheet").isin(*sheets))
-    rows = rows.withColumn("block", F.shiftright("row_no", _BLOCK_BITS))
+    # The join below implies this filter. Stating it lets both of its sides share one scan.
+    rows = rows.where("workbook IS NOT NULL AND sheet IS NOT NULL AND row_no IS NOT NULL")
+    block = ["workbook", "sheet", "block"]
+    rows = rows.withColumn("block", F.shiftright("row_no", _BLOCK_BITS)).repartition(*block)
     headers = rows.groupBy("workbook", "sheet").agg(
         F.min("row_no").alias("header_row_no"),
         F.min_by("cells", "row_no").alias("header"),
@@ -156,7 +159,7 @@ def read_fields(rows: DataFrame, sheets: Mapping[str, Layout], fields: list[str]
         "blocks",
     ).withColumn("block", F.explode_outer("blocks"))
     layouts = layouts.withColumn("positions", _positions(sheets, fields))
-    below_header = rows.join(layouts, ["workbook", "sheet", "block"]).where("row_no > header_row_no")
+    below_header = rows.join(layouts, block).where("row_no > header_row_no")
     return below_header.select(
         *POSITION,
         label("sheet", {name: layout.kind for name, layout in sheets.items()}).alias("kind"),
@@ -210,8 +213,12 @@ def _typed_laptop_fields() -> dict[str, Column]:
     }
 
 
-def _without_spelled_nulls(records: DataFrame) -> DataFrame:
-    texts = [name for name, kind in records.dtypes if kind == "string" and name not in POSITION]
-    return records.withColumns(
-        {name: F.when(F.lower(name) != "null", F.col(name)) for name in texts}
-    )
+@cache
+def _without_spelled_nulls(table: Table) -> list[Column]:
+    """The table's columns, with a real null wherever a field holds the word."""
+    return [
+        F.when(F.lower(name) != "null", F.col(name)).alias(name)
+        if kind == "string" and name not in POSITION
+        else F.col(name)
+        for name, kind in table.types.items()
+    ]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from enum import IntEnum
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +41,27 @@ def conform(rows: DataFrame, table: Table, columns: Sequence[str] | None = None)
 
     Missing columns get their defaults. Rows without positions count as older than every change.
     """
-    present, types = dict(rows.dtypes), stored_types(table)
+    return rows.select(*_conformed(tuple(rows.dtypes), table, tuple(columns or ())))
 
-    def column(name: str, data_type: str) -> Column | str:
-        if present.get(name) == data_type:
-            return name
+
+@cache
+def _conformed(
+    dtypes: tuple[tuple[str, str], ...], table: Table, columns: tuple[str, ...]
+) -> list[Column]:
+    present, types = dict(dtypes), stored_types(table)
+
+    def column(name: str) -> Column:
+        if present.get(name) == types[name]:
+            return F.col(name)
         if name in present:
             value = F.col(name)
         elif name in (FIRST, LAST):
             value = _position(Route.SEEDED, {})
         else:
             value = F.lit(table.defaults.get(name))
-        return value.cast(data_type).alias(name)
+        return value.cast(types[name]).alias(name)
 
-    return rows.select(*(column(name, types[name]) for name in columns or types))
+    return [column(name) for name in columns or types]
 
 
 def current_state(changes: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
@@ -61,11 +69,10 @@ def current_state(changes: DataFrame, table: Table, order: Sequence[str]) -> Dat
 
     Each column has an aggregate of its own, so Spark computes only those that a query uses.
     """
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     kept, updated, summed = _split_columns(changes, table)
     merged = changes.groupBy(*table.keys).agg(
-        *(F.min_by(name, position).alias(name) for name in kept),
-        *(F.max_by(name, position).alias(name) for name in updated),
+        *(_picked("min_by", name, *order) for name in kept),
+        *(_picked("max_by", name, *order) for name in updated),
         *(F.sum(name).alias(name) for name in summed),
     )
     return _without_outdated_placeholders(merged, table)
@@ -117,20 +124,27 @@ def overlay(target: DataFrame, reduced: DataFrame, table: Table) -> DataFrame:
     return conform(target.join(changed, same_key, "left_anti"), table).unionByName(touched)
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row, whole. Null is a key like any other."""
-    return _one_row_per_key(rows, keys, order, F.min_by)
+    return _one_row_per_key(rows, keys, order, "min_by")
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row, whole. Null is a key like any other."""
-    return _one_row_per_key(rows, keys, order, F.max_by)
+    return _one_row_per_key(rows, keys, order, "max_by")
+
+
+def _one_row_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str
+) -> DataFrame:
+    picked = [_picked(function, name, *order) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picked)
 
 
-def _one_row_per_key(rows, keys, order, pick) -> DataFrame:
-    position = F.struct(*order) if len(order) > 1 else order[0]
-    picked = [pick(name, position).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+@cache
+def _picked(function: str, column: str, *order: str) -> Column:
+    position = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
+    return F.expr(f"{function}(`{column}`, {position}) AS `{column}`")
 
 
 def _position(route: Route, order: Mapping[str, str]) -> Column:

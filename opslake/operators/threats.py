@@ -108,8 +108,6 @@ def _records(
 
     sheets = with_computed(sheets, "records", F.filter("rows", is_record))
     sheets = refuse(sheets, F.get("records", 0).isNull(), "no_records")
-    # The report's text is dropped here unless it is refused, or every record would carry it.
-    sheets = sheets.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     rows = sheets.select("report_id", "reason", "payload", "positions", F.inline_outer("records"))
     account = F.try_element_at("cells", account_position)
     username = F.lower(F.substr(account, F.instr(account, "\\") + 1))

@@ -10,8 +10,8 @@ from opslake import tables
 from opslake.operators import asset_sheets, assets, joins, threats
 from opslake.operators.rejects import accepted
 from opslake.plans import changes
-from opslake.plans.loading import LandingPlace, StorePlace, loaded, places, quarantine
-from opslake.session import checkpointed, concurrently
+from opslake.plans.loading import LandingPlace, StorePlace, places, quarantine
+from opslake.session import cached, checkpointed, concurrently
 from opslake.sources import landing as feeds
 from opslake.sources import workbooks, xml_reports
 from opslake.sources.landing import Landing
@@ -91,11 +91,11 @@ def load_endpoint_devices(
 def scan_threat_reports(
     spark: SparkSession, landing: LandingPlace, store: StorePlace = None
 ) -> DataFrame:
-    """Unpack threat reports into sheet rows, and quarantine those that cannot be read."""
+    """Unpack threat reports into sheet rows, once, and quarantine those that cannot be read."""
     landing, store = places(spark, landing, store)
-    reports = changes.parsed_reports(landing)
-    quarantine(store, "threat_reports", reports, ["report_id"])
-    return xml_reports.report_rows(reports)
+    rows = checkpointed(xml_reports.report_rows(changes.parsed_reports(landing)))
+    quarantine(store, "threat_reports", rows, ["report_id"])
+    return accepted(rows).drop("reason", "payload")
 
 
 def threat_report_headers(spark: SparkSession, landing: LandingPlace) -> DataFrame:
@@ -108,7 +108,12 @@ def load_threat_summary(
 ) -> DataFrame:
     """Load the reports' summary sheets. A later report replaces an account's counts."""
     landing, store = places(spark, landing, store)
-    return loaded(store, changes.threat_summary(landing))
+    summary = changes.threat_summary(landing)
+    with cached(summary.records) as records:
+        written = store.upsert(summary.table, summary.reduced())
+        quarantine(store, summary.table.name, records, ["report_id"])
+    log.info("%s: %d keys written", summary.table.name, written)
+    return store.read(summary.table)
 
 
 def load_threat_events(
@@ -123,13 +128,8 @@ def load_threat_events(
     reports = landing.read(feeds.THREAT_REPORTS)
     if store.exists(table):
         reports = joins.lacking(reports, "report_id", store.read(table), "report_id")
-    records = threats.detection_records(xml_reports.parse_reports(reports))
-    appended, _ = concurrently(
-        spark,
-        [
-            lambda: store.append(table, accepted(records)),
-            lambda: quarantine(store, table.name, records, ["report_id"]),
-        ],
-    )
+    with cached(threats.detection_records(xml_reports.parse_reports(reports))) as records:
+        appended = store.append(table, accepted(records))
+        quarantine(store, table.name, records, ["report_id"])
     log.info("%s: %d detections appended", table.name, appended)
     return store.read(table)

@@ -204,7 +204,7 @@ def _publish(
 ) -> DataFrame:
     """Log the messages and report their totals, while quarantining the refused ``pages``."""
     quarantines = [
-        partial(quarantine, store, name, records, PAGE_ORDER)
+        partial(quarantine, store, f"publish_{name}", records, PAGE_ORDER)
         for name, records in (pages or {}).items()
     ]
     append = partial(topic_log.append_messages, store, messages, order, totals)

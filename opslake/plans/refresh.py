@@ -49,6 +49,10 @@ _EXPORTED_TICKET_COLUMNS = """
 """.split()
 
 
+class RefreshFailed(RuntimeError):
+    """At least one load of a refresh failed. The others are stored, and the run is logged."""
+
+
 def setup_reporting_views(
     spark: SparkSession,
     landing: LandingPlace,
@@ -82,13 +86,20 @@ def create_tables(store: Store) -> None:
     concurrently(store.spark, [partial(store.ensure, table) for table in TABLES])
 
 
-def full_refresh(spark: SparkSession, landing: LandingPlace, store: StorePlace = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    landing: LandingPlace,
+    store: StorePlace = None,
+    *,
+    raise_on_failure: bool = False,
+) -> DataFrame:
     """Load the directory, CRM, licences, tickets, monitoring and assets; count the main tables.
 
     A feed that is absent or fails is logged and noted in the run log, and the others still load.
+    With ``raise_on_failure`` the run then ends in ``RefreshFailed``, for a scheduler to notice.
     """
     landing, store = places(spark, landing, store)
-    run = _Run("full-refresh", store)
+    run = _Run("full-refresh", store, raise_on_failure)
     run.attempt({job.__name__: partial(job, spark, landing, store) for job in _FULL_REFRESH_LOADS})
     concurrently(spark, [run.record, partial(create_tables, store)])
 
@@ -100,11 +111,18 @@ def full_refresh(spark: SparkSession, landing: LandingPlace, store: StorePlace =
 
 
 def weekly_refresh(
-    spark: SparkSession, landing: LandingPlace, store: StorePlace = None
+    spark: SparkSession,
+    landing: LandingPlace,
+    store: StorePlace = None,
+    *,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Load tickets and licences, and return this run's record from the run log."""
+    """Load tickets and licences, and return this run's record from the run log.
+
+    If one load fails the other still runs, and the record says so. See ``full_refresh``.
+    """
     landing, store = places(spark, landing, store)
-    run = _Run("weekly-full", store)
+    run = _Run("weekly-full", store, raise_on_failure)
     written = run.attempt(
         {
             "tickets": lambda: load(store, changes.tickets(landing, keep_raw=True)),
@@ -149,8 +167,9 @@ def export_to_sql_store(
 class _Run:
     """One run of several independent loads, and its record in the run log."""
 
-    def __init__(self, name: str, store: Store) -> None:
+    def __init__(self, name: str, store: Store, raise_on_failure: bool) -> None:
         self._store = store
+        self._raise_on_failure = raise_on_failure
         self._fields = {"run_name": name, "run_id": uuid.uuid4().hex, "started_at": _now()}
         self._errors: dict[str, str] = {}
 
@@ -179,6 +198,8 @@ class _Run:
         table, store = tables.RUN_LOG, self._store
         row = {**self._fields, **outcome, **counts}
         store.append(table, literal_rows(store.spark, f"{table.columns}, {table.extras}", [row]))
+        if errors and self._raise_on_failure:
+            raise RefreshFailed(outcome["error_message"])
         logged = store.read(table, extras=True)
         return logged.where(F.col("run_id") == row["run_id"]).select(*table.names)
 

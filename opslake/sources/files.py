@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The usual size of a Parquet row group, which is the least that a scan task reads.
+_SPLIT_BYTES = 128 * 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -35,3 +38,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or below the path."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
+
+
+def too_few_splits(spark: SparkSession, path: str, wanted: int) -> bool:
+    """Whether the files at the path are too few and too small to give that many scan tasks."""
+    system, location = _locate(spark, path)
+    found, count, size = system.listFiles(location, True), 0, 0
+    while found.hasNext():
+        count, size = count + 1, size + found.next().getLen()
+        if count >= wanted or size >= wanted * _SPLIT_BYTES:
+            return False
+    return True

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +64,30 @@ def page_records(
         keep_raw: Fill ``raw`` with each record's own text, at the cost of a second parse.
         error_voids: A page with an ``error`` member is refused even if it has the list.
     """
-    envelope = f"struct<{member}:array<variant>,error:variant>"
-    parsed = with_computed(pages, "page", parse_complete(F.col("body"), envelope))
+    parsed = with_computed(pages, "page", _parsed_body(member))
+    unpacked = parsed.select(*_page_columns(member, keep_raw, error_voids))
+    return (
+        unpacked.selectExpr("*", "posexplode_outer(items) AS (index, item)")
+        .where("index IS NOT NULL OR reason IS NOT NULL")
+        .selectExpr(
+            "page_id",
+            "index + 1 AS record_no",
+            "fetched_at",
+            "item.record",
+            "item.raw",
+            "reason",
+            "coalesce(refused_body, to_json(item.record)) AS payload",
+        )
+    )
+
+
+@cache
+def _parsed_body(member: str) -> Column:
+    return parse_complete(F.col("body"), f"struct<{member}:array<variant>,error:variant>")
+
+
+@cache
+def _page_columns(member: str, keep_raw: bool, error_voids: bool) -> list[Column]:
     page = F.col("page")
     failed = page[member].isNull()
     if error_voids:
@@ -73,20 +97,10 @@ def page_records(
     if keep_raw:
         texts = F.from_json("body", f"{member} array<string>")[member]
     items = F.arrays_zip(page[member], texts).cast("array<struct<record:variant,raw:string>>")
-
-    unpacked = parsed.select(
-        "page_id",
-        "fetched_at",
+    return [
+        F.col("page_id"),
+        F.col("fetched_at"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("body")).alias("refused_body"),
         F.when(reason.isNull(), items).alias("items"),
-    ).select("*", F.posexplode_outer("items").alias("index", "item"))
-    return unpacked.where(F.col("index").isNotNull() | F.col("reason").isNotNull()).select(
-        "page_id",
-        (F.col("index") + 1).alias("record_no"),
-        "fetched_at",
-        "item.record",
-        "item.raw",
-        "reason",
-        F.coalesce("refused_body", F.to_json("item.record")).alias("payload"),
-    )
+    ]

@@ -28,7 +28,7 @@ class Feed:
     Attributes:
         name: The feed's name.
         schema: Its columns.
-        documents: Each row is a whole document, which costs far more to parse than to move.
+        encoded: Its rows cost far more to decode than to move between executors.
         nested: Files may lie in subfolders of any name.
         from_files: Reads the feed from the original files in a folder ``<name>``, which serves
             when there is no Parquet.
@@ -36,7 +36,7 @@ class Feed:
 
     name: str
     schema: str
-    documents: bool = False
+    encoded: bool = True
     nested: bool = False
     from_files: Callable[[DataFrame], DataFrame] | None = None
 
@@ -51,44 +51,40 @@ CLOUD_USERS = Feed(
     """user_id string, fetched_at timestamp, display_name string, user_principal_name string,
     department string, job_title string, account_enabled boolean, created_datetime timestamp,
     assigned_licenses array<struct<sku_id:string,disabled_plans:array<string>>>""",
+    encoded=False,
 )
-SKU_NAMES = Feed("sku_names", "sku_id string, friendly_name string")
+SKU_NAMES = Feed("sku_names", "sku_id string, friendly_name string", encoded=False)
 ODATA_PAGES = Feed(
-    "odata_pages",
-    "page_id bigint, fetched_at timestamp, entity string, body string",
-    documents=True,
+    "odata_pages", "page_id bigint, fetched_at timestamp, entity string, body string"
 )
 RPC_PAGES = Feed(
-    "rpc_pages",
-    "page_id bigint, fetched_at timestamp, rpc_method string, body string",
-    documents=True,
-)
-TICKET_PAGES = Feed(
-    "ticket_pages", "page_id bigint, fetched_at timestamp, body string", documents=True
+    "rpc_pages", "page_id bigint, fetched_at timestamp, rpc_method string, body string"
 )
+TICKET_PAGES = Feed("ticket_pages", "page_id bigint, fetched_at timestamp, body string")
 MONITOR_PROBLEMS = Feed(
     "monitor_problems",
     """eventid bigint, fetched_at timestamp, objectid string, name string, severity string,
     clock string, r_clock string, r_eventid string, acknowledged string, suppressed string,
     tags array<struct<tag:string,value:string>>,
     acknowledges array<struct<clock:string,message:string,username:string>>""",
+    encoded=False,
 )
 ASSET_SHEET_ROWS = Feed(
-    "asset_sheet_rows", "workbook string, sheet string, row_no int, cells array<string>"
+    "asset_sheet_rows",
+    "workbook string, sheet string, row_no int, cells array<string>",
+    encoded=False,
 )
 ASSET_WORKBOOKS = Feed(
     "asset_workbooks",
     "workbook string, landed_at timestamp, content binary",
-    documents=True,
     from_files=workbooks.from_files,
 )
 THREAT_REPORTS = Feed(
     "threat_reports",
     "report_id bigint, landed_at timestamp, body string",
-    documents=True,
     from_files=xml_reports.from_files,
 )
-ENDPOINT_DEVICES = Feed("endpoint_devices", DEVICES.columns)
+ENDPOINT_DEVICES = Feed("endpoint_devices", DEVICES.columns, encoded=False)
 TOPIC_MESSAGES = Feed(
     "topic_messages",
     """msg_offset bigint, topic string, partition_no int, published_at timestamp,
@@ -124,12 +120,12 @@ class Landing:
     def read(self, feed: Feed) -> DataFrame:
         """All rows of the feed.
 
-        Documents compress so well that a few files can hold hours of parsing. If there are too
-        few files to keep every core busy, their rows are dealt out first.
+        Feeds compress so well that one scan task can hold minutes of decoding. A feed that is too
+        small to give every core a task is therefore dealt out first. A large one is not shuffled.
         """
         rows = self._load(self.spark.read, feed)
         cores = self.spark.sparkContext.defaultParallelism
-        if feed.documents and len(rows.inputFiles()) < cores:
+        if feed.encoded and files.too_few_splits(self.spark, self._location(feed), cores):
             return rows.repartition(cores)
         return rows
 
@@ -139,13 +135,19 @@ class Landing:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         rows = self._load(reader.option("maxBytesPerTrigger", self.batch_bytes), feed)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if feed.documents else rows
+        # A batch may be a single file however large the feed is.
+        return rows.repartition(cores) if feed.encoded else rows
+
+    def _location(self, feed: Feed) -> str:
+        if feed.from_files and not files.exists(self.spark, self.path(feed)):
+            return f"{self.folder}/{feed.name}"
+        return self.path(feed)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        path = self.path(feed)
-        if feed.from_files and not files.exists(self.spark, path):
+        path = self._location(feed)
+        if path != self.path(feed):
             reader = reader.format("binaryFile").schema(_FILE).option("recursiveFileLookup", True)
-            return feed.from_files(reader.load(f"{self.folder}/{feed.name}"))
+            return feed.from_files(reader.load(path))
         if isinstance(reader, DataStreamReader) and files.is_file(self.spark, path):
             # A stream takes a folder or a pattern, but not the name of a single file.
             path = f"{self.folder}/{{{feed.name}}}.parquet"

@@ -50,14 +50,16 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     A sheet has its ``sheet_no`` from 1, its name as ``sheet``, and ``content`` for ``filled_rows``.
     """
     parsed = with_computed(reports, "sheets", _sheets())
-    parsed = parsed.select("report_id", "sheets", F.col("body").alias("payload"))
-    return refuse(parsed, F.col("sheets").isNull(), "unreadable_report")
+    unreadable = F.col("sheets").isNull()
+    payload = F.when(unreadable, F.col("body")).alias("payload")
+    return refuse(parsed.select("report_id", "sheets", payload), unreadable, "unreadable_report")
 
 
 def report_rows(parsed: DataFrame) -> DataFrame:
-    """One row for each filled row in any sheet of the parsed reports."""
-    sheets = parsed.select("report_id", F.inline("sheets"))
-    return sheets.select("report_id", "sheet_no", "sheet", F.inline(filled_rows("content")))
+    """One row for each filled row in any sheet of the parsed reports, and one for each refusal."""
+    sheets = parsed.select("report_id", "reason", "payload", F.inline_outer("sheets"))
+    rows = sheets.select("*", F.inline_outer(filled_rows("content"))).drop("content")
+    return rows.where("row_no IS NOT NULL OR reason IS NOT NULL")
 
 
 @cache

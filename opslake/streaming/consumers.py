@@ -30,7 +30,7 @@ from opslake.operators.rejects import accepted, refused
 from opslake.options import choose
 from opslake.plans import changes
 from opslake.plans.loading import LandingPlace, StorePlace, load
-from opslake.session import concurrently
+from opslake.session import cached, concurrently
 from opslake.sources import files
 from opslake.sources.landing import TICKET_PAGES, TOPIC_MESSAGES, Landing
 from opslake.sources.store import Store
@@ -74,11 +74,8 @@ def _run_checked(
     """Run a stream over the chosen topics, parsing each batch once for all of its outputs."""
 
     def check_and_apply(batch: DataFrame, _batch_id: int) -> None:
-        checked = validate(batch.dropDuplicates(list(MESSAGE_ID)), chosen).persist()
-        try:
+        with cached(validate(batch.dropDuplicates(list(MESSAGE_ID)), chosen)) as checked:
             apply_batch(checked)
-        finally:
-            checked.unpersist()
 
     stream = subscribed(message_stream(store.spark, messages), chosen)
     run_stream(stream, store, name, check_and_apply, follow)

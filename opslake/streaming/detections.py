@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opslake.operators import merge, threats
 from opslake.operators.rejects import accepted
 from opslake.plans.loading import LandingPlace, StorePlace, places, quarantine
-from opslake.session import concurrently
+from opslake.session import cached
 from opslake.sources import xml_reports
 from opslake.sources.landing import THREAT_REPORTS
 from opslake.streaming.runner import run_stream
@@ -27,19 +27,10 @@ def stream_threat_detections(
     table = DISTINCT_DETECTIONS
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
-        records.persist()
-        try:
+        with cached(records):
             listed = accepted(records).withColumn("times_listed", F.lit(1))
-            reduced = merge.reduce_changes(listed, table, threats.REPORT_ORDER)
-            concurrently(
-                spark,
-                [
-                    lambda: store.upsert(table, reduced, batch_id),
-                    lambda: quarantine(store, table.name, records, ["report_id"]),
-                ],
-            )
-        finally:
-            records.unpersist()
+            store.upsert(table, merge.reduce_changes(listed, table, threats.REPORT_ORDER), batch_id)
+            quarantine(store, table.name, records, ["report_id"])
 
     reports = xml_reports.parse_reports(landing.stream(THREAT_REPORTS))
     run_stream(threats.detection_records(reports), store, table.name, apply_batch, follow)

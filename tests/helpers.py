@@ -46,7 +46,10 @@ def land(folder: str, feed: Feed, records: list[dict] | pa.Table) -> None:
     target = Path(folder) / f"{feed.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     table = records if isinstance(records, pa.Table) else arrow_table(feed.schema, records)
-    pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+    # Streams skip hidden files, so they never see this one half written.
+    hidden = target / f".{uuid.uuid4().hex}"
+    pq.write_table(table, hidden)
+    hidden.rename(target / f"{hidden.name[1:]}.parquet")
 
 
 def read_feed(folder: str, feed: Feed) -> pa.Table:
@@ -113,7 +116,7 @@ def by_sql(folder: str, name: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return database.execute(duckdb_sql.statement(name)).to_arrow_table()
+        return database.sql(duckdb_sql.statement(name)).to_arrow_table()
 
 
 def final_plan(rows: DataFrame) -> str:
