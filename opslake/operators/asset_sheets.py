@@ -141,11 +141,14 @@ def read_fields(rows: DataFrame, sheets: Mapping[str, Layout], fields: list[str]
     A sheet's first row is its header. A field is the first cell with a value under its headers,
     by priority and then from left to right. Headers are resolved to positions once for each sheet.
     """
-    rows = rows.where(F.col("sheet").isin(*sheets))
-    # The join below implies this filter. Stating it lets both of its sides share one scan.
-    rows = rows.where("workbook IS NOT NULL AND sheet IS NOT NULL AND row_no IS NOT NULL")
     block = ["workbook", "sheet", "block"]
-    rows = rows.withColumn("block", F.shiftright("row_no", _BLOCK_BITS)).repartition(*block)
+    rows = (
+        rows.where(F.col("sheet").isin(*sheets))
+        .withColumn("block", F.shiftright("row_no", _BLOCK_BITS))
+        # The join below implies this filter. Stating it lets both of its sides share one scan.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*block, "row_no")))
+        .repartition(*block)
+    )
     headers = rows.groupBy("workbook", "sheet").agg(
         F.min("row_no").alias("header_row_no"),
         F.min_by("cells", "row_no").alias("header"),

@@ -15,7 +15,6 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators import joins
 from opslake.tables import Table
 
 FIRST, LAST = "_first_change", "_last_change"
@@ -69,13 +68,10 @@ def current_state(changes: DataFrame, table: Table, order: Sequence[str]) -> Dat
 
     Each column has an aggregate of its own, so Spark computes only those that a query uses.
     """
-    kept, updated, summed = _split_columns(changes, table)
-    merged = changes.groupBy(*table.keys).agg(
-        *(_picked("min_by", name, *order) for name in kept),
-        *(_picked("max_by", name, *order) for name in updated),
-        *(F.sum(name).alias(name) for name in summed),
-    )
-    return _without_outdated_placeholders(merged, table)
+    kept, updated = _split_columns(changes, table)
+    picks = [_picked("min_by", name, *order) for name in kept]
+    picks += [_picked("max_by", name, *order) for name in updated]
+    return _per_key(changes, table, picks)
 
 
 def reduce_changes(
@@ -161,34 +157,35 @@ def _position(route: Route, order: Mapping[str, str]) -> Column:
     return F.struct(F.lit(route.value), *numbers, *padding, *texts or [F.lit("")]).cast(_POSITION)
 
 
-def _split_columns(rows: DataFrame, table: Table) -> tuple[list[str], list[str], list[str]]:
-    """The kept, updated and summed columns among those that the rows have."""
+def _split_columns(rows: DataFrame, table: Table) -> tuple[list[str], list[str]]:
+    """The kept and the updated columns among those that the rows have."""
     present = set(rows.columns) - set(table.keys) - set(table.summed)
     values = [name for name in table.types if name in present]
     return (
         [name for name in values if not table.updates(name)],
         [name for name in values if table.updates(name)],
-        list(table.summed),
     )
 
 
 def _fold(rows: DataFrame, table: Table) -> DataFrame:
-    kept, updated, summed = _split_columns(rows, table)
-    merged = rows.groupBy(*table.keys).agg(
-        F.min_by(F.struct(FIRST, *kept), FIRST).alias("_kept"),
-        F.max_by(F.struct(LAST, *updated), LAST).alias("_updated"),
-        *(F.sum(name).alias(name) for name in summed),
+    kept, updated = _split_columns(rows, table)
+    picks = [
+        F.expr(f"min_by(struct({', '.join([FIRST, *kept])}), {FIRST}) AS _kept"),
+        F.expr(f"max_by(struct({', '.join([LAST, *updated])}), {LAST}) AS _updated"),
+    ]
+    return _per_key(rows, table, picks).select(*table.keys, "_kept.*", "_updated.*", *table.summed)
+
+
+def _per_key(rows: DataFrame, table: Table, picks: list[Column]) -> DataFrame:
+    """Aggregate by key, adding up counters and leaving out placeholders that are outdated."""
+    picks = picks + [F.sum(name).alias(name) for name in table.summed]
+    slot = table.placeholder_key
+    if slot is None:
+        return rows.groupBy(*table.keys).agg(*picks)
+    # Every real row also visits its placeholder's group, which thus learns that it is outdated
+    # within the same shuffle.
+    visits = rows.withColumn("_real", F.col(slot).isNotNull()).withColumn(
+        slot, F.explode(F.array_distinct(F.array(slot, F.lit(None))))
     )
-    flat = merged.select(*table.keys, "_kept.*", "_updated.*", *summed)
-    return _without_outdated_placeholders(flat, table)
-
-
-def _without_outdated_placeholders(merged: DataFrame, table: Table) -> DataFrame:
-    if table.placeholder_key is None:
-        return merged
-    slot = F.col(table.placeholder_key)
-    owner = F.struct(*(key for key in table.keys if key != table.placeholder_key))
-    real = merged.where(slot.isNotNull())
-    placeholders = joins.lacking(merged.where(slot.isNull()), owner, real, owner)
-    # With a literal null in the slot, Spark skips this branch when a query wants real rows only.
-    return real.unionByName(placeholders.drop(slot), allowMissingColumns=True)
+    merged = visits.groupBy(*table.keys).agg(*picks, F.max("_real").alias("_real"))
+    return merged.where(f"{slot} IS NOT NULL OR NOT _real").drop("_real")

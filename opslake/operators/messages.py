@@ -53,8 +53,9 @@ def decode(validated: DataFrame, topic: Topic) -> DataFrame:
 
 
 def delivery_counts(validated: DataFrame) -> DataFrame:
-    """For each topic, how many messages were accepted and refused, and when they were sent."""
-    return validated.groupBy("topic").agg(
+    """For each topic, how many distinct messages were accepted and refused, and when sent."""
+    verdicts = validated.select(*MESSAGE_ID, "published_at", "reason").distinct()
+    return verdicts.groupBy("topic").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count("reason").alias("refused"),
         F.min("published_at").alias("first_published_at"),

@@ -23,11 +23,12 @@ def least_value_containing(words: DataFrame, texts: DataFrame) -> DataFrame:
     tokens = tokens.select(F.explode(F.split("text", " ")).alias("token"), "value")
     tokens = tokens.groupBy("token").agg(least).withColumn("lengths", lengths)
     fitting = F.filter("lengths", lambda length: length <= F.length("token"))
-    starts = F.sequence(F.lit(1), F.length("token") - F.col("length") + 1)
+    # Looking ahead from each character finds overlapping fragments in one pass over the token.
+    ahead = F.concat(F.lit("(?s)(?=(.{"), F.col("length").cast("string"), F.lit("}))."))
     fragments = (
         tokens.select("token", "value", F.explode(fitting).alias("length"))
-        .withColumn("start", F.explode(starts))
-        .groupBy(F.substr("token", "start", "length").alias("word"))
+        .select(F.explode(F.regexp_extract_all("token", ahead)).alias("word"), "value")
+        .groupBy("word")
         .agg(least)
     )
     return fragments.join(words, "word", "left_semi")

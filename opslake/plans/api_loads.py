@@ -6,8 +6,6 @@ merges into what is there, and running again after a stop neither loses nor doub
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,13 @@ from opslake.operators import hierarchy, joins, licenses, merge, monitoring
 from opslake.operators.directory import BASE_DN, EXPORT_ORDER
 from opslake.operators.rejects import accepted
 from opslake.plans import changes
-from opslake.plans.loading import LandingPlace, StorePlace, load, loaded, places, quarantine
+from opslake.plans.loading import LandingPlace, StorePlace, load, loaded, places, quarantine, upsert
 from opslake.session import concurrently
+from opslake.sources.figures import report
 from opslake.sources.json_pages import PAGE_ORDER
 from opslake.sources.landing import CLOUD_USERS, MONITOR_PROBLEMS, Landing
 from opslake.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 
 def directory_user_records(
     spark: SparkSession, landing: LandingPlace, *, base_dn: str = BASE_DN
@@ -105,9 +102,10 @@ def store_licensed(landing: Landing, store: Store) -> tuple[int, int]:
     """Upsert the products and then the licensed accounts; return the keys written to each."""
     skus = load(store, changes.skus(landing))
     unlicensed = landing.read(CLOUD_USERS).where(F.size(licenses.held_skus()) == 0)
+    unlicensed = unlicensed.select("user_id", "fetched_at").distinct()
     licensed = changes.user_licenses(landing, licenses.licensed_records)
     held, skipped = concurrently(store.spark, [lambda: load(store, licensed), unlicensed.count])
-    log.info("%d account records skipped as unlicensed", skipped)
+    report(store, tables.USER_LICENSES.name, {"skipped as unlicensed": skipped})
     return skus, held
 
 
@@ -159,7 +157,7 @@ def _store_problems(landing: Landing, store: Store, reduced: DataFrame) -> DataF
     concurrently(
         store.spark,
         [
-            lambda: store.upsert(tables.PROBLEMS, reduced),
+            lambda: upsert(store, tables.PROBLEMS, reduced),
             lambda: quarantine(store, "triggers", changes.trigger_records(landing), PAGE_ORDER),
         ],
     )
@@ -181,10 +179,11 @@ def load_hosts_direct(
     new = merge.first_rows(accepted(records), ["host_id"], PAGE_ORDER)
     if store.exists(tables.HOSTS):
         new = joins.lacking(new, "host_id", store.read(tables.HOSTS), "host_id")
+    reduced = merge.reduce_changes(new, tables.HOSTS, PAGE_ORDER)
     concurrently(
         spark,
         [
-            lambda: store.upsert(tables.HOSTS, merge.reduce_changes(new, tables.HOSTS, PAGE_ORDER)),
+            lambda: upsert(store, tables.HOSTS, reduced),
             lambda: quarantine(store, tables.HOSTS.name, records, PAGE_ORDER),
         ],
     )

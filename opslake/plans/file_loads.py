@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake import tables
 from opslake.operators import asset_sheets, assets, joins, threats
 from opslake.operators.rejects import accepted
 from opslake.plans import changes
-from opslake.plans.loading import LandingPlace, StorePlace, places, quarantine
+from opslake.plans.loading import LandingPlace, StorePlace, places, quarantine, upsert
 from opslake.session import cached, checkpointed, concurrently
 from opslake.sources import landing as feeds
 from opslake.sources import workbooks, xml_reports
+from opslake.sources.figures import report
 from opslake.sources.landing import Landing
 from opslake.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 
 def scan_asset_workbooks(
     spark: SparkSession, landing: LandingPlace, store: StorePlace = None
@@ -67,7 +64,7 @@ def _replace_laptops(store: Store, sheet_rows: DataFrame) -> DataFrame:
     count = store.replace(tables.LAPTOPS, asset_sheets.laptop_register(sheet_rows))
     laptops = store.read(tables.LAPTOPS)
     store.replace(tables.LAPTOPS_PER_STAGE, assets.laptops_per_stage(laptops))
-    log.info("%d laptops stored; see %s", count, tables.LAPTOPS_PER_STAGE.name)
+    report(store, tables.LAPTOPS.name, {"rows": count})
     return laptops
 
 
@@ -75,7 +72,7 @@ def _replace_other_assets(store: Store, sheet_rows: DataFrame) -> DataFrame:
     count = store.replace(tables.OTHER_ASSETS, asset_sheets.other_assets(sheet_rows))
     others = store.read(tables.OTHER_ASSETS)
     store.replace(tables.ASSETS_PER_TYPE, assets.assets_per_type(others))
-    log.info("%d other assets stored; see %s", count, tables.ASSETS_PER_TYPE.name)
+    report(store, tables.OTHER_ASSETS.name, {"rows": count})
     return others
 
 
@@ -84,7 +81,8 @@ def load_endpoint_devices(
 ) -> DataFrame:
     """Replace the stored devices with the security console's current list."""
     landing, store = places(spark, landing, store)
-    store.replace(tables.DEVICES, landing.read(feeds.ENDPOINT_DEVICES))
+    count = store.replace(tables.DEVICES, landing.read(feeds.ENDPOINT_DEVICES))
+    report(store, tables.DEVICES.name, {"rows": count})
     return store.read(tables.DEVICES)
 
 
@@ -110,9 +108,8 @@ def load_threat_summary(
     landing, store = places(spark, landing, store)
     summary = changes.threat_summary(landing)
     with cached(summary.records) as records:
-        written = store.upsert(summary.table, summary.reduced())
+        upsert(store, summary.table, summary.reduced())
         quarantine(store, summary.table.name, records, ["report_id"])
-    log.info("%s: %d keys written", summary.table.name, written)
     return store.read(summary.table)
 
 
@@ -131,5 +128,5 @@ def load_threat_events(
     with cached(threats.detection_records(xml_reports.parse_reports(reports))) as records:
         appended = store.append(table, accepted(records))
         quarantine(store, table.name, records, ["report_id"])
-    log.info("%s: %d detections appended", table.name, appended)
+    report(store, table.name, {"appended": appended})
     return store.read(table)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,10 @@ from opslake.operators import merge
 from opslake.operators.rejects import quarantine_entries
 from opslake.plans.changes import Changes
 from opslake.session import concurrently
+from opslake.sources.figures import report
 from opslake.sources.landing import Landing
 from opslake.sources.store import Store
-from opslake.tables import quarantine_of
-
-log = logging.getLogger(__name__)
+from opslake.tables import Table, quarantine_of
 
 LandingPlace = str | Landing
 StorePlace = str | Store | None
@@ -32,21 +30,27 @@ def quarantine(store: Store, job: str, records: DataFrame, origin: Sequence[str]
         return 0
     table = quarantine_of(job)
     count = store.upsert(table, merge.reduce_changes(quarantine_entries(records, origin), table))
-    log.info("%s: %d entries", table.name, count)
+    report(store, job, {"quarantined": count})
     return count
 
 
+def upsert(store: Store, table: Table, reduced: DataFrame) -> int:
+    """Merge reduced changes into the table, and report and return the number of keys written."""
+    written = store.upsert(table, reduced)
+    report(store, table.name, {"keys written": written})
+    return written
+
+
 def load(store: Store, changes: Changes) -> int:
     """Upsert the accepted changes, quarantine the others, and return the number of keys written."""
     table = changes.table
     written, _ = concurrently(
         store.spark,
         [
-            lambda: store.upsert(table, changes.reduced()),
+            lambda: upsert(store, table, changes.reduced()),
             lambda: quarantine(store, table.name, changes.records, changes.order),
         ],
     )
-    log.info("%s: %d keys written", table.name, written)
     return written
 
 

@@ -28,6 +28,7 @@ from opslake.plans.loading import LandingPlace, StorePlace, places, quarantine
 from opslake.session import concurrently
 from opslake.sources import json_pages, topic_log
 from opslake.sources import landing as feeds
+from opslake.sources.figures import report
 from opslake.sources.json_pages import PAGE_ORDER
 from opslake.sources.store import Store
 from opslake.topics import Topic
@@ -75,7 +76,7 @@ def publish_directory(
     messages = stacked(map(messages_of, chosen))
     if dry_run:
         messages = messages.dropDuplicates(["topic", *EXPORT_ORDER])
-        log.info("would publish: %s", messages.agg(*named(totals)).first().asDict())
+        log.info("would publish: %s", _measure(messages, totals))
     else:
         messages = _publish(store, messages, EXPORT_ORDER, totals)
     return _as_text(messages).select(
@@ -207,12 +208,16 @@ def _publish(
         partial(quarantine, store, f"publish_{name}", records, PAGE_ORDER)
         for name, records in (pages or {}).items()
     ]
-    append = partial(topic_log.append_messages, store, messages, order, totals)
-    (published, measured), *_ = concurrently(store.spark, [append, *quarantines])
-    log.info("published: %s", measured)
+    append = partial(topic_log.append_messages, store, messages, order)
+    published, *_ = concurrently(store.spark, [append, *quarantines])
+    report(store, "published", _measure(published, totals))
     return published
 
 
+def _measure(messages: DataFrame, totals: Mapping[str, Column]) -> dict[str, int]:
+    return messages.agg(*named(totals)).first().asDict()
+
+
 def _is_on(topic: Topic) -> Column:
     return F.col("topic") == topic.name
 

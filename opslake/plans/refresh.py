@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import tables
@@ -18,7 +18,7 @@ from opslake.plans import api_loads, changes, file_loads
 from opslake.plans.estate import TABLES, Estate, Source
 from opslake.plans.loading import LandingPlace, StorePlace, load, places
 from opslake.plans.views import register_views
-from opslake.session import concurrently
+from opslake.session import checkpointed, concurrently
 from opslake.sources.sql_store import SqlStore
 from opslake.sources.store import Store
 
@@ -156,12 +156,12 @@ def export_to_sql_store(
     Without a JDBC ``url`` this uses an in-memory database that only this process sees.
     """
     database = SqlStore(spark, url, properties)
-    tickets = Estate(spark, source)[tables.TICKETS].select(*_EXPORTED_TICKET_COLUMNS)
+    # Computed first with the whole cluster, as only a few tasks may talk to the database.
+    tickets = checkpointed(Estate(spark, source)[tables.TICKETS].select(*_EXPORTED_TICKET_COLUMNS))
+    database.upsert(tables.TICKETS.name, tickets, "ticket_id")
     shares = [part / database.connections for part in range(1, database.connections)]
-    ids = Observation()
-    measured = tickets.observe(ids, F.percentile_approx("ticket_id", shares, 100).alias("cuts"))
-    database.upsert(tables.TICKETS.name, measured, "ticket_id")
-    return database.read(tables.TICKETS.name, "ticket_id", ids.get["cuts"] or ())
+    cuts = tickets.approxQuantile("ticket_id", shares, relativeError=0.01)
+    return database.read(tables.TICKETS.name, "ticket_id", cuts)
 
 
 class _Run:

@@ -1,7 +1,9 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # The usual size of a Parquet row group, which is the least that a scan task reads.
@@ -40,6 +42,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file where there is none yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def too_few_splits(spark: SparkSession, path: str, wanted: int) -> bool:
     """Whether the files at the path are too few and too small to give that many scan tasks."""
     system, location = _locate(spark, path)

@@ -30,14 +30,15 @@ class Feed:
         schema: Its columns.
         encoded: Its rows cost far more to decode than to move between executors.
         nested: Files may lie in subfolders of any name.
-        from_files: Reads the feed from the original files in a folder ``<name>``, which serves
-            when there is no Parquet.
+        suffix: The ending of the original files, if the feed can be read straight from them.
+        from_files: Gives those files the feed's columns.
     """
 
     name: str
     schema: str
     encoded: bool = True
     nested: bool = False
+    suffix: str | None = None
     from_files: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -77,11 +78,13 @@ ASSET_SHEET_ROWS = Feed(
 ASSET_WORKBOOKS = Feed(
     "asset_workbooks",
     "workbook string, landed_at timestamp, content binary",
+    suffix=".xlsx",
     from_files=workbooks.from_files,
 )
 THREAT_REPORTS = Feed(
     "threat_reports",
     "report_id bigint, landed_at timestamp, body string",
+    suffix=".xml",
     from_files=xml_reports.from_files,
 )
 ENDPOINT_DEVICES = Feed("endpoint_devices", DEVICES.columns, encoded=False)
@@ -99,7 +102,8 @@ class Landing:
 
     Attributes:
         spark: The session that reads them.
-        folder: Where they lie.
+        folder: Where they lie. Workbooks and threat reports can instead be named as their
+            original files, by a path or pattern such as ``hardware/*.xlsx``.
         batch_bytes: How much a stream takes in at a time, though at least one file. A longer
             backlog is worked off in several batches.
     """
@@ -118,37 +122,28 @@ class Landing:
         return f"{self.folder}/{feed.name}.parquet"
 
     def read(self, feed: Feed) -> DataFrame:
-        """All rows of the feed.
-
-        Feeds compress so well that one scan task can hold minutes of decoding. A feed that is too
-        small to give every core a task is therefore dealt out first. A large one is not shuffled.
-        """
-        rows = self._load(self.spark.read, feed)
-        cores = self.spark.sparkContext.defaultParallelism
-        if feed.encoded and files.too_few_splits(self.spark, self._location(feed), cores):
-            return rows.repartition(cores)
-        return rows
+        """All rows of the feed."""
+        return self._load(self.spark.read, feed)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed as a stream, from its oldest file to those that land later."""
         # Unless told otherwise, Spark ignores a file that is dated a week before the newest one.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        rows = self._load(reader.option("maxBytesPerTrigger", self.batch_bytes), feed)
-        cores = self.spark.sparkContext.defaultParallelism
-        # A batch may be a single file however large the feed is.
-        return rows.repartition(cores) if feed.encoded else rows
-
-    def _location(self, feed: Feed) -> str:
-        if feed.from_files and not files.exists(self.spark, self.path(feed)):
-            return f"{self.folder}/{feed.name}"
-        return self.path(feed)
+        return self._load(reader.option("maxBytesPerTrigger", self.batch_bytes), feed)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        path = self._location(feed)
-        if path != self.path(feed):
-            reader = reader.format("binaryFile").schema(_FILE).option("recursiveFileLookup", True)
-            return feed.from_files(reader.load(path))
+        if feed.suffix and self.folder.lower().endswith(feed.suffix):
+            return feed.from_files(reader.format("binaryFile").schema(_FILE).load(self.folder))
+
+        path = pattern = self.path(feed)
         if isinstance(reader, DataStreamReader) and files.is_file(self.spark, path):
             # A stream takes a folder or a pattern, but not the name of a single file.
-            path = f"{self.folder}/{{{feed.name}}}.parquet"
-        return reader.schema(feed.schema).option("recursiveFileLookup", feed.nested).parquet(path)
+            pattern = f"{self.folder}/{{{feed.name}}}.parquet"
+        rows = reader.schema(feed.schema).parquet(pattern, recursiveFileLookup=feed.nested)
+
+        # Feeds compress so well that one scan task can hold minutes of decoding. A feed too small
+        # to give every core a task is therefore dealt out first. A large one is not shuffled.
+        cores = self.spark.sparkContext.defaultParallelism
+        if feed.encoded and files.too_few_splits(self.spark, path, cores):
+            return rows.repartition(cores)
+        return rows

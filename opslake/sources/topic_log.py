@@ -7,12 +7,11 @@ landing folder. Every run adds a folder with one output for each topic.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.frames import named
 from opslake.sources import files
 from opslake.sources.landing import TOPIC_MESSAGES, Landing
 from opslake.sources.store import Store
@@ -20,21 +19,19 @@ from opslake.sources.store import Store
 PARTITIONS_PER_TOPIC = 64
 
 
-def append_messages(
-    store: Store, messages: DataFrame, order: Sequence[str], totals: Mapping[str, Column]
-) -> tuple[DataFrame, dict]:
-    """Append messages to the store's log. Return them as read back, and the ``totals`` over them.
+def append_messages(store: Store, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Append messages to the store's log, and return them as read back from there.
 
     The ``order`` columns identify a message within its topic; repeats are written once. Offsets
     rise in that order and from run to run, with gaps. They are dealt out over ranges of the
     order rather than by key, so a hot key's messages stay in sequence without sharing a task.
     """
     log = Landing(store.spark, store.root)
-    identity = ["topic", *order]
     numbered = (
-        messages.dropDuplicates(identity)
-        .repartitionByRange(*identity)
-        .sortWithinPartitions(*identity)
+        messages.dropDuplicates(["topic", *order])
+        .withColumn("output", F.col("topic"))
+        .repartitionByRange("output", *order)
+        .sortWithinPartitions("output", *order)
         .withColumns(
             {
                 "msg_offset": F.monotonically_increasing_id() + _next_offset(log),
@@ -44,11 +41,9 @@ def append_messages(
         )
     )
     run = f"{log.path(TOPIC_MESSAGES)}/run-{uuid.uuid4().hex}"
-    measured = Observation()
-    outputs = numbered.observe(measured, *named(totals)).withColumn("output", F.col("topic"))
-    outputs.write.partitionBy("output").parquet(run)
-    reader = store.spark.read.schema(numbered.schema)
-    return reader.parquet(run, recursiveFileLookup=True), measured.get
+    numbered.write.partitionBy("output").parquet(run)
+    written = numbered.drop("output").schema
+    return store.spark.read.schema(written).parquet(run, recursiveFileLookup=True)
 
 
 def _next_offset(log: Landing) -> int:

@@ -55,8 +55,8 @@ _UNREADABLE = (
 
 
 def from_files(found: DataFrame) -> DataFrame:
-    """The .xlsx files among Spark's binary files, in the shape of the ``asset_workbooks`` feed."""
-    return found.where(F.lower("path").endswith(".xlsx")).select(
+    """Workbooks read as binary files, in the shape of the ``asset_workbooks`` feed."""
+    return found.select(
         F.col("path").alias("workbook"), F.col("modificationTime").alias("landed_at"), "content"
     )
 

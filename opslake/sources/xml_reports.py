@@ -31,13 +31,13 @@ _REPORT_IDS_PER_SECOND = 2**30
 
 
 def from_files(found: DataFrame) -> DataFrame:
-    """The UTF-8 .xml files among Spark's binary files, in the shape of the ``threat_reports`` feed.
+    """UTF-8 reports read as binary files, in the shape of the ``threat_reports`` feed.
 
     A file's ``report_id`` is made of its modification time and a hash of its path, so it is the
     same in every run and later files have higher ids.
     """
     second = F.unix_seconds("modificationTime") * _REPORT_IDS_PER_SECOND
-    return found.where(F.lower("path").endswith(".xml")).select(
+    return found.select(
         (second + F.pmod(F.xxhash64("path"), _REPORT_IDS_PER_SECOND)).alias("report_id"),
         F.col("modificationTime").alias("landed_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),

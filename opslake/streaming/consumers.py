@@ -7,7 +7,6 @@ in which order they arrive, how often, or where a run was stopped.
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
@@ -18,28 +17,20 @@ from pyspark.sql import functions as F
 from opslake import tables, topics
 from opslake.operators import merge
 from opslake.operators.frames import stacked
-from opslake.operators.messages import (
-    MESSAGE_ID,
-    MESSAGE_ORDER,
-    decode,
-    delivery_counts,
-    subscribed,
-    validate,
-)
+from opslake.operators.messages import MESSAGE_ORDER, decode, delivery_counts, subscribed, validate
 from opslake.operators.rejects import accepted, refused
 from opslake.options import choose
 from opslake.plans import changes
 from opslake.plans.loading import LandingPlace, StorePlace, load
 from opslake.session import cached, concurrently
 from opslake.sources import files
+from opslake.sources.figures import report
 from opslake.sources.landing import TICKET_PAGES, TOPIC_MESSAGES, Landing
 from opslake.sources.store import Store
 from opslake.streaming.runner import Messages, message_stream, run_stream
 from opslake.tables import Table
 from opslake.topics import Topic
 
-log = logging.getLogger(__name__)
-
 _DIRECTORY_STATE = Table(
     "directory_state",
     """topic string, entity_key string, distinguished_name string, description string, ou string,
@@ -63,24 +54,6 @@ _TICKET_STATE = """
 """.split()
 
 
-def _run_checked(
-    messages: Messages,
-    store: Store,
-    name: str,
-    chosen: Sequence[Topic],
-    apply_batch: Callable[[DataFrame], None],
-    follow: bool,
-) -> None:
-    """Run a stream over the chosen topics, parsing each batch once for all of its outputs."""
-
-    def check_and_apply(batch: DataFrame, _batch_id: int) -> None:
-        with cached(validate(batch.dropDuplicates(list(MESSAGE_ID)), chosen)) as checked:
-            apply_batch(checked)
-
-    stream = subscribed(message_stream(store.spark, messages), chosen)
-    run_stream(stream, store, name, check_and_apply, follow)
-
-
 def consume(
     messages: Messages, store: Store, chosen: Sequence[Topic], follow: bool = False
 ) -> dict[str, int]:
@@ -102,10 +75,10 @@ def consume(
         arrived = {row["topic"]: row["accepted"] for row in counts}
         writes = [partial(upsert, checked, topic) for topic in chosen if arrived.get(topic.name)]
         if any(row["refused"] for row in counts):
-            writes.append(partial(store.upsert, quarantine, refused(checked)))
+            writes.append(partial(_keep_once, store, quarantine, refused(checked)))
         concurrently(store.spark, writes)
         applied.update(arrived)
-        log.info("messages applied so far: %s", dict(applied))
+        report(store, "applied", arrived)
 
     _run_checked(messages, store, name, chosen, apply_batch, follow)
     return dict(applied)
@@ -179,11 +152,11 @@ def message_rejects(
     """Sort the messages of all consumed topics into accepted and refused; return the refused."""
     store = Store.at(spark, store)
     quarantine = tables.refused_messages_of("all_topics")
-    outputs = {tables.ACCEPTED_MESSAGES: accepted, quarantine: refused}
 
     def apply_batch(checked: DataFrame) -> None:
-        writes = [partial(store.upsert, table, part(checked)) for table, part in outputs.items()]
-        concurrently(spark, writes)
+        outputs = {tables.ACCEPTED_MESSAGES: accepted(checked), quarantine: refused(checked)}
+        counts = concurrently(spark, [partial(_keep_once, store, *out) for out in outputs.items()])
+        report(store, "messages", dict(zip(("accepted", "refused"), counts)))
 
     _run_checked(messages, store, "message_rejects", topics.CONSUMED, apply_batch, follow)
     store.ensure(quarantine)
@@ -193,7 +166,29 @@ def message_rejects(
 def topic_load_audit(spark: SparkSession, landing: LandingPlace) -> DataFrame:
     """How many distinct messages of each topic the consumers accept and refuse."""
     landed = Landing.at(spark, landing).read(TOPIC_MESSAGES)
-    return delivery_counts(validate(landed.dropDuplicates(list(MESSAGE_ID)), topics.CONSUMED))
+    return delivery_counts(validate(landed, topics.CONSUMED))
+
+
+def _run_checked(
+    messages: Messages,
+    store: Store,
+    name: str,
+    chosen: Sequence[Topic],
+    apply_batch: Callable[[DataFrame], None],
+    follow: bool,
+) -> None:
+    """Run a stream over the chosen topics, parsing each batch once for all of its outputs."""
+
+    def check_and_apply(batch: DataFrame, _batch_id: int) -> None:
+        with cached(validate(batch, chosen)) as checked:
+            apply_batch(checked)
+
+    stream = subscribed(message_stream(store.spark, messages), chosen)
+    run_stream(stream, store, name, check_and_apply, follow)
+
+
+def _keep_once(store: Store, table: Table, messages: DataFrame) -> int:
+    return store.upsert(table, merge.reduce_changes(messages, table))
 
 
 def _state(

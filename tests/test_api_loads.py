@@ -1,7 +1,6 @@
 """Loads of the directory and the APIs, on hand-made input with hand-computed results."""
 
 import json
-import logging
 from decimal import Decimal
 
 import pytest
@@ -9,11 +8,13 @@ import pytest
 from opslake import tables
 from opslake.plans import api_loads
 from opslake.sources import landing as feeds
+from opslake.sources.figures import reported
 from tests.helpers import (
     BASE,
     assert_rows,
     assert_same,
     at,
+    bag,
     by_sql,
     day,
     entry,
@@ -182,15 +183,14 @@ def test_a_placeholder_goes_when_a_later_run_brings_a_licence(spark, folder, sto
     assert_rows(store.read(tables.USER_LICENSES), "user_id friendly_name upn", expected)
 
 
-def test_the_direct_licence_load_counts_unlicensed_accounts(spark, folder, store, caplog):
-    caplog.set_level(logging.INFO, "opslake")
+def test_the_direct_licence_load_counts_unlicensed_accounts(spark, folder, store):
     land(folder, feeds.SKU_NAMES, [])
     land(folder, feeds.ODATA_PAGES, [page(1, {"value": [{"skuId": "s"}]}, entity="subscribedSkus")])
     accounts = [account("u", 1, "s", name=None), account("v", 1, ""), account("w", 1)]
-    land(folder, feeds.CLOUD_USERS, accounts)
+    land(folder, feeds.CLOUD_USERS, accounts * 2)
     assert_rows(api_loads.load_licenses_direct(spark, folder, store), "user_id email", [("u", "")])
     assert store.read(tables.SKUS).count() == 1
-    assert "2 account records skipped as unlicensed" in caplog.text
+    assert ("skipped as unlicensed", 2) in bag(reported(store), "figure", "value")
 
 
 def test_the_two_problem_loads_pick_different_hosts_and_polls(spark, folder, store):

@@ -74,11 +74,9 @@ def test_landed_workbooks_follow_the_rules_of_the_register(spark, feeds, folder)
 
 
 def test_original_files_can_stand_in_for_the_feed(spark, folder):
-    office = Path(folder, "asset_workbooks", "office")
-    office.mkdir(parents=True)
-    (office / "Hardware.XLSX").write_bytes(xlsx({DELIVERED: {1: ["Asset ID"], 2: ["LT-1"]}}))
-    (office / "notes.txt").write_text("no workbook")
-    assert_rows(file_loads.load_asset_workbooks(spark, folder), "asset_tag", [("LT-1",)])
+    Path(folder, "office.xlsx").write_bytes(xlsx({DELIVERED: {1: ["Asset ID"], 2: ["LT-1"]}}))
+    laptops = file_loads.load_asset_workbooks(spark, f"{folder}/*.xlsx")
+    assert_rows(laptops, "asset_tag", [("LT-1",)])
 
 
 def test_a_field_is_the_first_value_by_priority_and_then_position(spark):

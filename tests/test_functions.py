@@ -119,7 +119,8 @@ def test_exact_ratio_decides_near_ties(spark):
 
 
 def test_all_white_space_is_stripped(spark):
-    assert_maps(spark, text.stripped, {"\t a  b\r\n": "a  b", " x ": "x", " ": ""})
+    cases = {"\t a  b\r\n": "a  b", "\N{NO-BREAK SPACE}x\N{EM SPACE}": "x", " ": ""}
+    assert_maps(spark, text.stripped, cases)
 
 
 def test_labels(spark):

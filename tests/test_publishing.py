@@ -1,7 +1,6 @@
 """Publishing, and consuming what was published."""
 
 import json
-import logging
 from pathlib import Path
 
 import pytest
@@ -10,10 +9,11 @@ from opslake import tables, topics
 from opslake.plans import publishing
 from opslake.sources import kafka
 from opslake.sources import landing as feeds
+from opslake.sources.figures import reported
 from opslake.sources.landing import TOPIC_MESSAGES, Landing
 from opslake.streaming import consumers
 from opslake.streaming.forwarding import forward_to_kafka
-from tests.helpers import assert_rows, assert_same, at, by_sql, day, entry, frame, land, page
+from tests.helpers import assert_rows, assert_same, at, bag, by_sql, day, entry, frame, land, page
 
 
 def test_published_messages_build_the_same_tables_as_direct_loads(spark, small_feeds, store):
@@ -33,8 +33,7 @@ def test_published_messages_build_the_same_tables_as_direct_loads(spark, small_f
         assert_same(store.read(topic.table), by_sql(small_feeds, load))
 
 
-def test_offsets_follow_export_order_and_rise_from_run_to_run(spark, folder, store, caplog):
-    caplog.set_level(logging.INFO, "opslake")
+def test_offsets_follow_export_order_and_rise_from_run_to_run(spark, folder, store):
     exports = [entry("CN=a", exported=n, sam_account_name="svc-a") for n in (3, 1, 2, 1)]
     land(folder, feeds.DIRECTORY_ENTRIES, [*exports, entry("CN=pc", "computer")])
     for _ in range(2):
@@ -47,7 +46,8 @@ def test_offsets_follow_export_order_and_rise_from_run_to_run(spark, folder, sto
     assert stamps == ["2024-01-01", "2024-01-02", "2024-01-03"] * 2
     assert len({row.partition_no for row in in_order}) == 1
     assert len(list(Path(store.root).glob("topic_messages.parquet/run-*/output=*"))) == 4
-    assert "'service accounts': 3" in caplog.text and "'enabled computers': 1" in caplog.text
+    totals = bag(reported(store), "figure", "value")
+    assert totals["service accounts", 3] == totals["enabled computers", 1] == 2
 
 
 def test_a_dry_run_writes_nothing(spark, folder, store):

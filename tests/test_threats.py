@@ -5,6 +5,7 @@ from pathlib import Path
 from opslake import tables
 from opslake.plans import file_loads
 from opslake.sources.landing import THREAT_REPORTS
+from opslake.streaming.detections import stream_threat_detections
 from tests.documents import report
 from tests.helpers import assert_rows, at, land
 
@@ -21,7 +22,7 @@ def test_cells_stand_in_their_columns(spark, folder):
     )
     styled = '<Row><Cell><ss:Data>x <B>y</B><Font Size="1"> z</Font></ss:Data></Cell></Row>'
     rows = [[], [None, " \n"], sparse, [" <B> & \n", None, "null", None], styled]
-    land_reports(folder, "﻿" + report(("Empty", []), (" Two ", rows)) + "<!-- end -->")
+    land_reports(folder, "\N{BYTE ORDER MARK}" + report(("Empty", []), (" Two ", rows)) + "<!-- end -->")
     assert_rows(
         file_loads.scan_threat_reports(spark, folder),
         "sheet_no sheet row_no cells",
@@ -95,10 +96,10 @@ def test_events_are_appended_once_for_each_report(spark, folder, store):
 
 
 def test_original_files_can_stand_in_for_the_feed(spark, folder, store):
-    files = Path(folder, "threat_reports")
-    files.mkdir()
     for name in ("åsa", "bo"):
-        text = report(("Details", [["Account"], [name]]))
-        (files / f"{len(name)}.xml").write_text(text, encoding="utf-8")
-        events = file_loads.load_threat_events(spark, folder, store)
-    assert_rows(events, "account", [("åsa",), ("bo",)])
+        text = report(("Details", [["Account"], [name], ["both"]]))
+        Path(folder, f"{len(name)}.xml").write_text(text, encoding="utf-8")
+        events = file_loads.load_threat_events(spark, f"{folder}/*.xml", store)
+        distinct = stream_threat_detections(spark, f"{folder}/*.xml", store)
+    assert_rows(events, "account", [("åsa",), ("bo",), ("both",), ("both",)])
+    assert_rows(distinct, "account times_listed", [("åsa", 1), ("bo", 1), ("both", 2)])
