@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.catalog import jobs
-from opslake.plans.refresh import create_tables
 from opslake.plans.views import register_views
 from opslake.session import build_session
 from opslake.sources import kafka
@@ -28,6 +27,8 @@ _OPTIONS = {
     "k": {"type": int, "help": "how many rows to rank"},
     "allowance": {"type": int, "help": "how many roles a user may hold"},
     "base_dn": {"help": "the directory's base DN"},
+    "by": {"nargs": "+", "help": "columns to group the measures by"},
+    "accounts": {"nargs": "+", "help": "the account names to look up"},
     "sites": {"nargs": "+", "help": "the sites that get a column"},
     "match": {"choices": ["name", "email"], "help": "how laptops are matched to people"},
     "filters": {"type": json.loads, "help": 'such as {"employees": {"department": "Sales"}}'},
@@ -60,7 +61,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = Store(spark, args.store)
-    create_tables(store)
     register_views(spark, store, as_of=args.as_of or datetime.now(timezone.utc))
     return spark.sql(args.statement)
 

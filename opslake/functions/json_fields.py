@@ -1,4 +1,4 @@
-"""Typed fields of parsed JSON records.
+"""Parsing JSON records and reading their fields by type.
 
 Records are held as variants. A field can thus be an object in one record and a plain value in
 the next, an absent field differs from a null one, and one bad field spoils no other.
@@ -9,12 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from opslake.functions.arrays import using
 from opslake.functions.text import non_empty
 from opslake.functions.times import from_iso
 
 # The members that may hold the text of a label object, by priority.
 _LABEL_MEMBERS = ("name", "display_value", "id")
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _OUTPUT_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -22,6 +28,20 @@ _OUTPUT_OPTIONS = {
 }
 
 
+def parse_complete(text: Column, data_type: str) -> Column:
+    """The JSON text as that type, or null unless the text is one complete document.
+
+    Spark's parser salvages the start of a cut-off text and ignores anything after the end of a
+    document. Wrapping the text in an outer object exposes both.
+    """
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    schema = f"document {data_type}, complete boolean, corrupt string"
+    return using(
+        F.from_json(wrapped, schema, _STRICT),
+        lambda outer: F.when(outer["complete"] & outer["corrupt"].isNull(), outer["document"]),
+    )
+
+
 def field(record: Column, path: str, data_type: str = "string") -> Column:
     """The value at a path such as ``hosts[0].name``, or null if it is absent or unreadable.
 

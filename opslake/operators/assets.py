@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.text import is_any_case, is_blank
@@ -125,10 +125,12 @@ def assets_by_department_site(laptops: DataFrame, sites: Sequence[str] = SITES)
 
 def top_models(laptops: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most common models, ranked. Ties go by name."""
-    order = [F.desc("laptop_count"), F.asc("model")]
     counts = count_by(laptops.where(F.col("model").isNotNull()), ["model"], "laptop_count")
-    top = counts.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("model_rank"), "*")
+    entry = F.struct((-F.col("laptop_count")).alias("rarity"), "model", "laptop_count")
+    podium = counts.orderBy(entry).limit(k).agg(F.array_sort(F.collect_list(entry)).alias("top"))
+    return podium.select(F.posexplode("top").alias("index", "entry")).select(
+        (F.col("index") + 1).alias("model_rank"), "entry.model", "entry.laptop_count"
+    )
 
 
 def recent_deliveries(laptops: DataFrame, k: int = 20) -> DataFrame:

@@ -38,7 +38,9 @@ def transitive_members(members: DataFrame) -> DataFrame:
 
     Only the few links between groups are walked. People are joined on once, at the end.
     """
-    direct = checkpointed(members.select("group_dn", "member_dn", "is_group"))
+    links = members.select("group_dn", "member_dn", "is_group")
+    # A huge group comes out of a single row. Spread it before it is multiplied by its parents.
+    direct = checkpointed(links.repartition("group_dn", "member_dn"))
     nesting = direct.where("is_group").select(
         F.col("group_dn").alias("source"), F.col("member_dn").alias("target")
     )

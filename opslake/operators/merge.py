@@ -101,6 +101,14 @@ def reduce_changes(
     return _fold(changes.withColumns({FIRST: first, LAST: last}), table)
 
 
+def insertions(
+    changes: DataFrame, target: DataFrame | None, table: Table, order: Sequence[str]
+) -> DataFrame:
+    """The first change of each key that the target lacks. Upserting these alters no known row."""
+    first = first_rows(changes, table.keys, order)
+    return first if target is None else first.join(target, list(table.keys), "left_anti")
+
+
 def upsert(target: DataFrame, reduced: DataFrame, table: Table) -> DataFrame:
     """The target with the reduced changes merged in, by one shuffle of both."""
     rows = conform(target, table).unionByName(conform(reduced, table))

@@ -8,11 +8,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions.json_fields import field, flag_or_false, json_object
+from opslake.functions.json_fields import field, flag_or_false, json_object, parse_complete
 from opslake.functions.text import is_blank
 from opslake.operators.frames import named, with_computed
 from opslake.operators.rejects import accepted
-from opslake.sources.json_pages import parse_complete
 from opslake.topics import Topic
 
 # What identifies a message, and the order in which the messages of a topic apply.
@@ -66,7 +65,7 @@ def delivery_counts(validated: DataFrame) -> DataFrame:
 @cache
 def _parsed_value() -> Column:
     text = F.col("msg_value").cast("string")
-    is_object = F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.is_valid_utf8(text) & F.btrim(text, F.lit(" \t\r\n")).startswith("{")
     return F.when(is_object, parse_complete(text, "variant"))
 
 

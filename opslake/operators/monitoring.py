@@ -16,8 +16,8 @@ from opslake.functions.text import is_blank, label, non_empty, or_empty
 from opslake.operators import joins
 from opslake.operators.frames import named, stacked
 from opslake.operators.merge import last_rows
+from opslake.operators.pages import PAGE_ORDER
 from opslake.operators.rejects import accepted, refuse
-from opslake.sources.json_pages import PAGE_ORDER
 
 POLL_ORDER = ("fetched_at",)
 ACTIVE, RESOLVED, UNKNOWN = "PROBLEM", "RESOLVED", "Unknown"
@@ -42,7 +42,7 @@ def is_active() -> Column:
 
 def poll_records(polls: DataFrame) -> DataFrame:
     """One typed row for each poll of a problem. ``with_trigger`` adds its host and name."""
-    return polls.select("fetched_at", "name", *_poll_columns())
+    return polls.select("fetched_at", *_poll_columns())
 
 
 @cache
@@ -112,20 +112,19 @@ def _last_per_trigger(records: DataFrame, trigger: Column) -> DataFrame:
 
 
 def with_trigger(problems: DataFrame, triggers: DataFrame) -> DataFrame:
-    """Add the host, group and description of each problem's trigger; '' for an unknown host."""
+    """Add the host and group of each problem's trigger, '' if unknown, and name it after that."""
     place = ("host_name", "host_technical", "host_group")
-    columns = {
-        "host_id": F.col("trigger.host_id"),
-        **{name: or_empty(f"trigger.{name}") for name in place},
-        "problem_name": F.coalesce("trigger.description", "problem_name"),
-    }
+    columns = {"host_id": F.col("trigger.host_id"), **{c: or_empty(f"trigger.{c}") for c in place}}
+    if "problem_name" in problems.columns:
+        columns["problem_name"] = F.coalesce("trigger.description", "problem_name")
     return joins.attach(problems, "trigger_id", triggers).withColumns(columns).drop("trigger")
 
 
 def direct_poll_records(polls: DataFrame) -> DataFrame:
     """``poll_records`` as the direct load reads them: '' for no name, and any non-zero start."""
     start = F.when(F.unix_seconds("stated_clock") != 0, F.col("stated_clock"))
-    return poll_records(polls).withColumns({"problem_name": or_empty("name"), "clock": start})
+    name = or_empty("problem_name")
+    return poll_records(polls).withColumns({"problem_name": name, "clock": start})
 
 
 def recent_problems(records: DataFrame, as_of: datetime, days: int, limit: int | None) -> DataFrame:
@@ -168,10 +167,10 @@ def host_records(records: DataFrame) -> DataFrame:
     return refuse(records.withColumns(host_fields()), is_blank("host_id"), "missing_field")
 
 
-def direct_host_records(records: DataFrame) -> DataFrame:
-    """``host_records`` with the direct load's words for the status."""
+def with_direct_status(hosts: DataFrame) -> DataFrame:
+    """Flat hosts with the direct load's words for their status."""
     status = F.when(F.col("status") == "Monitored", "Enabled").otherwise("Disabled")
-    return host_records(records).withColumn("status", status)
+    return hosts.withColumn("status", status)
 
 
 def active_problem_counts(problems: DataFrame) -> DataFrame:
@@ -247,11 +246,14 @@ def ticket_alert_correlation(
     gives each day its own. Both sides are counted by day; tickets are never paired with alerts.
     """
     cutoff = times.days_before(as_of, days)
-    moments = stacked([tickets.select("created_time"), problems.select("clock")])
+    first_day = times.days_before(times.midnight(as_of), days)
+    moments = stacked(
+        rows.select(time).where(F.col(time) >= first_day)
+        for rows, time in ((tickets, "created_time"), (problems, "clock"))
+    )
     day = times.utc_date(F.coalesce("created_time", "clock"))
     daily = (
-        moments.where(day >= times.utc_date(cutoff))
-        .groupBy(day.alias("day"))
+        moments.groupBy(day.alias("day"))
         .agg(
             F.count("created_time").alias("tickets"),
             F.count_if(F.col("created_time") >= cutoff).alias("recent_tickets"),

@@ -7,32 +7,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions.arrays import using
+from opslake.functions.json_fields import parse_complete
 from opslake.operators.frames import with_computed
 
 # Records apply in the order in which their pages landed, and within a page from first to last.
 PAGE_ORDER = ("page_id", "record_no")
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
-
-def parse_complete(text: Column, data_type: str) -> Column:
-    """The JSON text as that type, or null unless the text is one complete document.
-
-    Spark's parser salvages the start of a cut-off text and ignores anything after the end of a
-    document. Wrapping the text in an outer object exposes both.
-    """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    schema = f"document {data_type}, complete boolean, corrupt string"
-    return using(
-        F.from_json(wrapped, schema, _STRICT),
-        lambda outer: F.when(outer["complete"] & outer["corrupt"].isNull(), outer["document"]),
-    )
-
 
 def odata_records(pages: DataFrame, entity: str, *, keep_raw: bool = False) -> DataFrame:
     """The records in OData responses for one entity. See ``page_records``."""

@@ -37,6 +37,14 @@ FACTS = {
 }
 
 
+def passing(dimension: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """The rows whose columns have the given values. Text compares in any case."""
+    for column, value in values.items():
+        passes = is_any_case(column, value) if isinstance(value, str) else F.col(column) == value
+        dimension = dimension.where(passes)
+    return dimension
+
+
 def slice_facts(
     facts: Mapping[str, DataFrame], selection: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:

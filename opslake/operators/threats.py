@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from opslake.functions.arrays import first_where
 from opslake.functions.numbers import or_zero
+from opslake.functions.spreadsheet_xml import filled_rows
 from opslake.functions.text import contains_any, is_any_case, or_empty
 from opslake.functions.times import from_report_time, utc_date
 from opslake.operators.frames import count_by, named, with_computed
 from opslake.operators.rejects import refuse
-from opslake.sources.xml_reports import filled_rows
 
 REPORT_ORDER = ("report_id", "row_no")
 

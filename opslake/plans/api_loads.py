@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import tables
-from opslake.operators import hierarchy, joins, licenses, merge, monitoring
+from opslake.operators import hierarchy, licenses, merge, monitoring
 from opslake.operators.directory import BASE_DN, EXPORT_ORDER
+from opslake.operators.pages import PAGE_ORDER
 from opslake.operators.rejects import accepted
 from opslake.plans import changes
 from opslake.plans.loading import LandingPlace, StorePlace, load, loaded, places, quarantine, upsert
 from opslake.session import concurrently
 from opslake.sources.figures import report
-from opslake.sources.json_pages import PAGE_ORDER
 from opslake.sources.landing import CLOUD_USERS, MONITOR_PROBLEMS, Landing
 from opslake.sources.store import Store
 
@@ -103,7 +103,7 @@ def store_licensed(landing: Landing, store: Store) -> tuple[int, int]:
     skus = load(store, changes.skus(landing))
     unlicensed = landing.read(CLOUD_USERS).where(F.size(licenses.held_skus()) == 0)
     unlicensed = unlicensed.select("user_id", "fetched_at").distinct()
-    licensed = changes.user_licenses(landing, licenses.licensed_records)
+    licensed = changes.user_licenses(landing, direct=True)
     held, skipped = concurrently(store.spark, [lambda: load(store, licensed), unlicensed.count])
     report(store, tables.USER_LICENSES.name, {"skipped as unlicensed": skipped})
     return skus, held
@@ -175,11 +175,9 @@ def load_hosts_direct(
 ) -> DataFrame:
     """Add the hosts that the store lacks, with all their groups and templates."""
     landing, store = places(spark, landing, store)
-    records = changes.hosts(landing, monitoring.direct_host_records).records
-    new = merge.first_rows(accepted(records), ["host_id"], PAGE_ORDER)
-    if store.exists(tables.HOSTS):
-        new = joins.lacking(new, "host_id", store.read(tables.HOSTS), "host_id")
-    reduced = merge.reduce_changes(new, tables.HOSTS, PAGE_ORDER)
+    records = monitoring.with_direct_status(changes.hosts(landing).records)
+    known = store.read(tables.HOSTS) if store.exists(tables.HOSTS) else None
+    reduced = merge.insertions(accepted(records), known, tables.HOSTS, PAGE_ORDER)
     concurrently(
         spark,
         [

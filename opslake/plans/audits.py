@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.functions.json_fields import json_object
@@ -17,7 +17,7 @@ from opslake.options import DEFAULT_AS_OF, choose
 from opslake.plans import reports
 from opslake.plans.estate import Estate, Source
 from opslake.plans.loading import StorePlace
-from opslake.session import cached, concurrently
+from opslake.session import checkpointed, concurrently
 from opslake.sources.store import Store
 from opslake.tables import (
     COMPUTERS,
@@ -124,13 +124,10 @@ def _count_and_sample(
     store: Store, name: str, findings: DataFrame, order: list[Column | str]
 ) -> int:
     """Count the findings and store the first ones. All other columns break ties in the order."""
-    order = [*order, *findings.columns]
-    with cached(findings):
-        count = findings.count()
-        first = findings.orderBy(*order).limit(SAMPLE_SIZE)
-        sample = first.select(
-            F.row_number().over(Window.orderBy(*order)).alias("position"),
-            json_object(*findings.columns).alias("finding"),
-        )
-        store.replace(audit_sample_of(name), sample)
-    return count
+    findings = checkpointed(findings)
+    first = findings.orderBy(*order, *findings.columns).limit(SAMPLE_SIZE)
+    # A top-k result is a single sorted partition, so these ids count its rows from 0.
+    position = F.monotonically_increasing_id() + 1
+    sample = first.select(position.alias("position"), json_object("*").alias("finding"))
+    store.replace(audit_sample_of(name), sample)
+    return findings.count()

@@ -9,14 +9,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from opslake import tables
 from opslake.operators import access, directory, helpdesk, licenses, merge, monitoring, threats
 from opslake.operators.directory import BASE_DN, EXPORT_ORDER
+from opslake.operators.pages import PAGE_ORDER, helpdesk_records, odata_records, rpc_records
 from opslake.operators.rejects import accepted
-from opslake.sources import json_pages, xml_reports
 from opslake.sources import landing as feeds
-from opslake.sources.json_pages import PAGE_ORDER
+from opslake.sources import xml_reports
 from opslake.sources.landing import Landing
 from opslake.tables import Table
 
@@ -73,19 +74,19 @@ def ous(landing: Landing, base_dn: str = BASE_DN) -> Changes:
 
 def roles(landing: Landing, keep_raw: bool = False) -> Changes:
     """Pages of CRM roles."""
-    records = json_pages.odata_records(landing.read(feeds.ODATA_PAGES), "roles", keep_raw=keep_raw)
+    records = odata_records(landing.read(feeds.ODATA_PAGES), "roles", keep_raw=keep_raw)
     return Changes(tables.ROLES, access.role_records(records), PAGE_ORDER)
 
 
 def role_assignments(landing: Landing) -> Changes:
     """Pages of CRM user-role pairs."""
-    records = json_pages.odata_records(landing.read(feeds.ODATA_PAGES), "systemuserroles")
+    records = odata_records(landing.read(feeds.ODATA_PAGES), "systemuserroles")
     return Changes(tables.ROLE_ASSIGNMENTS, access.assignment_records(records), PAGE_ORDER)
 
 
 def skus(landing: Landing) -> Changes:
     """Pages of subscribed products, with their names looked up."""
-    records = json_pages.odata_records(landing.read(feeds.ODATA_PAGES), "subscribedSkus")
+    records = odata_records(landing.read(feeds.ODATA_PAGES), "subscribedSkus")
     return Changes(
         tables.SKUS,
         licenses.sku_records(records),
@@ -94,27 +95,29 @@ def skus(landing: Landing) -> Changes:
     )
 
 
-def user_licenses(
-    landing: Landing, flatten: Callable[[DataFrame], DataFrame] = licenses.license_records
-) -> Changes:
-    """Pulls of cloud accounts, with the names of their licences looked up."""
+def user_licenses(landing: Landing, direct: bool = False) -> Changes:
+    """Pulls of cloud accounts, with the names of their licences looked up.
+
+    The ``direct`` load reads a pull slightly differently. Where both loads have read one, it wins.
+    """
+    flatten = licenses.licensed_records if direct else licenses.license_records
     return Changes(
         tables.USER_LICENSES,
-        flatten(landing.read(feeds.CLOUD_USERS)),
-        ("fetched_at",),
+        flatten(landing.read(feeds.CLOUD_USERS)).withColumn("direct", F.lit(int(direct))),
+        ("fetched_at", "direct"),
         lambda rows: licenses.name_licenses(rows, landing.read(feeds.SKU_NAMES)),
     )
 
 
 def tickets(landing: Landing, keep_raw: bool = False) -> Changes:
     """Pages of helpdesk tickets."""
-    records = json_pages.helpdesk_records(landing.read(feeds.TICKET_PAGES), keep_raw=keep_raw)
+    records = helpdesk_records(landing.read(feeds.TICKET_PAGES), keep_raw=keep_raw)
     return Changes(tables.TICKETS, helpdesk.ticket_records(records), PAGE_ORDER)
 
 
 def trigger_records(landing: Landing) -> DataFrame:
     """The monitoring triggers that problems refer to. They have no table of their own."""
-    return json_pages.rpc_records(landing.read(feeds.RPC_PAGES), "trigger.get")
+    return rpc_records(landing.read(feeds.RPC_PAGES), "trigger.get")
 
 
 def problems(landing: Landing) -> Changes:
@@ -127,12 +130,10 @@ def problems(landing: Landing) -> Changes:
     return Changes(tables.PROBLEMS, records, monitoring.POLL_ORDER, look_up)
 
 
-def hosts(
-    landing: Landing, flatten: Callable[[DataFrame], DataFrame] = monitoring.host_records
-) -> Changes:
+def hosts(landing: Landing) -> Changes:
     """Pages of monitored hosts."""
-    records = json_pages.rpc_records(landing.read(feeds.RPC_PAGES), "host.get")
-    return Changes(tables.HOSTS, flatten(records), PAGE_ORDER)
+    records = rpc_records(landing.read(feeds.RPC_PAGES), "host.get")
+    return Changes(tables.HOSTS, monitoring.host_records(records), PAGE_ORDER)
 
 
 def parsed_reports(landing: Landing) -> DataFrame:

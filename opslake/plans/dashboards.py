@@ -1,14 +1,16 @@
-"""The numbers behind the dashboard: measures, their ratings, slices and chart data."""
+"""The numbers behind the dashboard: measures, their ratings, slices and chart data.
+
+The measures of a single table can be grouped ``by`` any of its columns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.functions.text import is_any_case
 from opslake.operators import assets, identity, kpis, star
 from opslake.operators.frames import side_by_side
 from opslake.options import DEFAULT_AS_OF, choose
@@ -49,25 +51,19 @@ _FACT_TABLES = {
     "devices": DEVICES,
     "problems": PROBLEMS,
 }
-_DIMENSIONS = {
-    "employees": lambda estate: estate.employees,
-    "skus": lambda estate: estate.unenriched(SKUS),
-    "roles": lambda estate: estate[ROLES],
-    "computers": lambda estate: estate[COMPUTERS],
-    "hosts": lambda estate: estate[HOSTS],
-}
+_DIMENSION_TABLES = {"skus": SKUS, "roles": ROLES, "computers": COMPUTERS, "hosts": HOSTS}
 
 
-def asset_kpis(spark: SparkSession, source: Source) -> DataFrame:
+def asset_kpis(spark: SparkSession, source: Source, *, by: Sequence[str] = ()) -> DataFrame:
     """Laptop measures: stages, age bands, sites and how urgent replacement is."""
-    return kpis.evaluate(Estate(spark, source)[LAPTOPS], kpis.laptop_measures())
+    return kpis.evaluate(Estate(spark, source)[LAPTOPS], kpis.laptop_measures(), by)
 
 
 def endpoint_kpis(
-    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, by: Sequence[str] = ()
 ) -> DataFrame:
     """Endpoint measures: protection, signature age, scans, threats and vulnerabilities."""
-    return kpis.evaluate(Estate(spark, source)[DEVICES], kpis.device_measures(as_of))
+    return kpis.evaluate(Estate(spark, source)[DEVICES], kpis.device_measures(as_of), by)
 
 
 def monitoring_kpis(
@@ -93,10 +89,10 @@ def directory_kpis(
 
 
 def ticket_kpis(
-    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, by: Sequence[str] = ()
 ) -> DataFrame:
     """Helpdesk measures: backlog, SLA compliance, hours to resolve and this month's volume."""
-    return kpis.evaluate(Estate(spark, source)[TICKETS], kpis.ticket_measures(as_of))
+    return kpis.evaluate(Estate(spark, source)[TICKETS], kpis.ticket_measures(as_of), by)
 
 
 def governance_kpis(spark: SparkSession, source: Source) -> DataFrame:
@@ -165,7 +161,7 @@ def slice_model(
 ) -> DataFrame:
     """How many rows of each fact table the dashboard's filters leave visible.
 
-    ``sliced_facts`` gives those rows themselves.
+    ``sliced_tables`` gives those rows themselves.
     """
     estate = Estate(spark, source)
     facts = {
@@ -175,25 +171,32 @@ def slice_model(
     return star.slice_counts(facts, _selection(estate, filters))
 
 
-def sliced_facts(
+def sliced_tables(
     spark: SparkSession, source: Source, *, filters: Filters = DEFAULT_FILTERS
 ) -> dict[Table, DataFrame]:
-    """The visible rows of each fact table, as a source on which reports and measures can run."""
+    """The visible rows of the star model's tables, as a source for reports and measures."""
     estate = Estate(spark, source)
     facts = {name: estate[table] for name, table in _FACT_TABLES.items()}
     visible = star.slice_facts(facts, _selection(estate, filters))
-    return {_FACT_TABLES[name]: rows for name, rows in visible.items()}
+    dimensions = {
+        table: star.passing(estate[table], filters.get(name, {}))
+        for name, table in _DIMENSION_TABLES.items()
+    }
+    return dimensions | {table: visible[name] for name, table in _FACT_TABLES.items()}
 
 
 def _selection(estate: Estate, filters: Filters) -> dict[str, DataFrame]:
-    selection = {}
-    for dimension, read in choose(_DIMENSIONS, filters).items() if filters else ():
-        rows = read(estate)
-        for column, value in filters[dimension].items():
-            is_text = isinstance(value, str)
-            rows = rows.where(is_any_case(column, value) if is_text else F.col(column) == value)
-        selection[dimension] = rows
-    return selection
+    """The rows of each filtered dimension that pass its filters."""
+
+    def dimension(name: str) -> DataFrame:
+        if name == "employees":
+            return estate.employees
+        table = _DIMENSION_TABLES[name]
+        needs_lookup = any(column in table.looked_up for column in filters[name])
+        return estate[table] if needs_lookup else estate.unenriched(table)
+
+    filtered = choose(star.DIMENSIONS, filters) if filters else ()
+    return {name: star.passing(dimension(name), filters[name]) for name in filtered}
 
 
 def dashboard_distributions(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,8 +15,6 @@ from opslake.sources.landing import ASSET_SHEET_ROWS, ENDPOINT_DEVICES, Landing
 from opslake.sources.store import Store
 from opslake.tables import Table
 
-Source = str | Landing | Store | Mapping[Table, DataFrame]
-
 _MERGED: dict[Table, Callable[[Landing], changes.Changes]] = {
     tables.USERS: changes.users,
     tables.COMPUTERS: changes.computers,
@@ -49,12 +47,19 @@ class Estate:
     * A ``Store``: the tables as the loads left them. This is how production runs.
     * A landing folder or its path: the same rows, merged in flight from the raw feeds.
     * A mapping from tables to DataFrames, such as a slice of the star model.
+
+    An estate opens each table once. Reports that are given the same estate as their source thus
+    see the same state, whatever is loaded in between.
     """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
-        given = isinstance(source, (Store, Mapping))
-        self._source = source if given else Landing.at(spark, source)
         self._frames: dict[tuple[Table, bool], DataFrame] = {}
+        if isinstance(source, Estate):
+            self._source, self._frames = source._source, source._frames
+        elif isinstance(source, (Store, Mapping)):
+            self._source = source
+        else:
+            self._source = Landing.at(spark, source)
 
     def __getitem__(self, table: Table) -> DataFrame:
         """The table with all of its columns."""
@@ -95,3 +100,6 @@ class Estate:
         else:
             rows = _REBUILT[table](source)
         return merge.conform(rows, table, table.names)
+
+
+Source = str | Landing | Store | Mapping[Table, DataFrame] | Estate

@@ -21,15 +21,15 @@ from opslake.operators import access, helpdesk, licenses, merge, monitoring
 from opslake.operators.directory import BASE_DN, EXPORT_ORDER
 from opslake.operators.frames import named, stacked
 from opslake.operators.messages import encode
+from opslake.operators.pages import PAGE_ORDER, helpdesk_records, odata_records
 from opslake.operators.rejects import accepted
 from opslake.options import DEFAULT_AS_OF, choose
 from opslake.plans import changes
 from opslake.plans.loading import LandingPlace, StorePlace, places, quarantine
 from opslake.session import concurrently
-from opslake.sources import json_pages, topic_log
 from opslake.sources import landing as feeds
+from opslake.sources import topic_log
 from opslake.sources.figures import report
-from opslake.sources.json_pages import PAGE_ORDER
 from opslake.sources.store import Store
 from opslake.topics import Topic
 
@@ -95,7 +95,7 @@ def publish_tickets(
     """Publish the records of tickets created in the last days; with 0 or ``None``, of all."""
     landing, store = places(spark, landing, store)
     pages = landing.read(feeds.TICKET_PAGES)
-    tickets = accepted(json_pages.helpdesk_records(pages, keep_raw=True))
+    tickets = accepted(helpdesk_records(pages, keep_raw=True))
     tickets = tickets.withColumns(helpdesk.ticket_fields())
     if days:
         tickets = tickets.where(F.col("created_time") > days_before(as_of, days))
@@ -107,7 +107,7 @@ def publish_tickets(
         encode(tickets, topics.TICKETS, F.col("ticket_id"), *carried),
         PAGE_ORDER,
         _counts_per_topic([topics.TICKETS]),
-        pages={tables.TICKETS.name: json_pages.helpdesk_records(pages)},
+        pages={tables.TICKETS.name: helpdesk_records(pages)},
     )
     return _as_text(published).select(
         *PAGE_ORDER, "topic", "msg_key", "status", "created_time", "msg_value"
@@ -132,7 +132,7 @@ def publish_crm_roles(
     pages, messages = {}, []
     for topic in chosen:
         entity, fields, key = recipes[topic]
-        records = json_pages.odata_records(landing.read(feeds.ODATA_PAGES), entity)
+        records = odata_records(landing.read(feeds.ODATA_PAGES), entity)
         pages[topic.table.name] = records
         messages.append(encode(accepted(records).withColumns(fields), topic, key, *PAGE_ORDER))
     published = _publish(store, stacked(messages), PAGE_ORDER, _counts_per_topic(chosen), pages)
@@ -145,7 +145,7 @@ def publish_licenses(
     """Publish every record of subscribed products and of accounts' licences, or lack of one."""
     landing, store = places(spark, landing, store)
     names = landing.read(feeds.SKU_NAMES)
-    records = json_pages.odata_records(landing.read(feeds.ODATA_PAGES), "subscribedSkus")
+    records = odata_records(landing.read(feeds.ODATA_PAGES), "subscribedSkus")
     skus = licenses.name_skus(accepted(records).withColumns(licenses.sku_fields()), names)
     listings = licenses.license_listings(landing.read(feeds.CLOUD_USERS), names)
     listing_key = F.concat_ws("_", "user_id", F.coalesce(non_empty(F.col("sku_id")), F.lit("none")))

@@ -24,6 +24,7 @@ from opslake.operators import (
     threats,
 )
 from opslake.operators.directory import BASE_DN
+from opslake.operators.frames import literal_rows
 from opslake.options import DEFAULT_AS_OF
 from opslake.plans import changes
 from opslake.plans.estate import Estate, Source
@@ -90,12 +91,19 @@ def suspect_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def user_profiles(
-    spark: SparkSession, landing: LandingPlace, *, base_dn: str = BASE_DN
+    spark: SparkSession,
+    landing: LandingPlace,
+    *,
+    accounts: Sequence[str] | None = None,
+    base_dn: str = BASE_DN,
 ) -> DataFrame:
-    """The latest directory profile of every account that a threat report names."""
+    """The latest directory profile of the given accounts, or of all that threat reports name."""
     landing = Landing.at(spark, landing)
-    named_accounts = changes.threat_summary(landing).state()
-    return identity.user_profiles(named_accounts, changes.users(landing, base_dn).records)
+    if accounts:
+        wanted = literal_rows(spark, "username string", [{"username": a.lower()} for a in accounts])
+    else:
+        wanted = changes.threat_summary(landing).state()
+    return identity.user_profiles(wanted, changes.users(landing, base_dn).records)
 
 
 def group_members(

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
+from operator import getitem
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from opslake.options import DEFAULT_AS_OF, choose
 from opslake.plans import reports
 from opslake.plans.estate import TABLES, Estate, Source
+from opslake.sources.store import MissingTable
+
+log = logging.getLogger(__name__)
 
 
 def register_views(
@@ -22,7 +27,8 @@ def register_views(
 ) -> None:
     """Register every table, and all reporting views or ``only`` some, for ``spark.sql``.
 
-    The views show a store as it is now. Register them again after a load.
+    The views show a store as it is now, so register them again after a load. One that needs a
+    table which the store lacks is left out.
     """
     views = {
         "vw_employee_master": reports.employee_master,
@@ -49,8 +55,15 @@ def register_views(
         "vw_ticket_alert_correlation": partial(reports.ticket_alert_correlation, as_of=as_of),
     }
     estate = Estate(spark, source)
-    frames = {table: estate[table] for table in TABLES}
-    for table, rows in frames.items():
-        rows.createOrReplaceTempView(table.name)
+    for table in TABLES:
+        _register(spark, table.name, partial(getitem, estate, table))
     for name, report in choose(views, only).items():
-        report(spark, frames).createOrReplaceTempView(name)
+        _register(spark, name, partial(report, spark, estate))
+
+
+def _register(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> None:
+    try:
+        build().createOrReplaceTempView(name)
+    except MissingTable as error:
+        log.warning("%s is not registered: %s", name, error)
+        spark.catalog.dropTempView(name)

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With thousands of partitions, Spark would otherwise average away the sizes that show skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default encoding of timestamps has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state is kept for every problem ever seen and must not live on the heap.

@@ -124,6 +124,8 @@ class Store:
         self.require(table)
         live = self._live(table)
         rows = self._combine(table, live, merge.upsert)
+        if table.clustered_by:
+            rows = rows.sortWithinPartitions(*table.clustered_by)
         self._write(table, rows, "snapshot", live[-1].batch_id)
 
     def superseded(self, table: Table) -> list[str]:

@@ -56,6 +56,7 @@ def stream_active_alerts(
     polls = monitoring.poll_records(landing.stream(MONITOR_PROBLEMS))
     tracked = ["problem_id", "trigger_id", "severity_level", "clock", "status", "acknowledged"]
     states = merge.current_state(polls, PROBLEMS, monitoring.POLL_ORDER).select(*tracked)
+    store.ensure(ACTIVE_ALERTS)
     run_stream(states, store, ACTIVE_ALERTS.name, partial(_recount, store, triggers), follow)
     store.ensure(ACTIVE_ALERT_COUNTS)
     return store.read(ACTIVE_ALERT_COUNTS)
@@ -63,10 +64,8 @@ def stream_active_alerts(
 
 def _recount(store: Store, triggers: DataFrame, batch: DataFrame, _batch_id: int) -> None:
     touched = checkpointed(batch)
-    still_active = touched.where(monitoring.is_active()).withColumn("problem_name", F.lit(""))
-    active = monitoring.with_trigger(still_active, triggers).select(*ACTIVE_ALERTS.names)
-    if store.exists(ACTIVE_ALERTS):
-        untouched = store.read(ACTIVE_ALERTS).join(touched, "problem_id", "left_anti")
-        active = untouched.unionByName(active)
-    store.replace(ACTIVE_ALERTS, active)
+    untouched = store.read(ACTIVE_ALERTS).join(touched, "problem_id", "left_anti")
+    active = monitoring.with_trigger(touched.where(monitoring.is_active()), triggers)
+    # A plan runs in its left side's session. The batch's own has no adaptive execution.
+    store.replace(ACTIVE_ALERTS, untouched.unionByName(active.select(*ACTIVE_ALERTS.names)))
     store.replace(ACTIVE_ALERT_COUNTS, monitoring.alert_counts_by_host(store.read(ACTIVE_ALERTS)))

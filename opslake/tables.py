@@ -29,6 +29,7 @@ class Table:
         placeholder_key: A key column that is null in stand-in rows. A stand-in goes away as soon
             as the remaining key columns have a real row.
         looked_up: Columns that are filled from a second feed.
+        clustered_by: Compaction sorts each file by these, so that filters on them skip most of it.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     placeholder_key: str | None = None
     looked_up: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -162,6 +164,7 @@ TICKETS = Table(
     extras="source_raw string, ingested_at timestamp",
     keys=("ticket_id",),
     kept=("created_time",),
+    clustered_by=("status", "created_time"),
 )
 
 PROBLEMS = Table(
@@ -174,6 +177,7 @@ PROBLEMS = Table(
     keys=("problem_id",),
     updated=("status", "acknowledged", "recovered_at", "duration_seconds"),
     looked_up=("host_name", "host_technical", "host_group", "problem_name"),
+    clustered_by=("status", "clock"),
 )
 
 HOSTS = Table(

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from opslake import tables
-from opslake.plans import api_loads
+from opslake.plans import api_loads, reports
 from opslake.sources import landing as feeds
 from opslake.sources.figures import reported
 from tests.helpers import (
@@ -57,6 +57,19 @@ def test_a_moved_user_keeps_the_first_place_and_takes_later_nulls(spark, folder,
     assert api_loads.directory_user_records(spark, folder).count() == 4
 
 
+def test_a_profile_shows_the_latest_export_in_any_case(spark, folder):
+    entries = [
+        entry("CN=Old", sam_account_name="ann"),
+        entry("CN=New", exported=2, sam_account_name="ANN", member_of=["CN=Staff,DC=x"]),
+    ]
+    land(folder, feeds.DIRECTORY_ENTRIES, entries)
+    assert_rows(
+        reports.user_profiles(spark, folder, accounts=["Ann", "nobody"]),
+        "username found distinguished_name group_names",
+        [("ann", True, f"CN=New,{BASE}", ["Staff"]), ("nobody", False, None, None)],
+    )
+
+
 def test_groups_take_their_latest_type_and_members(spark, folder, store):
     entries = [
         entry("CN=g,OU=A", "group", cn="g", group_type="2", member_of=["cn=Up,DC=x", "plain"]),
@@ -125,9 +138,10 @@ def test_a_ticket_keeps_its_first_creation_time_and_last_raw_record(spark, folde
 
 
 def test_roles_ignore_the_case_of_ids_and_refuse_nameless_records(spark, folder, store):
+    wrapped = {"iscustomizable": {"Value": False}}
     records = [
         {"roleid": "aa", "name": "Old", "ismanaged": True},
-        {"roleid": "AA", "name": "New", "iscustomizable": {"Value": False}, "_parentroleid_value": "B"},
+        {"roleid": "AA", "name": "New", "_parentroleid_value": "B", **wrapped},
         {"roleid": "aa", "name": ""},
     ]
     land(folder, feeds.ODATA_PAGES, [page(1, {"value": records}, entity="roles")])
@@ -166,7 +180,8 @@ def account(user, pulled, *skus, name="Name@x.example"):
 
 def test_a_placeholder_goes_when_a_later_run_brings_a_licence(spark, folder, store):
     land(folder, feeds.SKU_NAMES, [])
-    land(folder, feeds.CLOUD_USERS, [account("u", 1), account("v", 1, "", None), account("w", 1, "s")])
+    accounts = [account("u", 1), account("v", 1, "", None), account("w", 1, "s")]
+    land(folder, feeds.CLOUD_USERS, accounts)
     api_loads.sync_user_licenses(spark, folder, store)
 
     later = f"{folder}/later"
@@ -201,9 +216,10 @@ def test_the_two_problem_loads_pick_different_hosts_and_polls(spark, folder, sto
         page(2, {"result": [{"triggerid": "t"}], "error": {}}, rpc_method="trigger.get"),
     ]
     poll = {"eventid": 1, "objectid": "t", "name": "Own", "fetched_at": day(1), "r_eventid": "0"}
+    recovery = {"r_clock": "40", "r_eventid": "7"}
     polls = [
         poll | {"severity": "2", "clock": "50"},
-        poll | {"fetched_at": day(2), "severity": "9", "clock": "60", "r_clock": "40", "r_eventid": "7"},
+        poll | {"fetched_at": day(2), "severity": "9", "clock": "60", **recovery},
         poll | {"eventid": 2, "objectid": "unknown", "severity": "x", "clock": "0"},
     ]
     land(folder, feeds.RPC_PAGES, pages)

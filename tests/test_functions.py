@@ -96,7 +96,8 @@ def test_sheet_dates(spark):
 
 def test_days_and_hours_are_cut_down_also_before_1970(spark):
     def cut(time):
-        return F.struct(times.utc_date(time), times.hour_marks_between(time, F.lit(at("1970-01-01"))))
+        epoch = F.lit(at("1970-01-01"))
+        return F.struct(times.utc_date(time), times.hour_marks_between(time, epoch))
 
     cases = {
         at("1969-12-31 23:59:59.5"): (date(1969, 12, 31), 1),

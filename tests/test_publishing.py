@@ -52,7 +52,8 @@ def test_offsets_follow_export_order_and_rise_from_run_to_run(spark, folder, sto
 
 def test_a_dry_run_writes_nothing(spark, folder, store):
     land(folder, feeds.DIRECTORY_ENTRIES, [entry("OU=a", "organizationalUnit")] * 2)
-    (shown,) = publishing.publish_directory(spark, folder, store, only="ous", dry_run=True).collect()
+    messages = publishing.publish_directory(spark, folder, store, only="ous", dry_run=True)
+    (shown,) = messages.collect()
     assert json.loads(shown.msg_value)["description"] is None
     assert not Path(store.root).exists()
 

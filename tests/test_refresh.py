@@ -1,9 +1,10 @@
-"""Jobs that span several feeds: refreshes, views, the audit, the SQL export and the command line."""
+"""Refreshes, views, the audit, the SQL export and the command line."""
 
 import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from opslake import cli, tables
 from opslake.catalog import jobs
@@ -92,7 +93,7 @@ def test_exporting_twice_leaves_the_same_rows(spark, small_feeds, loaded):
     assert_same(exported, by_sql(small_feeds, "export_to_sql_store"))
 
 
-def test_the_command_line_loads_reports_and_answers_sql(spark, small_feeds, store, tmp_path, capsys):
+def test_commands_load_report_and_answer_sql(spark, small_feeds, store, tmp_path, capsys):
     cli.main(["load_endpoint_devices", "--landing", small_feeds, "--store", store.root])
     output = str(tmp_path / "overview")
     on_store = ["--store", store.root, "--as-of", "2024-01-31T14:00+02:00"]
@@ -102,6 +103,9 @@ def test_the_command_line_loads_reports_and_answers_sql(spark, small_feeds, stor
 
     cli.main(["sql", "SELECT 'groups: ' || count(*) FROM vw_kaspersky_overview", *on_store])
     assert f"groups: {len(expected)}" in capsys.readouterr().out
+    with pytest.raises(AnalysisException, match="vw_employee_master"):
+        cli.main(["sql", "SELECT * FROM vw_employee_master", *on_store])
+    assert not store.exists(tables.USERS)
 
 
 def test_the_readme_names_every_job():

@@ -87,7 +87,8 @@ def test_gaps_are_listed_once_for_each_licence(spark, estate):
         "email gap_type",
         [(None, "In AD, not in Entra"), (None, cloud_only), *[("cloud@x", cloud_only)] * 2],
     )
-    statuses = ["AD-only — missing in Entra", *["Disabled in AD"] * 2, "Disabled in Entra", "Synced"]
+    disabled = ["Disabled in AD", "Disabled in AD", "Disabled in Entra"]
+    statuses = ["AD-only — missing in Entra", *disabled, "Synced"]
     listed = reports.identity_sync_status(spark, source)
     assert_rows(listed, "sync_status", [(status,) for status in statuses])
     assert_rows(dashboards.directory_kpis(spark, source), "identity_gaps stale_accounts", [(4, 2)])
@@ -248,19 +249,26 @@ def test_measures_run_on_a_slice_and_filters_do_not_flow_back(spark, estate):
         users=[user("a", department="SALES"), user("b", department="Legal")],
         tickets=[{"requester_email": email, "status": "open"} for email in ("A@x", "b@x", None)],
         devices=[{"device_name": "unknown"}],
+        skus=[{"sku_id": "hidden", "enabled_units": 5}],
     )
     filters = {"employees": {"department": "Sales"}, "skus": {"sku_id": "none"}}
-    sliced = dashboards.sliced_facts(spark, source, filters=filters)
+    sliced = dashboards.sliced_tables(spark, source, filters=filters)
     assert_rows(dashboards.ticket_kpis(spark, sliced), "open_tickets", [(1,)])
     assert_rows(sliced[tables.USERS], "sam_account", [("a",)])
+    assert_rows(dashboards.license_kpis(spark, sliced), "purchased", [(0,)])
     assert sliced[tables.DEVICES].count() == 1
 
 
-def test_measures_can_be_grouped(estate):
+def test_measures_can_be_grouped(spark, estate):
     hosts = [("a", "Available"), ("a", "Unknown"), (None, "Unavailable")]
-    rows = estate(hosts=[{"host_group": g, "available": state} for g, state in hosts])[tables.HOSTS]
-    grouped = kpis.evaluate(rows, kpis.host_measures(), by=["host_group"])
+    source = estate(
+        hosts=[{"host_group": group, "available": state} for group, state in hosts],
+        tickets=[{"site": "a", "status": "Open"}, {"site": "b"}],
+    )
+    grouped = kpis.evaluate(source[tables.HOSTS], kpis.host_measures(), by=["host_group"])
     assert_rows(grouped, "host_group host_availability_pct", [("a", 50.0), (None, 0.0)])
+    by_site = dashboards.ticket_kpis(spark, source, by=["site"])
+    assert_rows(by_site, "site open_tickets", [("a", 1), ("b", 0)])
 
 
 def test_the_ends_of_a_range_are_yellow(spark):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from opslake import session
 from opslake.operators import asset_sheets, joins
-from opslake.plans import dashboards, reports
+from opslake.plans import api_loads, dashboards, reports
 from opslake.sources.landing import TICKET_PAGES, Landing
+from opslake.tables import PROBLEMS
 from tests.helpers import final_plan, land, page, settings
 
 # Lets tiny tables behave like ones that are too large to broadcast.
@@ -85,6 +86,15 @@ def test_pages_are_filtered_at_the_scan_and_documents_are_parsed_once(spark, sma
     assert executed(reports.top_models).count("FileScan") == 1
 
 
+def test_filters_reach_the_files_of_a_stored_table(spark, small_feeds, store):
+    api_loads.sync_problems(spark, small_feeds, store)
+    store.compact(PROBLEMS)
+    statuses = [row.status for row in store.read(PROBLEMS).collect()]
+    assert statuses == sorted(statuses)
+    assert "EqualTo(status,PROBLEM)" in final_plan(reports.active_problem_counts(spark, store))
+    assert "GreaterThanOrEqual(clock" in final_plan(reports.problem_trend(spark, store))
+
+
 def test_a_feed_with_enough_files_is_not_shuffled(spark, folder):
     for _ in range(spark.sparkContext.defaultParallelism):
         land(folder, TICKET_PAGES, [page(1, None)])

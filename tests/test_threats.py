@@ -22,7 +22,8 @@ def test_cells_stand_in_their_columns(spark, folder):
     )
     styled = '<Row><Cell><ss:Data>x <B>y</B><Font Size="1"> z</Font></ss:Data></Cell></Row>'
     rows = [[], [None, " \n"], sparse, [" <B> & \n", None, "null", None], styled]
-    land_reports(folder, "\N{BYTE ORDER MARK}" + report(("Empty", []), (" Two ", rows)) + "<!-- end -->")
+    body = report(("Empty", []), (" Two ", rows))
+    land_reports(folder, f"\N{BYTE ORDER MARK}{body}<!-- end -->")
     assert_rows(
         file_loads.scan_threat_reports(spark, folder),
         "sheet_no sheet row_no cells",
