@@ -64,14 +64,8 @@ def _conformed(
 
 
 def current_state(changes: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
-    """What an empty table would hold after the changes, for querying without storing it.
-
-    Each column has an aggregate of its own, so Spark computes only those that a query uses.
-    """
-    kept, updated = _split_columns(changes, table)
-    picks = [_picked("min_by", name, *order) for name in kept]
-    picks += [_picked("max_by", name, *order) for name in updated]
-    return _per_key(changes, table, picks)
+    """What an empty table would hold after the changes, for querying without storing it."""
+    return _fold_for_queries(changes, table, order, order)
 
 
 def reduce_changes(
@@ -98,7 +92,7 @@ def reduce_changes(
         first = first.withField("route", F.lit(Route.OVERWRITING.value))
         for part in ("major", "minor"):
             first = first.withField(part, F.bitwise_not(last[part]))
-    return _fold(changes.withColumns({FIRST: first, LAST: last}), table)
+    return _fold_for_storage(changes.withColumns({FIRST: first, LAST: last}), table)
 
 
 def insertions(
@@ -112,20 +106,22 @@ def insertions(
 def upsert(target: DataFrame, reduced: DataFrame, table: Table) -> DataFrame:
     """The target with the reduced changes merged in, by one shuffle of both."""
     rows = conform(target, table).unionByName(conform(reduced, table))
-    return _fold(rows, table)
+    return _fold_for_storage(rows, table)
 
 
 def overlay(target: DataFrame, reduced: DataFrame, table: Table) -> DataFrame:
-    """The same rows as ``upsert``, for a large target with one row per key and few changes.
+    """The rows of ``upsert`` for querying, when the target is large and the changes are few.
 
     Only the target's rows with a changed key are merged. The others pass by unshuffled as long
     as Spark finds the changed keys small enough to broadcast.
     """
+    target, reduced = conform(target, table), conform(reduced, table)
     keys = [key for key in table.keys if key != table.placeholder_key]
     changed = reduced.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
     same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
-    touched = upsert(target.join(changed, same_key, "left_semi"), reduced, table)
-    return conform(target.join(changed, same_key, "left_anti"), table).unionByName(touched)
+    untouched = target.join(changed, same_key, "left_anti").drop(FIRST, LAST)
+    touched = target.join(changed, same_key, "left_semi").unionByName(reduced)
+    return untouched.unionByName(_fold_for_queries(touched, table, [FIRST], [LAST]))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -175,7 +171,18 @@ def _split_columns(rows: DataFrame, table: Table) -> tuple[list[str], list[str]]
     )
 
 
-def _fold(rows: DataFrame, table: Table) -> DataFrame:
+def _fold_for_queries(
+    rows: DataFrame, table: Table, first: Sequence[str], last: Sequence[str]
+) -> DataFrame:
+    """One aggregate for each column, so that Spark reads and computes only those that are used."""
+    kept, updated = _split_columns(rows, table)
+    picks = [_picked("min_by", name, *first) for name in kept]
+    picks += [_picked("max_by", name, *last) for name in updated]
+    return _per_key(rows, table, picks)
+
+
+def _fold_for_storage(rows: DataFrame, table: Table) -> DataFrame:
+    """Two aggregates for all columns and their positions, which makes the shuffled rows smaller."""
     kept, updated = _split_columns(rows, table)
     picks = [
         F.expr(f"min_by(struct({', '.join([FIRST, *kept])}), {FIRST}) AS _kept"),

@@ -25,9 +25,10 @@ def least_value_containing(words: DataFrame, texts: DataFrame) -> DataFrame:
     fitting = F.filter("lengths", lambda length: length <= F.length("token"))
     # Looking ahead from each character finds overlapping fragments in one pass over the token.
     ahead = F.concat(F.lit("(?s)(?=(.{"), F.col("length").cast("string"), F.lit("}))."))
+    distinct_fragments = F.array_distinct(F.regexp_extract_all("token", ahead))
     fragments = (
         tokens.select("token", "value", F.explode(fitting).alias("length"))
-        .select(F.explode(F.regexp_extract_all("token", ahead)).alias("word"), "value")
+        .select(F.explode(distinct_fragments).alias("word"), "value")
         .groupBy("word")
         .agg(least)
     )

@@ -82,7 +82,8 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_table(spark, store):
     store.upsert(THINGS, reduced(spark, ("7", "x", "new", 1, "")))
     delta = Path(store.root, "things", "00000002-delta")
     assert spark.read.parquet(str(delta)).count() == 1
-    assert "SortMergeJoin" not in final_plan(store.read(THINGS))
+    plan = final_plan(store.read(THINGS).select("state"))
+    assert "SortMergeJoin" not in plan and "origin" not in plan
     assert store.read(THINGS).count() == 1_000
 
 
