@@ -19,6 +19,7 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The tags that may style parts of a cell's text.
 _STYLING = r"</?(?:html:)?(?:B|I|U|S|Sub|Sup|Font|Span)(?:\s[^<>]*)?/?>"
 # Spark's parser stops at the closing tag, after which only comments and white space are legal.
@@ -35,7 +36,8 @@ def sheets_of(document: str) -> Column:
     A sheet has its ``sheet_no`` from 1, its name as ``sheet``, and ``content`` for ``filled_rows``.
     """
     body = F.col(document)
-    plain = F.regexp_replace(F.btrim(body, F.lit("\N{BYTE ORDER MARK}")), _STYLING, "")
+    unmarked = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    plain = F.regexp_replace(unmarked, _STYLING, "")
 
     def numbered(sheet: Column, index: Column) -> Column:
         return F.struct(

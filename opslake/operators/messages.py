@@ -65,7 +65,7 @@ def delivery_counts(validated: DataFrame) -> DataFrame:
 @cache
 def _parsed_value() -> Column:
     text = F.col("msg_value").cast("string")
-    is_object = F.is_valid_utf8(text) & F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.is_valid_utf8(text) & text.rlike(r"\A\s*\{")
     return F.when(is_object, parse_complete(text, "variant"))
 
 

@@ -1,6 +1,8 @@
-"""Writers for small made-up workbooks and threat reports."""
+"""Writers for small made-up workbooks and threat reports, and a naive reader of workbooks."""
 
+import html
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape, quoteattr
 
@@ -56,6 +58,34 @@ def xlsx(sheets: dict[str, dict[int, list]]) -> bytes:
     )
 
 
+def rows_by_pattern(content: bytes | None) -> list[tuple]:
+    """The filled rows of a workbook with plain markup and at most 26 columns."""
+    if not zipfile.is_zipfile(io.BytesIO(content or b"")):
+        return []
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+
+    def text(markup: str) -> str:
+        return html.unescape(re.sub("<[^>]*>", "", markup))
+
+    strings = re.findall("(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))
+    files = dict(re.findall('Id="(.*?)".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+    tabs = re.findall('<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"])
+    rows = []
+    for sheet_no, (name, link) in enumerate(tabs, start=1):
+        sheet = parts[f"xl/{files[link]}"]
+        for row_no, row in re.findall(r'(?s)<row r="(\d+)">(.*?)</row>', sheet):
+            cells = [None] * 26
+            for letter, kind, value in re.findall(r'(?s)<c r="([A-Z])\d+"(.*?)>(.*?)</c>', row):
+                stored = strings[int(text(value))] if kind == ' t="s"' else value
+                cells[ord(letter) - ord("A")] = text(stored) or None
+            while cells and cells[-1] is None:
+                cells.pop()
+            if cells:
+                rows.append((text(name), sheet_no, int(row_no), cells))
+    return rows
+
+
 def report(*sheets: tuple[str, list]) -> str:
     """A SpreadsheetML report from named sheets. A row is a list of values, or its own markup."""
 

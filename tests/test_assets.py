@@ -7,7 +7,7 @@ from opslake import tables
 from opslake.operators import asset_sheets
 from opslake.plans import file_loads
 from opslake.sources.landing import ASSET_SHEET_ROWS, ASSET_WORKBOOKS
-from tests.documents import xlsx, xlsx_from_markup
+from tests.documents import rows_by_pattern, xlsx, xlsx_from_markup
 from tests.helpers import assert_rows, assert_same, by_sql, frame, land, read_feed
 
 DELIVERED, STOCK = "Notebooks (Delivered)", "Notebooks (Stock)"
@@ -65,6 +65,17 @@ def test_sheet_rows_packed_into_workbooks_give_the_same_tables(spark, small_feed
     assert_same(store.read(tables.OTHER_ASSETS), by_sql(folder, "load_other_assets"))
 
 
+def test_landed_workbooks_give_what_a_plain_reading_does(spark, feeds):
+    expected = [
+        (file["workbook"], *row)
+        for file in read_feed(feeds, ASSET_WORKBOOKS).to_pylist()
+        for row in rows_by_pattern(file["content"])
+    ]
+    assert expected
+    scanned = file_loads.scan_asset_workbooks(spark, feeds)
+    assert_rows(scanned, "workbook sheet sheet_no row_no cells", expected)
+
+
 def test_landed_workbooks_follow_the_rules_of_the_register(spark, feeds, folder):
     rows = file_loads.scan_asset_workbooks(spark, feeds).drop("sheet_no").toArrow()
     land(folder, ASSET_SHEET_ROWS, rows)
