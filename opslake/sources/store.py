@@ -14,6 +14,7 @@ Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ from opslake.session import fresh_folder
 from opslake.sources import files
 from opslake.tables import Table
 
+log = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"(\d+)-(empty|snapshot|delta)(?:-batch(\d+))?")
 
 
@@ -57,6 +60,8 @@ class Store:
         max_deltas: int = 200,
         min_merge_bytes: int = 2**30,
     ) -> None:
+        if not root:
+            raise ValueError("a store needs a root folder")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.max_deltas = max_deltas
@@ -69,7 +74,10 @@ class Store:
         """The store at a path, the one given, or else a new one in the shared folder."""
         if isinstance(place, Store):
             return place
-        return cls(spark, place or fresh_folder(spark, "store"))
+        if place is None:
+            place = fresh_folder(spark, "store")
+            log.info("no store was named, so this run writes to %s", place)
+        return cls(spark, place)
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""

@@ -49,6 +49,19 @@ def test_absent_feeds_are_logged_and_the_others_load(spark, small_feeds, folder,
     assert runs.where("started_at < finished_at").count() == 3
 
 
+def test_the_setup_widens_older_tables_and_can_be_repeated(spark, small_feeds, store):
+    older = tables.Table(tables.USERS.name, "sam_account string, email string")
+    store.replace(older, frame(spark, older, [{"sam_account": "veteran", "email": "v@x.example"}]))
+    counts = [bag(refresh.setup_reporting_views(spark, small_feeds, store.root)) for _ in range(2)]
+    assert counts[0] == counts[1]
+    assert_rows(
+        spark.sql("SELECT * FROM vw_employee_master WHERE sam_account = 'veteran'"),
+        "canonical_email is_service_account ad_enabled",
+        [("v@x.example", False, None)],
+    )
+    assert spark.table("vw_sdp_open_tickets").isEmpty()
+
+
 def test_a_failing_check_leaves_the_others_and_their_samples(spark, feeds, store):
     api_loads.sync_directory_users(spark, feeds, store)
     summary = audits.audit_summary(spark, store, only=["shadow_devices", "service_accounts"])

@@ -10,7 +10,8 @@ from opslake.operators import kpis
 from opslake.options import DEFAULT_AS_OF as NOW
 from opslake.plans import audits, dashboards, reports
 from opslake.plans.estate import TABLES
-from tests.helpers import assert_rows, at, frame
+from opslake.sources.landing import DIRECTORY_ENTRIES
+from tests.helpers import BASE, assert_rows, at, entry, frame, land
 
 SECOND = timedelta(seconds=1)
 
@@ -131,6 +132,70 @@ def test_manager_chains_expose_cycles(spark, estate):
     )
 
 
+def test_nested_groups_go_by_their_last_export_and_may_contain_themselves(spark, folder):
+    a, b, ann = (f"cn={name},{BASE}".lower() for name in ("a", "b", "ann"))
+    exports = [
+        entry("CN=a", "group", member=["CN=gone"]),
+        entry("CN=A", "group", exported=2, member=[b.upper(), b, "", None]),
+        entry("CN=b", "group", member=[a, ann]),
+    ]
+    land(folder, DIRECTORY_ENTRIES, exports)
+    direct = [(a, b, 1, True), (b, a, 1, True), (b, ann, 1, False)]
+    assert_rows(
+        reports.transitive_members(spark, folder),
+        "group_dn member_dn depth is_group",
+        [*direct, (a, a, 2, True), (a, ann, 2, False), (b, b, 2, True)],
+    )
+
+
+def test_a_family_of_roles_counts_each_user_once(spark, estate):
+    parents = {"root": "unknown", "child": "root", "lone": None, "loop": "loop"}
+    held = [("u", "root"), ("u", "child"), ("v", "child"), ("w", "loop")]
+    source = estate(
+        roles=[{"role_id": role, "parent_role_id": parent} for role, parent in parents.items()],
+        role_assignments=[{"user_id": user_id, "role_id": role} for user_id, role in held],
+    )
+    assert_rows(
+        reports.role_lineage(spark, source),
+        "role_id root_role_id depth family_users",
+        [
+            ("root", "root", 0, 2),
+            ("child", "root", 1, 2),
+            ("lone", "lone", 0, 0),
+            ("loop", None, None, None),
+        ],
+    )
+
+
+def test_facts_of_a_shared_address_multiply_nothing(spark, estate):
+    source = estate(
+        users=[user("a", department="First"), user("b", email="a@x", department="Second")],
+        user_licenses=[licence("1", sku, "a@x", friendly_name="Suite") for sku in "xy"],
+        laptops=[{"asset_tag": tag, "assigned_email": "A@x"} for tag in ("b", "B", "b", None)],
+        tickets=[{"requester_email": "A@X", "created_time": time} for time in (NOW, None)],
+    )
+    assert_rows(
+        reports.employee_footprint(spark, source),
+        "license_names laptop_tags role_count ticket_count last_ticket_at",
+        [(["Suite"], ["B", "b"], 0, 2, NOW)] * 2,
+    )
+    assert_rows(
+        dashboards.kpis_by_department(spark, source),
+        "department headcount licenses tickets laptops sla_compliance_pct",
+        [("First", 1, 2, 2, 4, 100.0), ("Second", 1, 0, 0, 0, 0.0)],
+    )
+
+
+def test_rankings_break_ties(spark, estate):
+    strangers = [(3, NOW), (2, NOW), (9, None), (1, ago(1))]
+    source = estate(
+        laptops=[{"model": model} for model in ("z", "z", "b", "B", None, None, None)],
+        tickets=[{"ticket_id": n, "created_time": t, "requester_email": ""} for n, t in strangers],
+    )
+    assert_rows(reports.top_models(spark, source, k=2), "model_rank model", [(1, "z"), (2, "B")])
+    assert_rows(audits.check_stale_tickets(spark, source, k=2), "ticket_id", [(9,), (2,)])
+
+
 def test_warranties_expire_from_today_to_ninety_days(spark, estate):
     laptops = [{"warranty_expiry": ago(-days).date()} for days in (-1, 0, 90, 91)] + [{}]
     summary = reports.laptops_summary(spark, estate(laptops=laptops))
