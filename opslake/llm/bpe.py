@@ -15,14 +15,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.kernels import GOLDEN, as_lists, map_texts, offsets_of
-
-# The split that byte-level vocabularies are commonly trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from opslake.llm.pieces import split_pieces
 
 # Stands for padding among ids, and among ranks for a pair that doesn't merge.
 _NONE = np.iinfo(np.int32).max
@@ -66,11 +63,10 @@ class PairTable:
 class Tokenizer:
     """A vocabulary of byte strings whose ranks are their ids. It must hold all 256 bytes."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         by_id = {rank: token for token, rank in ranks.items()}
-        self._pattern = regex.compile(pattern)
         self._ranks = dict(ranks)
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -83,20 +79,16 @@ class Tokenizer:
         self._pairs = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
 
     @classmethod
-    def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def from_file(cls, path: str | Path) -> Tokenizer:
         """Read a rank file: on each line a token in base64 and its rank. Executors never do."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        split = [
-            pa.array(self._pattern.findall(text.decode(errors="replace")), pa.binary())
-            for text in texts
-        ]
-        pieces = pa.concat_arrays(split).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        first_pieces = offsets_of([len(own) for own in split])
+        pieces, first_pieces = split_pieces(texts)
+        distinct = pieces.dictionary_encode()
+        encoded = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return as_lists(encoded.offsets.to_numpy()[first_pieces], encoded.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:

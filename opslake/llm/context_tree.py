@@ -26,7 +26,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from opslake.llm.kernels import offsets_of
-from opslake.llm.key_tables import BLOCK_BYTES, Keys, in_blocks
+from opslake.llm.key_tables import (
+    BLOCK_BYTES,
+    Keys,
+    count_keys,
+    in_blocks,
+    sum_over_keys,
+    wanted_keys,
+)
 from opslake.session import checkpointed
 
 # No UTF-8 text holds this byte. It ends a text, and fills the context before its start.
@@ -85,7 +92,7 @@ class ContextTree:
         """
         if not 2 <= depth <= 4:
             raise ValueError("the depth must be from 2 to 4 bytes, which bounds a shard's size")
-        counts = checkpointed(_gram_keys(depth).counts(docs, text_column))
+        counts = checkpointed(count_keys(docs, text_column, _gram_keys(depth)))
         sums = ("zeros", "ones", "log_children")
         schema = ", ".join(["node bigint", *(f"{name} double" for name in sums)])
         nodes = (
@@ -115,13 +122,13 @@ class ContextTree:
         """Each row's id, ``n_bytes`` with the end, ``bits_per_byte`` and ``log10_probability``."""
         depth, top, keys = self.depth, self.top, _gram_keys(self.depth)
         blocks = in_blocks(docs, id_column, text_column, block_bytes)
-        wanted = keys.wanted(blocks)
-        present = keys.counts(docs, text_column).withColumn("count", F.lit(0))
+        wanted = checkpointed(wanted_keys(blocks, keys))
+        present = wanted.select("key", F.lit(0))
         grams = self.counts.union(present).groupBy("key").agg(F.sum("count").alias("count"))
         table = _sharded(checkpointed(grams), self.shard_grams).applyInArrow(
             lambda shard: _code_lengths(shard, depth, top), "key bigint, bits double"
         )
-        return keys.sums(blocks, wanted, table).select(
+        return sum_over_keys(blocks, keys, wanted, table).select(
             F.col("id").alias(id_column),
             F.col("n_keys").alias("n_bytes"),
             (F.col("bits") / F.col("n_keys")).alias("bits_per_byte"),

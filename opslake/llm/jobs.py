@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import bpe, decontamination, simhash, top_k
+from opslake.llm import bpe, decontamination, quality, simhash, top_k
 from opslake.llm.context_tree import ContextTree
 from opslake.llm.language_id import LanguageModel
 from opslake.llm.license_scan import scan_licenses
 from opslake.llm.line_dedup import remove_repeated_chunks
-from opslake.llm.quality import QualityModel
 from opslake.llm.rows import identity
 from opslake.llm.unigram import UnigramModel
 from opslake.llm.url_filter import ALLOW, BLOCK, filter_urls
@@ -60,9 +59,10 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """The quality model, learned from four fifths of the labels."""
-    return QualityModel.fit(docs, labels.where(~held_out(5)))
+def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents scored by a quality model that learns from four fifths of the labels."""
+    model = quality.fit(docs, labels.where(~held_out(5)))
+    return quality.score(docs, model, threshold=QUALITY_THRESHOLD)
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,9 +159,7 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, and whether that is enough to keep it."""
-    docs = _documents(spark, folder)
-    model = fit_quality(docs, read_table(spark, folder, "labels"))
-    scored = model.score(docs, threshold=QUALITY_THRESHOLD)
+    scored = with_quality(_documents(spark, folder), read_table(spark, folder, "labels"))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,28 @@ _ROW_BYTES = 32
 _KEYS_AT_ONCE = 1 << 20
 
 
+class Keys(NamedTuple):
+    """A way to split texts into keys, whose Spark type is ``kind``.
+
+    ``split`` gives the keys of all texts in a slice and the texts' offsets among them. Every text
+    has one key at least.
+    """
+
+    split: Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
+    kind: str
+
+
+def count_keys(docs: DataFrame, text_column: str, keys: Keys) -> DataFrame:
+    """Each ``key`` in the texts with its ``count``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tally in _tallies((batch.column(0) for batch in batches), keys):
+            yield from tally.to_batches()
+
+    partial = docs.select(text_column).mapInArrow(count, f"key {keys.kind}, count bigint")
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+
+
 def in_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes: int) -> DataFrame:
     """Each row's ``id`` and ``text``, and a ``block`` that it shares with so many bytes of text."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -38,73 +60,54 @@ def in_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes: in
     return rows.withColumn("block", F.coalesce(block, F.lit(0)))
 
 
-@dataclass(frozen=True)
-class Keys:
-    """A way to split texts into keys of a Spark type.
+def wanted_keys(blocks: DataFrame, keys: Keys) -> DataFrame:
+    """Each ``block`` with each distinct ``key`` of its texts."""
 
-    ``split`` gives the keys of all texts in a slice and the texts' offsets among them. Every text
-    has one key at least.
-    """
+    def ask(block: pa.Table) -> pa.Table:
+        distinct = pa.concat_tables(_tallies([block["text"]], keys))["key"].unique()
+        return pa.table({"block": pa.repeat(block["block"][0], len(distinct)), "key": distinct})
+
+    return blocks.groupBy("block").applyInArrow(ask, f"block bigint, key {keys.kind}")
 
-    split: Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
-    kind: str
 
-    def counts(self, docs: DataFrame, text_column: str) -> DataFrame:
-        """Each ``key`` in the texts with its ``count``."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tally in self._tallies(batch.column(0) for batch in batches):
-                yield from tally.to_batches()
-
-        partial = docs.select(text_column).mapInArrow(count, f"key {self.kind}, count bigint")
-        return partial.groupBy("key").agg(F.sum("count").alias("count"))
-
-    def wanted(self, blocks: DataFrame) -> DataFrame:
-        """Each ``block`` with each distinct ``key`` of its texts."""
-
-        def ask(block: pa.Table) -> pa.Table:
-            keys = pa.concat_tables(self._tallies([block["text"]]))["key"].unique()
-            return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
-
-        return blocks.groupBy("block").applyInArrow(ask, f"block bigint, key {self.kind}")
-
-    def sums(self, blocks: DataFrame, wanted: DataFrame, table: DataFrame) -> DataFrame:
-        """Each row's ``id``, its ``n_keys``, and each column of the table summed over its keys.
-
-        The table has one row for each ``key``. A key that it lacks adds nothing.
-        """
-        values = table.drop("key").schema
-
-        def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-            known = answers["key"].combine_chunks()
-            columns = {name: np.append(answers[name].to_numpy(), 0) for name in values.names}
-            parts = []
-            for texts in text_slices(block["text"], _SLICE_BYTES):
-                keys, offsets = self.split(texts)
-                at = pc.index_in(keys, known).fill_null(len(known)).to_numpy()
-                totals = {n: np.add.reduceat(c.take(at), offsets[:-1]) for n, c in columns.items()}
-                parts.append(pa.table({"n_keys": np.diff(offsets), **totals}))
-            return pa.concat_tables(parts).add_column(0, "id", block["id"])
-
-        lookup = table.withColumnRenamed("key", joins.KEY).hint("shuffle_hash")
-        answers = joins.attach(wanted, "key", lookup, "inner")
-        schema = StructType().add("id", blocks.schema["id"].dataType).add("n_keys", "long")
-        grouped = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return grouped.applyInArrow(add_up, StructType(schema.fields + values.fields))
-
-    def _tallies(self, columns: Iterable[pa.Array | pa.ChunkedArray]) -> Iterator[pa.Table]:
-        """Partial counts, each of a bounded number of keys."""
-        held: list[pa.Table] = []
-        for column in columns:
-            for texts in text_slices(column, _SLICE_BYTES):
-                tally = self.split(texts)[0].value_counts()
-                held.append(pa.table(tally.flatten(), names=["key", "count"]))
-                if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                    held = [_combined(held)]
-                    if len(held[0]) >= _KEYS_AT_ONCE // 2:
-                        yield held.pop()
-        if held:
-            yield _combined(held)
+def sum_over_keys(blocks: DataFrame, keys: Keys, wanted: DataFrame, table: DataFrame) -> DataFrame:
+    """Each row's ``id``, its ``n_keys``, and each column of the table summed over its keys.
+
+    The table has one row for each ``key``. A key that it lacks adds nothing.
+    """
+    values = table.drop("key").schema
+
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known = answers["key"].combine_chunks()
+        columns = {name: np.append(answers[name].to_numpy(), 0) for name in values.names}
+        parts = []
+        for texts in text_slices(block["text"], 2 * _SLICE_BYTES):
+            found, offsets = keys.split(texts)
+            at = pc.index_in(found, known).fill_null(len(known)).to_numpy()
+            sums = {name: np.add.reduceat(own[at], offsets[:-1]) for name, own in columns.items()}
+            parts.append(pa.table({"n_keys": np.diff(offsets), **sums}))
+        return pa.concat_tables(parts).add_column(0, "id", block["id"])
+
+    lookup = table.withColumnRenamed("key", joins.KEY).hint("shuffle_hash")
+    answers = joins.attach(wanted, "key", lookup, "inner")
+    schema = StructType().add("id", blocks.schema["id"].dataType).add("n_keys", "long")
+    grouped = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return grouped.applyInArrow(add_up, StructType(schema.fields + values.fields))
+
+
+def _tallies(columns: Iterable[pa.Array | pa.ChunkedArray], keys: Keys) -> Iterator[pa.Table]:
+    """Partial counts, each of a bounded number of keys."""
+    held: list[pa.Table] = []
+    for column in columns:
+        for texts in text_slices(column, _SLICE_BYTES):
+            tally = keys.split(texts)[0].value_counts()
+            held.append(pa.table(tally.flatten(), names=["key", "count"]))
+            if sum(map(len, held)) >= _KEYS_AT_ONCE:
+                held = [_combined(held)]
+                if len(held[0]) >= _KEYS_AT_ONCE // 2:
+                    yield held.pop()
+    if held:
+        yield _combined(held)
 
 
 def _combined(tallies: list[pa.Table]) -> pa.Table:

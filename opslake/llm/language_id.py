@@ -35,7 +35,7 @@ _MAX_MODEL_VALUES = 1 << 24
 class Encoder:
     """Makes profiles with ``dimensions`` components, a multiple of 64, from 1- to 3-grams."""
 
-    dimensions: int = 2048
+    dimensions: int = 1024
     gram_letters: int = 3
     seed: int = 1
 

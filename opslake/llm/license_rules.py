@@ -21,7 +21,7 @@ class Rule(NamedTuple):
 
 
 # Every known sentence holds one of these, in any case. Other sentences are not looked at.
-LEGAL_WORDS = ("licen", "right", "warrant", "redistribut", "permission", "domain", "commons", "as is")
+LEGAL_WORDS = "licen right warrant redistribut permission domain under provided".split()
 
 # A sentence with one of these that is not known makes a text's licence unknown rather than absent.
 LICENSE_WORDS = r"licen[cs]ed? under|licen[cs]e agreement|spdx license identifier|copyright"

@@ -14,6 +14,9 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from opslake.session import checkpointed
 _LONGEST_GRAM = 4
 _SHARD_ROWS = 2500
 _MAX_SHARDS = 8
+_SLICE_BYTES = 1 << 17
+_NEGLIGIBLE_ERROR = 1e-4
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,8 @@ class Training:
 
     ``max_examples`` bounds the labelled ids that are used; they are picked by a hash of the id. The
     table has ``2 ** bucket_bits`` rows of ``dimensions`` values. A small sample is repeated until
-    an epoch has ``min_steps`` steps. The rate falls evenly from ``learning_rate`` to zero.
+    an epoch has ``min_steps`` steps. Both learning rates fall evenly to zero. That of the table
+    is large because each of its rows gets only its share of a text's gradient.
     """
 
     max_examples: int = 20_000
@@ -42,138 +48,75 @@ class Training:
     dimensions: int = 8
     epochs: int = 3
     min_steps: int = 1500
-    learning_rate: float = 0.1
+    embedding_rate: float = 400.0
+    output_rate: float = 0.02
     seed: int = 1
 
 
-@dataclass(frozen=True)
-class QualityModel:
+class QualityModel(NamedTuple):
     """The table of ``embeddings``, and the softmax layer's ``weights`` and ``bias``."""
 
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        *,
-        id_column: str = "doc_id",
-        text_column: str = "text",
-        label_column: str = "quality",
-        training: Training = Training(),
-    ) -> QualityModel:
-        """Learn from the whole texts of the documents that ``labels`` marks 0 or 1.
-
-        Other labels and null ids are ignored. An id with both labels counts as 0, repeated rows
-        count once, and a null text is empty. With nothing to learn from, every score is one half.
-        """
-        sample = (
-            labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
-            .where(F.isnotnull("id") & F.col("label").try_cast("double").isin(0, 1))
-            .groupBy("id")
-            .agg(F.min(F.col("label").cast("int")).alias("label"))
-            .orderBy(F.xxhash64("id", F.lit(training.seed)), "id")
-            .limit(training.max_examples)
-        )
-        texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        examples = checkpointed(texts.join(F.broadcast(sample), "id").distinct())
-
-        shape = (1 << training.bucket_bits, training.dimensions)
-        random = np.random.default_rng(training.seed)
-        weights = random.choice([-1, 1], training.dimensions) / math.sqrt(training.dimensions)
-        model = cls(
-            np.zeros(shape, np.float32),
-            np.stack([-weights, weights]).astype(np.float32),
-            np.zeros(2, np.float32),
-        )
-        if count := examples.count():
-            for epoch in range(training.epochs):
-                model = model._after_epoch(examples, count, training, epoch)
-        return model
-
-    def score(
-        self, docs: DataFrame, *, text_column: str = "text", threshold: float = 0.5
-    ) -> DataFrame:
-        """Add ``score``, the probability of label 1, and ``predicted``: 1 from the threshold up.
-
-        Only a row's own whole text counts. A null or empty one is scored by the bias alone.
-        """
-        # The mean and the output layer are both linear, so each row's share of the log odds is fixed.
-        leaning = self.embeddings.astype(float) @ (self.weights[1] - self.weights[0])
-        prior = float(self.bias[1] - self.bias[0])
-
-        def probabilities(texts: list[bytes]) -> pa.Array:
-            rows = features(texts, len(leaning))
-            odds = prior + np.array([leaning.take(own).sum() / max(len(own), 1) for own in rows])
-            return pa.array(np.exp(-np.logaddexp(0, -odds)))
-
-        score = kernels.map_texts(F.col(text_column), probabilities, "double", 1 << 17)
-        scored = docs.withColumn("score", score)
-        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-    def _after_epoch(
-        self, examples: DataFrame, count: int, training: Training, epoch: int
-    ) -> QualityModel:
-        shards = min(_MAX_SHARDS, math.ceil(count / _SHARD_ROWS))
-        repeats = math.ceil(training.min_steps / count)
-        turn = F.explode(F.sequence(F.lit(1), F.lit(max(repeats, 1)))).alias("turn")
-        order = F.xxhash64("id", "text", "turn", F.lit(epoch), F.lit(training.seed))
-        descend = partial(self._descend, training, epoch, max(repeats, 1) * count / shards)
-        results = (
-            examples.select("*", turn)
-            .select(F.pmod(order, F.lit(shards)).alias("shard"), order.alias("at"), "text", "label")
-            .repartition(4 * shards, "shard")
-            .sortWithinPartitions("shard", "at")
-            .mapInArrow(descend, "shard bigint, parameters array<binary>")
-            .collect()
-        )
-        results.sort(key=lambda result: result.shard)
-        means = (
-            sum(np.frombuffer(result.parameters[index], np.float32) for result in results)
-            / len(results)
-            for index in range(len(self._parameters()))
-        )
-        return QualityModel(*(new.reshape(old.shape) for new, old in zip(means, self._parameters())))
-
-    def _parameters(self) -> tuple[np.ndarray, ...]:
-        return self.embeddings, self.weights, self.bias
-
-    def _descend(
-        self, training: Training, epoch: int, steps: float, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Take each shard's rows in order, and return the model that each arrives at."""
-        models: dict[int, QualityModel] = {}
-        taken: dict[int, int] = {}
-        for batch in batches:
-            slices = kernels.text_slices(batch["text"], 1 << 17)
-            rows = (own for texts in slices for own in features(texts, len(self.embeddings)))
-            for own, shard, label in zip(rows, *batch.select(["shard", "label"]).to_pydict().values()):
-                if shard not in models:
-                    models[shard] = QualityModel(*(part.copy() for part in self._parameters()))
-                taken[shard] = taken.get(shard, 0) + 1
-                progress = (epoch + min(taken[shard] / steps, 1)) / training.epochs
-                models[shard]._step(own, label, training.learning_rate * (1 - progress))
-        for shard, model in models.items():
-            parameters = [part.tobytes() for part in model._parameters()]
-            yield pa.record_batch({"shard": [shard], "parameters": [parameters]})
-
-    def _step(self, own: np.ndarray, label: int, rate: float) -> None:
-        rows, counts = np.unique(own, return_counts=True)
-        shares = (counts / max(len(own), 1)).astype(np.float32)
-        vectors = self.embeddings.take(rows, axis=0)
-        mean = shares @ vectors
-        logits = self.weights @ mean + self.bias
-        error = np.exp(logits - np.logaddexp(*logits))
-        error[label] -= 1
-        if len(rows):
-            # Scaled so that a step moves the mean as far for a long text as for a short one.
-            pull = np.outer(shares / (shares @ shares), rate * error @ self.weights)
-            self.embeddings[rows] = vectors - pull
-        self.weights[:] -= rate * np.outer(error, mean) / (1 + mean @ mean)
-        self.bias[:] -= rate * error
+
+def fit(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+    training: Training = Training(),
+) -> QualityModel:
+    """Learn from the whole texts of the documents that ``labels`` marks 0 or 1.
+
+    Other labels and null ids are ignored. An id with both labels counts as 0, repeated rows count
+    once, and a null text is empty. With nothing to learn from, every score is one half.
+    """
+    sample = (
+        labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
+        .where(F.isnotnull("id") & F.col("label").try_cast("double").isin(0, 1))
+        .groupBy("id")
+        .agg(F.min(F.col("label").cast("int")).alias("label"))
+        .orderBy(F.xxhash64("id", F.lit(training.seed)), "id")
+        .limit(training.max_examples)
+    )
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    examples = checkpointed(texts.join(F.broadcast(sample), "id").distinct())
+
+    signs = np.random.default_rng(training.seed).choice([-1, 1], training.dimensions)
+    model = QualityModel(
+        np.zeros((1 << training.bucket_bits, training.dimensions), np.float32),
+        np.array([-signs, signs], np.float32) / math.sqrt(training.dimensions),
+        np.zeros(2, np.float32),
+    )
+    if count := examples.count():
+        for epoch in range(training.epochs):
+            model = _after_epoch(model, examples, count, training, epoch)
+    return model
+
+
+def score(
+    docs: DataFrame, model: QualityModel, *, text_column: str = "text", threshold: float = 0.5
+) -> DataFrame:
+    """Add ``score``, the probability of label 1, and ``predicted``: 1 from the threshold up.
+
+    Only a row's own whole text counts. A null or blank one is scored by the bias alone.
+    """
+    # The mean and the output layer are both linear, so a row's part in the log odds is one number.
+    leaning = model.embeddings.astype(float) @ (model.weights[1] - model.weights[0])
+    prior = float(model.bias[1] - model.bias[0])
+
+    def probabilities(texts: list[bytes]) -> pa.Array:
+        rows = features(texts, len(leaning))
+        odds = prior + np.array([leaning.take(own).sum() / max(len(own), 1) for own in rows])
+        return pa.array(np.exp(-np.logaddexp(0, -odds)))
+
+    probability = kernels.map_texts(F.col(text_column), probabilities, "double", _SLICE_BYTES)
+    scored = docs.withColumn("score", probability)
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def features(texts: list[bytes], buckets: int) -> Iterator[np.ndarray]:
@@ -205,3 +148,68 @@ def features(texts: list[bytes], buckets: int) -> Iterator[np.ndarray]:
         else:
             inner = (own[start : stop - size + 1] for size, own in grams.items())
             yield np.concatenate([words[first:last], pairs[first : last - 1], *inner])
+
+
+def _after_epoch(
+    model: QualityModel, examples: DataFrame, count: int, training: Training, epoch: int
+) -> QualityModel:
+    shards = min(_MAX_SHARDS, math.ceil(count / _SHARD_ROWS))
+    repeats = max(1, math.ceil(training.min_steps / count))
+    order = F.xxhash64("id", "text", "turn", F.lit(epoch), F.lit(training.seed))
+    descend = partial(_descend, model, training, epoch, repeats * count / shards)
+    results = sorted(
+        examples.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        .select(F.pmod(order, F.lit(shards)).alias("shard"), order.alias("at"), "text", "label")
+        .repartition(4 * shards, "shard")
+        .sortWithinPartitions("shard", "at")
+        .mapInArrow(descend, "shard bigint, embeddings binary, weights binary, bias binary")
+        .collect()
+    )
+    means = (
+        sum(np.ndarray(old.shape, old.dtype, result[name]) for result in results) / len(results)
+        for name, old in model._asdict().items()
+    )
+    return QualityModel(*means)
+
+
+def _descend(
+    start: QualityModel,
+    training: Training,
+    epoch: int,
+    steps: float,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Take each shard's rows in order, and return the model that each shard arrives at."""
+
+    def examples() -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            slices = kernels.text_slices(batch["text"], _SLICE_BYTES)
+            rows = (own for texts in slices for own in features(texts, len(start.embeddings)))
+            yield from zip(batch["shard"].to_pylist(), batch["label"].to_pylist(), rows)
+
+    for shard, own in groupby(examples(), itemgetter(0)):
+        model = QualityModel(*(part.copy() for part in start))
+        for step, (_, label, rows) in enumerate(own):
+            progress = (epoch + min(step / steps, 1)) / training.epochs
+            _step(model, rows, label, training, 1 - progress)
+        parameters = {name: [part.tobytes()] for name, part in model._asdict().items()}
+        yield pa.record_batch({"shard": [shard], **parameters})
+
+
+def _step(
+    model: QualityModel, text_rows: np.ndarray, label: int, training: Training, decay: float
+) -> None:
+    rows, counts = np.unique(text_rows, return_counts=True)
+    shares = (counts / max(len(text_rows), 1)).astype(np.float32)
+    vectors = model.embeddings.take(rows, axis=0)
+    mean = shares @ vectors
+    logits = model.weights @ mean + model.bias
+    error = np.exp(logits - np.logaddexp(*logits))
+    error[label] -= 1
+    if abs(error[label]) < _NEGLIGIBLE_ERROR:
+        return
+    error *= decay
+    pull = np.outer(shares, training.embedding_rate * error @ model.weights)
+    model.embeddings[rows] = vectors - pull
+    model.weights[:] -= training.output_rate * np.outer(error, mean) / (1 + mean @ mean)
+    model.bias[:] -= training.output_rate * error

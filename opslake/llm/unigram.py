@@ -11,7 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.llm.key_tables import BLOCK_BYTES, Keys, in_blocks
+from opslake.llm.key_tables import (
+    BLOCK_BYTES,
+    Keys,
+    count_keys,
+    in_blocks,
+    sum_over_keys,
+    wanted_keys,
+)
 from opslake.session import checkpointed
 
 
@@ -40,7 +47,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame, *, text_column: str = "text") -> UnigramModel:
         """Count every token of every text."""
-        counts = checkpointed(_TOKENS.counts(docs, text_column))
+        counts = checkpointed(count_keys(docs, text_column, _TOKENS))
         total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(counts, total or 0, distinct)
 
@@ -64,7 +71,7 @@ class UnigramModel:
             F.lit(1).cast("bigint").alias("n_known"),
             F.log10(F.col("count") / smoothing + 1).alias("gain"),
         )
-        return _TOKENS.sums(blocks, _TOKENS.wanted(blocks), table).select(
+        return sum_over_keys(blocks, _TOKENS, wanted_keys(blocks, _TOKENS), table).select(
             F.col("id").alias(id_column),
             F.col("n_keys").alias("n_tokens"),
             "n_known",
