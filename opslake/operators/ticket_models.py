@@ -1,30 +1,32 @@
 """Models that learn from past tickets: a category for a subject, and the risk of an SLA breach.
 
 Both are naive Bayes classifiers. Training adds up counts, so it takes a fixed number of passes
-however many tickets there are, and the same tickets always give the same model.
+however many tickets there are. The model is a table with a row for each term and label seen
+together, of any size, and scoring is a join with it in which frequent terms are split. Logarithms
+are held as integers, so that the order of adding them cannot change a result.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.text import or_empty
 from opslake.functions.times import instant
-from opslake.operators.frames import count_by
+from opslake.operators import joins
+from opslake.operators.frames import count_by, stacked
 from opslake.session import checkpointed
 
 # What is known about a ticket as soon as it is filed and routed.
 BREACH_FEATURES = ("priority", "urgency", "impact", "category", "support_group", "site", "mode")
 
-# A model has a weight for each of the most frequent terms and labels: at most 128 MB in all.
-VOCABULARY_SIZE, LABEL_COUNT = 2**15, 2**9
+# Each term counts this much more often with each label than it was seen.
+SMOOTHING = 0.1
+
+_LOG_SCALE = 2**32
 
 
 def predict_categories(tickets: DataFrame, train_before: datetime) -> DataFrame:
@@ -35,12 +37,16 @@ def predict_categories(tickets: DataFrame, train_before: datetime) -> DataFrame:
         tickets.select(
             "ticket_id",
             F.col("category").alias("label"),
-            words.alias("terms"),
+            F.array_sort(F.array_distinct(words)).alias("terms"),
             known.eqNullSafe(True).alias("known"),
         )
     )
-    return _classify(examples.where("known"), examples.where("NOT known")).select(
-        "ticket_id", F.col("label").alias("category"), F.col("best").alias("predicted_category")
+    others = examples.where("NOT known")
+    scores = _scores(examples.where("known"), others, all_labels=False)
+    best = F.min_by("label", F.struct(-F.col("score"), "label"))
+    suggested = joins.attach(others, "terms", joins.per_key(scores, "terms", best=best))
+    return checkpointed(suggested.select("ticket_id", "label", "best")).toDF(
+        "ticket_id", "category", "predicted_category"
     )
 
 
@@ -64,10 +70,16 @@ def predict_breaches(tickets: DataFrame, train_before: datetime) -> DataFrame:
             (F.col("created_time") < instant(train_before)).alias("early"),
         )
     )
-    scored = _classify(examples.where("early AND finished"), examples.where("NOT early"))
-    learned = F.coalesce(F.try_element_at("chances", F.lit("true")), F.lit(0.0))
-    risk = F.when(F.col("best").isNull(), 0.5).otherwise(learned)
-    return scored.select("ticket_id", "finished", "sla_violated", risk.alias("breach_probability"))
+    others = examples.where("NOT early")
+    scores = _scores(examples.where("early AND finished"), others, all_labels=True)
+    breached, met = (
+        F.max(F.when(F.col("label") == flag, F.col("score"))) for flag in ("true", "false")
+    )
+    chance = 1 / (1 + F.exp((met - breached) / _LOG_SCALE))
+    risks = joins.per_key(scores, "terms", risk=F.coalesce(chance, breached.isNotNull().cast("int")))
+    risk = F.coalesce("risk", F.lit(0.5)).alias("breach_probability")
+    scored = joins.attach(others, "terms", risks)
+    return checkpointed(scored.select("ticket_id", "finished", "sla_violated", risk))
 
 
 def breach_ranking_quality(scores: DataFrame) -> float | None:
@@ -81,27 +93,41 @@ def breach_ranking_quality(scores: DataFrame) -> float | None:
     return BinaryClassificationEvaluator().evaluate(finished)
 
 
-def _classify(training: DataFrame, others: DataFrame) -> DataFrame:
-    """Learn ``label`` from ``terms``; give the others their ``best`` label and all ``chances``."""
-    labels = _most_frequent(training, F.col("label"), LABEL_COUNT)
-    if not labels:
-        nothing = F.lit(None)
-        return others.withColumns(
-            {"best": nothing.cast("string"), "chances": nothing.cast("map<string,double>")}
-        )
-    vocabulary = _most_frequent(training, F.explode("terms"), VOCABULARY_SIZE) or [""]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    names = F.lit(labels)
-    numbered = training.withColumn("class", F.array_position(names, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class").fit(encoder.transform(numbered.where("class >= 0")))
-    return model.transform(encoder.transform(others)).withColumns(
-        {
-            "best": F.get(names, F.col("prediction").cast("int")),
-            "chances": F.map_from_arrays(names, vector_to_array(F.col("probability"))),
-        }
-    )
+def _scores(training: DataFrame, others: DataFrame, all_labels: bool) -> DataFrame:
+    """A log ``score`` of a ``label`` for each distinct set of ``terms`` among the others.
 
+    A score is a base, which depends only on the label and the number of known terms, plus a gain
+    for each term that was seen with the label. Of the labels without any gain only the one with
+    the best base can win, so the rest are left out unless ``all_labels`` are wanted.
+    """
+    uses = training.select(F.explode("terms").alias("term"), "label")
+    weights = checkpointed(count_by(uses, ["term", "label"], "uses"))
+    vocabulary = max(weights.select("term").distinct().count(), 1)
+    labels = training.groupBy("label").agg(
+        _log(F.count("*") + 1).alias("prior"),
+        _log(SMOOTHING / (F.sum(F.size("terms")) + SMOOTHING * vocabulary)).alias("unseen"),
+    )
 
-def _most_frequent(rows: DataFrame, value: Column, count: int) -> list[str]:
-    uses = count_by(rows.select(value.alias("value")), ["value"], "uses")
-    return [row["value"] for row in uses.orderBy(F.desc("uses"), "value").take(count)]
+    cases = others.select("terms", F.sha2(F.to_json("terms"), 256).alias("case")).distinct()
+    words = cases.select("case", F.explode("terms").alias("term"))
+    known = count_by(joins.having(words, "term", weights, "term"), ["case"], "known")
+    cases = checkpointed(cases.join(known, "case", "left").fillna(0, "known"))
+
+    # There are no more distinct numbers of terms than one subject has words.
+    numbers = cases.agg(F.collect_set("known")).scalar()
+    bases = labels.withColumn("numbers", numbers).select("*", F.explode("numbers").alias("known"))
+    base = F.col("prior") + F.col("known") * F.col("unseen")
+    if not all_labels:
+        bases = bases.groupBy("known").agg(F.min_by("label", F.struct(-base, "label")).alias("label"))
+    contenders = joins.attach(cases, "known", bases.select("known", "label").toDF(joins.KEY, "label"))
+
+    gains = weights.select(F.col("term").alias(joins.KEY), "label", "uses")
+    gain = F.sum(_log(F.coalesce("uses", F.lit(0)) / SMOOTHING + 1)).alias("gain")
+    totals = stacked([joins.attach(words, "term", gains, "inner"), contenders.select("case", "label")])
+    totals = totals.groupBy("case", "label").agg(gain)
+    totals = joins.attach(totals, "label", labels.withColumnRenamed("label", joins.KEY), "inner")
+    return totals.join(cases, "case").select("terms", "label", (base + F.col("gain")).alias("score"))
+
+
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) * _LOG_SCALE).cast("bigint")

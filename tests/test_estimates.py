@@ -94,3 +94,15 @@ def test_one_training_ticket_serves_for_null_and_unseen_values(spark):
     assert_rows(suggestions, "ticket_id predicted_category", [(2, "Mail"), (3, "Mail")])
     (scored,) = predictions.predict_sla_breach(spark, source).collect()
     assert scored.ticket_id == 2 and 0.5 < scored.breach_probability <= 1
+
+
+def test_no_category_and_no_term_is_too_rare_to_be_learned(spark):
+    filler = " ".join(f"common{number}" for number in range(40_000))
+    examples = [(filler, "Filler")] * 2 + [(f"printer rare{n}", f"Own {n}") for n in range(700)]
+    tickets = [
+        {"subject": subject, "category": category, "created_time": created}
+        for created in (EARLY, LATE)
+        for subject, category in examples
+    ]
+    suggestions = ticket_models.predict_categories(frame(spark, TICKETS, tickets), LATE)
+    assert (suggestions.count(), ticket_models.category_accuracy(suggestions)) == (702, 1.0)
