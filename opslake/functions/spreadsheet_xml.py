@@ -22,6 +22,8 @@ _OPTIONS = {
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The tags that may style parts of a cell's text.
 _STYLING = r"</?(?:html:)?(?:B|I|U|S|Sub|Sup|Font|Span)(?:\s[^<>]*)?/?>"
+# Where such a tag is ordinary text.
+_VERBATIM = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
 # Spark's parser stops at the closing tag, after which only comments and white space are legal.
 _TRAILING_CONTENT = r"(?s)</(?:\w+:)?Workbook\s*>(?:\s+|<!--.*?-->|<\?.*?\?>)*+."
 
@@ -33,11 +35,13 @@ _LAST_COLUMN = 16_384
 def sheets_of(document: str) -> Column:
     """The sheets in a column of documents, or null for one that is not well-formed.
 
+    A document that places a cell outside the width of a worksheet is null too.
+
     A sheet has its ``sheet_no`` from 1, its name as ``sheet``, and ``content`` for ``filled_rows``.
     """
     body = F.col(document)
     unmarked = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    plain = F.regexp_replace(unmarked, _STYLING, "")
+    plain = F.regexp_replace(unmarked, f"(?s)(?=<)(?:({_VERBATIM})|{_STYLING})", "$1")
 
     def numbered(sheet: Column, index: Column) -> Column:
         return F.struct(
@@ -47,10 +51,24 @@ def sheets_of(document: str) -> Column:
         )
 
     def if_well_formed(workbook: Column) -> Column:
-        return F.when(workbook["corrupt"].isNull(), F.transform(workbook["Worksheet"], numbered))
+        misplaced = F.exists(workbook["Worksheet"], _has_misplaced_cell).eqNullSafe(True)
+        readable = workbook["corrupt"].isNull() & ~misplaced
+        return F.when(readable, F.transform(workbook["Worksheet"], numbered))
+
+    def parsed(text: Column) -> Column:
+        # Taking tags out can hide that they don't match, so a styled original is checked as well.
+        original = F.from_xml(unmarked, "_unread string, corrupt string", _OPTIONS)
+        sound = (text == unmarked) | original["corrupt"].isNull()
+        return F.when(sound, using(F.from_xml(text, _WORKBOOK, _OPTIONS), if_well_formed))
+
+    return F.when(~body.rlike(_TRAILING_CONTENT), using(plain, parsed))
+
+
+def _has_misplaced_cell(sheet: Column) -> Column:
+    def is_outside(cell: Column) -> Column:
+        return ~cell["_Index"].try_cast("double").between(1, _LAST_COLUMN)
 
-    sheets = using(F.from_xml(plain, _WORKBOOK, _OPTIONS), if_well_formed)
-    return F.when(~body.rlike(_TRAILING_CONTENT), sheets)
+    return F.exists(sheet["Table"]["Row"], lambda row: F.exists(row["Cell"], is_outside))
 
 
 @cache
@@ -75,8 +93,7 @@ def _cells_in_position(cells: Column) -> Column:
     def add_column(columns: Column, cell: Column) -> Column:
         stated = cell["_Index"].try_cast("int")
         following = F.coalesce(F.try_element_at(columns, F.lit(-1)), F.lit(0)) + 1
-        column = F.when(stated.between(1, _LAST_COLUMN), stated).otherwise(following)
-        return F.concat(columns, F.array(column))
+        return F.concat(columns, F.array(F.coalesce(stated, following)))
 
     def spread(columns: Column) -> Column:
         return F.transform(

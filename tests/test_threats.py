@@ -21,7 +21,8 @@ def test_cells_stand_in_their_columns(spark, folder):
         '<Cell><Data>e</Data></Cell><Cell ss:Index="9"/></Row>'
     )
     styled = '<Row><Cell><ss:Data>x <B>y</B><Font Size="1"> z</Font></ss:Data></Cell></Row>'
-    rows = [[], [None, " \n"], sparse, [" <B> & \n", None, "null", None], styled]
+    verbatim = "<Row><Cell><Data><![CDATA[a<B>b</B>c]]></Data></Cell></Row>"
+    rows = [[], [None, " \n"], sparse, [" <B> & \n", None, "null", None], styled, verbatim]
     body = report(("Empty", []), (" Two ", rows))
     land_reports(folder, f"\N{BYTE ORDER MARK}{body}<!-- end -->")
     assert_rows(
@@ -31,6 +32,7 @@ def test_cells_stand_in_their_columns(spark, folder):
             (2, " Two ", 3, ["a", None, None, "d", "e"]),
             (2, " Two ", 4, ["<B> &", None, "null"]),
             (2, " Two ", 5, ["x y z"]),
+            (2, " Two ", 6, ["a<B>b</B>c"]),
         ],
     )
 
@@ -41,6 +43,8 @@ def test_a_report_that_is_not_well_formed_gives_nothing(spark, folder, store):
     broken = [whole[:length] for length in range(len(whole))]
     broken += [None, whole + "x", whole + whole, whole.replace("</Row>", "", 1), "<html></html>"]
     broken += [whole.replace(">b<", ">&nope;<"), whole.replace(">b<", ">\x01<")]
+    broken += [whole.replace(">b<", f">{styled}<") for styled in ("x <B>y", "<B><I>y</B></I>")]
+    broken.append(whole.replace("<Cell>", '<Cell ss:Index="20000">', 1))
     land_reports(folder, whole, *broken)
     assert_rows(file_loads.scan_threat_reports(spark, folder, store), "report_id", [(1,)] * 3)
     assert store.read(tables.quarantine_of("threat_reports")).count() == len(broken)
