@@ -23,11 +23,14 @@ def least_value_containing(words: DataFrame, texts: DataFrame) -> DataFrame:
     tokens = tokens.select(F.explode(F.split("text", " ")).alias("token"), "value")
     tokens = tokens.groupBy("token").agg(least).withColumn("lengths", lengths)
     fitting = F.filter("lengths", lambda length: length <= F.length("token"))
-    # Looking ahead from each character finds overlapping fragments in one pass over the token.
-    ahead = F.concat(F.lit("(?s)(?=(.{"), F.col("length").cast("string"), F.lit("}))."))
-    distinct_fragments = F.array_distinct(F.regexp_extract_all("token", ahead))
+    # Cutting a list of characters takes constant time; cutting the token would scan it each time.
+    starts = F.sequence(F.lit(1), F.size("letters") - F.col("length") + 1)
+    distinct_fragments = F.array_distinct(
+        F.transform(starts, lambda start: F.array_join(F.slice("letters", start, "length"), ""))
+    )
+    letters = F.split("token", "").alias("letters")
     fragments = (
-        tokens.select("token", "value", F.explode(fitting).alias("length"))
+        tokens.select(letters, "value", F.explode(fitting).alias("length"))
         .select(F.explode(distinct_fragments).alias("word"), "value")
         .groupBy("word")
         .agg(least)
