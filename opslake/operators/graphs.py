@@ -1,11 +1,12 @@
 """Walking hierarchies of any depth, cycles included, by repeated joins.
 
-Both walks double their reach with every step, so a chain of a thousand links takes ten steps.
 Each step is checkpointed, which keeps plans short and spares a lost executor the earlier steps.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -13,28 +14,30 @@ from opslake.operators import joins
 from opslake.operators.frames import named, stacked
 from opslake.session import checkpointed
 
+_MAX_LEVELS_APART = 16
+
 
-def shortest_paths(links: DataFrame) -> DataFrame:
+def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Every ``target`` that a ``source`` reaches over the links, at its least ``depth``.
 
-    A node on a cycle reaches itself. A step knows all shortest paths up to some length, and
-    extends only those of exactly that length, since every longer one begins with one of them.
+    The walk starts from all nodes, or only from the given ``sources``. A node on a cycle reaches
+    itself. Each step extends only the pairs that the step before it found, by one link, so a pair
+    meets the links of its target exactly once however the graph branches and loops.
     """
-    paths = links.select("source", "target", F.lit(1).alias("depth")).distinct()
-    length = 1
-    while True:
-        paths, seen = _settled(paths, deepest=F.max("depth"))
-        if (seen["deepest"] or 0) < length:
-            return paths
-        frontier = paths.where(F.col("depth") == length).toDF("start", "via", "length")
-        extended = joins.matches(frontier, "via", paths, "source").select(
-            F.col("start").alias("source"),
-            "target",
-            (F.col("length") + F.col("depth")).alias("depth"),
-        )
-        paths = stacked([paths, extended]).groupBy("source", "target")
-        paths = paths.agg(F.min("depth").alias("depth"))
-        length *= 2
+    pair = ["source", "target"]
+    links = checkpointed(links.select(*pair).distinct())
+    found = links if sources is None else joins.having(links, "source", sources, "source")
+    levels: list[DataFrame] = []
+    for depth in count(1):
+        level = checkpointed(found.select(*pair, F.lit(depth).alias("depth")))
+        if level.isEmpty():
+            return stacked([*levels, level])
+        if len(levels) == _MAX_LEVELS_APART:
+            levels = [checkpointed(stacked(levels).hint("rebalance", *pair))]
+        levels.append(level)
+        onward = joins.matches(level.toDF("start", "via", "depth"), "via", links, "source")
+        onward = onward.select(F.col("start").alias("source"), "target").distinct()
+        found = onward.join(stacked(levels), pair, "left_anti")
 
 
 def climb_to_roots(nodes: DataFrame) -> DataFrame:
@@ -44,8 +47,8 @@ def climb_to_roots(nodes: DataFrame) -> DataFrame:
     are null for a node whose chain of parents runs into a cycle.
 
     A node that has not found its root yet points at the ancestor ``stride`` links above it. In
-    each step it hands that ancestor the nodes counted so far and takes over its pointer. No pairs
-    of nodes and ancestors are ever listed.
+    each step it hands that ancestor the nodes counted so far and takes over its pointer, so a chain
+    of a thousand links takes ten steps. No pairs of nodes and ancestors are ever listed.
     """
     is_root = F.col("parent").isNull()
     state = nodes.select(

@@ -36,6 +36,18 @@ def test_shortest_paths(spark, links):
     assert_rows(graphs.shortest_paths(rows), "source target depth", breadth_first(links))
 
 
+def test_a_branching_graph_is_walked_from_its_sources_one_link_at_a_time(spark, monkeypatch):
+    joined, matches = [], graphs.joins.matches
+    monkeypatch.setattr(graphs.joins, "matches", lambda *a: joined.append(matches(*a)) or joined[-1])
+    chance = random.Random(1)
+    links = [(node, child) for node in range(200) for child in chance.sample(range(200), 3)]
+    rows = frame(spark, "source int, target int", [{"source": a, "target": b} for a, b in links])
+    expected = [path for path in breadth_first(links) if path[0] < 20]
+    found = graphs.shortest_paths(rows, rows.where("source < 20"))
+    assert_rows(found, "source target depth", expected)
+    assert sum(step.count() for step in joined) == 3 * len(expected)
+
+
 def walk_up(parents):
     chains = {}
     for node in parents:
