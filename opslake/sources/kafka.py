@@ -28,10 +28,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Logged messages as the connector's rows.
 
-    A broker keeps a key's order only within one sender, so each key goes to one task.
+    A broker keeps a key's order only within one sender, so each key goes to one task. Messages
+    without a key have no order to keep, and are spread by their offsets.
     """
+    keyless = F.coalesce(F.length("msg_key"), F.lit(0)) == 0
     return (
-        messages.repartition("topic", "msg_key")
+        messages.repartition("topic", "msg_key", F.when(keyless, F.col("msg_offset")))
         .sortWithinPartitions("msg_offset")
         .select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
     )
