@@ -8,10 +8,12 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.catalog import jobs
+from opslake.plans import live_views
 from opslake.plans.views import register_views
 from opslake.session import build_session
 from opslake.sources import kafka
@@ -28,6 +30,9 @@ _OPTIONS = {
     "allowance": {"type": int, "help": "how many roles a user may hold"},
     "base_dn": {"help": "the directory's base DN"},
     "by": {"nargs": "+", "help": "columns to group the measures by"},
+    "measures": {"nargs": "+", "help": "the measures to compute"},
+    "groups": {"nargs": "+", "help": "the names of the groups to resolve"},
+    "connections": {"type": int, "help": "how many tasks may talk to the database at once"},
     "accounts": {"nargs": "+", "help": "the account names to look up"},
     "sites": {"nargs": "+", "help": "the sites that get a column"},
     "match": {"choices": ["name", "email"], "help": "how laptops are matched to people"},
@@ -51,6 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if args.command == "forward_to_kafka":
         forward_to_kafka(Store(spark, args.store), args.kafka, args.follow)
         return 0
+    if args.command == "create_live_views":
+        live_views.create(Store(spark, args.store), args.database, args.as_of)
+        return 0
     result = _query(spark, args) if args.command == "sql" else _run_job(spark, args)
     if args.output:
         result.write.parquet(args.output)
@@ -69,9 +77,11 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = jobs()[args.command]
     parameters = inspect.signature(job).parameters
     given = {"as_of": datetime.now(timezone.utc)}
+    if "days" in parameters and "None" in parameters["days"].annotation:
+        given["days"] = None
     given.update((name, value) for name, value in vars(args).items() if value is not None)
     if "kafka" in given:
-        source = kafka.read_stream(spark, args.kafka)
+        source = partial(kafka.read_stream, spark, args.kafka)
     else:
         source = given.pop("landing", None) or Store(spark, args.store)
     return job(spark, source, **{name: given[name] for name in parameters if name in given})
@@ -92,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--as-of", **_OPTIONS["as_of"])
     _add_output_options(query)
 
+    live = commands.add_parser("create_live_views", help="Keep views of a store in the catalog.")
+    live.add_argument("--store", required=True)
+    live.add_argument("--database", default=live_views.DEFAULT_DATABASE)
+    live.add_argument("--as-of", **_OPTIONS["as_of"])
+
     forward = commands.add_parser("forward_to_kafka", help=inspect.getdoc(forward_to_kafka))
     forward.add_argument("--store", required=True)
     forward.add_argument("--kafka", required=True, metavar="SERVERS")

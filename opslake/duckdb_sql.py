@@ -14,7 +14,7 @@ from pathlib import Path
 
 @cache
 def _files() -> dict[str, Path]:
-    return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+    return {path.stem: path for path in sorted(Path(__file__).parent.rglob("sql/**/*.sql"))}
 
 
 def names() -> list[str]:

@@ -6,16 +6,19 @@ the next, an absent field differs from a null one, and one bad field spoils no o
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.functions.arrays import using
-from opslake.functions.text import non_empty
+from opslake.functions.text import label, non_empty
 from opslake.functions.times import from_iso
 
 # The members that may hold the text of a label object, by priority.
 _LABEL_MEMBERS = ("name", "display_value", "id")
 
+_MARK = f"end_{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,25 +31,37 @@ _OUTPUT_OPTIONS = {
 }
 
 
-def parse_complete(text: Column, data_type: str) -> Column:
-    """The JSON text as that type, or null unless the text is one complete document.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count. Spark has no option for this but the session's."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_complete(text: Column, fields: str | None = None) -> Column:
+    """The JSON text as a struct of those fields, or else a variant; null unless it is one document.
 
     Spark's parser salvages the start of a cut-off text and ignores anything after the end of a
-    document. Wrapping the text in an outer object exposes both.
+    document. The text is therefore put into a list before a mark that it cannot know, and counts
+    only if that mark is read as the second item.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    schema = f"document {data_type}, complete boolean, corrupt string"
-    return using(
-        F.from_json(wrapped, schema, _STRICT),
-        lambda outer: F.when(outer["complete"] & outer["corrupt"].isNull(), outer["document"]),
-    )
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    item = f"struct<{fields},{_MARK}:boolean>" if fields else "variant"
+
+    def if_complete(outer: Column) -> Column:
+        document, end = (F.get(outer[_MARK], index) for index in (0, 1))
+        marked = end[_MARK] if fields else field(end, _MARK, "boolean")
+        return F.when(marked & outer["corrupt"].isNull(), document)
+
+    return using(F.from_json(wrapped, f"{_MARK} array<{item}>, corrupt string", _STRICT), if_complete)
 
 
 def field(record: Column, path: str, data_type: str = "string") -> Column:
     """The value at a path such as ``hosts[0].name``, or null if it is absent or unreadable.
 
-    Integers may be written as text, but must be whole. Timestamps are ISO 8601 text.
+    Integers may be written as text, but must be whole. Booleans are ``true`` or ``false``, also as
+    text. Timestamps are ISO 8601 text.
     """
+    if data_type == "boolean":
+        return label(field(record, path), {"true": True, "false": False})
     if data_type == "timestamp":
         return from_iso(field(record, path))
     if data_type in ("int", "bigint"):
@@ -54,6 +69,14 @@ def field(record: Column, path: str, data_type: str = "string") -> Column:
     return F.try_variant_get(record, f"$.{path}", data_type)
 
 
+def plain_text(record: Column, path: str) -> Column:
+    """A plain value as text. An object or a list is unreadable, not the text of its JSON."""
+    text = field(record, path)
+    kind = F.schema_of_variant(field(record, path, "variant"))
+    nested = F.left(text, F.lit(1)).isin("{", "[") & (kind != "STRING")
+    return F.when(~nested, text)
+
+
 def flag_or_false(record: Column, path: str) -> Column:
     """A boolean that is false when absent but stays null when it was sent as null."""
     absent = field(record, path, "variant").isNull()
@@ -62,10 +85,8 @@ def flag_or_false(record: Column, path: str) -> Column:
 
 def label_field(record: Column, path: str) -> Column:
     """The text of a label, which comes either as an object or as a plain value."""
-    kind = F.schema_of_variant(field(record, path, "variant"))
-    plain = F.when(~kind.rlike("^(OBJECT|ARRAY)"), field(record, path))
     members = [non_empty(field(record, f"{path}.{member}")) for member in _LABEL_MEMBERS]
-    return F.coalesce(*members, plain)
+    return F.coalesce(*members, plain_text(record, path))
 
 
 def member_of_each(record: Column, path: str, member: str) -> Column:

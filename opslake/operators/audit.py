@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators import access, identity, joins, kpis
+from opslake.operators.frames import stacked
 from opslake.operators.monitoring import DISASTER, HIGH, SEVERITIES
 
 
@@ -47,6 +48,43 @@ def severe_alerts(active: DataFrame) -> DataFrame:
     )
 
 
+def offboarding_gaps(
+    users: DataFrame,
+    licenses: DataFrame,
+    assignments: DataFrame,
+    roles: DataFrame,
+    laptops: DataFrame,
+) -> DataFrame:
+    """The licences, roles and laptops held at an address that no enabled account has."""
+
+    def holdings(rows: DataFrame, kind: str, address: str, item: str, name: str) -> DataFrame:
+        user_id = F.col("user_id") if "user_id" in rows.columns else F.lit(None).cast("string")
+        columns = [F.lit(kind), F.lower(address), user_id, item, name]
+        return rows.select(*columns).toDF("holding_type", "address", "user_id", "item_id", "item_name")
+
+    role_names = joins.per_key(roles, "role_id", known_as=F.min("role_name"))
+    named_roles = joins.attach(assignments, "role_id", role_names)
+    held = stacked(
+        [
+            holdings(licenses.dropna(subset="sku_id"), "license", "email", "sku_id", "friendly_name"),
+            holdings(named_roles, "crm_role", "user_upn", "role_id", "known_as"),
+            holdings(laptops, "laptop", "assigned_email", "asset_tag", "model"),
+        ]
+    )
+    owners = joins.per_key(
+        users,
+        identity.canonical_email(),
+        cleared=F.max("enabled"),
+        owner=F.min(F.struct("sam_account", "last_logon")),
+    )
+    finding = F.when(F.col("owner").isNull(), "unknown_owner").otherwise("disabled_owner")
+    return (
+        joins.attach(held.where(F.col("address") != ""), "address", owners)
+        .where("cleared IS NOT TRUE")
+        .select(*held.columns, finding.alias("finding"), "owner.*")
+    )
+
+
 def accounts_needing_review(
     users: DataFrame, master: DataFrame, assignments: DataFrame, as_of: datetime
 ) -> DataFrame:

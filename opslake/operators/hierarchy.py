@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from opslake.functions import names
 from opslake.functions.numbers import or_zero
 from opslake.operators import graphs, joins
-from opslake.operators.directory import EXPORT_ORDER
 from opslake.operators.frames import count_by, stacked
-from opslake.operators.merge import last_rows
 from opslake.session import checkpointed
 from opslake.tables import OU_TREE
 
 
-def group_members(group_records: DataFrame) -> DataFrame:
-    """The direct members of each group as of its last export.
+def group_members(groups: DataFrame) -> DataFrame:
+    """The direct members of each group, given its latest entry.
 
     Groups and members go by lower-cased DN, because different groups may share a name.
     """
-    exports = group_records.withColumn("group_dn", F.lower("distinguished_name"))
-    groups = last_rows(exports, ["group_dn"], EXPORT_ORDER)
     members = F.array_distinct(F.transform("member_dns", lambda dn: F.lower(dn)))
     links = groups.select("group_dn", F.explode(members).alias("member_dn"))
-    known_groups = joins.per_key(exports, "group_dn", known=F.lit(True))
+    known_groups = groups.select(F.col("group_dn").alias(joins.KEY), F.lit(True).alias("known"))
     return joins.attach(links.where(F.col("member_dn") != ""), "member_dn", known_groups).select(
         "group_dn",
         "member_dn",
@@ -33,10 +29,11 @@ def group_members(group_records: DataFrame) -> DataFrame:
     )
 
 
-def transitive_members(members: DataFrame) -> DataFrame:
+def transitive_members(members: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Everything inside each group through any nesting, from the rows of ``group_members``.
 
-    Only the few links between groups are walked. People are joined on once, at the end.
+    With ``chosen``, only the groups in its ``group_dn`` are resolved. Only the few links between
+    groups are walked. People are joined on once, at the end.
     """
     links = members.select("group_dn", "member_dn", "is_group")
     # A huge group comes out of a single row. Spread it before it is multiplied by its parents.
@@ -44,19 +41,51 @@ def transitive_members(members: DataFrame) -> DataFrame:
     nesting = direct.where("is_group").select(
         F.col("group_dn").alias("source"), F.col("member_dn").alias("target")
     )
-    inherited = joins.matches(direct, "group_dn", graphs.shortest_paths(nesting), "target").select(
+    own, starts = direct, None
+    if chosen is not None:
+        own = joins.having(direct, "group_dn", chosen, "group_dn")
+        starts = chosen.select(F.col("group_dn").alias("source"))
+    paths = graphs.shortest_paths(nesting, starts)
+    inherited = joins.matches(direct, "group_dn", paths, "target").select(
         F.col("source").alias("group_dn"),
         "member_dn",
         "is_group",
         (F.col("depth") + 1).alias("depth"),
     )
     return (
-        stacked([direct.withColumn("depth", F.lit(1)), inherited])
+        stacked([own.withColumn("depth", F.lit(1)), inherited])
         .groupBy("group_dn", "member_dn")
         .agg(F.min("depth").alias("depth"), F.max("is_group").alias("is_group"))
     )
 
 
+def groups_named(groups: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each distinct name in the first column of ``wanted`` beside every group so named, if any.
+
+    Names compare in any case, and are returned in lower case as ``requested_name``.
+    """
+    requested = wanted.select(F.lower(wanted[0]).alias("requested_name")).distinct()
+    entries = groups.select("group_name", "group_dn", "description")
+    found = joins.matches_or_alone(requested, "requested_name", entries, F.lower("group_name"))
+    return found.drop("group_name")
+
+
+def group_rosters(groups: DataFrame, wanted: DataFrame, users: DataFrame) -> DataFrame:
+    """Who is in the groups of ``groups_named`` through any nesting, with their accounts.
+
+    An empty group, and a name that no group has, each get one row without a member.
+    """
+    selected = checkpointed(groups_named(groups, wanted))
+    members = transitive_members(group_members(groups), selected)
+    members = members.withColumnRenamed("group_dn", "within")
+    details = ("sam_account", "display_name", "email", "enabled")
+    accounts = joins.per_key(users, F.lower("distinguished_name"), account=F.min(F.struct(*details)))
+    members = joins.attach(members, "member_dn", accounts)
+    return joins.matches_or_alone(selected, "group_dn", members, "within").select(
+        *selected.columns, "member_dn", "depth", "is_group", *(f"account.{c}" for c in details)
+    )
+
+
 def ou_tree(ous: DataFrame) -> DataFrame:
     """The OUs level by level, and within a level by path."""
     return ous.select(*OU_TREE.names).orderBy("depth", "path", "distinguished_name")

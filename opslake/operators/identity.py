@@ -16,9 +16,8 @@ from opslake.functions.numbers import or_zero
 from opslake.functions.text import is_blank
 from opslake.functions.times import days_before
 from opslake.operators import joins
-from opslake.operators.directory import EXPORT_ORDER
-from opslake.operators.merge import last_rows
 from opslake.operators.text_match import least_value_containing
+from opslake.tables import USER_PROFILES
 
 SYNCED = "Synced"
 
@@ -162,8 +161,8 @@ def identity_sync_status(users: DataFrame, licenses: DataFrame) -> DataFrame:
     )
 
 
-def unsynced_count(users: DataFrame, licenses: DataFrame) -> DataFrame:
-    """How many rows of ``identity_sync_status`` are not synced, found without listing them."""
+def with_unsynced(users: DataFrame, licenses: DataFrame) -> DataFrame:
+    """Add how many of an account's ``identity_sync_status`` rows are ``unsynced``, unlisted."""
     cloud = joins.per_key(
         licenses,
         F.lower("email"),
@@ -175,8 +174,8 @@ def unsynced_count(users: DataFrame, licenses: DataFrame) -> DataFrame:
         .when(~F.col("enabled"), F.col("cloud_rows"))
         .otherwise(F.col("disabled_rows"))
     )
-    compared = joins.attach(people(users), "canonical_email", cloud)
-    return compared.agg(or_zero(F.sum(unsynced)).alias("identity_gaps"))
+    unsynced = F.when(~F.col("is_service_account"), unsynced).alias("unsynced")
+    return joins.attach(users, canonical_email(), cloud).select(*users.columns, unsynced)
 
 
 def service_account_activity(users: DataFrame, as_of: datetime) -> DataFrame:
@@ -211,24 +210,8 @@ def suspect_accounts(users: DataFrame) -> DataFrame:
     return users.where(reason.isNotNull()).select(*shown, reason.alias("reason"))
 
 
-def user_profiles(accounts: DataFrame, user_records: DataFrame) -> DataFrame:
+def user_profiles(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The latest directory export for each lower-case ``username`` among the accounts."""
-    exports = user_records.withColumn("username", F.lower("sam_account"))
-    profiles = last_rows(exports, ["username"], EXPORT_ORDER)
     looked_up = accounts.select("username").distinct().join(profiles, "username", "left")
-    return looked_up.select(
-        "username",
-        F.col("sam_account").isNotNull().alias("found"),
-        "sam_account",
-        "display_name",
-        "distinguished_name",
-        "upn",
-        "email",
-        "department",
-        "title",
-        "manager_cn",
-        "last_logon",
-        "enabled",
-        "pwd_no_expire",
-        F.transform("member_of_dns", names.common_name).alias("group_names"),
-    )
+    found = F.col("sam_account").isNotNull().alias("found")
+    return looked_up.select("username", found, *USER_PROFILES.names[1:])

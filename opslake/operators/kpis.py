@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from opslake.functions import times
 from opslake.functions.numbers import or_zero, percent
 from opslake.functions.text import is_any_case
-from opslake.operators import access, assets, identity, monitoring
+from opslake.operators import access, assets, identity, joins, monitoring
 from opslake.operators.endpoints import SCAN_DAYS, SIGNATURE_DAYS
 from opslake.operators.frames import count_by, named, side_by_side
 
@@ -55,6 +55,35 @@ def evaluate(rows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> Dat
     return rows.groupBy(*by).agg(*named(measures))
 
 
+class Breakdown:
+    """Groups measures of several tables ``by`` columns of one dimension, or leaves them whole."""
+
+    _GROUP = "_group"
+
+    def __init__(self, dimension: DataFrame, by: Sequence[str]) -> None:
+        self._dimension, self._by = dimension, by
+        self.key = [self._GROUP] if by else []
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """Rows of the dimension itself, each with its group."""
+        return rows.withColumn(self._GROUP, F.struct(*self._by)) if self._by else rows
+
+    def linked(self, facts: DataFrame, link: str, target: str) -> DataFrame:
+        """Each fact once for every group with a row whose ``target`` is its ``link``, in any case."""
+        if not self._by:
+            return facts
+        groups = self.own(self._dimension).select(F.lower(target).alias(joins.KEY), self._GROUP)
+        return joins.attach(facts, F.lower(link), groups.distinct(), "inner")
+
+    def evaluate(self, *parts: tuple[DataFrame, Measures]) -> DataFrame:
+        """All measures for each group. Where one has no rows it is zero, unless it is an average."""
+        groups = [self.own(self._dimension).select(*self.key).distinct()] if self._by else []
+        rows = side_by_side([*(evaluate(*part, self.key) for part in parts), *groups], self.key)
+        names = rows.drop(*self.key).columns
+        values = [name if name.startswith("avg_") else or_zero(name).alias(name) for name in names]
+        return rows.select(*(f"{group}.*" for group in self.key), *values)
+
+
 def _count_of(column: str, *values: str) -> Column:
     return F.count_if(is_any_case(column, *values))
 
@@ -149,13 +178,14 @@ def sku_measures() -> Measures:
 
 
 def user_measures(as_of: datetime) -> Measures:
-    """Active, service, disabled and stale directory accounts, and passwords that never expire."""
+    """Kinds of directory accounts and their gaps to the cloud, over ``identity.with_unsynced``."""
     return {
         "active_employees": F.count_if(_is_active_employee()),
         "service_accounts": F.count_if("is_service_account"),
         "disabled_accounts": F.count_if(_is_not("enabled")),
         "stale_accounts": F.count_if(is_stale_account(as_of)),
         "pwd_never_expires": F.count_if(F.col("pwd_no_expire") & _is_not("is_service_account")),
+        "identity_gaps": or_zero(F.sum("unsynced")),
     }
 
 
@@ -177,47 +207,62 @@ def ticket_measures(as_of: datetime) -> Measures:
     }
 
 
-def monitoring_kpis(problems: DataFrame, hosts: DataFrame, as_of: datetime) -> DataFrame:
-    """The problem and host measures in one row."""
-    row = side_by_side(
-        [evaluate(problems, problem_measures(as_of)), evaluate(hosts, host_measures())]
-    )
-    return row.select(*row.drop("avg_alert_age_hours").columns, "avg_alert_age_hours")
-
-
-def license_kpis(skus: DataFrame, licenses: DataFrame, staff: DataFrame) -> DataFrame:
-    """The unit measures, and how many people have no licence or several, in one row."""
-    unlicensed = staff.where(F.col("entra_enabled") & (F.col("license_count") == 0))
-    multi_licensed = count_by(licenses, ["email"], "held").where(F.col("held") >= 2)
-    return side_by_side(
-        [
-            evaluate(skus, sku_measures()),
-            count_by(unlicensed, [], "unlicensed_active_users"),
-            count_by(multi_licensed, [], "multi_licensed_users"),
-        ]
+def monitoring_kpis(
+    problems: DataFrame, hosts: DataFrame, as_of: datetime, by: Sequence[str] = ()
+) -> DataFrame:
+    """The problem and host measures, whole or ``by`` columns of the hosts."""
+    split = Breakdown(hosts, by)
+    alerts = split.linked(problems, "host_technical", "hostname")
+    rows = split.evaluate((alerts, problem_measures(as_of)), (split.own(hosts), host_measures()))
+    return rows.select(*rows.drop("avg_alert_age_hours").columns, "avg_alert_age_hours")
+
+
+def holder_kpis(licenses: DataFrame, staff: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many people have no licence or several, whole or ``by`` columns of the employees."""
+    split = Breakdown(staff, by)
+    unlicensed = F.count_if(F.col("entra_enabled") & (F.col("license_count") == 0))
+    several = count_by(licenses, ["email"], "held").where(F.col("held") >= 2)
+    return split.evaluate(
+        (split.own(staff), {"unlicensed_active_users": unlicensed}),
+        (split.linked(several, "email", "canonical_email"), {"multi_licensed_users": F.count("*")}),
     )
 
 
-def directory_kpis(
-    users: DataFrame, licenses: DataFrame, master: DataFrame, as_of: datetime
+def license_kpis(
+    skus: DataFrame, licenses: DataFrame, staff: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The account measures, the gaps to the cloud and the people without a laptop, in one row."""
-    return side_by_side(
-        [
-            evaluate(users, user_measures(as_of)),
-            identity.unsynced_count(users, licenses),
-            count_by(identity.without_laptop(master), [], "users_without_laptop"),
-        ]
-    )
+    """The unit and the holder measures. Columns of products split only the one, others the other."""
+    if not by:
+        return side_by_side([evaluate(skus, sku_measures()), holder_kpis(licenses, staff)])
+    if set(by) <= set(skus.columns):
+        return evaluate(skus, sku_measures(), by)
+    return holder_kpis(licenses, staff, by)
 
 
-def governance_kpis(roles: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The numbers of roles that nobody holds and of over-privileged users, in one row."""
-    return side_by_side(
-        [
-            count_by(access.orphan_roles(roles, assignments), [], "orphan_role_count"),
-            count_by(access.over_privileged(assignments), [], "over_privileged_users"),
-        ]
+def directory_kpis(
+    users: DataFrame,
+    licenses: DataFrame,
+    master: DataFrame,
+    as_of: datetime,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The account measures and the people without a laptop, whole or ``by`` account columns."""
+    bare = identity.without_laptop(master).select("sam_account", F.lit(True).alias("bare"))
+    accounts = identity.with_unsynced(users, licenses).join(bare, "sam_account", "left")
+    return evaluate(accounts, {**user_measures(as_of), "users_without_laptop": F.count("bare")}, by)
+
+
+def governance_kpis(roles: DataFrame, assignments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Roles that nobody holds and over-privileged users, whole or ``by`` columns of the roles.
+
+    Within a group, only its own roles count towards a user's allowance.
+    """
+    split = Breakdown(roles, by)
+    orphans = split.own(joins.lacking(roles, "role_id", assignments, "role_id"))
+    held = count_by(split.linked(assignments, "role_id", "role_id"), [*split.key, "user_id"], "held")
+    privileged = F.count_if(F.col("held") > access.ROLE_ALLOWANCE)
+    return split.evaluate(
+        (orphans, {"orphan_role_count": F.count("*")}), (held, {"over_privileged_users": privileged})
     )
 
 

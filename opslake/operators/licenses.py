@@ -60,7 +60,7 @@ def name_licenses(licenses: DataFrame, sku_names: DataFrame) -> DataFrame:
 
 def _with_friendly_name(rows: DataFrame, sku_names: DataFrame, otherwise: Column) -> DataFrame:
     listed = joins.per_key(sku_names, "sku_id", friendly_name=F.min("friendly_name"))
-    return joins.attach(rows, "sku_id", listed).withColumn(
+    return joins.attach(rows.drop("friendly_name"), "sku_id", listed).withColumn(
         "friendly_name", F.coalesce("friendly_name", otherwise)
     )
 
@@ -101,6 +101,17 @@ def license_listings(accounts: DataFrame, sku_names: DataFrame) -> DataFrame:
     return _with_friendly_name(_with_account_fields(entries, unlicensed), sku_names, unlisted_name)
 
 
+def with_placeholders(listings: DataFrame) -> DataFrame:
+    """Rows of ``license_listings`` as they are stored: one that names no SKU is a placeholder."""
+    placeholder = {"sku_id": F.lit(None), "friendly_name": F.lit(NO_LICENSE), "upn": F.lower("upn")}
+    return listings.withColumns(
+        {
+            name: F.when(is_blank("sku_id"), value).otherwise(F.col(name))
+            for name, value in placeholder.items()
+        }
+    )
+
+
 def _with_account_fields(rows: DataFrame, unlicensed: Column) -> DataFrame:
     sign_in = F.col("user_principal_name")
     return rows.withColumns(
@@ -114,6 +125,21 @@ def _with_account_fields(rows: DataFrame, unlicensed: Column) -> DataFrame:
     )
 
 
+def revoked_licenses(licenses: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The licences that their account's latest pull lacks, with when they were last seen and missed."""
+    held = pulls.select("user_id", "fetched_at", F.explode("sku_ids").alias("sku_id"))
+    last_held = held.groupBy("user_id", "sku_id").agg(F.max("fetched_at").alias("last_held_at"))
+    times = pulls.select(F.col("user_id").alias("account"), "fetched_at")
+    missed = (
+        joins.matches(last_held, "user_id", times, "account")
+        .where(F.col("fetched_at") > F.col("last_held_at"))
+        .groupBy("user_id", "sku_id")
+        .agg(F.max("last_held_at").alias("last_held_at"), F.min("fetched_at").alias("missing_since"))
+    )
+    shown = ["user_id", "sku_id", "friendly_name", "email", "display_name", "department"]
+    return licenses.select(*shown).join(missed, ["user_id", "sku_id"])
+
+
 def license_summary(skus: DataFrame, licenses: DataFrame) -> DataFrame:
     """Each subscribed product's units beside the number of users and departments that hold it."""
     # A user has one row for each SKU, so rows can be counted and added up as users.

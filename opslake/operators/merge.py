@@ -4,11 +4,16 @@ A table's policy says which columns follow a key's last change and which keep it
 merged row remembers the positions of these two changes in their feed. Merging is thus a plain
 ``min_by`` and ``max_by``: changes may arrive late, twice or in any batches without altering the
 outcome, and Spark combines the changes of a hot key before it shuffles them.
+
+Positions in a landed feed and in a topic cannot be compared. Between the two, the one that last
+brought news of a key decides its updated columns, so a fresh page repairs a missed message while a
+replay of either changes nothing. Kept columns prefer the landed feed. Of rows at one position the
+one stored last counts, since it has the latest values from any lookups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from enum import IntEnum
 from functools import cache
 
@@ -18,11 +23,23 @@ from pyspark.sql import functions as F
 from opslake.tables import Table
 
 FIRST, LAST = "_first_change", "_last_change"
+# The numbers of the write that stored a row, and of the one that first brought its last change.
+WRITE, SINCE = "_write", "_since"
+# How far the key had come on the route that its last change did not take.
+OUTRANKED = "_outranked"
+
 _POSITION = "struct<route:int,major:bigint,minor:bigint,tie:string>"
+_HISTORY = {
+    FIRST: _POSITION,
+    LAST: _POSITION,
+    WRITE: "bigint",
+    SINCE: "bigint",
+    OUTRANKED: _POSITION,
+}
 
 
 class Route(IntEnum):
-    """How a change reached its table. A higher route applies after a lower one."""
+    """How a change reached its table. Kept columns come by the lowest route."""
 
     OVERWRITING = -1
     SEEDED = 0
@@ -31,8 +48,16 @@ class Route(IntEnum):
 
 
 def stored_types(table: Table) -> dict[str, str]:
-    """The table's columns, followed by the two positions if it has keys."""
-    return table.types | ({FIRST: _POSITION, LAST: _POSITION} if table.keys else {})
+    """The table's columns, followed by each row's history if it has keys."""
+    return table.types | (_HISTORY if table.keys else {})
+
+
+def stamped(rows: DataFrame, table: Table, write: int) -> DataFrame:
+    """The rows as the write with that number stores them."""
+    if table.keys:
+        since = F.coalesce(SINCE, F.lit(write)) if SINCE in rows.columns else F.lit(write)
+        rows = rows.withColumns({WRITE: F.lit(write), SINCE: since})
+    return conform(rows, table)
 
 
 def conform(rows: DataFrame, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
@@ -65,7 +90,11 @@ def _conformed(
 
 def current_state(changes: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
     """What an empty table would hold after the changes, for querying without storing it."""
-    return _fold_for_queries(changes, table, order, order)
+    # One aggregate for each column, so that Spark reads and computes only those that are used.
+    kept, updated = _split_columns(changes.columns, table)
+    picks = [_picked("min_by", name, *order) for name in kept]
+    picks += [_picked("max_by", name, *order) for name in updated]
+    return _per_key(changes, table, picks)
 
 
 def reduce_changes(
@@ -82,7 +111,7 @@ def reduce_changes(
         table: The target, which supplies the policy.
         order: Columns by which the changes apply: up to two integers or timestamps, and then
             at most one string. Changes of one key that tie must be copies of each other.
-        route: Ranks these changes against those that reach the table in another way.
+        route: Whether the order is that of a landed feed or of a topic.
         overwrite: Let the last change replace the kept columns too.
     """
     types = dict(changes.dtypes)
@@ -92,7 +121,14 @@ def reduce_changes(
         first = first.withField("route", F.lit(Route.OVERWRITING.value))
         for part in ("major", "minor"):
             first = first.withField(part, F.bitwise_not(last[part]))
-    return _fold_for_storage(changes.withColumns({FIRST: first, LAST: last}), table)
+    # Two aggregates for all columns and their positions, which makes the shuffled rows smaller.
+    kept, updated = _split_columns(changes.columns, table)
+    picks = [
+        F.expr(f"min_by({_struct(FIRST, *kept)}, {FIRST}) AS _kept"),
+        F.expr(f"max_by({_struct(LAST, *updated)}, {LAST}) AS _updated"),
+    ]
+    merged = _per_key(changes.withColumns({FIRST: first, LAST: last}), table, picks)
+    return merged.select(*table.keys, "_kept.*", "_updated.*", *table.summed)
 
 
 def insertions(
@@ -104,24 +140,45 @@ def insertions(
 
 
 def upsert(target: DataFrame, reduced: DataFrame, table: Table) -> DataFrame:
-    """The target with the reduced changes merged in, by one shuffle of both."""
-    rows = conform(target, table).unionByName(conform(reduced, table))
-    return _fold_for_storage(rows, table)
+    """The target with later stored changes merged in, by one shuffle of both."""
+    rows = conform(target, table).union(conform(reduced, table))
+    return rows.sparkSession.sql(_merge_sql(table, "{rows}", by_column=False), rows=rows)
 
 
 def overlay(target: DataFrame, reduced: DataFrame, table: Table) -> DataFrame:
-    """The rows of ``upsert`` for querying, when the target is large and the changes are few.
+    """The rows of ``upsert`` for querying, when the target is large and the changes are few."""
+    frames = {"target": conform(target, table), "changes": conform(reduced, table)}
+    return target.sparkSession.sql(overlay_sql(table, "{target}", "{changes}"), **frames)
+
+
+@cache
+def overlay_sql(table: Table, target: str, changes: str) -> str:
+    """``overlay`` of two named relations as a statement, which a catalog can keep as a view.
 
     Only the target's rows with a changed key are merged. The others pass by unshuffled as long
     as Spark finds the changed keys small enough to broadcast.
     """
-    target, reduced = conform(target, table), conform(reduced, table)
     keys = [key for key in table.keys if key != table.placeholder_key]
-    changed = reduced.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
-    untouched = target.join(changed, same_key, "left_anti").drop(FIRST, LAST)
-    touched = target.join(changed, same_key, "left_semi").unionByName(reduced)
-    return untouched.unionByName(_fold_for_queries(touched, table, [FIRST], [LAST]))
+    same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
+    untouched, touched = (
+        f"SELECT * FROM {target} old {how} JOIN {changes} new ON {same_key}"
+        for how in ("ANTI", "SEMI")
+    )
+    merged = _merge_sql(table, f"({touched} UNION ALL SELECT * FROM {changes})", by_column=True)
+    return f"{untouched} UNION ALL {merged}"
+
+
+def condense(deltas: DataFrame, table: Table) -> DataFrame:
+    """Stored changes as one row for each key and route, with the same effect on any target."""
+    kept, updated = _split_columns(table.types, table)
+    picks = [
+        f"min_by({_struct(FIRST, *kept)}, struct({FIRST}, -{WRITE})) AS _kept",
+        f"max_by({_struct(LAST, *updated)}, struct({LAST}, {WRITE})) AS _updated",
+        f"max_by({SINCE}, struct({LAST}, -{SINCE})) AS {SINCE}",
+        *(f"sum({name}) AS {name}" for name in table.summed),
+    ]
+    merged = deltas.groupBy(*table.keys, f"{LAST}.route").agg(*map(F.expr, picks))
+    return merged.select(*table.keys, "_kept.*", "_updated.*", SINCE, *table.summed)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -161,9 +218,13 @@ def _position(route: Route, order: Mapping[str, str]) -> Column:
     return F.struct(F.lit(route.value), *numbers, *padding, *texts or [F.lit("")]).cast(_POSITION)
 
 
-def _split_columns(rows: DataFrame, table: Table) -> tuple[list[str], list[str]]:
-    """The kept and the updated columns among those that the rows have."""
-    present = set(rows.columns) - set(table.keys) - set(table.summed)
+def _struct(*columns: str) -> str:
+    return f"struct({', '.join(columns)})"
+
+
+def _split_columns(columns: Iterable[str], table: Table) -> tuple[list[str], list[str]]:
+    """The kept and the updated ones among the columns."""
+    present = set(columns) - set(table.keys) - set(table.summed)
     values = [name for name in table.types if name in present]
     return (
         [name for name in values if not table.updates(name)],
@@ -171,24 +232,53 @@ def _split_columns(rows: DataFrame, table: Table) -> tuple[list[str], list[str]]
     )
 
 
-def _fold_for_queries(
-    rows: DataFrame, table: Table, first: Sequence[str], last: Sequence[str]
-) -> DataFrame:
-    """One aggregate for each column, so that Spark reads and computes only those that are used."""
-    kept, updated = _split_columns(rows, table)
-    picks = [_picked("min_by", name, *first) for name in kept]
-    picks += [_picked("max_by", name, *last) for name in updated]
-    return _per_key(rows, table, picks)
+def _merge_sql(table: Table, rows: str, by_column: bool) -> str:
+    """Merge stored rows by key.
+
+    Aggregating ``by_column`` lets Spark skip the columns that a query doesn't use. Aggregating all
+    at once shuffles less when all are needed.
+    """
+    kept, updated = _split_columns(table.types, table)
+    landed = f"{LAST}.route < {Route.STREAMED.value}"
+    aggregates = [f"sum({name}) AS {name}" for name in table.summed]
+    for name, own in {"_landed": landed, "_streamed": f"NOT {landed}"}.items():
+        position, age = f"if({own}, {LAST}, {OUTRANKED})", f"if({own}, -nvl({SINCE}, 0), 1)"
+        aggregates.append(f"max(struct({position} AS reached, {age} AS age)) AS {name}")
+
+    def by_winner(if_streamed: str, if_landed: str) -> str:
+        return f"if(_streamed.age <= _landed.age, {if_streamed}, {if_landed})"
+
+    def groups(*names: str) -> list[Sequence[str]]:
+        return [[name] for name in names] if by_column else [names]
+
+    values = {
+        WRITE: "bigint(NULL)",
+        SINCE: "-least(_streamed.age, _landed.age)",
+        OUTRANKED: by_winner("_landed.reached", "_streamed.reached"),
+    }
+    for number, names in enumerate(groups(FIRST, *kept)):
+        aggregates.append(f"min_by({_struct(*names)}, struct({FIRST}, -{WRITE})) AS _first{number}")
+        values |= {name: f"_first{number}.{name}" for name in names}
+    for number, names in enumerate(groups(LAST, *updated)):
+        last = f"max_by({_struct(*names)}, struct({LAST}, {WRITE}))"
+        aggregates += [f"{last} AS _any{number}", f"{last} FILTER (WHERE {landed}) AS _page{number}"]
+        values |= {n: by_winner(f"_any{number}.{n}", f"_page{number}.{n}") for n in names}
+
+    outdated = ""
+    if slot := table.placeholder_key:
+        rows = f"(SELECT * EXCEPT ({slot}), {', '.join(_placeholder_visits(slot))} FROM {rows})"
+        outdated = f"HAVING {slot} IS NOT NULL OR NOT max(_real)"
+    keys = ", ".join(table.keys)
+    columns = ", ".join(f"{values.get(name, name)} AS {name}" for name in stored_types(table))
+    return (
+        f"SELECT {columns} FROM "
+        f"(SELECT {keys}, {', '.join(aggregates)} FROM {rows} GROUP BY {keys} {outdated})"
+    )
 
 
-def _fold_for_storage(rows: DataFrame, table: Table) -> DataFrame:
-    """Two aggregates for all columns and their positions, which makes the shuffled rows smaller."""
-    kept, updated = _split_columns(rows, table)
-    picks = [
-        F.expr(f"min_by(struct({', '.join([FIRST, *kept])}), {FIRST}) AS _kept"),
-        F.expr(f"max_by(struct({', '.join([LAST, *updated])}), {LAST}) AS _updated"),
-    ]
-    return _per_key(rows, table, picks).select(*table.keys, "_kept.*", "_updated.*", *table.summed)
+def _placeholder_visits(slot: str) -> tuple[str, str]:
+    """Every real row also visits its placeholder's group, which so learns that it is outdated."""
+    return f"{slot} IS NOT NULL AS _real", f"explode(array_distinct(array({slot}, NULL))) AS {slot}"
 
 
 def _per_key(rows: DataFrame, table: Table, picks: list[Column]) -> DataFrame:
@@ -197,10 +287,7 @@ def _per_key(rows: DataFrame, table: Table, picks: list[Column]) -> DataFrame:
     slot = table.placeholder_key
     if slot is None:
         return rows.groupBy(*table.keys).agg(*picks)
-    # Every real row also visits its placeholder's group, which thus learns that it is outdated
-    # within the same shuffle.
-    visits = rows.withColumn("_real", F.col(slot).isNotNull()).withColumn(
-        slot, F.explode(F.array_distinct(F.array(slot, F.lit(None))))
-    )
+    others = [f"`{name}`" for name in rows.columns if name != slot]
+    visits = rows.selectExpr(*others, *_placeholder_visits(slot))
     merged = visits.groupBy(*table.keys).agg(*picks, F.max("_real").alias("_real"))
     return merged.where(f"{slot} IS NOT NULL OR NOT _real").drop("_real")

@@ -8,7 +8,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions.json_fields import field, flag_or_false, json_object, parse_complete
+from opslake.functions.json_fields import (
+    allow_repeated_keys,
+    field,
+    flag_or_false,
+    json_object,
+    parse_complete,
+    plain_text,
+)
 from opslake.functions.text import is_blank
 from opslake.operators.frames import named, with_computed
 from opslake.operators.rejects import accepted
@@ -25,7 +32,7 @@ def encode(records: DataFrame, topic: Topic, key: Column, *carried: Column | str
     The ``carried`` columns stay beside the message, to tell where it came from.
     """
     present = set(records.columns)
-    fields = [F.col(c).alias(topic.field_of(c)) for c in topic.table.types if c in present]
+    fields = [F.col(c).alias(topic.field_of(c)) for c in topic.types if c in present]
     return records.select(
         F.lit(topic.name).alias("topic"),
         key.cast("string").cast("binary").alias("msg_key"),
@@ -41,6 +48,7 @@ def subscribed(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 
 def validate(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """The topics' messages, each with its parsed ``record`` and any ``reason`` to refuse it."""
+    allow_repeated_keys(messages.sparkSession)
     parsed = with_computed(subscribed(messages, topics), "record", _parsed_value())
     return parsed.withColumn("reason", _refusal(tuple(topics)))
 
@@ -66,7 +74,7 @@ def delivery_counts(validated: DataFrame) -> DataFrame:
 def _parsed_value() -> Column:
     text = F.col("msg_value").cast("string")
     is_object = F.is_valid_utf8(text) & text.rlike(r"\A\s*\{")
-    return F.when(is_object, parse_complete(text, "variant"))
+    return F.when(is_object, parse_complete(text))
 
 
 @cache
@@ -75,9 +83,12 @@ def _refusal(topics: tuple[Topic, ...]) -> Column:
     reason = F.when(record.isNull(), "unparsable")
     for topic in topics:
         mine = F.col("topic") == topic.name
+        slot = topic.table.placeholder_key
         for column in (*topic.table.keys, *topic.required):
             value = field(record, topic.field_of(column))
-            reason = reason.when(mine & is_blank(value), "missing_field")
+            if column != slot:
+                missing = value.isNull() if slot else is_blank(value)
+                reason = reason.when(mine & missing, "missing_field")
             if topic.table.types[column] == "bigint":
                 reason = reason.when(mine & value.try_cast("bigint").isNull(), "bad_id")
     return reason
@@ -86,17 +97,21 @@ def _refusal(topics: tuple[Topic, ...]) -> Column:
 @cache
 def _decoded_columns(topic: Topic) -> list[Column]:
     record = F.col("record")
-    from_envelope = {
+    verbatim = {
         "raw_payload": F.col("msg_value").cast("string"),
+        "source_raw": field(record, "source_raw"),
         "last_seen_at": F.col("published_at"),
     }
 
     def decoded(column: str, data_type: str) -> Column:
-        if column in from_envelope:
-            return from_envelope[column]
+        if column in verbatim:
+            return verbatim[column]
         if column in topic.false_if_absent:
             return flag_or_false(record, topic.field_of(column))
-        value = field(record, topic.field_of(column), data_type)
+        if data_type == "string" and column not in topic.table.keys:
+            value = plain_text(record, topic.field_of(column))
+        else:
+            value = field(record, topic.field_of(column), data_type)
         return F.lower(value) if column in topic.lower_cased else value
 
-    return named({column: decoded(column, kind) for column, kind in topic.table.types.items()})
+    return named({column: decoded(column, kind) for column, kind in topic.types.items()})

@@ -17,7 +17,7 @@ from opslake.operators import joins
 from opslake.operators.frames import named, stacked
 from opslake.operators.merge import last_rows
 from opslake.operators.pages import PAGE_ORDER
-from opslake.operators.rejects import accepted, refuse
+from opslake.operators.rejects import refuse
 
 POLL_ORDER = ("fetched_at",)
 ACTIVE, RESOLVED, UNKNOWN = "PROBLEM", "RESOLVED", "Unknown"
@@ -66,7 +66,7 @@ def _poll_columns() -> list[Column]:
         "stated_clock": stated_time("clock"),
         "recovered_at": time("r_clock"),
         "duration_seconds": F.unix_seconds(time("r_clock")) - F.unix_seconds(time("clock")),
-        "problem_name": F.col("name"),
+        "reported_name": F.col("name"),
         "tags": or_no_items("tags"),
         "ack_count": or_zero(F.array_size("acknowledges.clock")),
         "ingested_at": F.col("fetched_at"),
@@ -74,57 +74,63 @@ def _poll_columns() -> list[Column]:
     return named(columns)
 
 
-def trigger_lookup(records: DataFrame) -> DataFrame:
-    """A lookup from trigger id to the ``trigger`` as its last record describes it."""
+@cache
+def _trigger_columns() -> list[Column]:
     record = F.col("record")
-    trigger = F.struct(
-        field(record, "description").alias("description"),
-        field(record, "hosts[0].hostid").alias("host_id"),
-        field(record, "hosts[0].name").alias("host_name"),
-        field(record, "hosts[0].host").alias("host_technical"),
-        field(record, "groups[0].name").alias("host_group"),
-    )
-    return _last_per_trigger(records, trigger)
+    last_host = F.try_element_at(field(record, "hosts", "array<variant>"), F.lit(-1))
+    columns = {
+        "trigger_id": field(record, "triggerid"),
+        "description": field(record, "description"),
+        "host_id": field(record, "hosts[0].hostid"),
+        "host_name": field(record, "hosts[0].name"),
+        "host_technical": field(record, "hosts[0].host"),
+        "host_group": field(record, "groups[0].name"),
+        "last_host_id": field(last_host, "hostid"),
+        "last_host_technical": field(last_host, "host"),
+        "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
+    }
+    return named(columns)
+
+
+def trigger_records(records: DataFrame) -> DataFrame:
+    """One flat row for each trigger record, with its first and its last host."""
+    return records.select(*PAGE_ORDER, "reason", *_trigger_columns())
+
+
+def trigger_lookup(triggers: DataFrame) -> DataFrame:
+    """A lookup from trigger id to the ``trigger``, given one row for each."""
+    trigger = F.struct("description", "host_id", "host_name", "host_technical", "host_group")
+    return triggers.select(F.col("trigger_id").alias(joins.KEY), trigger.alias("trigger"))
 
 
-def last_host_lookup(records: DataFrame) -> DataFrame:
+def last_host_lookup(triggers: DataFrame) -> DataFrame:
     """Like ``trigger_lookup``, but by the technical name of the last host and with no description.
 
     The direct load uses this: it keeps each problem's own name.
     """
-    record = F.col("record")
-    host = F.try_element_at(field(record, "hosts", "array<variant>"), F.lit(-1))
-    trigger = F.struct(
-        F.lit(None).cast("string").alias("description"),
-        field(host, "hostid").alias("host_id"),
-        field(host, "host").alias("host_name"),
-        field(host, "host").alias("host_technical"),
-        field(record, "groups[0].name").alias("host_group"),
-    )
-    return _last_per_trigger(records, trigger)
-
-
-def _last_per_trigger(records: DataFrame, trigger: Column) -> DataFrame:
-    flat = accepted(records).select(
-        field(F.col("record"), "triggerid").alias("id"), trigger.alias("trigger"), *PAGE_ORDER
-    )
-    return joins.per_key(flat, "id", trigger=F.max_by("trigger", F.struct(*PAGE_ORDER)))
+    columns = {
+        "description": F.lit(None).cast("string"),
+        "host_id": F.col("last_host_id"),
+        "host_name": F.col("last_host_technical"),
+        "host_technical": F.col("last_host_technical"),
+    }
+    return trigger_lookup(triggers.withColumns(columns))
 
 
 def with_trigger(problems: DataFrame, triggers: DataFrame) -> DataFrame:
     """Add the host and group of each problem's trigger, '' if unknown, and name it after that."""
     place = ("host_name", "host_technical", "host_group")
     columns = {"host_id": F.col("trigger.host_id"), **{c: or_empty(f"trigger.{c}") for c in place}}
-    if "problem_name" in problems.columns:
-        columns["problem_name"] = F.coalesce("trigger.description", "problem_name")
+    if "reported_name" in problems.columns:
+        columns["problem_name"] = F.coalesce("trigger.description", "reported_name")
     return joins.attach(problems, "trigger_id", triggers).withColumns(columns).drop("trigger")
 
 
 def direct_poll_records(polls: DataFrame) -> DataFrame:
     """``poll_records`` as the direct load reads them: '' for no name, and any non-zero start."""
     start = F.when(F.unix_seconds("stated_clock") != 0, F.col("stated_clock"))
-    name = or_empty("problem_name")
-    return poll_records(polls).withColumns({"problem_name": name, "clock": start})
+    name = or_empty("reported_name")
+    return poll_records(polls).withColumns({"reported_name": name, "clock": start})
 
 
 def recent_problems(records: DataFrame, as_of: datetime, days: int, limit: int | None) -> DataFrame:
@@ -210,9 +216,12 @@ def active_problems(problems: DataFrame, hosts: DataFrame, as_of: datetime) -> D
 
 
 def alert_counts_by_host(active: DataFrame) -> DataFrame:
-    """For each host with active problems: how many, how bad and since when."""
+    """For each host how many problems are active, how bad and since when.
+
+    A row with only a host adds nothing, but gets that host its counts even if they are zero.
+    """
     return active.groupBy("host_technical").agg(
-        F.count("*").alias("active_alerts"),
+        F.count("problem_id").alias("active_alerts"),
         F.count_if(~F.col("acknowledged")).alias("unacknowledged_alerts"),
         F.max("severity_level").alias("max_severity_level"),
         F.min("clock").alias("oldest_started_at"),

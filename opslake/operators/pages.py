@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions.json_fields import parse_complete
+from opslake.functions.json_fields import allow_repeated_keys, parse_complete
 from opslake.operators.frames import with_computed
 
 # Records apply in the order in which their pages landed, and within a page from first to last.
@@ -44,6 +44,7 @@ def page_records(
         keep_raw: Fill ``raw`` with each record's own text, at the cost of a second parse.
         error_voids: A page with an ``error`` member is refused even if it has the list.
     """
+    allow_repeated_keys(pages.sparkSession)
     parsed = with_computed(pages, "page", _parsed_body(member))
     unpacked = parsed.select(*_page_columns(member, keep_raw, error_voids))
     return (
@@ -63,7 +64,7 @@ def page_records(
 
 @cache
 def _parsed_body(member: str) -> Column:
-    return parse_complete(F.col("body"), f"struct<{member}:array<variant>,error:variant>")
+    return parse_complete(F.col("body"), f"{member}:array<variant>,error:variant")
 
 
 @cache

@@ -6,6 +6,8 @@ merges into what is there, and running again after a stop neither loses nor doub
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,19 @@ from opslake.operators.directory import BASE_DN, EXPORT_ORDER
 from opslake.operators.pages import PAGE_ORDER
 from opslake.operators.rejects import accepted
 from opslake.plans import changes
-from opslake.plans.loading import LandingPlace, StorePlace, load, loaded, places, quarantine, upsert
-from opslake.session import concurrently
+from opslake.plans.loading import (
+    LandingPlace,
+    StorePlace,
+    load,
+    loaded,
+    look_up_again,
+    places,
+    quarantine,
+    upsert,
+)
+from opslake.session import cached, concurrently
 from opslake.sources.figures import report
-from opslake.sources.landing import CLOUD_USERS, MONITOR_PROBLEMS, Landing
+from opslake.sources.landing import CLOUD_USERS, MONITOR_PROBLEMS, SKU_NAMES, Landing
 from opslake.sources.store import Store
 
 
@@ -40,6 +51,14 @@ def sync_directory_users(
     return loaded(store, changes.users(landing, base_dn))
 
 
+def sync_user_profiles(
+    spark: SparkSession, landing: LandingPlace, store: StorePlace = None, *, base_dn: str = BASE_DN
+) -> DataFrame:
+    """Load each account's latest export whole, so that profiles can be looked up in the store."""
+    landing, store = places(spark, landing, store)
+    return loaded(store, changes.user_profiles(landing, base_dn))
+
+
 def sync_directory_computers(
     spark: SparkSession, landing: LandingPlace, store: StorePlace = None, *, base_dn: str = BASE_DN
 ) -> DataFrame:
@@ -51,9 +70,12 @@ def sync_directory_computers(
 def sync_directory_groups(
     spark: SparkSession, landing: LandingPlace, store: StorePlace = None, *, base_dn: str = BASE_DN
 ) -> DataFrame:
-    """Load group exports. A known group takes the latest type and members."""
+    """Load group exports. A known group takes the latest type and members.
+
+    Each group's latest export is also kept by its DN, for questions about membership.
+    """
     landing, store = places(spark, landing, store)
-    return loaded(store, changes.groups(landing, base_dn))
+    return loaded(store, changes.groups(landing, base_dn), changes.group_entries(landing, base_dn))
 
 
 def sync_directory_ous(
@@ -87,7 +109,8 @@ def sync_license_skus(
 ) -> DataFrame:
     """Load subscribed cloud products with their names, free units and utilisation."""
     landing, store = places(spark, landing, store)
-    return loaded(store, changes.skus(landing))
+    _load_named(landing, store, changes.skus(landing))
+    return store.read(tables.SKUS)
 
 
 def sync_user_licenses(
@@ -95,16 +118,34 @@ def sync_user_licenses(
 ) -> DataFrame:
     """Load the licences of cloud accounts. One that never held any keeps a placeholder row."""
     landing, store = places(spark, landing, store)
-    return loaded(store, changes.user_licenses(landing))
+    _load_licenses(landing, store, direct=False)
+    return store.read(tables.USER_LICENSES)
+
+
+def _load_named(landing: Landing, store: Store, named: changes.Changes) -> int:
+    """Load changes that look up product names, and pass new names on to earlier rows."""
+    had_rows = store.exists(named.table)
+    written = load(store, named)
+    if had_rows:
+        look_up_again(store, named.table, "sku_id", landing.read(SKU_NAMES), named.look_up)
+    return written
+
+
+def _load_licenses(landing: Landing, store: Store, direct: bool) -> int:
+    loads = [
+        partial(_load_named, landing, store, changes.user_licenses(landing, direct)),
+        partial(load, store, changes.account_pulls(landing)),
+    ]
+    return concurrently(store.spark, loads)[0]
 
 
 def store_licensed(landing: Landing, store: Store) -> tuple[int, int]:
     """Upsert the products and then the licensed accounts; return the keys written to each."""
-    skus = load(store, changes.skus(landing))
+    skus = _load_named(landing, store, changes.skus(landing))
     unlicensed = landing.read(CLOUD_USERS).where(F.size(licenses.held_skus()) == 0)
     unlicensed = unlicensed.select("user_id", "fetched_at").distinct()
-    licensed = changes.user_licenses(landing, direct=True)
-    held, skipped = concurrently(store.spark, [lambda: load(store, licensed), unlicensed.count])
+    licensed = partial(_load_licenses, landing, store, direct=True)
+    held, skipped = concurrently(store.spark, [licensed, unlicensed.count])
     report(store, tables.USER_LICENSES.name, {"skipped as unlicensed": skipped})
     return skus, held
 
@@ -128,9 +169,14 @@ def sync_tickets(spark: SparkSession, landing: LandingPlace, store: StorePlace =
 def sync_problems(
     spark: SparkSession, landing: LandingPlace, store: StorePlace = None
 ) -> DataFrame:
-    """Load polled problems with their trigger's host. Later polls change only their state."""
+    """Load polled problems with their trigger's host. Later polls change only their state.
+
+    Triggers are stored too, so it doesn't matter in which delivery a problem's trigger comes.
+    """
     landing, store = places(spark, landing, store)
-    return _store_problems(landing, store, changes.problems(landing).reduced())
+    polls = changes.problems(landing)
+    reduced = merge.reduce_changes(polls.records, polls.table, polls.order)
+    return _store_problems(landing, store, reduced, merge.Route.LANDED)
 
 
 def load_problems_direct(
@@ -140,8 +186,7 @@ def load_problems_direct(
     landing, store = places(spark, landing, store)
     polls = monitoring.direct_poll_records(landing.read(MONITOR_PROBLEMS))
     latest = merge.reduce_changes(polls, tables.PROBLEMS, monitoring.POLL_ORDER, overwrite=True)
-    triggers = monitoring.last_host_lookup(changes.trigger_records(landing))
-    return _store_problems(landing, store, monitoring.with_trigger(latest, triggers)).select(
+    return _store_problems(landing, store, latest, merge.Route.OVERWRITING).select(
         "problem_id",
         "host_name",
         "problem_name",
@@ -153,14 +198,25 @@ def load_problems_direct(
     )
 
 
-def _store_problems(landing: Landing, store: Store, reduced: DataFrame) -> DataFrame:
-    concurrently(
-        store.spark,
-        [
-            lambda: upsert(store, tables.PROBLEMS, reduced),
-            lambda: quarantine(store, "triggers", changes.trigger_records(landing), PAGE_ORDER),
-        ],
-    )
+def _store_problems(
+    landing: Landing, store: Store, reduced: DataFrame, route: merge.Route
+) -> DataFrame:
+    """Store the delivered triggers, and alongside the problems with all triggers known by now."""
+    direct = route is merge.Route.OVERWRITING
+    as_lookup = monitoring.last_host_lookup if direct else monitoring.trigger_lookup
+    had_problems = store.exists(tables.PROBLEMS)
+    triggers = changes.triggers(landing)
+    with cached(triggers.records) as delivered:
+        known = triggers.reduced()
+        if store.exists(tables.TRIGGERS):
+            known = merge.overlay(store.read_with_history(tables.TRIGGERS), known, tables.TRIGGERS)
+        look_up = partial(monitoring.with_trigger, triggers=as_lookup(known))
+        concurrently(
+            store.spark,
+            [lambda: upsert(store, tables.PROBLEMS, look_up(reduced)), lambda: load(store, triggers)],
+        )
+        if had_problems:
+            look_up_again(store, tables.PROBLEMS, "trigger_id", delivered, look_up, route)
     return store.read(tables.PROBLEMS)
 
 

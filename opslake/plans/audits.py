@@ -23,8 +23,11 @@ from opslake.tables import (
     COMPUTERS,
     DEVICES,
     HOSTS,
+    LAPTOPS,
     ROLE_ASSIGNMENTS,
+    ROLES,
     TICKETS,
+    USER_LICENSES,
     USERS,
     audit_sample_of,
 )
@@ -70,12 +73,21 @@ def accounts_needing_review(
     spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Directory accounts that an access review should look at, with all their reasons."""
-    estate = Estate(spark, source)
+    estate = Estate(spark, source).sharing(USERS)
     return audit.accounts_needing_review(
         estate[USERS], estate.employee_master, estate[ROLE_ASSIGNMENTS], as_of
     )
 
 
+def offboarding_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Licences, CRM roles and laptops still held by people whose account is disabled or missing."""
+    estate = Estate(spark, source).sharing(USER_LICENSES)
+    revoked = reports.revoked_licenses(spark, estate)
+    held = estate[USER_LICENSES].join(revoked, list(USER_LICENSES.keys), "left_anti")
+    others = (estate[table] for table in (ROLE_ASSIGNMENTS, ROLES, LAPTOPS))
+    return audit.offboarding_gaps(estate[USERS], held, *others)
+
+
 def audit_summary(
     spark: SparkSession,
     source: Source,
@@ -100,8 +112,9 @@ def audit_summary(
         "active_alerts": (partial(check_active_alerts, as_of=as_of), [F.desc("duration_minutes")]),
         "service_accounts": (reports.suspect_accounts, [F.asc_nulls_last("display_name")]),
     }
+    estate = Estate(spark, source).sharing(USERS, USER_LICENSES, HOSTS)
     runs = [
-        partial(_run_check, store, name, partial(find, spark, source), order)
+        partial(_run_check, store, name, partial(find, spark, estate), order)
         for name, (find, order) in choose(checks, only).items()
     ]
     outcomes = concurrently(spark, runs)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake import tables
+from opslake.functions import names
 from opslake.operators import access, directory, helpdesk, licenses, merge, monitoring, threats
 from opslake.operators.directory import BASE_DN, EXPORT_ORDER
 from opslake.operators.pages import PAGE_ORDER, helpdesk_records, odata_records, rpc_records
@@ -54,6 +55,16 @@ def users(landing: Landing, base_dn: str = BASE_DN) -> Changes:
     return Changes(tables.USERS, records, EXPORT_ORDER)
 
 
+def user_profiles(landing: Landing, base_dn: str = BASE_DN) -> Changes:
+    """Exports of directory users, each of which replaces the account's whole profile."""
+    columns = {
+        "username": F.lower("sam_account"),
+        "group_names": F.transform("member_of_dns", names.common_name),
+    }
+    records = users(landing, base_dn).records.withColumns(columns)
+    return Changes(tables.USER_PROFILES, accepted(records).drop("reason"), EXPORT_ORDER)
+
+
 def computers(landing: Landing, base_dn: str = BASE_DN) -> Changes:
     """Exports of directory computers."""
     records = directory.computer_records(landing.read(feeds.DIRECTORY_ENTRIES), base_dn)
@@ -66,6 +77,12 @@ def groups(landing: Landing, base_dn: str = BASE_DN) -> Changes:
     return Changes(tables.GROUPS, records, EXPORT_ORDER)
 
 
+def group_entries(landing: Landing, base_dn: str = BASE_DN) -> Changes:
+    """Exports of directory groups by their DN, also of those without a name."""
+    records = groups(landing, base_dn).records.withColumn("group_dn", F.lower("distinguished_name"))
+    return Changes(tables.GROUP_ENTRIES, records.drop("reason"), EXPORT_ORDER)
+
+
 def ous(landing: Landing, base_dn: str = BASE_DN) -> Changes:
     """Exports of organisational units."""
     records = directory.ou_records(landing.read(feeds.DIRECTORY_ENTRIES), base_dn)
@@ -109,22 +126,29 @@ def user_licenses(landing: Landing, direct: bool = False) -> Changes:
     )
 
 
+def account_pulls(landing: Landing) -> Changes:
+    """Pulls of cloud accounts, each with the products that it lists."""
+    pulls = landing.read(feeds.CLOUD_USERS).withColumn("sku_ids", licenses.held_skus())
+    return Changes(tables.ACCOUNT_PULLS, pulls, ("fetched_at",))
+
+
 def tickets(landing: Landing, keep_raw: bool = False) -> Changes:
     """Pages of helpdesk tickets."""
     records = helpdesk_records(landing.read(feeds.TICKET_PAGES), keep_raw=keep_raw)
     return Changes(tables.TICKETS, helpdesk.ticket_records(records), PAGE_ORDER)
 
 
-def trigger_records(landing: Landing) -> DataFrame:
-    """The monitoring triggers that problems refer to. They have no table of their own."""
-    return rpc_records(landing.read(feeds.RPC_PAGES), "trigger.get")
+def triggers(landing: Landing) -> Changes:
+    """Pages of the monitoring triggers that problems refer to."""
+    records = rpc_records(landing.read(feeds.RPC_PAGES), "trigger.get")
+    return Changes(tables.TRIGGERS, monitoring.trigger_records(records), PAGE_ORDER)
 
 
 def problems(landing: Landing) -> Changes:
-    """Polls of monitoring problems, with their triggers looked up."""
+    """Polls of monitoring problems, with the triggers in the same folder looked up."""
 
     def look_up(rows: DataFrame) -> DataFrame:
-        return monitoring.with_trigger(rows, monitoring.trigger_lookup(trigger_records(landing)))
+        return monitoring.with_trigger(rows, monitoring.trigger_lookup(triggers(landing).state()))
 
     records = monitoring.poll_records(landing.read(feeds.MONITOR_PROBLEMS))
     return Changes(tables.PROBLEMS, records, monitoring.POLL_ORDER, look_up)

@@ -1,18 +1,19 @@
 """The numbers behind the dashboard: measures, their ratings, slices and chart data.
 
-The measures of a single table can be grouped ``by`` any of its columns.
+Measures can be grouped ``by`` any columns of their table, or of the dimension that they hang on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.operators import assets, identity, kpis, star
-from opslake.operators.frames import side_by_side
+from opslake.operators.frames import named, side_by_side, stacked
 from opslake.options import DEFAULT_AS_OF, choose
 from opslake.plans.estate import Estate, Source
 from opslake.tables import (
@@ -28,7 +29,6 @@ from opslake.tables import (
     TICKETS,
     USER_LICENSES,
     USERS,
-    Table,
 )
 
 # For each dimension of the star model, the values that its columns must have.
@@ -42,6 +42,15 @@ DEFAULT_FILTERS: Filters = {
     "hosts": {"status": "Monitored"},
 }
 
+# The dashboard's usual breakdowns, each with its column.
+NAMED_DIMENSIONS = {
+    "host_group": "hosts.host_group",
+    "product": "skus.friendly_name",
+    "employee_department": "employees.department",
+    "account_department": "users.department",
+    "business_unit": "roles.business_unit",
+}
+
 _FACT_TABLES = {
     "licenses": USER_LICENSES,
     "tickets": TICKETS,
@@ -67,25 +76,30 @@ def endpoint_kpis(
 
 
 def monitoring_kpis(
-    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Monitoring measures: active alerts, their age and the availability of hosts."""
+    """Monitoring measures: active alerts, their age and availability; ``by`` host columns."""
     estate = Estate(spark, source)
-    return kpis.monitoring_kpis(estate.unenriched(PROBLEMS), estate[HOSTS], as_of)
+    problems = estate[PROBLEMS] if by else estate.unenriched(PROBLEMS)
+    return kpis.monitoring_kpis(problems, estate[HOSTS], as_of, by)
 
 
-def license_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Licence measures: units bought, used and wasted, and people with none or several."""
+def license_kpis(spark: SparkSession, source: Source, *, by: Sequence[str] = ()) -> DataFrame:
+    """Licence measures: units bought, used and wasted, and people with none or several.
+
+    Grouped ``by`` product columns it gives the units, and by employee columns the people.
+    """
     estate = Estate(spark, source)
-    return kpis.license_kpis(estate.unenriched(SKUS), estate.licenses, estate.employees)
+    skus = estate[SKUS] if set(by) & set(SKUS.looked_up) else estate.unenriched(SKUS)
+    return kpis.license_kpis(skus, estate.licenses, estate.employees, by)
 
 
 def directory_kpis(
-    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, by: Sequence[str] = ()
 ) -> DataFrame:
     """Identity measures: kinds of accounts, gaps to the cloud and people without a laptop."""
-    estate = Estate(spark, source)
-    return kpis.directory_kpis(estate[USERS], estate.licenses, estate.employee_master, as_of)
+    estate = Estate(spark, source).sharing(USERS, USER_LICENSES)
+    return kpis.directory_kpis(estate[USERS], estate.licenses, estate.employee_master, as_of, by)
 
 
 def ticket_kpis(
@@ -95,10 +109,49 @@ def ticket_kpis(
     return kpis.evaluate(Estate(spark, source)[TICKETS], kpis.ticket_measures(as_of), by)
 
 
-def governance_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """Access measures: roles that nobody holds and over-privileged users."""
+def governance_kpis(spark: SparkSession, source: Source, *, by: Sequence[str] = ()) -> DataFrame:
+    """Access measures: roles that nobody holds and over-privileged users; ``by`` role columns."""
     estate = Estate(spark, source)
-    return kpis.governance_kpis(estate[ROLES], estate[ROLE_ASSIGNMENTS])
+    return kpis.governance_kpis(estate[ROLES], estate[ROLE_ASSIGNMENTS], by)
+
+
+def kpis_by_dimension(
+    spark: SparkSession,
+    source: Source,
+    *,
+    by: Sequence[str] = tuple(NAMED_DIMENSIONS),
+    measures: Sequence[str] | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Measures broken down along dimensions, as one long table for drill-down.
+
+    Each of ``by`` is one of ``NAMED_DIMENSIONS`` or a column such as ``hosts.location``. It gives a
+    row for each of its values and each measure that it reaches, or each of those in ``measures``.
+    """
+    estate = Estate(spark, source).sharing(USERS, USER_LICENSES, HOSTS, ROLES)
+    subjects = {
+        "hosts": partial(monitoring_kpis, as_of=as_of),
+        "skus": license_kpis,
+        "employees": license_kpis,
+        "users": partial(directory_kpis, as_of=as_of),
+        "roles": governance_kpis,
+        "laptops": asset_kpis,
+        "devices": partial(endpoint_kpis, as_of=as_of),
+        "tickets": partial(ticket_kpis, as_of=as_of),
+    }
+    parts, unreached = [], set(measures or ())
+    for dimension in dict.fromkeys(by):
+        subject, _, column = NAMED_DIMENSIONS.get(dimension, dimension).partition(".")
+        wide = choose(subjects, subject)[subject](spark, estate, by=[column])
+        names = [name for name in wide.columns[1:] if measures is None or name in measures]
+        unreached -= set(names)
+        if names:
+            ids = {"dimension": F.lit(dimension), "dimension_value": F.col(column).cast("string")}
+            values = wide.select(*named(ids), *(F.col(name).cast("double") for name in names))
+            parts.append(values.unpivot(list(ids), names, "measure", "measure_value"))
+    if unreached or not parts:
+        raise ValueError(f"none of the dimensions {list(by)} has the measures {sorted(unreached)}")
+    return stacked(parts)
 
 
 def directory_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,14 +186,14 @@ def executive_overview(
 
 def _headline_measures(estate: Estate, as_of: datetime) -> list[DataFrame]:
     """One row of measures for each subject. Spark computes only those that are then selected."""
+    accounts = identity.with_unsynced(estate[USERS], estate.licenses)
     return [
-        kpis.evaluate(estate[USERS], kpis.user_measures(as_of)),
+        kpis.evaluate(accounts, kpis.user_measures(as_of)),
         kpis.evaluate(estate[TICKETS], kpis.ticket_measures(as_of)),
         kpis.evaluate(estate[DEVICES], kpis.device_measures(as_of)),
         kpis.evaluate(estate.unenriched(PROBLEMS), kpis.problem_measures(as_of)),
         kpis.evaluate(estate.unenriched(SKUS), kpis.sku_measures()),
         kpis.evaluate(estate[LAPTOPS], kpis.laptop_measures()),
-        identity.unsynced_count(estate[USERS], estate.licenses),
     ]
 
 
@@ -163,7 +216,7 @@ def slice_model(
 
     ``sliced_tables`` gives those rows themselves.
     """
-    estate = Estate(spark, source)
+    estate = Estate(spark, source).sharing(USERS, USER_LICENSES)
     facts = {
         name: estate.licenses if table is USER_LICENSES else estate[table]
         for name, table in _FACT_TABLES.items()
@@ -173,8 +226,8 @@ def slice_model(
 
 def sliced_tables(
     spark: SparkSession, source: Source, *, filters: Filters = DEFAULT_FILTERS
-) -> dict[Table, DataFrame]:
-    """The visible rows of the star model's tables, as a source for reports and measures."""
+) -> Estate:
+    """The visible rows as a source for any report. Tables outside the star model stay whole."""
     estate = Estate(spark, source)
     facts = {name: estate[table] for name, table in _FACT_TABLES.items()}
     visible = star.slice_facts(facts, _selection(estate, filters))
@@ -182,7 +235,8 @@ def sliced_tables(
         table: star.passing(estate[table], filters.get(name, {}))
         for name, table in _DIMENSION_TABLES.items()
     }
-    return dimensions | {table: visible[name] for name, table in _FACT_TABLES.items()}
+    facts = {table: visible[name] for name, table in _FACT_TABLES.items()}
+    return estate.replacing(spark, dimensions | facts)
 
 
 def _selection(estate: Estate, filters: Filters) -> dict[str, DataFrame]:

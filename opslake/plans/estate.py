@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from opslake import tables
 from opslake.operators import asset_sheets, identity, merge, threats
 from opslake.operators.rejects import accepted
 from opslake.plans import changes
+from opslake.session import checkpointed
 from opslake.sources.landing import ASSET_SHEET_ROWS, ENDPOINT_DEVICES, Landing
 from opslake.sources.store import Store
 from opslake.tables import Table
@@ -40,13 +43,20 @@ _REBUILT: dict[Table, Callable[[Landing], DataFrame]] = {
 
 TABLES = (*_MERGED, *_REBUILT)
 
+# These serve single reports, and are not among the tables that SQL users see.
+_MERGED |= {
+    tables.USER_PROFILES: changes.user_profiles,
+    tables.GROUP_ENTRIES: changes.group_entries,
+    tables.ACCOUNT_PULLS: changes.account_pulls,
+}
+
 
 class Estate:
     """Gives reports their tables from one of three kinds of source.
 
     * A ``Store``: the tables as the loads left them. This is how production runs.
     * A landing folder or its path: the same rows, merged in flight from the raw feeds.
-    * A mapping from tables to DataFrames, such as a slice of the star model.
+    * A mapping from tables to DataFrames.
 
     An estate opens each table once. Reports that are given the same estate as their source thus
     see the same state, whatever is loaded in between.
@@ -54,13 +64,27 @@ class Estate:
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self._frames: dict[tuple[Table, bool], DataFrame] = {}
+        self._shared: dict[Table, RLock] = {}
         if isinstance(source, Estate):
-            self._source, self._frames = source._source, source._frames
+            self._source, self._frames, self._shared = source._source, source._frames, source._shared
         elif isinstance(source, (Store, Mapping)):
             self._source = source
         else:
             self._source = Landing.at(spark, source)
 
+    def sharing(self, *shared: Table) -> Estate:
+        """Have these tables merged from raw feeds just once, for a job that reads them often."""
+        for table in shared:
+            self._shared.setdefault(table, RLock())
+        return self
+
+    def replacing(self, spark: SparkSession, frames: Mapping[Table, DataFrame]) -> Estate:
+        """An estate with these rows in the place of some tables, and all others as they are."""
+        changed = Estate(spark, self._source)
+        replaced = {(table, lookups): frames[table] for table in frames for lookups in (False, True)}
+        changed._frames = self._frames | replaced
+        return changed
+
     def __getitem__(self, table: Table) -> DataFrame:
         """The table with all of its columns."""
         return self._frame(table, lookups=True)
@@ -85,8 +109,9 @@ class Estate:
         return identity.employee_master(self[tables.USERS], self.licenses, self[tables.LAPTOPS])
 
     def _frame(self, table: Table, lookups: bool) -> DataFrame:
-        if (table, lookups) not in self._frames:
-            self._frames[table, lookups] = self._read(table, lookups)
+        with self._shared.get(table, nullcontext()):
+            if (table, lookups) not in self._frames:
+                self._frames[table, lookups] = self._read(table, lookups)
         return self._frames[table, lookups]
 
     def _read(self, table: Table, lookups: bool) -> DataFrame:
@@ -99,7 +124,8 @@ class Estate:
             rows = _MERGED[table](source).state(lookups)
         else:
             rows = _REBUILT[table](source)
-        return merge.conform(rows, table, table.names)
+        rows = merge.conform(rows, table, table.names)
+        return checkpointed(rows) if table in self._shared else rows
 
 
 Source = str | Landing | Store | Mapping[Table, DataFrame] | Estate

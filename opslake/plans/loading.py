@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opslake.operators import merge
+from opslake.operators import joins, merge
 from opslake.operators.rejects import quarantine_entries
 from opslake.plans.changes import Changes
 from opslake.session import concurrently
@@ -54,7 +56,26 @@ def load(store: Store, changes: Changes) -> int:
     return written
 
 
-def loaded(store: Store, changes: Changes) -> DataFrame:
-    """The stored table after ``load``."""
-    load(store, changes)
+def loaded(store: Store, changes: Changes, *others: Changes) -> DataFrame:
+    """The stored table after ``load``. Changes to other tables are loaded alongside."""
+    concurrently(store.spark, [partial(load, store, each) for each in (changes, *others)])
     return store.read(changes.table)
+
+
+def look_up_again(
+    store: Store,
+    table: Table,
+    key: str,
+    delivered: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame],
+    route: merge.Route = merge.Route.LANDED,
+) -> None:
+    """Correct the rows that came by that route and whose ``key`` a lookup feed just delivered.
+
+    Only rows whose looked-up columns come out differently are written.
+    """
+    values = F.struct(*table.looked_up)
+    stored = store.read_with_history(table).where(F.col(merge.FIRST)["route"] == route.value)
+    affected = joins.having(stored, key, delivered, key).withColumn("_before", values)
+    corrected = store.upsert(table, look_up(affected).where(values != F.col("_before")))
+    report(store, table.name, {"lookups corrected": corrected})

@@ -17,7 +17,7 @@ from opslake import tables, topics
 from opslake.functions.json_fields import field
 from opslake.functions.text import non_empty, or_empty
 from opslake.functions.times import days_before
-from opslake.operators import access, helpdesk, licenses, merge, monitoring
+from opslake.operators import access, directory, helpdesk, licenses, merge, monitoring
 from opslake.operators.directory import BASE_DN, EXPORT_ORDER
 from opslake.operators.frames import named, stacked
 from opslake.operators.messages import encode
@@ -35,11 +35,11 @@ from opslake.topics import Topic
 
 log = logging.getLogger(__name__)
 
-_DIRECTORY_CHANGES = {
-    topics.USERS: changes.users,
-    topics.GROUPS: changes.groups,
-    topics.OUS: changes.ous,
-    topics.COMPUTERS: changes.computers,
+_DIRECTORY_RECORDS = {
+    topics.USERS: ("user", directory.user_records),
+    topics.GROUPS: ("group", directory.group_records),
+    topics.OUS: ("organizationalUnit", directory.ou_records),
+    topics.COMPUTERS: ("computer", directory.computer_records),
 }
 
 
@@ -60,7 +60,10 @@ def publish_directory(
     chosen = list(choose(topics.DIRECTORY, only).values())
 
     def messages_of(topic: Topic) -> DataFrame:
-        records = _DIRECTORY_CHANGES[topic](landing, base_dn).records
+        object_class, flatten = _DIRECTORY_RECORDS[topic]
+        entries = landing.read(feeds.DIRECTORY_ENTRIES)
+        entries = entries.where(F.array_contains("object_class", object_class))
+        records = flatten(_once_in_order(entries, "exported_at", "dn"), base_dn)
         flags = [
             name if name in records.columns else F.lit(None).cast("boolean").alias(name)
             for name in ("enabled", "is_service_account")
@@ -75,10 +78,9 @@ def publish_directory(
     }
     messages = stacked(map(messages_of, chosen))
     if dry_run:
-        messages = messages.dropDuplicates(["topic", *EXPORT_ORDER])
         log.info("would publish: %s", _measure(messages, totals))
     else:
-        messages = _publish(store, messages, EXPORT_ORDER, totals)
+        messages = _publish(store, messages, totals)
     return _as_text(messages).select(
         "topic", F.col("distinguished_name").alias("dn"), "exported_at", "msg_key", "msg_value"
     )
@@ -95,7 +97,7 @@ def publish_tickets(
     """Publish the records of tickets created in the last days; with 0 or ``None``, of all."""
     landing, store = places(spark, landing, store)
     pages = landing.read(feeds.TICKET_PAGES)
-    tickets = accepted(helpdesk_records(pages, keep_raw=True))
+    tickets = accepted(helpdesk_records(_once_in_order(pages, "page_id"), keep_raw=True))
     tickets = tickets.withColumns(helpdesk.ticket_fields())
     if days:
         tickets = tickets.where(F.col("created_time") > days_before(as_of, days))
@@ -105,7 +107,6 @@ def publish_tickets(
     published = _publish(
         store,
         encode(tickets, topics.TICKETS, F.col("ticket_id"), *carried),
-        PAGE_ORDER,
         _counts_per_topic([topics.TICKETS]),
         pages={tables.TICKETS.name: helpdesk_records(pages)},
     )
@@ -132,10 +133,11 @@ def publish_crm_roles(
     pages, messages = {}, []
     for topic in chosen:
         entity, fields, key = recipes[topic]
-        records = odata_records(landing.read(feeds.ODATA_PAGES), entity)
-        pages[topic.table.name] = records
+        landed = landing.read(feeds.ODATA_PAGES).where(F.col("entity") == entity)
+        pages[topic.table.name] = odata_records(landed, entity)
+        records = odata_records(_once_in_order(landed, "page_id"), entity)
         messages.append(encode(accepted(records).withColumns(fields), topic, key, *PAGE_ORDER))
-    published = _publish(store, stacked(messages), PAGE_ORDER, _counts_per_topic(chosen), pages)
+    published = _publish(store, stacked(messages), _counts_per_topic(chosen), pages)
     return _as_text(published).select(*PAGE_ORDER, "topic", "msg_key", "msg_value")
 
 
@@ -147,17 +149,19 @@ def publish_licenses(
     names = landing.read(feeds.SKU_NAMES)
     records = odata_records(landing.read(feeds.ODATA_PAGES), "subscribedSkus")
     skus = licenses.name_skus(accepted(records).withColumns(licenses.sku_fields()), names)
-    listings = licenses.license_listings(landing.read(feeds.CLOUD_USERS), names)
+    skus = _once_in_order(skus.drop("record"), *PAGE_ORDER)
+    pull = ["fetched_at", "user_id"]
+    accounts = landing.read(feeds.CLOUD_USERS).dropDuplicates(pull)
+    listings = topic_log.in_order(licenses.license_listings(accounts, names), *pull, "record_no")
     listing_key = F.concat_ws("_", "user_id", F.coalesce(non_empty(F.col("sku_id")), F.lit("none")))
-    carried = ["fetched_at", "record_no", "friendly_name"]
+    carried = ["fetched_at", "friendly_name"]
     messages = [
-        encode(skus, topics.SKUS, or_empty("sku_id"), "page_id", *carried),
-        encode(listings, topics.USER_LICENSES, listing_key, "user_id", *carried),
+        encode(skus, topics.SKUS, or_empty("sku_id"), *carried),
+        encode(listings, topics.USER_LICENSES, listing_key, *carried),
     ]
     published = _publish(
         store,
         stacked(messages),
-        ["page_id", "fetched_at", "user_id", "record_no"],
         _counts_per_topic([topics.SKUS, topics.USER_LICENSES]),
         pages={tables.SKUS.name: records},
     )
@@ -185,21 +189,25 @@ def publish_monitoring(
     if topics.PROBLEMS in chosen:
         polls = changes.problems(landing)
         recent = polls.look_up(monitoring.recent_problems(polls.records, as_of, days, limit))
-        pages["triggers"] = changes.trigger_records(landing)
+        pages["triggers"] = changes.triggers(landing).records
         messages.append(encode(recent, topics.PROBLEMS, F.col("problem_id"), "host_name", "status"))
     if topics.HOSTS in chosen:
         records = pages[tables.HOSTS.name] = changes.hosts(landing).records
         hosts = merge.last_rows(accepted(records), ["host_id"], PAGE_ORDER)
         name = F.col("display_name").alias("host_name")
         messages.append(encode(hosts, topics.HOSTS, F.col("host_id"), name, "status"))
-    published = _publish(store, stacked(messages), ["msg_key"], _counts_per_topic(chosen), pages)
+    published = _publish(store, stacked(messages), _counts_per_topic(chosen), pages)
     return _as_text(published).select("topic", "msg_key", "host_name", "status", "msg_value")
 
 
+def _once_in_order(rows: DataFrame, *identity: str) -> DataFrame:
+    """One of each group of repeated rows, in the order of the columns that identify them."""
+    return topic_log.in_order(rows.dropDuplicates(list(identity)), *identity)
+
+
 def _publish(
     store: Store,
     messages: DataFrame,
-    order: Sequence[str],
     totals: Mapping[str, Column],
     pages: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
@@ -208,7 +216,7 @@ def _publish(
         partial(quarantine, store, f"publish_{name}", records, PAGE_ORDER)
         for name, records in (pages or {}).items()
     ]
-    append = partial(topic_log.append_messages, store, messages, order)
+    append = partial(topic_log.append_messages, store, messages)
     published, *_ = concurrently(store.spark, [append, *quarantines])
     report(store, "published", _measure(published, totals))
     return published

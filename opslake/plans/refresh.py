@@ -19,7 +19,9 @@ from opslake.plans.estate import TABLES, Estate, Source
 from opslake.plans.loading import LandingPlace, StorePlace, load, places
 from opslake.plans.views import register_views
 from opslake.session import checkpointed, concurrently
-from opslake.sources.sql_store import SqlStore
+from opslake.sources import files
+from opslake.sources.landing import ENDPOINT_DEVICES, THREAT_REPORTS, Landing
+from opslake.sources.sql_store import SqlStore, key_cuts
 from opslake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,12 +38,20 @@ _VERIFIED_VIEW_LOADS = (
 _FULL_REFRESH_LOADS = (
     api_loads.sync_tickets,
     *_VERIFIED_VIEW_LOADS,
+    api_loads.sync_user_profiles,
     api_loads.sync_directory_computers,
     api_loads.sync_directory_groups,
     api_loads.sync_directory_ous,
     api_loads.sync_license_skus,
     file_loads.load_other_assets,
 )
+# Not every site has these feeds. Without them their tables stay missing, because an empty one
+# would say that no device is unprotected and no threat was found.
+_SECURITY_LOADS = {
+    tables.DEVICES: (ENDPOINT_DEVICES, file_loads.load_endpoint_devices),
+    tables.THREAT_SUMMARY: (THREAT_REPORTS, file_loads.load_threat_summary),
+    tables.THREAT_EVENTS: (THREAT_REPORTS, file_loads.load_threat_events),
+}
 
 _EXPORTED_TICKET_COLUMNS = """
     ticket_id subject status priority category support_group technician requester_email
@@ -62,11 +72,12 @@ def setup_reporting_views(
 ) -> DataFrame:
     """Prepare a store for SQL users, and verify seven views by counting their rows.
 
-    The feeds behind these views are loaded, all other tables are created or widened, and every
-    view is registered.
+    The feeds behind these views and any security feeds are loaded, the other tables are created or
+    widened, and every view is registered.
     """
     landing, store = places(spark, landing, store)
-    concurrently(spark, [partial(job, spark, landing, store) for job in _VERIFIED_VIEW_LOADS])
+    loads = [*_VERIFIED_VIEW_LOADS, *_security_loads(landing)]
+    concurrently(spark, [partial(job, spark, landing, store) for job in loads])
     create_tables(store)
     register_views(spark, store, as_of=as_of)
     verified = (
@@ -82,8 +93,14 @@ def setup_reporting_views(
 
 
 def create_tables(store: Store) -> None:
-    """Create the tables that the store lacks, and add missing columns to older ones."""
-    concurrently(store.spark, [partial(store.ensure, table) for table in TABLES])
+    """Add missing columns to older tables, and create missing ones but those of security feeds."""
+    wanted = [table for table in TABLES if table not in _SECURITY_LOADS or store.exists(table)]
+    concurrently(store.spark, [partial(store.ensure, table) for table in wanted])
+
+
+def _security_loads(landing: Landing) -> list[Callable[..., DataFrame]]:
+    loads = _SECURITY_LOADS.values()
+    return [job for feed, job in loads if files.exists(landing.spark, landing.path(feed))]
 
 
 def full_refresh(
@@ -93,14 +110,15 @@ def full_refresh(
     *,
     raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Load the directory, CRM, licences, tickets, monitoring and assets; count the main tables.
+    """Load all feeds side by side, the security feeds if they are there; count the main tables.
 
     A feed that is absent or fails is logged and noted in the run log, and the others still load.
     With ``raise_on_failure`` the run then ends in ``RefreshFailed``, for a scheduler to notice.
     """
     landing, store = places(spark, landing, store)
     run = _Run("full-refresh", store, raise_on_failure)
-    run.attempt({job.__name__: partial(job, spark, landing, store) for job in _FULL_REFRESH_LOADS})
+    loads = [*_FULL_REFRESH_LOADS, *_security_loads(landing)]
+    run.attempt({job.__name__: partial(job, spark, landing, store) for job in loads})
     concurrently(spark, [run.record, partial(create_tables, store)])
 
     views = ("vw_employee_master", "vw_ad_entra_gap", "vw_orphan_roles")
@@ -150,18 +168,18 @@ def export_to_sql_store(
     *,
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Upsert the tickets into the SQL database that dashboards query, and read them back.
 
+    Only tickets that differ from the database's are sent, over at most so many ``connections``.
     Without a JDBC ``url`` this uses an in-memory database that only this process sees.
     """
-    database = SqlStore(spark, url, properties)
+    database = SqlStore(spark, url, properties, connections)
     # Computed first with the whole cluster, as only a few tasks may talk to the database.
     tickets = checkpointed(Estate(spark, source)[tables.TICKETS].select(*_EXPORTED_TICKET_COLUMNS))
     database.upsert(tables.TICKETS.name, tickets, "ticket_id")
-    shares = [part / database.connections for part in range(1, database.connections)]
-    cuts = tickets.approxQuantile("ticket_id", shares, relativeError=0.01)
-    return database.read(tables.TICKETS.name, "ticket_id", cuts)
+    return database.read(tables.TICKETS.name, "ticket_id", key_cuts(tickets, "ticket_id", connections))
 
 
 class _Run:

@@ -6,10 +6,11 @@ the operator that a report calls.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opslake.operators import (
     access,
@@ -28,11 +29,13 @@ from opslake.operators.frames import literal_rows
 from opslake.options import DEFAULT_AS_OF
 from opslake.plans import changes
 from opslake.plans.estate import Estate, Source
-from opslake.plans.loading import LandingPlace
 from opslake.sources.landing import Landing
 from opslake.tables import (
+    ACCOUNT_PULLS,
     COMPUTERS,
     DEVICES,
+    GROUP_ENTRIES,
+    GROUPS,
     HOSTS,
     LAPTOPS,
     OTHER_ASSETS,
@@ -42,11 +45,16 @@ from opslake.tables import (
     ROLES,
     SKUS,
     THREAT_EVENTS,
+    THREAT_SUMMARY,
     TICKETS,
     USER_LICENSES,
+    USER_PROFILES,
     USERS,
+    Table,
 )
 
+Names = Sequence[str] | DataFrame
+
 
 def employee_master(spark: SparkSession, source: Source, *, match: str = "name") -> DataFrame:
     """One record for each person: directory account, cloud identity, licences and laptop."""
@@ -92,32 +100,63 @@ def suspect_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def user_profiles(
     spark: SparkSession,
-    landing: LandingPlace,
+    source: Source,
     *,
     accounts: Sequence[str] | None = None,
     base_dn: str = BASE_DN,
 ) -> DataFrame:
     """The latest directory profile of the given accounts, or of all that threat reports name."""
-    landing = Landing.at(spark, landing)
     if accounts:
         wanted = literal_rows(spark, "username string", [{"username": a.lower()} for a in accounts])
     else:
-        wanted = changes.threat_summary(landing).state()
-    return identity.user_profiles(wanted, changes.users(landing, base_dn).records)
+        wanted = Estate(spark, source)[THREAT_SUMMARY]
+    profiles = _directory_table(spark, source, USER_PROFILES, changes.user_profiles, base_dn)
+    return identity.user_profiles(wanted, profiles)
 
 
-def group_members(
-    spark: SparkSession, landing: LandingPlace, *, base_dn: str = BASE_DN
-) -> DataFrame:
+def group_members(spark: SparkSession, source: Source, *, base_dn: str = BASE_DN) -> DataFrame:
     """The direct members of every directory group, as last exported."""
-    return hierarchy.group_members(changes.groups(Landing.at(spark, landing), base_dn).records)
+    entries = _directory_table(spark, source, GROUP_ENTRIES, changes.group_entries, base_dn)
+    return hierarchy.group_members(entries)
 
 
 def transitive_members(
-    spark: SparkSession, landing: LandingPlace, *, base_dn: str = BASE_DN
+    spark: SparkSession, source: Source, *, groups: Names | None = None, base_dn: str = BASE_DN
+) -> DataFrame:
+    """Everything inside every directory group, or the named ``groups``, through any nesting."""
+    entries = _directory_table(spark, source, GROUP_ENTRIES, changes.group_entries, base_dn)
+    chosen = None if groups is None else hierarchy.groups_named(entries, _as_table(spark, groups))
+    return hierarchy.transitive_members(hierarchy.group_members(entries), chosen)
+
+
+def group_rosters(spark: SparkSession, source: Source, *, groups: Names | None = None) -> DataFrame:
+    """Who is in the named ``groups`` through any nesting; by default in all security groups.
+
+    The names are a list, or the first column of any table.
+    """
+    estate = Estate(spark, source).sharing(GROUP_ENTRIES)
+    if groups is None:
+        groups = estate[GROUPS].where("endswith(group_type, 'Security')").select("group_name")
+    return hierarchy.group_rosters(estate[GROUP_ENTRIES], _as_table(spark, groups), estate[USERS])
+
+
+def _as_table(spark: SparkSession, names: Names) -> DataFrame:
+    if isinstance(names, DataFrame):
+        return names
+    return spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")))
+
+
+def _directory_table(
+    spark: SparkSession,
+    source: Source,
+    table: Table,
+    changes_of: Callable[[Landing, str], changes.Changes],
+    base_dn: str,
 ) -> DataFrame:
-    """Everything inside every directory group, through any depth of nesting."""
-    return hierarchy.transitive_members(group_members(spark, landing, base_dn=base_dn))
+    """The table. Only raw exports need a base DN; a store holds what its loads were told to."""
+    if isinstance(source, (str, Landing)):
+        return changes_of(Landing.at(spark, source), base_dn).state()
+    return Estate(spark, source)[table]
 
 
 def ou_tree(spark: SparkSession, source: Source) -> DataFrame:
@@ -142,6 +181,12 @@ def license_summary(spark: SparkSession, source: Source) -> DataFrame:
     return licenses.license_summary(estate[SKUS], estate.licenses)
 
 
+def revoked_licenses(spark: SparkSession, source: Source) -> DataFrame:
+    """Stored licences that their account's latest pull no longer has. Loads never remove them."""
+    estate = Estate(spark, source)
+    return licenses.revoked_licenses(estate[USER_LICENSES], estate[ACCOUNT_PULLS])
+
+
 def license_by_department(spark: SparkSession, source: Source) -> DataFrame:
     """Licensed users for each department and product."""
     estate = Estate(spark, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from collections.abc import Callable, Iterable
 from datetime import datetime
@@ -17,6 +18,31 @@ from opslake.sources.store import MissingTable
 
 log = logging.getLogger(__name__)
 
+REPORTS = {
+    "vw_employee_master": reports.employee_master,
+    "vw_ad_entra_gap": reports.identity_gap,
+    "vw_identity_sync_status": reports.identity_sync_status,
+    "vw_service_accounts": reports.suspect_accounts,
+    "vw_service_account_activity": reports.service_account_activity,
+    "vw_users_no_laptop": reports.users_no_laptop,
+    "vw_license_summary": reports.license_summary,
+    "vw_license_by_department": reports.license_by_department,
+    "vw_role_user_counts": reports.role_user_counts,
+    "vw_orphan_roles": reports.orphan_roles,
+    "vw_users_excessive_roles": reports.users_excessive_roles,
+    "vw_laptops_summary": reports.laptops_summary,
+    "vw_laptops_unassigned": reports.laptops_unassigned,
+    "vw_asset_ad_match": reports.asset_directory_match,
+    "vw_sdp_daily_volume": reports.ticket_daily_volume,
+    "vw_sdp_sla_by_technician": reports.sla_by_technician,
+    "vw_sdp_open_tickets": reports.open_ticket_backlog,
+    "vw_zabbix_active_problems": reports.active_problems,
+    "vw_zabbix_active_problem_counts": reports.active_problem_counts,
+    "vw_zabbix_problem_trend": reports.problem_trend,
+    "vw_kaspersky_overview": reports.endpoint_overview,
+    "vw_ticket_alert_correlation": reports.ticket_alert_correlation,
+}
+
 
 def register_views(
     spark: SparkSession,
@@ -27,38 +53,16 @@ def register_views(
 ) -> None:
     """Register every table, and all reporting views or ``only`` some, for ``spark.sql``.
 
-    The views show a store as it is now, so register them again after a load. One that needs a
-    table which the store lacks is left out.
+    These views belong to the session and keep showing the source as it is now, which gives several
+    queries one state. For views that follow the loads see ``live_views``. One that needs a table
+    which the store lacks is left out.
     """
-    views = {
-        "vw_employee_master": reports.employee_master,
-        "vw_ad_entra_gap": reports.identity_gap,
-        "vw_identity_sync_status": reports.identity_sync_status,
-        "vw_service_accounts": reports.suspect_accounts,
-        "vw_service_account_activity": partial(reports.service_account_activity, as_of=as_of),
-        "vw_users_no_laptop": reports.users_no_laptop,
-        "vw_license_summary": reports.license_summary,
-        "vw_license_by_department": reports.license_by_department,
-        "vw_role_user_counts": reports.role_user_counts,
-        "vw_orphan_roles": reports.orphan_roles,
-        "vw_users_excessive_roles": reports.users_excessive_roles,
-        "vw_laptops_summary": partial(reports.laptops_summary, as_of=as_of),
-        "vw_laptops_unassigned": reports.laptops_unassigned,
-        "vw_asset_ad_match": reports.asset_directory_match,
-        "vw_sdp_daily_volume": reports.ticket_daily_volume,
-        "vw_sdp_sla_by_technician": reports.sla_by_technician,
-        "vw_sdp_open_tickets": reports.open_ticket_backlog,
-        "vw_zabbix_active_problems": partial(reports.active_problems, as_of=as_of),
-        "vw_zabbix_active_problem_counts": reports.active_problem_counts,
-        "vw_zabbix_problem_trend": partial(reports.problem_trend, as_of=as_of),
-        "vw_kaspersky_overview": partial(reports.endpoint_overview, as_of=as_of),
-        "vw_ticket_alert_correlation": partial(reports.ticket_alert_correlation, as_of=as_of),
-    }
     estate = Estate(spark, source)
     for table in TABLES:
         _register(spark, table.name, partial(getitem, estate, table))
-    for name, report in choose(views, only).items():
-        _register(spark, name, partial(report, spark, estate))
+    for name, report in choose(REPORTS, only).items():
+        clock = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
+        _register(spark, name, partial(report, spark, estate, **clock))
 
 
 def _register(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> None:

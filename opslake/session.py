@@ -29,8 +29,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Of a repeated JSON key the last one counts. Without this such a document is quarantined.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # These three shorten the time that it takes to build and compile a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",

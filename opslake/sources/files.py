@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same to everyone."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     system, location = _locate(spark, path)
@@ -49,6 +55,12 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one already."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def too_few_splits(spark: SparkSession, path: str, wanted: int) -> bool:
     """Whether the files at the path are too few and too small to give that many scan tasks."""
     system, location = _locate(spark, path)

@@ -3,19 +3,22 @@
 Spark cannot safely overwrite files that it is reading, so every write goes to a new numbered
 folder, and counts once Spark has marked it as finished::
 
-    sdp_tickets/00000001-snapshot/     the whole table
-    sdp_tickets/00000002-delta/        only the rows that a later run changed
+    sdp_tickets/00000001-snapshot/        the whole table
+    sdp_tickets/00000002-delta/           only the rows that a later run changed
+    sdp_tickets/00000034-delta-from2/     the deltas from number 2 on, condensed into one
 
 A table is its newest snapshot with the later deltas merged in. A small batch into a huge table
-therefore writes little, and a write that is cut short leaves the table as it was. When deltas
-pile up they are merged into a new snapshot. Nothing is ever deleted; see ``Store.superseded``.
-Each table takes one writer at a time.
+therefore writes little, and a write that is cut short leaves the table as it was. Many small deltas
+are condensed among themselves; the snapshot is rewritten only when they near its size. Nothing is
+ever deleted; see ``Store.superseded``. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +31,7 @@ from opslake.tables import Table
 
 log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"(\d+)-(empty|snapshot|delta)(?:-batch(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(empty|snapshot|delta)(?:-batch(\d+))?(?:-from(\d+))?")
 
 
 class MissingTable(LookupError):
@@ -39,8 +42,16 @@ class _Write(NamedTuple):
     number: int
     kind: str
     batch_id: int | None
+    covers_from: int
     path: str
 
+    @classmethod
+    def named(cls, folder: str, name: str) -> _Write | None:
+        if not (parts := _FOLDER_NAME.fullmatch(name)):
+            return None
+        batch_id = int(parts[3]) if parts[3] else None
+        return cls(int(parts[1]), parts[2], batch_id, int(parts[4] or parts[1]), f"{folder}/{name}")
+
 
 class Store:
     """Stored tables below one root folder.
@@ -48,8 +59,8 @@ class Store:
     Args:
         spark: The session that reads and writes.
         root: A folder that all executors can reach.
-        max_deltas: Merge a keyed table's deltas into a new snapshot when there are this many.
-        min_merge_bytes: Also merge them when they exceed both this size and half the snapshot.
+        max_deltas: Condense a keyed table's smaller deltas when there are this many.
+        min_merge_bytes: Write a new snapshot when the deltas exceed this and half the old one.
     """
 
     def __init__(
@@ -57,7 +68,7 @@ class Store:
         spark: SparkSession,
         root: str,
         *,
-        max_deltas: int = 200,
+        max_deltas: int = 32,
         min_merge_bytes: int = 2**30,
     ) -> None:
         if not root:
@@ -66,6 +77,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self.max_deltas = max_deltas
         self.min_merge_bytes = min_merge_bytes
+        self._listed: dict[str, list[_Write]] = {}
         self._columns_at: dict[str, list[str]] = {}
         self._bytes_at: dict[str, int] = {}
 
@@ -96,10 +108,14 @@ class Store:
 
     def read(self, table: Table, *, extras: bool = False) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
+        return self.read_with_history(table).select(*(table.types if extras else table.names))
+
+    def read_with_history(self, table: Table) -> DataFrame:
+        """All stored columns. Upserting such rows with other values corrects them in place."""
         live = self._live(table)
         if not live:
             raise MissingTable(f"{self.root} has no table {table.name}")
-        return self._combine(table, live).select(*(table.types if extras else table.names))
+        return _not_deleted(self._combine(table, live), table)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make the rows the table's whole content, and return their number."""
@@ -123,8 +139,7 @@ class Store:
         if not live or live[-1].kind == "empty":
             return self._write(table, reduced, "snapshot", batch_id)
         written = self._write(table, reduced, "delta", batch_id)
-        if self._deltas_piled_up(table):
-            self.compact(table)
+        self._tidy(table)
         return written
 
     def compact(self, table: Table) -> None:
@@ -139,25 +154,48 @@ class Store:
     def superseded(self, table: Table) -> list[str]:
         """Folders that the table no longer needs, for whoever manages retention."""
         live = self._live(table)
-        return [old.path for old in self._writes(table) if live and old.number < live[0].number]
+        older = (old for old in self._list(table) if live and old.number < live[-1].number)
+        return [old.path for old in older if old not in live]
+
+    def expose(self, database: str, tables: Iterable[Table]) -> None:
+        """Show the tables as views in a database of the catalog; a missing one has no rows.
+
+        From now on each write from a session with that catalog points its table's view anew.
+        """
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}",
+            folder=f"{self.root}/_catalog",
+        )
+        files.touch(self.spark, f"{self.root}/_databases/{database}")
+        for table in tables:
+            self._point_view(database, table, self._widened(table))
 
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream that feeds this store records its progress."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
-    def _writes(self, table: Table) -> list[_Write]:
+    def _list(self, table: Table) -> list[_Write]:
         """All writes, finished or not, oldest first."""
         folder = f"{self.root}/{table.name}"
-        found = filter(None, map(_FOLDER_NAME.fullmatch, files.children(self.spark, folder)))
-        return sorted(
-            _Write(int(name[1]), name[2], int(name[3]) if name[3] else None, f"{folder}/{name[0]}")
-            for name in found
-        )
+        names = files.children(self.spark, folder)
+        return sorted(filter(None, (_Write.named(folder, name) for name in names)))
+
+    def _writes(self, table: Table) -> list[_Write]:
+        """The writes that may count. They are listed anew only if someone else has begun one."""
+        known = self._listed.get(table.name)
+        if known is None or files.exists(self.spark, self._start_mark(table, _next_number(known))):
+            known = self._listed[table.name] = self._list(table)
+        return known
+
+    def _start_mark(self, table: Table, number: int) -> str:
+        return f"{self.root}/_started/{table.name}/{number}"
 
     def _live(self, table: Table) -> list[_Write]:
-        """The newest finished snapshot, followed by the finished deltas since."""
+        """The newest finished snapshot, followed by the finished deltas that no later one covers."""
         live: list[_Write] = []
         for write in reversed(self._writes(table)):
+            if live and write.number >= live[0].covers_from:
+                continue
             if write.path in self._columns_at or files.exists(self.spark, f"{write.path}/_SUCCESS"):
                 live.insert(0, write)
                 if write.kind != "delta":
@@ -177,39 +215,87 @@ class Store:
             self._columns_at[write.path] = self.spark.read.parquet(write.path).columns
         return self._columns_at[write.path]
 
-    def _deltas_piled_up(self, table: Table) -> bool:
+    def _tidy(self, table: Table) -> None:
+        """Keep the deltas few and small, without rewriting much for the sake of little."""
         live = self._live(table)
         for write in live:
             if write.path not in self._bytes_at:
                 self._bytes_at[write.path] = files.size_in_bytes(self.spark, write.path)
-        snapshot, *deltas = (self._bytes_at[write.path] for write in live)
-        too_large = sum(deltas) > max(self.min_merge_bytes, snapshot / 2)
-        return too_large or len(deltas) >= self.max_deltas
-
-    def _combine(self, table: Table, live: list[_Write], apply=merge.overlay) -> DataFrame:
+        snapshot, *sizes = (self._bytes_at[write.path] for write in live)
+        if sum(sizes) > max(self.min_merge_bytes, snapshot / 2):
+            self.compact(table)
+        elif len(sizes) >= max(self.max_deltas, 2):
+            while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+                sizes.pop(0)
+            small = live[-len(sizes) :]
+            rows = merge.condense(self._scan(table, live[0], small), table)
+            self._write(table, rows, "delta", small[-1].batch_id, small[0].covers_from)
+
+    def _scan(self, table: Table, snapshot: _Write, writes: list[_Write]) -> DataFrame:
         # Deltas are only ever written onto a widened snapshot, so they have its columns.
-        present = self._columns(live[0])
+        present = self._columns(snapshot)
         types = merge.stored_types(table)
         schema = ", ".join(f"`{name}` {types[name]}" for name in types if name in present)
+        paths = [write.path for write in writes]
+        return merge.conform(self.spark.read.schema(schema).parquet(*paths), table)
 
-        def scan(writes: list[_Write]) -> DataFrame:
-            paths = [write.path for write in writes]
-            return merge.conform(self.spark.read.schema(schema).parquet(*paths), table)
-
+    def _combine(self, table: Table, live: list[_Write], apply=merge.overlay) -> DataFrame:
+        scan = partial(self._scan, table, live[0])
         if len(live) == 1 or not table.keys:
             return scan(live)
         return apply(scan(live[:1]), scan(live[1:]), table)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, batch_id: int | None = None) -> int:
-        number = max((write.number for write in self._writes(table)), default=0) + 1
-        suffix = "" if batch_id is None else f"-batch{batch_id}"
-        path = f"{self.root}/{table.name}/{number:08d}-{kind}{suffix}"
+    def _point_view(self, database: str, table: Table, live: list[_Write]) -> None:
+        def scan(writes: list[_Write]) -> str:
+            names = ",".join(write.path.rpartition("/")[2] for write in writes)
+            folder = files.qualified(self.spark, f"{self.root}/{table.name}")
+            return f"SELECT {', '.join(merge.stored_types(table))} FROM parquet.`{folder}/{{{names}}}`"
+
+        if not live:
+            nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in table.types.items())
+            rows = f"SELECT {nulls} WHERE false"
+        elif len(live) == 1 or not table.keys:
+            rows = scan(live)
+        else:
+            merged = merge.overlay_sql(table, "snapshot", "deltas")
+            rows = f"WITH snapshot AS ({scan(live[:1])}), deltas AS ({scan(live[1:])}) {merged}"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW `{database}`.{table.name} AS SELECT {', '.join(table.names)} "
+            f"FROM ({rows}) WHERE NOT ({table.deleted_when or 'false'})"
+        )
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: str,
+        batch_id: int | None = None,
+        covers_from: int | None = None,
+    ) -> int:
+        number, live = _next_number(self._writes(table)), self._live(table)
+        notes = {"batch": batch_id, "from": covers_from}
+        suffix = "".join(f"-{name}{value}" for name, value in notes.items() if value is not None)
+        write = _Write.named(f"{self.root}/{table.name}", f"{number:08d}-{kind}{suffix}")
+        rows = merge.stamped(rows, table, number)
         written = Observation()
+        files.touch(self.spark, self._start_mark(table, number))
         (
-            merge.conform(rows, table)
+            (rows if kind == "delta" else _not_deleted(rows, table))
             .observe(written, F.count("*").alias("rows"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(path)
+            .parquet(write.path)
         )
-        self._columns_at[path] = list(merge.stored_types(table))
+        self._columns_at[write.path] = list(merge.stored_types(table))
+        self._listed[table.name] = [*live, write]
+        for database in files.children(self.spark, f"{self.root}/_databases"):
+            if self.spark.catalog.tableExists(f"`{database}`.`{table.name}`"):
+                self._point_view(database, table, self._live(table))
         return written.get["rows"]
+
+
+def _next_number(writes: list[_Write]) -> int:
+    return writes[-1].number + 1 if writes else 1
+
+
+def _not_deleted(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.where(f"NOT ({table.deleted_when})") if table.deleted_when else rows

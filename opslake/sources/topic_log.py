@@ -6,8 +6,7 @@ landing folder. Every run adds a folder with one output for each topic.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,35 +17,50 @@ from opslake.sources.store import Store
 
 PARTITIONS_PER_TOPIC = 64
 
+_RUN_NAME = re.compile(r"run-\d{10}")
+_NEXT_OFFSET = "_next-offset-"
 
-def append_messages(store: Store, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows dealt out over ranges of the order, each range sorted.
+
+    Publishers do this before they unpack and encode, so messages are never shuffled. Unlike a
+    split by key, it keeps a hot key's messages in sequence without putting them into one task.
+    """
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def append_messages(store: Store, messages: DataFrame) -> DataFrame:
     """Append messages to the store's log, and return them as read back from there.
 
-    The ``order`` columns identify a message within its topic; repeats are written once. Offsets
-    rise in that order and from run to run, with gaps. They are dealt out over ranges of the
-    order rather than by key, so a hot key's messages stay in sequence without sharing a task.
+    Offsets rise in the order of the rows and from run to run, with gaps.
     """
     log = Landing(store.spark, store.root)
-    numbered = (
-        messages.dropDuplicates(["topic", *order])
-        .withColumn("output", F.col("topic"))
-        .repartitionByRange("output", *order)
-        .sortWithinPartitions("output", *order)
-        .withColumns(
-            {
-                "msg_offset": F.monotonically_increasing_id() + _next_offset(log),
-                "partition_no": F.pmod(F.hash("msg_key"), PARTITIONS_PER_TOPIC),
-                "published_at": F.current_timestamp(),
-            }
-        )
+    folder = log.path(TOPIC_MESSAGES)
+    runs = sorted(filter(_RUN_NAME.fullmatch, files.children(store.spark, folder)))
+    first = _next_offset(log, runs)
+    numbered = messages.withColumns(
+        {
+            "msg_offset": F.monotonically_increasing_id() + first,
+            "partition_no": F.pmod(F.hash("msg_key"), PARTITIONS_PER_TOPIC),
+            "published_at": F.current_timestamp(),
+        }
     )
-    run = f"{log.path(TOPIC_MESSAGES)}/run-{uuid.uuid4().hex}"
-    numbered.write.partitionBy("output").parquet(run)
-    written = numbered.drop("output").schema
-    return store.spark.read.schema(written).parquet(run, recursiveFileLookup=True)
+    run = f"{folder}/run-{int(runs[-1].removeprefix('run-')) + 1 if runs else 1:010d}"
+    numbered.withColumn("output", F.col("topic")).write.partitionBy("output").parquet(run)
+    written = store.spark.read.schema(numbered.schema).parquet(run, recursiveFileLookup=True)
+    files.touch(store.spark, f"{run}/{_NEXT_OFFSET}{_offset_after(written) or first}")
+    return written
+
+
+def _next_offset(log: Landing, runs: list[str]) -> int:
+    """What the last run noted. The log is read only if that run was stopped before it could."""
+    folder = log.path(TOPIC_MESSAGES)
+    for name in files.children(log.spark, f"{folder}/{runs[-1]}") if runs else ():
+        if name.startswith(_NEXT_OFFSET):
+            return int(name.removeprefix(_NEXT_OFFSET))
+    return _offset_after(log.read(TOPIC_MESSAGES)) if files.exists(log.spark, folder) else 0
 
 
-def _next_offset(log: Landing) -> int:
-    if not files.exists(log.spark, log.path(TOPIC_MESSAGES)):
-        return 0
-    return log.read(TOPIC_MESSAGES).agg(F.max("msg_offset") + 1).first()[0] or 0
+def _offset_after(messages: DataFrame) -> int:
+    return messages.agg(F.max("msg_offset") + 1).first()[0] or 0

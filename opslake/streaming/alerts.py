@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import topics
-from opslake.operators import merge, monitoring
+from opslake.operators import joins, merge, monitoring
+from opslake.operators.frames import stacked
 from opslake.operators.messages import MESSAGE_ORDER, decode, validate
 from opslake.plans import changes
 from opslake.plans.loading import LandingPlace, StorePlace, places
-from opslake.session import checkpointed
+from opslake.session import cached, checkpointed
 from opslake.sources.landing import MONITOR_PROBLEMS
 from opslake.sources.store import Store
 from opslake.streaming.runner import Messages, message_stream, run_stream
-from opslake.tables import ACTIVE_ALERT_COUNTS, ACTIVE_ALERTS, DISASTER_OUTBOX, PROBLEMS
+from opslake.tables import ACTIVE_ALERT_COUNTS, ACTIVE_ALERTS, DISASTER_OUTBOX, PROBLEMS, Table
 
 
 def stream_disaster_alerts(
@@ -28,7 +29,7 @@ def stream_disaster_alerts(
     record, and an earlier message that arrives late only corrects the details.
     """
     store = Store.at(spark, store)
-    checked = validate(message_stream(spark, messages), [topics.PROBLEMS])
+    checked = validate(message_stream(spark, messages, [topics.PROBLEMS]), [topics.PROBLEMS])
     problems = decode(checked, topics.PROBLEMS).withColumnRenamed("clock", "started_at")
     is_disaster = monitoring.is_active() & (F.col("severity_level") == monitoring.DISASTER)
     disasters = problems.where(is_disaster).select(*DISASTER_OUTBOX.names, *MESSAGE_ORDER)
@@ -48,11 +49,10 @@ def stream_active_alerts(
 
     Spark's state store holds a few values for every problem, resolved ones included and without
     a watermark, so that no late poll is dropped or reopens one. It emits only the problems that a
-    batch touched. The work of a batch thus grows with its polls and with the alerts that are
-    active now, and not with the history.
+    batch touched. Only those are written, and only their hosts are counted again.
     """
     landing, store = places(spark, landing, store)
-    triggers = checkpointed(monitoring.trigger_lookup(changes.trigger_records(landing)))
+    triggers = checkpointed(monitoring.trigger_lookup(changes.triggers(landing).state()))
     polls = monitoring.poll_records(landing.stream(MONITOR_PROBLEMS))
     tracked = ["problem_id", "trigger_id", "severity_level", "clock", "status", "acknowledged"]
     states = merge.current_state(polls, PROBLEMS, monitoring.POLL_ORDER).select(*tracked)
@@ -62,10 +62,21 @@ def stream_active_alerts(
     return store.read(ACTIVE_ALERT_COUNTS)
 
 
-def _recount(store: Store, triggers: DataFrame, batch: DataFrame, _batch_id: int) -> None:
-    touched = checkpointed(batch)
-    untouched = store.read(ACTIVE_ALERTS).join(touched, "problem_id", "left_anti")
-    active = monitoring.with_trigger(touched.where(monitoring.is_active()), triggers)
-    # A plan runs in its left side's session. The batch's own has no adaptive execution.
-    store.replace(ACTIVE_ALERTS, untouched.unionByName(active.select(*ACTIVE_ALERTS.names)))
-    store.replace(ACTIVE_ALERT_COUNTS, monitoring.alert_counts_by_host(store.read(ACTIVE_ALERTS)))
+def _recount(store: Store, triggers: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def write(table: Table, rows: DataFrame) -> None:
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        store.upsert(table, merge.reduce_changes(numbered, table, ["batch_id"]))
+
+    before = store.read(ACTIVE_ALERTS, extras=True)
+    with cached(batch):
+        states = monitoring.with_trigger(batch, triggers)
+        states = states.withColumn("resolved", ~monitoring.is_active()).select(*before.columns)
+        # A plan runs in its left side's session. The batch's own has no adaptive execution.
+        touched = before.limit(0).union(states)
+        hosts = before.join(touched, "problem_id", "left_semi").union(touched)
+        hosts = hosts.select("host_technical").distinct()
+        neighbours = joins.having(before, "host_technical", hosts, "host_technical")
+        active = [neighbours.join(touched, "problem_id", "left_anti"), touched.where("NOT resolved")]
+        # The counts go first, so that a repeated batch still finds the hosts that problems left.
+        write(ACTIVE_ALERT_COUNTS, monitoring.alert_counts_by_host(stacked([*active, hosts])))
+        write(ACTIVE_ALERTS, touched)

@@ -1,13 +1,13 @@
 """Consumers that apply topic messages to the stored tables.
 
-``messages`` is a landing folder with the ``topic_messages`` feed, or a streaming DataFrame of that
-shape, such as ``kafka.read_stream`` gives. Messages apply by their offsets, so it doesn't matter
-in which order they arrive, how often, or where a run was stopped.
+``messages`` is a landing folder with the ``topic_messages`` feed, a streaming DataFrame of that
+shape, or a function that subscribes to some topics, such as ``kafka.read_stream``. Messages apply
+by their offsets, so it doesn't matter in which order they arrive, how often, or where a run was
+stopped.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import tables, topics
-from opslake.operators import merge
+from opslake.operators import licenses, merge
 from opslake.operators.frames import stacked
 from opslake.operators.messages import MESSAGE_ORDER, decode, delivery_counts, subscribed, validate
 from opslake.operators.rejects import accepted, refused
@@ -48,6 +48,13 @@ _MONITORING_STATE = Table(
     trigger_id string, severity_level int, clock timestamp, acknowledged boolean,
     recovered_at timestamp, duration_seconds bigint, available string, last_seen_at timestamp""",
 )
+_LICENSE_STATE = Table(
+    "license_state",
+    """topic string, sku_id string, user_id string, friendly_name string, consumed_units int,
+    enabled_units int, available_units int, utilization_pct decimal(12,2),
+    service_plans array<string>, email string, display_name string, department string,
+    job_title string, account_enabled boolean, created_datetime timestamp""",
+)
 _TICKET_STATE = """
     ticket_id subject status priority category support_group technician requester_email
     created_time resolved_time closed_time is_overdue sla_violated
@@ -59,29 +66,11 @@ def consume(
 ) -> dict[str, int]:
     """Upsert each topic into its table and quarantine refused messages.
 
-    Returns the number of messages that this run applied from each topic.
+    Each topic has its own progress and quarantine, whichever others it is consumed with. Returns
+    the number of messages that this run applied from each.
     """
-    name = "+".join(sorted(topic.name for topic in chosen))
-    quarantine = tables.refused_messages_of(name)
-    applied = Counter({topic.name: 0 for topic in chosen})
-
-    def upsert(checked: DataFrame, topic: Topic) -> None:
-        records = decode(checked, topic)
-        reduced = merge.reduce_changes(records, topic.table, MESSAGE_ORDER, merge.Route.STREAMED)
-        store.upsert(topic.table, reduced)
-
-    def apply_batch(checked: DataFrame) -> None:
-        counts = delivery_counts(checked).take(len(chosen))
-        arrived = {row["topic"]: row["accepted"] for row in counts}
-        writes = [partial(upsert, checked, topic) for topic in chosen if arrived.get(topic.name)]
-        if any(row["refused"] for row in counts):
-            writes.append(partial(_keep_once, store, quarantine, refused(checked)))
-        concurrently(store.spark, writes)
-        applied.update(arrived)
-        report(store, "applied", arrived)
-
-    _run_checked(messages, store, name, chosen, apply_batch, follow)
-    return dict(applied)
+    runs = [partial(_consume_topic, messages, store, topic, follow) for topic in chosen]
+    return {topic.name: count for topic, count in zip(chosen, concurrently(store.spark, runs))}
 
 
 def consume_directory_topics(
@@ -129,6 +118,24 @@ def consume_monitoring_topics(
     return _state(store, chosen, _MONITORING_STATE, key_as="entity_id")
 
 
+def consume_license_topics(
+    spark: SparkSession,
+    messages: Messages,
+    store: StorePlace = None,
+    *,
+    only: Iterable[str] | None = None,
+) -> DataFrame:
+    """Drain the topics of skus and users, or ``only`` one, into the product and licence tables.
+
+    These messages say where in its feed each record stood, so the tables come out as the direct
+    loads would leave them even if an older delivery is published after a newer one.
+    """
+    store = Store.at(spark, store)
+    chosen = list(choose(topics.LICENSES, only).values())
+    consume(messages, store, chosen)
+    return _state(store, chosen, _LICENSE_STATE)
+
+
 def consume_ticket_topic(
     spark: SparkSession, messages: Messages, store: StorePlace = None, *, follow: bool = False
 ) -> DataFrame:
@@ -137,7 +144,7 @@ def consume_ticket_topic(
     A store without tickets is first filled from the landed pages, if there are any.
     """
     store = Store.at(spark, store)
-    if not store.exists(tables.TICKETS) and not isinstance(messages, DataFrame):
+    if not store.exists(tables.TICKETS) and isinstance(messages, (str, Landing)):
         landing = Landing.at(spark, messages)
         if files.exists(spark, landing.path(TICKET_PAGES)):
             load(store, changes.tickets(landing, keep_raw=True))
@@ -169,6 +176,36 @@ def topic_load_audit(spark: SparkSession, landing: LandingPlace) -> DataFrame:
     return delivery_counts(validate(landed, topics.CONSUMED))
 
 
+def _consume_topic(messages: Messages, store: Store, topic: Topic, follow: bool) -> int:
+    quarantine = tables.refused_messages_of(topic.name)
+    applied = 0
+
+    def apply_batch(checked: DataFrame) -> None:
+        nonlocal applied
+        if (counts := delivery_counts(checked).first()) is None:
+            return
+        writes = {
+            "accepted": lambda: store.upsert(topic.table, _changes_of(checked, topic)),
+            "refused": lambda: _keep_once(store, quarantine, refused(checked)),
+        }
+        concurrently(store.spark, [write for kind, write in writes.items() if counts[kind]])
+        applied += counts["accepted"]
+        report(store, "applied", {topic.name: counts["accepted"]})
+
+    _run_checked(messages, store, topic.name, [topic], apply_batch, follow)
+    return applied
+
+
+def _changes_of(checked: DataFrame, topic: Topic) -> DataFrame:
+    records = decode(checked, topic)
+    if topic is topics.USER_LICENSES:
+        records = licenses.with_placeholders(records)
+    if not topic.source_order:
+        return merge.reduce_changes(records, topic.table, MESSAGE_ORDER, merge.Route.STREAMED)
+    records = records.withColumn("delivery", F.format_string("%019d %010d", *MESSAGE_ORDER))
+    return merge.reduce_changes(records, topic.table, [*topic.source_order, "delivery"])
+
+
 def _run_checked(
     messages: Messages,
     store: Store,
@@ -183,7 +220,7 @@ def _run_checked(
         with cached(validate(batch, chosen)) as checked:
             apply_batch(checked)
 
-    stream = subscribed(message_stream(store.spark, messages), chosen)
+    stream = subscribed(message_stream(store.spark, messages, chosen), chosen)
     run_stream(stream, store, name, check_and_apply, follow)
 
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.sources.landing import TOPIC_MESSAGES, Landing
 from opslake.sources.store import Store
+from opslake.topics import Topic
 
-Messages = str | Landing | DataFrame
+Messages = str | Landing | DataFrame | Callable[[Sequence[Topic]], DataFrame]
 
 FOLLOW_INTERVAL = "5 seconds"
 
 
-def message_stream(spark: SparkSession, messages: Messages) -> DataFrame:
-    """The stream of a landing folder's messages, or the stream given."""
+def message_stream(
+    spark: SparkSession, messages: Messages, topics: Sequence[Topic] = ()
+) -> DataFrame:
+    """The stream of a landing folder's messages, the one given, or one made for these topics."""
     if isinstance(messages, DataFrame):
         return messages
+    if callable(messages):
+        return messages(topics)
     return Landing.at(spark, messages).stream(TOPIC_MESSAGES)
 
 

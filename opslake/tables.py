@@ -29,6 +29,8 @@ class Table:
         placeholder_key: A key column that is null in stand-in rows. A stand-in goes away as soon
             as the remaining key columns have a real row.
         looked_up: Columns that are filled from a second feed.
+        deleted_when: A condition that marks a key as gone. Such rows are never read, and vanish
+            with their history at the next snapshot, so this suits only changes that come in order.
         clustered_by: Compaction sorts each file by these, so that filters on them skip most of it.
     """
 
@@ -42,6 +44,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     placeholder_key: str | None = None
     looked_up: tuple[str, ...] = ()
+    deleted_when: str | None = None
     clustered_by: tuple[str, ...] = ()
 
     @property
@@ -85,6 +88,15 @@ USERS = Table(
     defaults={"is_service_account": False},
 )
 
+# The latest export of each account, whole, by its name in lower case.
+USER_PROFILES = Table(
+    "ad_user_profiles",
+    """username string, sam_account string, display_name string, distinguished_name string,
+    upn string, email string, department string, title string, manager_cn string,
+    last_logon timestamp, enabled boolean, pwd_no_expire boolean, group_names array<string>""",
+    keys=("username",),
+)
+
 COMPUTERS = Table(
     "ad_computers",
     """computer_name string, dns_hostname string, os string, os_version string,
@@ -104,6 +116,13 @@ GROUPS = Table(
     updated=("group_type", "member_count", "member_dns"),
 )
 
+# The latest export of each group by its DN in lower case, which keeps namesakes apart.
+GROUP_ENTRIES = Table(
+    "ad_group_entries",
+    "group_dn string, group_name string, description string, member_dns array<string>",
+    keys=("group_dn",),
+)
+
 OUS = Table(
     "ad_ous",
     """distinguished_name string, ou_name string, description string, depth int,
@@ -153,6 +172,13 @@ USER_LICENSES = Table(
     looked_up=("friendly_name",),
 )
 
+# What each pull of a cloud account listed, which shows the licences that it has lost since.
+ACCOUNT_PULLS = Table(
+    "ms365_account_pulls",
+    "user_id string, fetched_at timestamp, sku_ids array<string>",
+    keys=("user_id", "fetched_at"),
+)
+
 TICKETS = Table(
     "sdp_tickets",
     """ticket_id bigint, subject string, status string, priority string, urgency string,
@@ -173,13 +199,20 @@ PROBLEMS = Table(
     host_group string, severity string, severity_level int, problem_name string, status string,
     acknowledged boolean, suppressed boolean, clock timestamp, recovered_at timestamp,
     duration_seconds bigint, tags array<struct<tag:string,value:string>>, ack_count int""",
-    extras="host_id string, raw_payload string, ingested_at timestamp",
+    extras="host_id string, reported_name string, raw_payload string, ingested_at timestamp",
     keys=("problem_id",),
     updated=("status", "acknowledged", "recovered_at", "duration_seconds"),
     looked_up=("host_name", "host_technical", "host_group", "problem_name"),
     clustered_by=("status", "clock"),
 )
 
+TRIGGERS = Table(
+    "zabbix_triggers",
+    """trigger_id string, description string, host_id string, host_name string,
+    host_technical string, host_group string, last_host_id string, last_host_technical string""",
+    keys=("trigger_id",),
+)
+
 HOSTS = Table(
     "zabbix_hosts",
     """host_id string, hostname string, display_name string, host_group string, status string,
@@ -249,12 +282,19 @@ ACTIVE_ALERTS = Table(
     "active_alerts",
     """problem_id bigint, host_technical string, severity_level int, acknowledged boolean,
     clock timestamp""",
+    extras="resolved boolean",
+    keys=("problem_id",),
+    defaults={"resolved": False},
+    deleted_when="resolved",
+    clustered_by=("host_technical",),
 )
 
 ACTIVE_ALERT_COUNTS = Table(
     "active_alert_counts",
     """host_technical string, active_alerts bigint, unacknowledged_alerts bigint,
     max_severity_level int, oldest_started_at timestamp""",
+    keys=("host_technical",),
+    deleted_when="active_alerts = 0",
 )
 
 ACCEPTED_MESSAGES = Table(

@@ -21,6 +21,8 @@ class Topic:
         lower_cased: Columns whose case doesn't matter.
         false_if_absent: Flags that are false when a message leaves them out.
         stamp_field: The field that holds ``ingested_at``.
+        source_order: Fields, with their types, that give a record's place in its source. If there
+            are any, messages apply in that order, and by their offsets only where it ties.
     """
 
     name: str
@@ -30,6 +32,12 @@ class Topic:
     lower_cased: tuple[str, ...] = ()
     false_if_absent: tuple[str, ...] = ()
     stamp_field: str = "_ingested_at"
+    source_order: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of every column that a message can hold."""
+        return self.table.types | dict(self.source_order)
 
     def field_of(self, column: str) -> str:
         """The name of a column in this topic's messages."""
@@ -63,12 +71,17 @@ TICKETS = Topic(
 )
 PROBLEMS = Topic("zabbix.problems.raw", tables.PROBLEMS, renamed={"trigger_id": "object_id"})
 HOSTS = Topic("zabbix.hosts.raw", tables.HOSTS)
-SKUS = Topic("ms365.licenses.skus.raw", tables.SKUS)
-USER_LICENSES = Topic("ms365.licenses.users.raw", tables.USER_LICENSES)
+SKUS = Topic(
+    "ms365.licenses.skus.raw", tables.SKUS, source_order={"page_id": "bigint", "record_no": "int"}
+)
+USER_LICENSES = Topic(
+    "ms365.licenses.users.raw", tables.USER_LICENSES, source_order={"ingested_at": "timestamp"}
+)
 
 DIRECTORY = {"users": USERS, "groups": GROUPS, "ous": OUS, "computers": COMPUTERS}
 CRM = {"roles": ROLES, "userroles": ROLE_ASSIGNMENTS}
 MONITORING = {"problems": PROBLEMS, "hosts": HOSTS}
+LICENSES = {"skus": SKUS, "users": USER_LICENSES}
 
-# The licence topics are published for other systems; their tables are loaded directly.
+# The topics that other systems feed too, and whose messages are therefore audited.
 CONSUMED = (*DIRECTORY.values(), *CRM.values(), TICKETS, *MONITORING.values())

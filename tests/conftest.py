@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from opslake import tables
+from opslake.plans.estate import TABLES
 from opslake.session import build_session
 from opslake.sources.store import Store
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import frame
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +51,15 @@ def folder(tmp_path) -> str:
     path = tmp_path / "landing"
     path.mkdir()
     return str(path)
+
+
+@pytest.fixture(scope="session")
+def estate(spark):
+    """Builds a source from records by table. Tables that are not named are empty."""
+    empty = {table: frame(spark, table, []) for table in TABLES}
+
+    def build(**records):
+        named = {getattr(tables, name.upper()): rows for name, rows in records.items()}
+        return empty | {table: frame(spark, table, rows) for table, rows in named.items()}
+
+    return build

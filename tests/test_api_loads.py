@@ -9,6 +9,7 @@ from opslake import tables
 from opslake.plans import api_loads, reports
 from opslake.sources import landing as feeds
 from opslake.sources.figures import reported
+from opslake.streaming import consumers
 from tests.helpers import (
     BASE,
     assert_rows,
@@ -19,8 +20,10 @@ from tests.helpers import (
     day,
     entry,
     land,
+    message,
     page,
     read_feed,
+    settings,
 )
 
 
@@ -105,13 +108,14 @@ def test_only_complete_pages_give_records(spark, folder, store):
     whole = '{"requests": [{"id": "1"}]}'
     # Deliberately corrupted bodies, made up for the test.
     broken = [None, "", whole[:-1], whole + "}", whole + whole, f"[{whole}]", "<html>", "null"]
+    broken += [whole + end for end in (',"x":1', ',"complete":true} junk', ',{}],"x":[1', ",{}")]
     bodies = [*broken, "{'requests': []}", '{"error": {}}', '{"requests": []}']
     bodies.append('{"requests": [null, 5, {"id": 1.5}, {"id": "9223372036854775808"}, {"id": 2}]}')
     land(folder, feeds.TICKET_PAGES, [page(n, body) for n, body in enumerate(bodies, start=1)])
 
     for _ in range(2):
         assert_rows(api_loads.sync_tickets(spark, folder, store), "ticket_id", [(2,)])
-    reasons = [("unreadable_page",)] * 9 + [("error_page",)] + [("bad_id",)] * 4
+    reasons = [("unreadable_page",)] * 13 + [("error_page",)] + [("bad_id",)] * 4
     assert_rows(quarantined(store, "sdp_tickets"), "reason", reasons)
 
 
@@ -240,7 +244,84 @@ def test_the_two_problem_loads_pick_different_hosts_and_polls(spark, folder, sto
             ("", "Own", "Not classified", at("1970-01-01")),
         ],
     )
-    assert_rows(quarantined(store, "triggers"), "reason", [("error_page",)])
+    assert_rows(quarantined(store, "zabbix_triggers"), "reason", [("error_page",)])
+
+
+def test_problems_follow_their_trigger_in_whichever_delivery_it_comes(spark, folder, store):
+    def deliver(number, host=None, problems=()):
+        trigger = {"triggerid": "t", "hosts": [{"name": host}], "description": host and f"on {host}"}
+        pages = [page(number, {"result": [trigger]}, rpc_method="trigger.get")] if host else []
+        polls = [{"eventid": n, "objectid": "t", "fetched_at": day(1)} for n in problems]
+        delivery = f"{folder}/{number}"
+        land(delivery, feeds.RPC_PAGES, pages)
+        land(delivery, feeds.MONITOR_PROBLEMS, polls)
+        return api_loads.sync_problems(spark, delivery, store)
+
+    deliver(1, problems=[1])
+    assert_rows(deliver(3, "h1"), "host_name", [("h1",)])
+    assert_rows(deliver(4, problems=[2]), "host_name", [("h1",)] * 2)
+    deliver(5, "h2", problems=[1])
+    store.compact(tables.PROBLEMS)
+    assert_rows(deliver(2, "outdated"), "host_name problem_name", [("h2", "on h2")] * 2)
+
+
+def test_a_renamed_product_shows_and_a_lost_licence_is_found(spark, folder, store):
+    deliveries = {
+        "Old": [account("u", 1, "s"), account("v", 1, "s", "t"), account("v", 5, "t")],
+        "New": [account("v", 2, "s"), account("v", 3)],
+    }
+    for name, accounts in deliveries.items():
+        land(f"{folder}/{name}", feeds.SKU_NAMES, [{"sku_id": "s", "friendly_name": name}])
+        land(f"{folder}/{name}", feeds.CLOUD_USERS, accounts)
+        stored = api_loads.sync_user_licenses(spark, f"{folder}/{name}", store)
+    assert_rows(stored, "user_id friendly_name", [("u", "New"), ("v", "New"), ("v", "t")])
+    assert_rows(
+        reports.revoked_licenses(spark, store),
+        "user_id friendly_name last_held_at missing_since",
+        [("v", "New", day(2), day(3))],
+    )
+
+
+def test_a_new_page_repairs_a_ticket_in_a_session_of_any_settings(spark, folder, store):
+    # Records with repeated keys and junk values, made up for the test.
+    opened = b'{"ticket_id":1,"status":"x","status":"Open","is_overdue":7,"priority":{"a":1}}'
+    land(folder, feeds.TOPIC_MESSAGES, [message("sdp.tickets.raw", 1, opened)])
+    strict = {"spark.sql.variant.allowDuplicateKeys": "false"}
+    with settings(spark, strict):
+        consumed = consumers.consume_ticket_topic(spark, folder, store)
+    assert_rows(consumed, "status is_overdue priority", [("Open", None, None)])
+
+    land(folder, feeds.TICKET_PAGES, [page(1, '{"requests":[{"id":1,"id":1,"status":"Closed"}]}')])
+    with settings(spark, strict):
+        assert_rows(api_loads.sync_tickets(spark, folder, store), "status", [("Closed",)])
+
+
+def test_rosters_come_from_all_deliveries_and_keep_namesakes_apart(spark, folder, store):
+    def dn(rdn):
+        return f"{rdn},{BASE}".lower()
+
+    deliveries = [
+        [
+            entry("CN=Ann", sam_account_name="ann"),
+            entry("CN=Sub", "group", cn="Sub", member=[f"CN=ANN,{BASE}"]),
+            entry("CN=Ops,OU=A", "group", 2, cn="Ops", member=[f"CN=Sub,{BASE}"]),
+        ],
+        [entry("CN=Ops,OU=A", "group", cn="Gone"), entry("CN=Ops,OU=B", "group", cn="OPS")],
+    ]
+    for number, entries in enumerate(deliveries):
+        land(f"{folder}/{number}", feeds.DIRECTORY_ENTRIES, entries)
+        api_loads.sync_directory_groups(spark, f"{folder}/{number}", store)
+    api_loads.sync_directory_users(spark, f"{folder}/0", store)
+    assert_rows(
+        reports.group_rosters(spark, store, groups=["ops", "Ops", "Gone"]),
+        "requested_name group_dn member_dn depth sam_account",
+        [
+            ("ops", dn("CN=Ops,OU=A"), dn("CN=Sub"), 1, None),
+            ("ops", dn("CN=Ops,OU=A"), dn("CN=Ann"), 2, "ann"),
+            ("ops", dn("CN=Ops,OU=B"), None, None, None),
+            ("gone", None, None, None, None),
+        ],
+    )
 
 
 def test_the_direct_host_load_leaves_known_hosts_alone(spark, folder, store):

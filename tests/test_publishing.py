@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from opslake import tables, topics
 from opslake.plans import publishing
@@ -13,13 +14,25 @@ from opslake.sources.figures import reported
 from opslake.sources.landing import TOPIC_MESSAGES, Landing
 from opslake.streaming import consumers
 from opslake.streaming.forwarding import forward_to_kafka
-from tests.helpers import assert_rows, assert_same, at, bag, by_sql, day, entry, frame, land, page
+from tests.helpers import (
+    assert_rows,
+    assert_same,
+    at,
+    bag,
+    by_sql,
+    day,
+    entry,
+    frame,
+    land,
+    page,
+    read_feed,
+)
 
 
 def test_published_messages_build_the_same_tables_as_direct_loads(spark, small_feeds, store):
     publishing.publish_directory(spark, small_feeds, store)
     publishing.publish_tickets(spark, small_feeds, store, days=None)
-    publishing.publish_crm_roles(spark, small_feeds, store, only=["userroles"])
+    publishing.publish_crm_roles(spark, small_feeds, store)
     loads = {
         topics.USERS: "sync_directory_users",
         topics.GROUPS: "sync_directory_groups",
@@ -28,17 +41,51 @@ def test_published_messages_build_the_same_tables_as_direct_loads(spark, small_f
         topics.TICKETS: "sync_tickets",
         topics.ROLE_ASSIGNMENTS: "sync_role_assignments",
     }
-    consumers.consume(store.root, store, list(loads))
+    consumers.consume(store.root, store, [*loads, topics.ROLES])
+    # Messages keep the CRM's own spelling of the unit's id.
+    roles = store.read(tables.ROLES).withColumn("business_unit", F.lower("business_unit"))
+    assert_same(roles, by_sql(small_feeds, "sync_crm_roles"))
     for topic, load in loads.items():
         assert_same(store.read(topic.table), by_sql(small_feeds, load))
 
 
-def test_offsets_follow_export_order_and_rise_from_run_to_run(spark, folder, store):
+def test_licence_messages_apply_in_their_source_order(spark, small_feeds, folder, store):
+    for half in ("late", "early"):
+        land(f"{folder}/{half}", feeds.SKU_NAMES, read_feed(small_feeds, feeds.SKU_NAMES))
+        for feed in (feeds.ODATA_PAGES, feeds.CLOUD_USERS):
+            rows = read_feed(small_feeds, feed).sort_by("fetched_at")
+            middle = len(rows) // 2
+            land(f"{folder}/{half}", feed, rows[middle:] if half == "late" else rows[:middle])
+        publishing.publish_licenses(spark, f"{folder}/{half}", store)
+        consumers.consume_license_topics(spark, store.root, store)
+    assert_same(store.read(tables.SKUS), by_sql(small_feeds, "sync_license_skus"))
+    assert_same(store.read(tables.USER_LICENSES), by_sql(small_feeds, "sync_user_licenses"))
+
+
+def test_monitoring_messages_hold_the_whole_record(spark, folder):
+    trigger = {"triggerid": "t", "description": "Down", "hosts": [{"name": "Web", "host": "w"}]}
+    host = {"hostid": "7", "host": "w", "status": "0", "interfaces": [{"ip": "192.0.2.1"}]}
+    answers = {"trigger.get": trigger, "host.get": host}
+    pages = [page(n, {"result": [answers[m]]}, rpc_method=m) for n, m in enumerate(answers, 1)]
+    land(folder, feeds.RPC_PAGES, pages)
+    poll = {"eventid": 1, "objectid": "t", "severity": "4", "clock": str(int(day(30).timestamp()))}
+    land(folder, feeds.MONITOR_PROBLEMS, [poll | {"fetched_at": day(30)}])
+    rows = publishing.publish_monitoring(spark, folder).collect()
+    values = {row.msg_key: json.loads(row.msg_value).items() for row in rows}
+    problem = {"object_id": "t", "problem_name": "Down", "severity": "High", "recovered_at": None}
+    assert values["1"] >= (problem | {"clock": "2024-01-30T00:00:00.000000Z"}).items()
+    assert values["7"] >= {"hostname": "w", "status": "Monitored", "ip_address": "192.0.2.1"}.items()
+
+
+def test_offsets_rise_in_export_order_without_a_scan(spark, folder, store, monkeypatch):
+    read, scanned = Landing.read, []
+    monkeypatch.setattr(Landing, "read", lambda own, feed: scanned.append(feed) or read(own, feed))
     exports = [entry("CN=a", exported=n, sam_account_name="svc-a") for n in (3, 1, 2, 1)]
     land(folder, feeds.DIRECTORY_ENTRIES, [*exports, entry("CN=pc", "computer")])
     for _ in range(2):
         published = publishing.publish_directory(spark, folder, store, only=["users", "computers"])
         assert_rows(published, "msg_key", [("svc-a",)] * 3 + [("",)])
+    assert TOPIC_MESSAGES not in scanned
 
     logged = Landing(spark, store.root).read(TOPIC_MESSAGES).where("topic = 'ad.users.raw'")
     in_order = logged.orderBy("msg_offset").collect()

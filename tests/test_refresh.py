@@ -1,6 +1,7 @@
 """Refreshes, views, the audit, the SQL export and the command line."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,12 @@ from pyspark.errors import AnalysisException
 
 from opslake import cli, tables
 from opslake.catalog import jobs
-from opslake.plans import api_loads, audits, refresh, reports
+from opslake.options import DEFAULT_AS_OF
+from opslake.plans import api_loads, audits, dashboards, live_views, refresh
+from opslake.plans.views import REPORTS
 from opslake.sources import landing as feeds
 from opslake.sources.sql_store import SqlStore
-from opslake.sources.store import Store
+from opslake.sources.store import MissingTable, Store
 from tests.helpers import assert_rows, assert_same, at, bag, by_sql, entry, frame, land, read_feed
 
 
@@ -28,9 +31,38 @@ def test_a_second_refresh_gives_the_same_counts(spark, small_feeds, loaded):
     assert_rows(loaded.read(tables.RUN_LOG), "status", [("success",)] * 2)
 
 
-@pytest.mark.parametrize("name", ["employee_master", "active_problems", "license_summary"])
+@pytest.mark.parametrize(
+    "name",
+    ["employee_master", "active_problems", "license_summary", "kpi_status", "check_av_coverage"],
+)
 def test_a_report_on_the_store_equals_the_one_on_the_feeds(spark, small_feeds, loaded, name):
-    assert_same(getattr(reports, name)(spark, loaded), by_sql(small_feeds, name))
+    assert_same(jobs()[name](spark, loaded), by_sql(small_feeds, name))
+
+
+def test_every_live_view_equals_its_report_in_another_session(spark, small_feeds, loaded):
+    live_views.create(loaded, "compared", DEFAULT_AS_OF)
+    other = spark.newSession()
+    with ThreadPoolExecutor(4) as pool:
+        views = pool.map(lambda name: other.table(f"compared.{name}").toArrow(), REPORTS)
+    for view, report in zip(views, REPORTS.values()):
+        expected = by_sql(small_feeds, report.__name__)
+        assert view.column_names == expected.column_names
+        assert_same(view, expected)
+
+
+def test_live_views_follow_loads_from_elsewhere_and_the_clock(spark, folder, store):
+    live_views.create(store, "followed")
+    activity = "SELECT sam_account, activity_status FROM followed.vw_service_account_activity"
+    assert spark.sql(activity).isEmpty()
+
+    new_year_2024 = "133485408000000000"
+    for name in ("svc-a", "svc-b"):
+        account = entry(f"CN={name}", sam_account_name=name, last_logon_timestamp=new_year_2024)
+        land(f"{folder}/{name}", feeds.DIRECTORY_ENTRIES, [account])
+        api_loads.sync_directory_users(spark.newSession(), f"{folder}/{name}", store.root)
+    assert dict(spark.sql(activity).collect()) == dict.fromkeys(["svc-a", "svc-b"], "Stale (>90d)")
+    live_views.set_clock(spark, at("2024-01-31"), "followed")
+    assert_rows(spark.sql(activity), "activity_status", [("Active",)] * 2)
 
 
 def test_absent_feeds_are_logged_and_the_others_load(spark, small_feeds, folder, store):
@@ -39,6 +71,8 @@ def test_absent_feeds_are_logged_and_the_others_load(spark, small_feeds, folder,
     tickets = len(by_sql(small_feeds, "sync_tickets"))
     assert counts.pop("sdp_tickets") == tickets and set(counts.values()) == {0}
     assert "sync_hosts failed" in store.read(tables.RUN_LOG).first().error_message
+    with pytest.raises(MissingTable, match=tables.DEVICES.name):
+        dashboards.kpi_status(spark, store)
 
     (weekly,) = refresh.weekly_refresh(spark, folder, store).collect()
     assert (weekly.status, weekly.records_written) == ("failed", tickets)
@@ -98,6 +132,10 @@ def test_the_sql_store_keeps_values_exactly_and_upserts_by_key(spark):
     expected = frame(spark, shape, [*odd, {"id": 5, "flag": True}])
     assert_same(database.read("things", "id", cuts=[0, 0, 5]), expected)
 
+    more = expected.union(frame(spark, shape, [{"id": number} for number in range(10, 17)]))
+    assert database.upsert("things", more, "id", rows_at_once=2) == 7
+    assert_same(database.read("things", "id"), more)
+
 
 def test_exporting_twice_leaves_the_same_rows(spark, small_feeds, loaded):
     url = SqlStore(spark).url
@@ -121,6 +159,12 @@ def test_commands_load_report_and_answer_sql(spark, small_feeds, store, tmp_path
     assert not store.exists(tables.USERS)
 
 
+def test_the_command_publishes_all_tickets_unless_given_days(spark, small_feeds, store, tmp_path):
+    output = str(tmp_path / "published")
+    cli.main(["publish_tickets", "--landing", small_feeds, "--store", store.root, "--output", output])
+    assert spark.read.parquet(output).where("created_time < '2024-01-01'").count() > 0
+
+
 def test_the_readme_names_every_job():
     readme = Path(__file__).parent.with_name("README.md").read_text(encoding="utf-8")
     assert [name for name in jobs() if f"`{name}`" not in readme] == []

@@ -3,13 +3,10 @@
 from datetime import timedelta
 from decimal import Decimal
 
-import pytest
-
 from opslake import tables
 from opslake.operators import kpis
 from opslake.options import DEFAULT_AS_OF as NOW
 from opslake.plans import audits, dashboards, reports
-from opslake.plans.estate import TABLES
 from opslake.sources.landing import DIRECTORY_ENTRIES
 from tests.helpers import BASE, assert_rows, at, entry, frame, land
 
@@ -20,18 +17,6 @@ def ago(days):
     return NOW - timedelta(days=days)
 
 
-@pytest.fixture(scope="module")
-def estate(spark):
-    """Builds a source from records by table. Tables that are not named are empty."""
-    empty = {table: frame(spark, table, []) for table in TABLES}
-
-    def build(**records):
-        named = {getattr(tables, name.upper()): rows for name, rows in records.items()}
-        return empty | {table: frame(spark, table, rows) for table, rows in named.items()}
-
-    return build
-
-
 def user(name, **columns):
     basics = {"sam_account": name, "email": f"{name}@x", "enabled": True}
     return {**basics, "is_service_account": False, **columns}

@@ -1,15 +1,17 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from opslake import session
-from opslake.operators import asset_sheets, joins
-from opslake.plans import api_loads, dashboards, reports
+from opslake.operators import asset_sheets, joins, merge
+from opslake.plans import api_loads, audits, dashboards, reports
+from opslake.plans.estate import Estate
 from opslake.sources.landing import TICKET_PAGES, Landing
-from opslake.tables import PROBLEMS
+from opslake.tables import PROBLEMS, USER_LICENSES, USERS
 from tests.helpers import final_plan, land, page, settings
 
 # Lets tiny tables behave like ones that are too large to broadcast.
@@ -82,10 +84,24 @@ def test_pages_are_filtered_at_the_scan_and_documents_are_parsed_once(spark, sma
 
     pages = executed(reports.role_count_histogram)
     assert "EqualTo(entity,systemuserroles)" in pages and pages.count("from_json(") == 1
-    assert executed(reports.threat_timeline).count("from_xml(") == 1
+    assert executed(reports.threat_timeline).count("from_xml(StructField(Worksheet") == 1
     assert executed(reports.top_models).count("FileScan") == 1
 
 
+def test_an_audit_merges_the_users_and_the_licences_once(spark, small_feeds, monkeypatch):
+    merged, current_state = Counter(), merge.current_state
+
+    def counted(changes, table, order):
+        merged[table] += 1
+        return current_state(changes, table, order)
+
+    monkeypatch.setattr(merge, "current_state", counted)
+    estate = Estate(spark, small_feeds)
+    audits.audit_summary(spark, estate, only=["license_gap", "ad_entra_gap", "service_accounts"])
+    assert merged == {USERS: 1, USER_LICENSES: 1}
+    assert "FileScan" not in final_plan(reports.identity_gap(spark, estate))
+
+
 def test_filters_reach_the_files_of_a_stored_table(spark, small_feeds, store):
     api_loads.sync_problems(spark, small_feeds, store)
     store.compact(PROBLEMS)

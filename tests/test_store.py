@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opslake.operators import merge
+from opslake.sources import files
 from opslake.sources.store import MissingTable, Store
 from opslake.tables import Table
 from tests.helpers import assert_rows, final_plan, frame
@@ -49,13 +50,40 @@ def test_late_and_repeated_batches_give_the_sequential_result(spark, tmp_path, m
     assert bool(store.superseded(THINGS)) == (max_deltas == 2)
 
 
-def test_routes_outrank_positions(spark, store):
+@pytest.mark.parametrize("tidying", ["none", "condensing", "compacting"])
+def test_the_route_with_the_latest_news_decides_and_replays_change_nothing(spark, store, tidying):
+    page, message = merge.Route.LANDED, merge.Route.STREAMED
+    steps = [
+        (message, 1, "first message", "first message"),
+        (page, 9, "new page", "new page"),
+        (message, 1, "first message", "new page"),
+        (message, 2, "new message", "new message"),
+        (page, 9, "new page", "new message"),
+        (page, 10, "newer page", "newer page"),
+        (page, 10, "looked up anew", "looked up anew"),
+    ]
+    store = Store(spark, store.root, max_deltas=2 if tidying == "condensing" else 99)
     store.replace(THINGS, frame(spark, THINGS, [{"id": "a", "origin": "seed", "state": "seed"}]))
-    streamed = [(key, "stream", "stream", 1, "") for key in "ab"]
-    store.upsert(THINGS, reduced(spark, *streamed, route=merge.Route.STREAMED))
-    store.upsert(THINGS, reduced(spark, *[(key, "page", "page", 9, "") for key in "ab"]))
-    expected = [("a", "seed", "stream"), ("b", "page", "stream")]
-    assert_rows(store.read(THINGS), "id origin state", expected)
+    for route, position, state, expected in steps:
+        store.upsert(THINGS, reduced(spark, ("a", state, state, position, ""), route=route))
+        if tidying == "compacting":
+            store.compact(THINGS)
+        assert_rows(store.read(THINGS), "origin state", [("seed", expected)])
+
+
+def test_many_tiny_upserts_neither_rewrite_the_snapshot_nor_list_the_past(spark, store, monkeypatch):
+    listed, children = [], files.children
+    monkeypatch.setattr(files, "children", lambda s, path: listed.append(path) or children(s, path))
+    writer = Store(spark, store.root, max_deltas=3)
+    writer.replace(THINGS, spark.range(1_000))
+    assert store.read(THINGS).count() == 1_000
+    for step in range(8):
+        writer.upsert(THINGS, reduced(spark, (f"new {step}", "x", "y", step, "")))
+    assert listed.count(f"{store.root}/things") == 2
+    folders = [path.name for path in Path(store.root, "things").iterdir()]
+    assert sum("snapshot" in name for name in folders) == 1
+    assert len(folders) - len(store.superseded(THINGS)) <= 3
+    assert store.read(THINGS).count() == 1_008
 
 
 def test_the_latest_overwriting_change_replaces_kept_columns(spark, store):
@@ -90,10 +118,12 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_table(spark, store):
 def test_a_replayed_batch_does_not_count_twice_even_after_compaction(spark, tmp_path):
     hits = Table("hits", "id string, hits bigint", keys=("id",), summed=("hits",))
     batch = merge.reduce_changes(frame(spark, hits, [{"id": "a", "hits": 1}] * 2), hits)
-    for batch_id in (0, 0, 1, 1):
-        store = Store(spark, str(tmp_path), max_deltas=1)
+    for batch_id in (0, 0, 1, 1, 2, 2):
+        store = Store(spark, str(tmp_path), max_deltas=2)
         store.upsert(hits, batch, batch_id)
-    assert_rows(store.read(hits), "hits", [(4,)])
+    store.compact(hits)
+    store.upsert(hits, batch, 2)
+    assert_rows(store.read(hits), "hits", [(6,)])
 
 
 def test_an_older_table_gains_columns_with_their_defaults(spark, store):

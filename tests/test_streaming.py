@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from opslake.sources import landing as feeds
 from opslake.sources.landing import TOPIC_MESSAGES, Landing
 from opslake.sources.store import MissingTable, Store
 from opslake.streaming import alerts, consumers, detections
-from tests.helpers import assert_rows, assert_same, at, by_sql, land, message, page, read_feed
+from tests.helpers import assert_rows, assert_same, at, by_sql, day, land, message, page, read_feed
 
 TICKETS = topics.TICKETS.name
 
@@ -62,6 +63,7 @@ def test_every_checked_message_is_accepted_or_refused_for_its_first_reason(spark
     # Deliberately corrupted messages, made up for the test.
     unparsable = [None, b"", b'{"ticket_id": "1"', b'[{"ticket_id": 1}]', b'{"ticket_id": 1} x']
     unparsable.append(b'{"ticket_id": 1, "subject": "\xff"}')
+    unparsable += [b'{"ticket_id":1},"complete":true} junk', b'{"ticket_id":1},{}']
     cases = [
         *((value, "unparsable") for value in unparsable),
         *((value, "missing_field") for value in ({}, {"ticket_id": ""}, {"TICKET_ID": 1})),
@@ -101,7 +103,7 @@ def test_draining_reports_and_carries_on(spark, folder, store):
     pair = topics.ROLE_ASSIGNMENTS.name
     first = message(pair, 1, {"user_id": "U", "role_id": "R", "role_name": "Old"})
     land(folder, TOPIC_MESSAGES, [first, first, message(pair, 2, None)])
-    assert consumers.consume(folder, store, chosen) == {topics.ROLES.name: 0, pair: 1}
+    assert consumers.consume(folder, store, [topics.ROLE_ASSIGNMENTS]) == {pair: 1}
     assert consumers.consume(folder, store, chosen) == {topics.ROLES.name: 0, pair: 0}
 
     land(folder, TOPIC_MESSAGES, [message(pair, 3, {"user_id": "u", "role_id": "r"})])
@@ -109,6 +111,21 @@ def test_draining_reports_and_carries_on(spark, folder, store):
     assert_rows(store.read(tables.ROLE_ASSIGNMENTS), "user_id role_name", [("u", None)])
 
 
+def test_a_poll_rewrites_only_its_own_problem_and_host(spark, folder, store):
+    def poll(problem, fetched=1, **columns):
+        return {"eventid": problem, "objectid": str(problem), "fetched_at": day(fetched), **columns}
+
+    triggers = [{"triggerid": str(n), "hosts": [{"host": f"h{n}"}]} for n in range(3)]
+    land(folder, feeds.RPC_PAGES, [page(1, {"result": triggers}, rpc_method="trigger.get")])
+    for polls in ([poll(n) for n in range(3)], [poll(0, 2, r_eventid="7")]):
+        land(folder, feeds.MONITOR_PROBLEMS, polls)
+        counts = alerts.stream_active_alerts(spark, folder, store)
+    assert_rows(counts, "host_technical active_alerts", [("h1", 1), ("h2", 1)])
+    for table in (tables.ACTIVE_ALERTS, tables.ACTIVE_ALERT_COUNTS):
+        last_write = spark.read.parquet(str(max(Path(store.root, table.name).iterdir())))
+        assert_rows(last_write, "host_technical", [("h0",)])
+
+
 def test_the_crm_consumer_fails_at_once_without_its_tables(spark, small_feeds, store):
     store.ensure(tables.ROLES)
     with pytest.raises(MissingTable, match="dynamics_user_roles"):
