@@ -125,9 +125,8 @@ class LanguageModel:
                     yield pa.record_batch({"language": names.dictionary, "profile": list(sums)})
                     done += len(texts)
 
-        examples = docs.select(
-            F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("language")
-        ).where(F.isnotnull("language"))
+        examples = docs.select(text_column, F.col(language_column).cast("string"))
+        examples = examples.toDF("text", "language").dropna(subset="language")
         if examples.select("language").distinct().count() * encoder.dimensions > _MAX_MODEL_VALUES:
             raise ValueError(f"{language_column} has too many distinct values to be a language")
         rows = (

@@ -120,7 +120,7 @@ RULES = (
         for name in _NOTICES
         if "GPL-" in name
     ),
-    *(Rule(name, category, f"{_PREAMBLE} under-{name}") for name, (_, category) in _NOTICES.items()),
+    *(Rule(name, kind, f"{_PREAMBLE} under-{name}") for name, (_, kind) in _NOTICES.items()),
     Rule("Public-Domain", PUBLIC_DOMAIN, "public-domain"),
     Rule("All-Rights-Reserved", PROPRIETARY, "all-rights-reserved"),
 )

@@ -48,9 +48,8 @@ def scan_licenses(
     found = F.col("licenses")
     category = F.get(F.lit(list(license_rules.CATEGORIES)), F.array_max(found["category"]))
     unmatched = F.when(F.size("sentence_ids") > 0, UNKNOWN).otherwise(NONE)
-    return rows.withColumns(
-        {"licenses": F.array_distinct(found["license"]), "category": F.coalesce(category, unmatched)}
-    )
+    names = F.array_distinct(found["license"])
+    return rows.withColumns({"licenses": names, "category": F.coalesce(category, unmatched)})
 
 
 def _is_legal(lowered: Column) -> Column:
@@ -80,7 +79,8 @@ def _sentence_ids(text: Column, known: Mapping[str, str]) -> Column:
             for name, pattern in known.items()
         ]
         names = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
-        return F.struct(names.alias("names"), sentence.rlike(license_rules.LICENSE_WORDS).alias("legal"))
+        legal = sentence.rlike(license_rules.LICENSE_WORDS)
+        return F.struct(names.alias("names"), legal.alias("legal"))
 
     def or_unknown(sentence: Column) -> Column:
         unknown = (F.size(sentence["names"]) == 0) & sentence["legal"]

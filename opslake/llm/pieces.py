@@ -43,8 +43,8 @@ def split_pieces(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
     data = np.frombuffer("".join(decoded).encode(), np.uint8)
     first_characters = np.flatnonzero(starts[kind != _END])
     first_bytes = np.flatnonzero(data & 0xC0 != 0x80)[first_characters]
-    buffers = [np.append(first_bytes, len(data)).astype(np.int32), data]
-    pieces = pa.Array.from_buffers(pa.binary(), len(first_bytes), [None, *map(pa.py_buffer, buffers)])
+    buffers = map(pa.py_buffer, [np.append(first_bytes, len(data)).astype(np.int32), data])
+    pieces = pa.Array.from_buffers(pa.binary(), len(first_bytes), [None, *buffers])
     return pieces, np.searchsorted(first_characters, offsets_of([len(text) for text in decoded]))
 
 

@@ -58,7 +58,8 @@ def top_k(
 
     def dealt(rows: DataFrame, own: str, count: int, other: str, other_count: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_count - 1)))
-        return rows.select("*", F.pmod(F.xxhash64("id"), F.lit(count)).alias(own), every.alias(other))
+        one = F.pmod(F.xxhash64("id"), F.lit(count))
+        return rows.select("*", one.alias(own), every.alias(other))
 
     found = (
         dealt(asking, "group", groups, "shard", shards)

@@ -7,7 +7,8 @@ from tests.helpers import assert_same, by_sql
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"), [(jobs.judge_urls, "url_verdicts"), (jobs.search_embeddings, "best_matches")]
+    ("job", "statement"),
+    [(jobs.judge_urls, "url_verdicts"), (jobs.search_embeddings, "best_matches")],
 )
 def test_job_returns_what_its_sql_does(spark, feeds, job, statement):
     actual, expected = job(spark, feeds).toArrow(), by_sql(feeds, statement)

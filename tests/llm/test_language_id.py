@@ -39,8 +39,8 @@ def test_letter_vectors_are_nearly_orthogonal():
 
 
 def test_unseen_sentences_and_odd_rows(spark):
-    training = documents(spark, [*EXAMPLES.values(), "unlabelled", None], lang=[*EXAMPLES, None, "xx"])
-    model = LanguageModel.fit(training)
+    training = EXAMPLES | {None: "unlabelled", "xx": None}
+    model = LanguageModel.fit(documents(spark, list(training.values()), lang=list(training)))
     assert model.languages == ("de", "en", "ru")
 
     texts = ["THEIR MOTHER AND THE OTHERS", "die Freunde und ihre Kinder", "хорошие дети"]

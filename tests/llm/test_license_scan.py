@@ -21,9 +21,9 @@ MIT = [
     "The above copyright notice and this permission notice shall be included in all copies.",
 ]
 GNU = (
-    "You can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License"
-    " as published by\n# the Free Software Foundation; either version {} of the License, or\n"
-    "# (at your option) any later version."
+    "You can redistribute it and/or modify\n# it under the terms of the GNU {}General Public"
+    " License as published by\n# the Free Software Foundation; either version {} of the License,"
+    " or\n# (at your option) any later version."
 )
 LINES = {
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),

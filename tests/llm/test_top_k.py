@@ -36,7 +36,8 @@ def test_many_shards_and_groups_give_the_exact_ranking(spark, largest):
 
 def test_blocks_that_cannot_reach_the_kth_score_are_not_scored():
     chance = np.random.default_rng(1)
-    vectors = np.repeat(np.eye(32, dtype=int) * 50, 128, axis=0) + chance.integers(-2, 3, (4096, 32))
+    topics = np.repeat(np.eye(32, dtype=int) * 50, 128, axis=0)
+    vectors = topics + chance.integers(-2, 3, (4096, 32))
     index = BlockIndex(vectors, 16, 32 * 52 * 52)
     queries = vectors[::200]
     numbers, places, _ = index.search(queries, 5, np.full(len(queries), -1))

@@ -26,7 +26,7 @@ CASES = {
     "http://example.net?next=/en/": ("example.net", "", None, "allow"),
     "http://example.net:80/": ("example.net:80", "/", None, "allow"),
     "http://planet/": ("planet", "/", None, "allow"),
-    "x://É.example.com/de/://b.org/": ("É.example.com", "/de/://b.org/", "example.com/de/", "block"),
+    "x://É.example.com/de/://b/": ("É.example.com", "/de/://b/", "example.com/de/", "block"),
     "http://www.spam.org/fr/1": ("www.spam.org", "/fr/1", "org/fr/", "allow"),
     "http://www.spam.org/de/1": ("www.spam.org", "/de/1", None, "block"),
     "http://nospam.org/de/1": ("nospam.org", "/de/1", None, "allow"),
