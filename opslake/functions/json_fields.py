@@ -51,7 +51,8 @@ def parse_complete(text: Column, fields: str | None = None) -> Column:
         marked = end[_MARK] if fields else field(end, _MARK, "boolean")
         return F.when(marked & outer["corrupt"].isNull(), document)
 
-    return using(F.from_json(wrapped, f"{_MARK} array<{item}>, corrupt string", _STRICT), if_complete)
+    schema = f"{_MARK} array<{item}>, corrupt string"
+    return using(F.from_json(wrapped, schema, _STRICT), if_complete)
 
 
 def field(record: Column, path: str, data_type: str = "string") -> Column:

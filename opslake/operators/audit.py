@@ -59,14 +59,15 @@ def offboarding_gaps(
 
     def holdings(rows: DataFrame, kind: str, address: str, item: str, name: str) -> DataFrame:
         user_id = F.col("user_id") if "user_id" in rows.columns else F.lit(None).cast("string")
-        columns = [F.lit(kind), F.lower(address), user_id, item, name]
-        return rows.select(*columns).toDF("holding_type", "address", "user_id", "item_id", "item_name")
+        chosen = rows.select(F.lit(kind), F.lower(address), user_id, item, name)
+        return chosen.toDF("holding_type", "address", "user_id", "item_id", "item_name")
 
     role_names = joins.per_key(roles, "role_id", known_as=F.min("role_name"))
     named_roles = joins.attach(assignments, "role_id", role_names)
+    products = licenses.dropna(subset="sku_id")
     held = stacked(
         [
-            holdings(licenses.dropna(subset="sku_id"), "license", "email", "sku_id", "friendly_name"),
+            holdings(products, "license", "email", "sku_id", "friendly_name"),
             holdings(named_roles, "crm_role", "user_upn", "role_id", "known_as"),
             holdings(laptops, "laptop", "assigned_email", "asset_tag", "model"),
         ]

@@ -79,7 +79,8 @@ def group_rosters(groups: DataFrame, wanted: DataFrame, users: DataFrame) -> Dat
     members = transitive_members(group_members(groups), selected)
     members = members.withColumnRenamed("group_dn", "within")
     details = ("sam_account", "display_name", "email", "enabled")
-    accounts = joins.per_key(users, F.lower("distinguished_name"), account=F.min(F.struct(*details)))
+    least_account = F.min(F.struct(*details))
+    accounts = joins.per_key(users, F.lower("distinguished_name"), account=least_account)
     members = joins.attach(members, "member_dn", accounts)
     return joins.matches_or_alone(selected, "group_dn", members, "within").select(
         *selected.columns, "member_dn", "depth", "is_group", *(f"account.{c}" for c in details)

@@ -11,7 +11,6 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions import names
 from opslake.functions.numbers import or_zero
 from opslake.functions.text import is_blank
 from opslake.functions.times import days_before

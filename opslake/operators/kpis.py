@@ -69,14 +69,14 @@ class Breakdown:
         return rows.withColumn(self._GROUP, F.struct(*self._by)) if self._by else rows
 
     def linked(self, facts: DataFrame, link: str, target: str) -> DataFrame:
-        """Each fact once for every group with a row whose ``target`` is its ``link``, in any case."""
+        """Each fact once for every group that has its ``link`` as a ``target``, in any case."""
         if not self._by:
             return facts
         groups = self.own(self._dimension).select(F.lower(target).alias(joins.KEY), self._GROUP)
         return joins.attach(facts, F.lower(link), groups.distinct(), "inner")
 
     def evaluate(self, *parts: tuple[DataFrame, Measures]) -> DataFrame:
-        """All measures for each group. Where one has no rows it is zero, unless it is an average."""
+        """All measures for each group. One without rows there is zero, unless it is an average."""
         groups = [self.own(self._dimension).select(*self.key).distinct()] if self._by else []
         rows = side_by_side([*(evaluate(*part, self.key) for part in parts), *groups], self.key)
         names = rows.drop(*self.key).columns
@@ -231,7 +231,7 @@ def holder_kpis(licenses: DataFrame, staff: DataFrame, by: Sequence[str] = ()) -
 def license_kpis(
     skus: DataFrame, licenses: DataFrame, staff: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The unit and the holder measures. Columns of products split only the one, others the other."""
+    """The unit measures ``by`` product columns, the holder measures by others, or both whole."""
     if not by:
         return side_by_side([evaluate(skus, sku_measures()), holder_kpis(licenses, staff)])
     if set(by) <= set(skus.columns):
@@ -259,10 +259,11 @@ def governance_kpis(roles: DataFrame, assignments: DataFrame, by: Sequence[str]
     """
     split = Breakdown(roles, by)
     orphans = split.own(joins.lacking(roles, "role_id", assignments, "role_id"))
-    held = count_by(split.linked(assignments, "role_id", "role_id"), [*split.key, "user_id"], "held")
-    privileged = F.count_if(F.col("held") > access.ROLE_ALLOWANCE)
+    pairs = split.linked(assignments, "role_id", "role_id")
+    held = count_by(pairs, [*split.key, "user_id"], "held")
     return split.evaluate(
-        (orphans, {"orphan_role_count": F.count("*")}), (held, {"over_privileged_users": privileged})
+        (orphans, {"orphan_role_count": F.count("*")}),
+        (held, {"over_privileged_users": F.count_if(F.col("held") > access.ROLE_ALLOWANCE)}),
     )
 
 

@@ -126,15 +126,15 @@ def _with_account_fields(rows: DataFrame, unlicensed: Column) -> DataFrame:
 
 
 def revoked_licenses(licenses: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The licences that their account's latest pull lacks, with when they were last seen and missed."""
+    """The licences that their account's latest pull lacks, and when each was last held."""
     held = pulls.select("user_id", "fetched_at", F.explode("sku_ids").alias("sku_id"))
     last_held = held.groupBy("user_id", "sku_id").agg(F.max("fetched_at").alias("last_held_at"))
     times = pulls.select(F.col("user_id").alias("account"), "fetched_at")
     missed = (
         joins.matches(last_held, "user_id", times, "account")
         .where(F.col("fetched_at") > F.col("last_held_at"))
-        .groupBy("user_id", "sku_id")
-        .agg(F.max("last_held_at").alias("last_held_at"), F.min("fetched_at").alias("missing_since"))
+        .groupBy("user_id", "sku_id", "last_held_at")
+        .agg(F.min("fetched_at").alias("missing_since"))
     )
     shown = ["user_id", "sku_id", "friendly_name", "email", "display_name", "department"]
     return licenses.select(*shown).join(missed, ["user_id", "sku_id"])

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from enum import IntEnum
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.tables import Table
@@ -171,14 +171,23 @@ def overlay_sql(table: Table, target: str, changes: str) -> str:
 def condense(deltas: DataFrame, table: Table) -> DataFrame:
     """Stored changes as one row for each key and route, with the same effect on any target."""
     kept, updated = _split_columns(table.types, table)
+    precedence = f"struct({FIRST}, -{WRITE})"
     picks = [
-        f"min_by({_struct(FIRST, *kept)}, struct({FIRST}, -{WRITE})) AS _kept",
+        f"min({precedence}) AS _precedence",
+        f"min_by({_struct(FIRST, *kept)}, {precedence}) AS _kept",
         f"max_by({_struct(LAST, *updated)}, struct({LAST}, {WRITE})) AS _updated",
         f"max_by({SINCE}, struct({LAST}, -{SINCE})) AS {SINCE}",
         *(f"sum({name}) AS {name}" for name in table.summed),
     ]
-    merged = deltas.groupBy(*table.keys, f"{LAST}.route").agg(*map(F.expr, picks))
-    return merged.select(*table.keys, "_kept.*", "_updated.*", SINCE, *table.summed)
+    # A key's rows will share one write number, so they must agree on the kept columns.
+    agreed = F.min_by("_kept", "_precedence").over(Window.partitionBy(*table.keys))
+    return (
+        deltas.repartition(*table.keys)
+        .groupBy(*table.keys, f"{LAST}.route")
+        .agg(*map(F.expr, picks))
+        .withColumn("_kept", agreed)
+        .select(*table.keys, "_kept.*", "_updated.*", SINCE, *table.summed)
+    )
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -235,6 +244,10 @@ def _split_columns(columns: Iterable[str], table: Table) -> tuple[list[str], lis
 def _merge_sql(table: Table, rows: str, by_column: bool) -> str:
     """Merge stored rows by key.
 
+    For each route it finds how far the key has ``reached`` there, and the ``age`` of the write that
+    first got it so far. The younger route supplies the updated columns. A route that a snapshot
+    shows as outranked is older than any write.
+
     Aggregating ``by_column`` lets Spark skip the columns that a query doesn't use. Aggregating all
     at once shuffles less when all are needed.
     """
@@ -261,7 +274,8 @@ def _merge_sql(table: Table, rows: str, by_column: bool) -> str:
         values |= {name: f"_first{number}.{name}" for name in names}
     for number, names in enumerate(groups(LAST, *updated)):
         last = f"max_by({_struct(*names)}, struct({LAST}, {WRITE}))"
-        aggregates += [f"{last} AS _any{number}", f"{last} FILTER (WHERE {landed}) AS _page{number}"]
+        aggregates.append(f"{last} AS _any{number}")
+        aggregates.append(f"{last} FILTER (WHERE {landed}) AS _page{number}")
         values |= {n: by_winner(f"_any{number}.{n}", f"_page{number}.{n}") for n in names}
 
     outdated = ""

@@ -76,7 +76,8 @@ def predict_breaches(tickets: DataFrame, train_before: datetime) -> DataFrame:
         F.max(F.when(F.col("label") == flag, F.col("score"))) for flag in ("true", "false")
     )
     chance = 1 / (1 + F.exp((met - breached) / _LOG_SCALE))
-    risks = joins.per_key(scores, "terms", risk=F.coalesce(chance, breached.isNotNull().cast("int")))
+    only_outcome = breached.isNotNull().cast("int")
+    risks = joins.per_key(scores, "terms", risk=F.coalesce(chance, only_outcome))
     risk = F.coalesce("risk", F.lit(0.5)).alias("breach_probability")
     scored = joins.attach(others, "terms", risks)
     return checkpointed(scored.select("ticket_id", "finished", "sla_violated", risk))
@@ -118,15 +119,17 @@ def _scores(training: DataFrame, others: DataFrame, all_labels: bool) -> DataFra
     bases = labels.withColumn("numbers", numbers).select("*", F.explode("numbers").alias("known"))
     base = F.col("prior") + F.col("known") * F.col("unseen")
     if not all_labels:
-        bases = bases.groupBy("known").agg(F.min_by("label", F.struct(-base, "label")).alias("label"))
-    contenders = joins.attach(cases, "known", bases.select("known", "label").toDF(joins.KEY, "label"))
+        best = F.min_by("label", F.struct(-base, "label"))
+        bases = bases.groupBy("known").agg(best.alias("label"))
+    bases = bases.select(F.col("known").alias(joins.KEY), "label")
+    contenders = joins.attach(cases, "known", bases).select("case", "label")
 
-    gains = weights.select(F.col("term").alias(joins.KEY), "label", "uses")
+    matches = joins.attach(words, "term", weights.withColumnRenamed("term", joins.KEY), "inner")
     gain = F.sum(_log(F.coalesce("uses", F.lit(0)) / SMOOTHING + 1)).alias("gain")
-    totals = stacked([joins.attach(words, "term", gains, "inner"), contenders.select("case", "label")])
-    totals = totals.groupBy("case", "label").agg(gain)
+    totals = stacked([matches, contenders]).groupBy("case", "label").agg(gain)
     totals = joins.attach(totals, "label", labels.withColumnRenamed("label", joins.KEY), "inner")
-    return totals.join(cases, "case").select("terms", "label", (base + F.col("gain")).alias("score"))
+    score = (base + F.col("gain")).alias("score")
+    return totals.join(cases, "case").select("terms", "label", score)
 
 
 def _log(value: Column) -> Column:

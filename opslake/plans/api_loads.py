@@ -211,10 +211,8 @@ def _store_problems(
         if store.exists(tables.TRIGGERS):
             known = merge.overlay(store.read_with_history(tables.TRIGGERS), known, tables.TRIGGERS)
         look_up = partial(monitoring.with_trigger, triggers=as_lookup(known))
-        concurrently(
-            store.spark,
-            [lambda: upsert(store, tables.PROBLEMS, look_up(reduced)), lambda: load(store, triggers)],
-        )
+        store_problems = partial(upsert, store, tables.PROBLEMS, look_up(reduced))
+        concurrently(store.spark, [store_problems, partial(load, store, triggers)])
         if had_problems:
             look_up_again(store, tables.PROBLEMS, "trigger_id", delivered, look_up, route)
     return store.read(tables.PROBLEMS)

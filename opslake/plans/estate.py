@@ -66,7 +66,8 @@ class Estate:
         self._frames: dict[tuple[Table, bool], DataFrame] = {}
         self._shared: dict[Table, RLock] = {}
         if isinstance(source, Estate):
-            self._source, self._frames, self._shared = source._source, source._frames, source._shared
+            self._source, self._frames = source._source, source._frames
+            self._shared = source._shared
         elif isinstance(source, (Store, Mapping)):
             self._source = source
         else:
@@ -81,8 +82,9 @@ class Estate:
     def replacing(self, spark: SparkSession, frames: Mapping[Table, DataFrame]) -> Estate:
         """An estate with these rows in the place of some tables, and all others as they are."""
         changed = Estate(spark, self._source)
-        replaced = {(table, lookups): frames[table] for table in frames for lookups in (False, True)}
-        changed._frames = self._frames | replaced
+        changed._frames = dict(self._frames)
+        for table, rows in frames.items():
+            changed._frames[table, False] = changed._frames[table, True] = rows
         return changed
 
     def __getitem__(self, table: Table) -> DataFrame:

@@ -31,8 +31,9 @@ def create(store: Store, database: str = DEFAULT_DATABASE, as_of: datetime | Non
     set_clock(store.spark, as_of, database)
     clock = {"now": "as_of", "today": "today"}
     for days in _DAYS_BACK:
-        clock[f"days_ago_{days}"] = f"timestamp_micros(unix_micros(as_of) - {days * MICROS_PER_DAY})"
-    readings = {name: f"(SELECT {sql} FROM `{database}`.report_clock)" for name, sql in clock.items()}
+        micros = days * MICROS_PER_DAY
+        clock[f"days_ago_{days}"] = f"timestamp_micros(unix_micros(as_of) - {micros})"
+    readings = {name: f"(SELECT {clock[name]} FROM `{database}`.report_clock)" for name in clock}
     template = Template(Path(__file__).with_suffix(".sql").read_text(encoding="utf-8"))
     script = template.substitute(readings, db=f"`{database}`")
     for statement in filter(str.strip, script.split(";")):

@@ -99,8 +99,13 @@ def create_tables(store: Store) -> None:
 
 
 def _security_loads(landing: Landing) -> list[Callable[..., DataFrame]]:
-    loads = _SECURITY_LOADS.values()
-    return [job for feed, job in loads if files.exists(landing.spark, landing.path(feed))]
+    loads = []
+    for feed, job in _SECURITY_LOADS.values():
+        if files.exists(landing.spark, landing.path(feed)):
+            loads.append(job)
+        else:
+            log.warning("%s is skipped: there is no feed %s", job.__name__, feed.name)
+    return loads
 
 
 def full_refresh(
@@ -179,7 +184,8 @@ def export_to_sql_store(
     # Computed first with the whole cluster, as only a few tasks may talk to the database.
     tickets = checkpointed(Estate(spark, source)[tables.TICKETS].select(*_EXPORTED_TICKET_COLUMNS))
     database.upsert(tables.TICKETS.name, tickets, "ticket_id")
-    return database.read(tables.TICKETS.name, "ticket_id", key_cuts(tickets, "ticket_id", connections))
+    cuts = key_cuts(tickets, "ticket_id", connections)
+    return database.read(tables.TICKETS.name, "ticket_id", cuts)
 
 
 class _Run:

@@ -191,7 +191,7 @@ class Store:
         return f"{self.root}/_started/{table.name}/{number}"
 
     def _live(self, table: Table) -> list[_Write]:
-        """The newest finished snapshot, followed by the finished deltas that no later one covers."""
+        """The newest finished snapshot, then the finished deltas that no later one covers."""
         live: list[_Write] = []
         for write in reversed(self._writes(table)):
             if live and write.number >= live[0].covers_from:
@@ -246,10 +246,12 @@ class Store:
         return apply(scan(live[:1]), scan(live[1:]), table)
 
     def _point_view(self, database: str, table: Table, live: list[_Write]) -> None:
+        folder = files.qualified(self.spark, f"{self.root}/{table.name}")
+        columns = ", ".join(merge.stored_types(table))
+
         def scan(writes: list[_Write]) -> str:
             names = ",".join(write.path.rpartition("/")[2] for write in writes)
-            folder = files.qualified(self.spark, f"{self.root}/{table.name}")
-            return f"SELECT {', '.join(merge.stored_types(table))} FROM parquet.`{folder}/{{{names}}}`"
+            return f"SELECT {columns} FROM parquet.`{folder}/{{{names}}}`"
 
         if not live:
             nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in table.types.items())

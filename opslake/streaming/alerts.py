@@ -76,7 +76,8 @@ def _recount(store: Store, triggers: DataFrame, batch: DataFrame, batch_id: int)
         hosts = before.join(touched, "problem_id", "left_semi").union(touched)
         hosts = hosts.select("host_technical").distinct()
         neighbours = joins.having(before, "host_technical", hosts, "host_technical")
-        active = [neighbours.join(touched, "problem_id", "left_anti"), touched.where("NOT resolved")]
+        untouched = neighbours.join(touched, "problem_id", "left_anti")
+        active = stacked([untouched, touched.where("NOT resolved"), hosts])
         # The counts go first, so that a repeated batch still finds the hosts that problems left.
-        write(ACTIVE_ALERT_COUNTS, monitoring.alert_counts_by_host(stacked([*active, hosts])))
+        write(ACTIVE_ALERT_COUNTS, monitoring.alert_counts_by_host(active))
         write(ACTIVE_ALERTS, touched)

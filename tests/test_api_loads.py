@@ -249,7 +249,7 @@ def test_the_two_problem_loads_pick_different_hosts_and_polls(spark, folder, sto
 
 def test_problems_follow_their_trigger_in_whichever_delivery_it_comes(spark, folder, store):
     def deliver(number, host=None, problems=()):
-        trigger = {"triggerid": "t", "hosts": [{"name": host}], "description": host and f"on {host}"}
+        trigger = {"triggerid": "t", "hosts": [{"name": host}], "description": f"on {host}"}
         pages = [page(number, {"result": [trigger]}, rpc_method="trigger.get")] if host else []
         polls = [{"eventid": n, "objectid": "t", "fetched_at": day(1)} for n in problems]
         delivery = f"{folder}/{number}"

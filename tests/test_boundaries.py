@@ -252,7 +252,7 @@ def test_units_by_depth_and_detections_by_day(spark, estate):
 
 
 def test_a_redelivered_message_is_audited_once(spark, folder):
-    good, bad = (message(topics.HOSTS.name, n, value) for n, value in [(1, {"host_id": 1}), (2, {})])
+    good, bad = message(topics.HOSTS.name, 1, {"host_id": 1}), message(topics.HOSTS.name, 2, {})
     land(folder, TOPIC_MESSAGES, [good, good, bad, message("nobody.reads", 3, None)])
     audit = consumers.topic_load_audit(spark, folder)
     assert_rows(audit, "accepted refused last_published_at", [(1, 1, day(2))])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from opslake.operators import graphs
+from opslake.operators import graphs, joins
 from opslake.operators.text_match import least_value_containing
 from tests.helpers import assert_rows, frame
 
@@ -37,8 +37,8 @@ def test_shortest_paths(spark, links):
 
 
 def test_a_branching_graph_is_walked_from_its_sources_one_link_at_a_time(spark, monkeypatch):
-    joined, matches = [], graphs.joins.matches
-    monkeypatch.setattr(graphs.joins, "matches", lambda *a: joined.append(matches(*a)) or joined[-1])
+    joined, matches = [], joins.matches
+    monkeypatch.setattr(joins, "matches", lambda *a: joined.append(matches(*a)) or joined[-1])
     chance = random.Random(1)
     links = [(node, child) for node in range(200) for child in chance.sample(range(200), 3)]
     rows = frame(spark, "source int, target int", [{"source": a, "target": b} for a, b in links])

@@ -74,7 +74,8 @@ def test_monitoring_messages_hold_the_whole_record(spark, folder):
     values = {row.msg_key: json.loads(row.msg_value).items() for row in rows}
     problem = {"object_id": "t", "problem_name": "Down", "severity": "High", "recovered_at": None}
     assert values["1"] >= (problem | {"clock": "2024-01-30T00:00:00.000000Z"}).items()
-    assert values["7"] >= {"hostname": "w", "status": "Monitored", "ip_address": "192.0.2.1"}.items()
+    flat_host = {"hostname": "w", "status": "Monitored", "ip_address": "192.0.2.1"}
+    assert values["7"] >= flat_host.items()
 
 
 def test_offsets_rise_in_export_order_without_a_scan(spark, folder, store, monkeypatch):

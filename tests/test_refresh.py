@@ -161,7 +161,8 @@ def test_commands_load_report_and_answer_sql(spark, small_feeds, store, tmp_path
 
 def test_the_command_publishes_all_tickets_unless_given_days(spark, small_feeds, store, tmp_path):
     output = str(tmp_path / "published")
-    cli.main(["publish_tickets", "--landing", small_feeds, "--store", store.root, "--output", output])
+    places = ["--landing", small_feeds, "--store", store.root]
+    cli.main(["publish_tickets", *places, "--output", output])
     assert spark.read.parquet(output).where("created_time < '2024-01-01'").count() > 0
 
 

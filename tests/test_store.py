@@ -71,7 +71,18 @@ def test_the_route_with_the_latest_news_decides_and_replays_change_nothing(spark
         assert_rows(store.read(THINGS), "origin state", [("seed", expected)])
 
 
-def test_many_tiny_upserts_neither_rewrite_the_snapshot_nor_list_the_past(spark, store, monkeypatch):
+def test_a_correction_of_a_streamed_row_survives_condensing(spark, store):
+    store = Store(spark, store.root, max_deltas=3)
+    store.replace(THINGS, spark.range(1))
+    store.upsert(THINGS, reduced(spark, ("a", "stale", "page", 1, "")))
+    store.upsert(THINGS, reduced(spark, ("a", "x", "message", 1, ""), route=merge.Route.STREAMED))
+    stored = store.read_with_history(THINGS).where("id = 'a'")
+    store.upsert(THINGS, stored.withColumn("origin", F.lit("corrected")))
+    assert len(store.superseded(THINGS)) == 3
+    assert_rows(store.read(THINGS).where("id = 'a'"), "origin state", [("corrected", "message")])
+
+
+def test_tiny_upserts_neither_rewrite_the_snapshot_nor_list_the_past(spark, store, monkeypatch):
     listed, children = [], files.children
     monkeypatch.setattr(files, "children", lambda s, path: listed.append(path) or children(s, path))
     writer = Store(spark, store.root, max_deltas=3)
