@@ -34,6 +34,7 @@ from opslake.llm.key_tables import (
     sum_over_keys,
     wanted_keys,
 )
+from opslake.llm.numbering import IntegerNumbering
 from opslake.session import checkpointed
 
 # No UTF-8 text holds this byte. It ends a text, and fills the context before its start.
@@ -137,10 +138,10 @@ class ContextTree:
 
 
 def _gram_keys(depth: int) -> Keys:
-    return Keys(partial(_grams, depth=depth), "bigint")
+    return Keys(partial(_grams, depth=depth), IntegerNumbering)
 
 
-def _grams(texts: list[bytes], depth: int) -> tuple[pa.Array, np.ndarray]:
+def _grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Read the eight bytes up to each byte as one big-endian number, and keep its gram."""
     parts = []
     for text in texts:
@@ -148,7 +149,7 @@ def _grams(texts: list[bytes], depth: int) -> tuple[pa.Array, np.ndarray]:
         parts.append(np.ndarray(len(framed) - 7, ">i8", framed, strides=1))
     grams = np.concatenate(parts, dtype=np.int64)
     grams &= 256 ** (depth + 1) - 1
-    return pa.array(grams), offsets_of([len(part) for part in parts])
+    return grams, offsets_of([len(part) for part in parts])
 
 
 def _sharded(grams: DataFrame, shard_grams: int) -> GroupedData:

@@ -13,40 +13,38 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake.llm.kernels import text_slices
-from opslake.operators import joins
+from opslake.llm.numbering import ByteNumbering, IntegerNumbering
 
 BLOCK_BYTES = 24 << 20
 
-_SLICE_BYTES = 2 << 20
 _ROW_BYTES = 32
 _KEYS_AT_ONCE = 1 << 20
 
 
 class Keys(NamedTuple):
-    """A way to split texts into keys, whose Spark type is ``kind``.
+    """A way to split texts into keys, and the ``numbering`` for their type.
 
     ``split`` gives the keys of all texts in a slice and the texts' offsets among them. Every text
     has one key at least.
     """
 
-    split: Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
-    kind: str
+    split: Callable[[list[bytes]], tuple[pa.Array | np.ndarray, np.ndarray]]
+    numbering: type[ByteNumbering] | type[IntegerNumbering]
 
 
 def count_keys(docs: DataFrame, text_column: str, keys: Keys) -> DataFrame:
     """Each ``key`` in the texts with its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tally in _tallies((batch.column(0) for batch in batches), keys):
-            yield from tally.to_batches()
+        return _tallies((batch.column(0) for batch in batches), keys)
 
-    partial = docs.select(text_column).mapInArrow(count, f"key {keys.kind}, count bigint")
+    schema = f"key {keys.numbering.kind}, count bigint"
+    partial = docs.select(text_column).mapInArrow(count, schema)
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -64,10 +62,12 @@ def wanted_keys(blocks: DataFrame, keys: Keys) -> DataFrame:
     """Each ``block`` with each distinct ``key`` of its texts."""
 
     def ask(block: pa.Table) -> pa.Table:
-        distinct = pa.concat_tables(_tallies([block["text"]], keys))["key"].unique()
-        return pa.table({"block": pa.repeat(block["block"][0], len(distinct)), "key": distinct})
+        seen = keys.numbering()
+        for texts in text_slices(block["text"], seen.slice_bytes):
+            seen.numbers(keys.split(texts)[0])
+        return pa.table({"block": pa.repeat(block["block"][0], len(seen.keys)), "key": seen.keys})
 
-    return blocks.groupBy("block").applyInArrow(ask, f"block bigint, key {keys.kind}")
+    return blocks.groupBy("block").applyInArrow(ask, f"block bigint, key {keys.numbering.kind}")
 
 
 def sum_over_keys(blocks: DataFrame, keys: Keys, wanted: DataFrame, table: DataFrame) -> DataFrame:
@@ -78,38 +78,35 @@ def sum_over_keys(blocks: DataFrame, keys: Keys, wanted: DataFrame, table: DataF
     values = table.drop("key").schema
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = answers["key"].combine_chunks()
-        columns = {name: np.append(answers[name].to_numpy(), 0) for name in values.names}
-        parts = []
-        for texts in text_slices(block["text"], 2 * _SLICE_BYTES):
+        seen = keys.numbering()
+        order = np.argsort(seen.numbers(answers["key"].combine_chunks()), kind="stable")
+        # Keys without an answer get higher numbers, and so the zero at the end.
+        columns = {name: np.append(answers[name].to_numpy()[order], 0) for name in values.names}
+        sums = {name: [] for name in ("n_keys", *columns)}
+        for texts in text_slices(block["text"], seen.slice_bytes):
             found, offsets = keys.split(texts)
-            at = pc.index_in(found, known).fill_null(len(known)).to_numpy()
-            sums = {name: np.add.reduceat(own[at], offsets[:-1]) for name, own in columns.items()}
-            parts.append(pa.table({"n_keys": np.diff(offsets), **sums}))
-        return pa.concat_tables(parts).add_column(0, "id", block["id"])
+            at = seen.numbers(found)
+            sums["n_keys"].append(np.diff(offsets))
+            for name, column in columns.items():
+                sums[name].append(np.add.reduceat(column.take(at, mode="clip"), offsets[:-1]))
+        return pa.table({"id": block["id"], **{name: np.concatenate(sums[name]) for name in sums}})
 
-    lookup = table.withColumnRenamed("key", joins.KEY).hint("shuffle_hash")
-    answers = joins.attach(wanted, "key", lookup, "inner")
+    answers = wanted.join(table.hint("shuffle_hash"), "key")
     schema = StructType().add("id", blocks.schema["id"].dataType).add("n_keys", "long")
     grouped = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return grouped.applyInArrow(add_up, StructType(schema.fields + values.fields))
 
 
-def _tallies(columns: Iterable[pa.Array | pa.ChunkedArray], keys: Keys) -> Iterator[pa.Table]:
+def _tallies(columns: Iterable[pa.Array], keys: Keys) -> Iterator[pa.RecordBatch]:
     """Partial counts, each of a bounded number of keys."""
-    held: list[pa.Table] = []
+    seen, counts = keys.numbering(), np.zeros(_KEYS_AT_ONCE, np.int64)
     for column in columns:
-        for texts in text_slices(column, _SLICE_BYTES):
-            tally = keys.split(texts)[0].value_counts()
-            held.append(pa.table(tally.flatten(), names=["key", "count"]))
-            if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                held = [_combined(held)]
-                if len(held[0]) >= _KEYS_AT_ONCE // 2:
-                    yield held.pop()
-    if held:
-        yield _combined(held)
-
-
-def _combined(tallies: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(tallies).group_by("key", use_threads=False)
-    return grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        for texts in text_slices(column, seen.slice_bytes):
+            numbers = seen.numbers(keys.split(texts)[0])
+            if full := len(seen.keys) > _KEYS_AT_ONCE:
+                counts = np.pad(counts, (0, len(seen.keys) - len(counts)))
+            np.add.at(counts, numbers, 1)
+            if full:
+                yield pa.record_batch({"key": seen.keys, "count": counts})
+                seen, counts = keys.numbering(), np.zeros(_KEYS_AT_ONCE, np.int64)
+    yield pa.record_batch({"key": seen.keys, "count": counts[: len(seen.keys)]})

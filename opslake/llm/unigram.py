@@ -19,6 +19,7 @@ from opslake.llm.key_tables import (
     sum_over_keys,
     wanted_keys,
 )
+from opslake.llm.numbering import ByteNumbering
 from opslake.session import checkpointed
 
 
@@ -29,7 +30,7 @@ def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return tokens.values.view(pa.binary()), tokens.offsets.to_numpy().astype(np.int64)
 
 
-_TOKENS = Keys(_tokens, "binary")
+_TOKENS = Keys(_tokens, ByteNumbering)
 
 
 @dataclass(frozen=True)

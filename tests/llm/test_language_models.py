@@ -5,11 +5,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from opslake.llm import jobs
 from opslake.llm.context_tree import ContextTree
+from opslake.llm.numbering import IntegerNumbering
 from opslake.llm.unigram import UnigramModel
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, words
 
@@ -42,7 +44,8 @@ class PlainTree:
                 children += change
                 mixed = max(own, children) + math.log2(1 + 2 ** -abs(own - children)) - 1
             change = mixed - weighted
-            yield (prefix, context[start:]), ((seen[0] + 1 - bit, seen[1] + bit), own, children, mixed)
+            seen = seen[0] + 1 - bit, seen[1] + bit
+            yield (prefix, context[start:]), (seen, own, children, mixed)
 
     def bits(self, text):
         total = 0.0
@@ -56,6 +59,14 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), None]
 
 
+def test_keys_keep_their_numbers_while_the_table_grows():
+    numbering, chance = IntegerNumbering(), np.random.default_rng(1)
+    slices = [chance.integers(0, size, size) << 20 for size in (10, 5_000, 400_000)]
+    numbers = [numbering.numbers(keys) for keys in slices]
+    assert all(np.array_equal(numbering.keys[at], keys) for at, keys in zip(numbers, slices))
+    assert len(numbering.keys) == len(np.unique(np.concatenate(slices)))
+
+
 @pytest.mark.parametrize("depth", [2, 4])
 def test_code_lengths_equal_the_definition_in_many_shards_and_blocks(spark, depth):
     training = [words(seed, 30) for seed in range(12)] + ODD_TEXTS[:-1]
