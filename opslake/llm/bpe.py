@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +27,7 @@ from opslake.llm.pieces import split_pieces
 _NONE = np.iinfo(np.int32).max
 _WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
 _SLICE_BYTES = 2 << 20
+_IDS_AT_ONCE = 1 << 18
 
 
 class PairTable:
@@ -148,28 +151,31 @@ class Tokenizer:
     def _merge_long(self, piece: bytes) -> list[int]:
         """The same merges through a heap, for a piece on which a matrix would be quadratic."""
         size = len(piece)
-        stop_of = dict(enumerate(range(1, size + 1)))
-        start_of = dict(enumerate(range(size), 1))
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(start: int, stop: int) -> None:
-            if (rank := self._ranks.get(piece[start:stop])) is not None:
-                heapq.heappush(heap, (rank, start, stop))
-
-        for start in range(size - 1):
-            offer(start, start + 2)
+        # Where the token that starts at a place stops, or 0; where the one that stops there starts.
+        stop_of, start_of = array("i", range(1, size + 2)), array("i", range(-1, size))
+        heap: list[int] = []
+
+        def entry(start: int) -> int | None:
+            """The pair that starts there, as a number that orders by rank and then by place."""
+            if not 0 < stop_of[start] < size:
+                return None
+            rank = self._ranks.get(piece[start : stop_of[stop_of[start]]])
+            return None if rank is None else rank * size + start
+
+        def offer(*starts: int) -> None:
+            for pair in map(entry, starts):
+                if pair is not None:
+                    heapq.heappush(heap, pair)
+
+        offer(*range(size))
         while heap:
-            _, start, stop = heapq.heappop(heap)
-            middle = stop_of.get(start)
-            if stop_of.get(middle) != stop:
-                continue
-            del stop_of[middle], start_of[middle]
-            stop_of[start], start_of[stop] = stop, start
-            if start:
-                offer(start_of[start], stop)
-            if stop < size:
-                offer(start, stop_of[stop])
-        return [self._ranks[piece[start:stop]] for start, stop in stop_of.items()]
+            pair = heapq.heappop(heap)
+            if pair == entry(start := pair % size):
+                middle = stop_of[start]
+                stop_of[start], stop_of[middle] = stop_of[middle], 0
+                start_of[stop_of[start]] = start
+                offer(start_of[start], start)
+        return [self._ranks[piece[at : stop_of[at]]] for at in range(size) if stop_of[at]]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, *, text_column: str = "text") -> DataFrame:
@@ -190,6 +196,8 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_column: str = "token_id
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        return tokenizer.decode(ids)
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+        cuts = [0, *np.flatnonzero(np.diff(ends // _IDS_AT_ONCE)) + 1, len(ids)]
+        return pa.concat_arrays([tokenizer.decode(ids[a:b]) for a, b in pairwise(cuts)])
 
     return rows.withColumn("decoded", decoded(ids_column))

@@ -51,7 +51,11 @@ def map_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [kernel(part).cast(kind) for part in text_slices(texts, max_bytes, max_rows)]
-        return pa.chunked_array(parts, kind).combine_chunks()
+        values = pa.chunked_array(parts, kind).combine_chunks()
+        # Workers outlive their tasks, and Arrow would keep what they freed from the others.
+        parts.clear()
+        pa.default_memory_pool().release_unused()
+        return values
 
     # The marking only keeps the optimiser from repeating the call for each use of its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text.cast("string"))
