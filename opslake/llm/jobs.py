@@ -49,6 +49,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, dealt out first if they are too few to give every core a task."""
+    docs = read_table(spark, folder, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    if files.too_few_splits(spark, f"{folder}/documents.parquet", cores):
+        return docs.repartition(cores)
+    return docs
+
+
 def held_out(folds: int) -> Column:
     """Whether ``doc_id`` is in the one of so many folds that models don't learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
@@ -67,7 +76,7 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and the lines that it lost."""
-    return remove_repeated_chunks(_documents(spark, folder).select("doc_id", "text"))
+    return remove_repeated_chunks(read_documents(spark, folder).select("doc_id", "text"))
 
 
 def tokenize_documents(
@@ -81,7 +90,7 @@ def tokenize_documents(
         return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
     tokenizer = load_tokenizer(tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, folder), tokenizer), tokenizer).select(
+    return bpe.decode(bpe.encode(read_documents(spark, folder), tokenizer), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),
@@ -91,7 +100,7 @@ def tokenize_documents(
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group at a distance of two bits."""
-    return simhash.near_duplicate_groups(_documents(spark, folder), shingle_words=3, radius=2)
+    return simhash.near_duplicate_groups(read_documents(spark, folder), shingle_words=3, radius=2)
 
 
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +108,7 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
     Both models learn from nine tenths of the documents.
     """
-    docs = _documents(spark, folder).select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     training = docs.where(~held_out(10))
     docs = docs.withColumn("document", identity("doc_id", "text"))
     words = UnigramModel.fit(training)
@@ -125,7 +134,7 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by prototypes learned from four fifths of the documents."""
-    docs = _documents(spark, folder)
+    docs = read_documents(spark, folder)
     predicted = LanguageModel.fit(docs.where(~held_out(5))).predict(docs)
     return predicted.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
@@ -141,12 +150,12 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it stands or with other parameters."""
     benchmark = read_table(spark, folder, "benchmark")
-    return decontamination.flag_contaminated(_documents(spark, folder), benchmark)
+    return decontamination.flag_contaminated(read_documents(spark, folder), benchmark)
 
 
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document declares, and the sentences by which it does."""
-    scanned = scan_licenses(_documents(spark, folder))
+    scanned = scan_licenses(read_documents(spark, folder))
     return scanned.select("doc_id", "licenses", "category", "sentence_ids")
 
 
@@ -159,14 +168,5 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, and whether that is enough to keep it."""
-    scored = with_quality(_documents(spark, folder), read_table(spark, folder, "labels"))
+    scored = with_quality(read_documents(spark, folder), read_table(spark, folder, "labels"))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
-
-
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents, dealt out first if they are too few to give every core a task."""
-    docs = read_table(spark, folder, "documents")
-    cores = spark.sparkContext.defaultParallelism
-    if files.too_few_splits(spark, f"{folder}/documents.parquet", cores):
-        return docs.repartition(cores)
-    return docs
