@@ -82,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     there by the next, so a lost executor never costs an earlier stage.
     """
     work = fresh_folder(spark, "corpus")
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{work}/{name}")
         docs = spark.read.parquet(f"{work}/{name}")
