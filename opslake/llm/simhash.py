@@ -131,22 +131,22 @@ def tile_pairs(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     keys = [F.xxhash64(F.lit(mask), bits.bitwiseAND(mask)) for mask in _bucket_masks(radius)]
     entries = prints.select(bits, F.explode(F.array(*keys)).alias("bucket"))
     sizes = joins.per_key(entries, "bucket", size=F.count("*")).where("size > 1")
-    part = F.pmod(F.xxhash64(bits), F.ceil(F.col("size") / tile_size))
-    tiles = (
+    parts = F.ceil(F.col("size") / tile_size)
+    ones, part = F.bit_count(bits).alias("ones"), F.pmod(F.xxhash64(bits), parts).alias("part")
+    tiles = checkpointed(
         joins.attach(entries, "bucket", sizes, "inner")
-        .groupBy("bucket", F.bit_count(bits).alias("ones"), part.alias("part"))
-        .agg(F.collect_list(bits).alias("tile"))
+        .groupBy("bucket", ones, part)
+        .agg(F.collect_list(bits).alias("tile"), F.max(parts).alias("parts"))
     )
-    tiles = checkpointed(tiles).withColumn("place", F.struct("ones", "part"))
-    within_reach = F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones")
-    left = tiles.select("bucket", within_reach, "place", F.col("tile").alias("left"))
-    right = tiles.select("bucket", "ones", F.col("place").alias("other"), "tile")
-    return (
-        left.join(right, ["bucket", "ones"])
-        .where(F.col("place") <= F.col("other"))
-        .repartition("bucket", "place.part", "other.part")
-        .select("left", F.col("tile").alias("right"))
+    # Every pair of tiles has a join key of its own, so no task gets all pairs of a bucket.
+    sent = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    left = (
+        sent.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(radius))))
+        .where("gap > 0 OR part <= other")
+        .selectExpr("bucket", "ones + gap AS ones", "part", "other", "tile AS left")
     )
+    right = sent.selectExpr("bucket", "ones", "other AS part", "part AS other", "tile AS right")
+    return left.join(right, ["bucket", "ones", "part", "other"]).select("left", "right")
 
 
 def _links(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
