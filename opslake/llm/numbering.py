@@ -21,6 +21,8 @@ class ByteNumbering:
         """The number of each key."""
         encoded = pa.concat_arrays([self.keys, keys]).dictionary_encode()
         known, self.keys = len(self.keys), encoded.dictionary
+        # Arrow would keep the space of its hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return encoded.indices.to_numpy()[known:]
 
 
