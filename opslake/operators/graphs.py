@@ -14,7 +14,8 @@ from opslake.operators import joins
 from opslake.operators.frames import named, stacked
 from opslake.session import checkpointed
 
-_MAX_LEVELS_APART = 16
+_MAX_LEVELS_APART = 8
+_BROADCAST_BYTES = 8 << 20
 
 
 def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFrame:
@@ -22,22 +23,35 @@ def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFr
 
     The walk starts from all nodes, or only from the given ``sources``. A node on a cycle reaches
     itself. Each step extends only the pairs that the step before it found, by one link, so a pair
-    meets the links of its target exactly once however the graph branches and loops.
+    meets the links of its target exactly once however the graph branches and loops. Links that
+    measure small enough are broadcast; more are joined by a shuffle.
     """
     pair = ["source", "target"]
-    links = checkpointed(links.select(*pair).distinct())
+    links = links.select(*pair).distinct()
+    links, seen = _settled(links, size=F.sum(F.octet_length(F.to_json(F.struct(*pair)))))
+    steps = links.toDF("via", "next")
+    if (seen["size"] or 0) <= _BROADCAST_BYTES:
+        steps = F.broadcast(steps)
+
     found = links if sources is None else joins.having(links, "source", sources, "source")
-    levels: list[DataFrame] = []
+    known = None
     for depth in count(1):
-        level = checkpointed(found.select(*pair, F.lit(depth).alias("depth")))
-        if level.isEmpty():
-            return stacked([*levels, level])
-        if len(levels) == _MAX_LEVELS_APART:
-            levels = [checkpointed(stacked(levels).hint("rebalance", *pair))]
-        levels.append(level)
-        onward = joins.matches(level.toDF("start", "via", "depth"), "via", links, "source")
-        onward = onward.select(F.col("start").alias("source"), "target").distinct()
-        found = onward.join(stacked(levels), pair, "left_anti")
+        level, seen = _settled(found, pairs=F.count("*"))
+        paths = level.selectExpr("*", f"{depth} AS depth")
+        known = paths if known is None else known.union(paths)
+        if not seen["pairs"]:
+            return known
+        if depth % _MAX_LEVELS_APART == 0:
+            known = checkpointed(known.hint("rebalance", *pair))
+        found = (
+            level.join(steps, F.expr("target = via"))
+            .selectExpr("source", "next AS target", "true AS new")
+            .union(known.selectExpr(*pair, "false"))
+            .groupBy(*pair)
+            .agg(F.expr("every(new) AS new"))
+            .where("new")
+            .drop("new")
+        )
 
 
 def climb_to_roots(nodes: DataFrame) -> DataFrame:

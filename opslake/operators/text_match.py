@@ -16,21 +16,21 @@ def least_value_containing(words: DataFrame, texts: DataFrame) -> DataFrame:
     """
     least = F.min("value").alias("value")
     words = words.where(F.col("word") != "").select("word").distinct()
-    # There are at most as many lengths as the longest word has characters.
-    lengths = words.agg(F.collect_set(F.length("word"))).scalar()
+    # There are at most as many lengths as the longest word has bytes.
+    lengths = words.agg(F.collect_set(F.octet_length("word"))).scalar()
 
     tokens = texts.where(F.col("value").isNotNull())
     tokens = tokens.select(F.explode(F.split("text", " ")).alias("token"), "value")
     tokens = tokens.groupBy("token").agg(least).withColumn("lengths", lengths)
-    fitting = F.filter("lengths", lambda length: length <= F.length("token"))
-    # Cutting a list of characters takes constant time; cutting the token would scan it each time.
-    starts = F.sequence(F.lit(1), F.size("letters") - F.col("length") + 1)
-    distinct_fragments = F.array_distinct(
-        F.transform(starts, lambda start: F.array_join(F.slice("letters", start, "length"), ""))
+    fitting = F.expr("filter(lengths, length -> length <= octet_length(token))")
+    # Bytes are cut in constant time, and in UTF-8 they match only where whole characters do.
+    distinct_fragments = F.expr(
+        "array_distinct(transform(sequence(1, octet_length(bytes) - length + 1),"
+        " start -> string(substr(bytes, start, length))))"
     )
-    letters = F.split("token", "").alias("letters")
+    as_bytes = F.col("token").cast("binary").alias("bytes")
     fragments = (
-        tokens.select(letters, "value", F.explode(fitting).alias("length"))
+        tokens.select(as_bytes, "value", F.explode(fitting).alias("length"))
         .select(F.explode(distinct_fragments).alias("word"), "value")
         .groupBy("word")
         .agg(least)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from opslake.operators import graphs, joins
+from opslake.operators import graphs
 from opslake.operators.text_match import least_value_containing
 from tests.helpers import assert_rows, frame
 
@@ -31,21 +31,25 @@ def random_links(count):
     [[], [(n, n + 1) for n in range(16)], [(1, 1), (1, 2), (2, 3), (3, 2)], random_links(40)],
     ids=["none", "chain", "cycles", "random"],
 )
-def test_shortest_paths(spark, links):
+def test_shortest_paths(spark, links, monkeypatch):
+    monkeypatch.setattr(graphs, "_MAX_LEVELS_APART", 3)
     rows = frame(spark, "source int, target int", [{"source": a, "target": b} for a, b in links])
     assert_rows(graphs.shortest_paths(rows), "source target depth", breadth_first(links))
 
 
 def test_a_branching_graph_is_walked_from_its_sources_one_link_at_a_time(spark, monkeypatch):
-    joined, matches = [], joins.matches
-    monkeypatch.setattr(joins, "matches", lambda *a: joined.append(matches(*a)) or joined[-1])
+    joined, join = [], type(spark.range(0)).join
+    monkeypatch.setattr(graphs, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(
+        type(spark.range(0)), "join", lambda *sides: joined.append(join(*sides)) or joined[-1]
+    )
     chance = random.Random(1)
     links = [(node, child) for node in range(200) for child in chance.sample(range(200), 3)]
     rows = frame(spark, "source int, target int", [{"source": a, "target": b} for a, b in links])
     expected = [path for path in breadth_first(links) if path[0] < 20]
     found = graphs.shortest_paths(rows, rows.where("source < 20"))
     assert_rows(found, "source target depth", expected)
-    assert sum(step.count() for step in joined) == 3 * len(expected)
+    assert sum(step.count() for step in joined if "via" in step.columns) == 3 * len(expected)
 
 
 def walk_up(parents):
