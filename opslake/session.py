@@ -29,7 +29,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # These three shorten the time that it takes to build and compile a plan.
+    # These shorten the time that it takes to build, describe and compile a plan.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
