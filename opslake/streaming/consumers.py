@@ -144,7 +144,7 @@ def consume_ticket_topic(
     A store without tickets is first filled from the landed pages, if there are any.
     """
     store = Store.at(spark, store)
-    if not store.exists(tables.TICKETS) and isinstance(messages, (str, Landing)):
+    if not store.exists(tables.TICKETS) and not isinstance(messages, (DataFrame, Callable)):
         landing = Landing.at(spark, messages)
         if files.exists(spark, landing.path(TICKET_PAGES)):
             load(store, changes.tickets(landing, keep_raw=True))
