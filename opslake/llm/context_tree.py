@@ -69,7 +69,8 @@ class ContextTree:
     """The ``counts`` of all training grams, and the ``top`` two levels of their tree.
 
     The model reads a text as its words, with A to Z in lower case and one space between them, and
-    then one byte for its end. A null text is empty. A repeated row counts each time.
+    then one byte for its end. A null text is empty. A row that repeats an id and its text counts
+    each time in training, and is scored once.
     """
 
     counts: DataFrame

@@ -106,13 +106,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by the context tree, beside that by word frequencies.
 
-    Both models learn from nine tenths of the documents.
+    Both models learn from nine tenths of the documents. Repeated rows get one result.
     """
     docs = read_documents(spark, folder).select("doc_id", "text")
     training = docs.where(~held_out(10))
     docs = docs.withColumn("document", identity("doc_id", "text"))
     words = UnigramModel.fit(training)
-    base = words.score(docs, id_column="document").dropDuplicates(["document"])
+    base = words.score(docs, id_column="document")
     return (
         ContextTree.fit(training)
         .score(docs, id_column="document")

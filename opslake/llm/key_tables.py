@@ -49,13 +49,17 @@ def count_keys(docs: DataFrame, text_column: str, keys: Keys) -> DataFrame:
 
 
 def in_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes: int) -> DataFrame:
-    """Each row's ``id`` and ``text``, and a ``block`` that it shares with so many bytes of text."""
+    """Each distinct ``id`` and ``text``, and a ``block`` that it shares with so many bytes."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    needed = math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_bytes)
-    count = max(needed, docs.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(count))
-    return rows.withColumn("block", F.coalesce(block, F.lit(0)))
+    row_hash = F.xxhash64("id", "text")
+    groups = rows.groupBy(row_hash).agg(F.max(size).alias("size"), F.count("*").alias("copies"))
+    total, most_copies = groups.agg(F.sum("size"), F.max("copies")).fillna(0).first()
+    if most_copies > 1:
+        # Repeats would all land in one block. A table without any is spared this shuffle.
+        rows = rows.distinct()
+    count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("block", F.pmod(row_hash, F.lit(count)))
 
 
 def wanted_keys(blocks: DataFrame, keys: Keys) -> DataFrame:

@@ -38,7 +38,8 @@ class UnigramModel:
     """The ``counts`` of all training tokens, their ``total`` and how many are ``distinct``.
 
     Tokens are words between ASCII white space with A to Z in lower case, and one end for each
-    text. A null text is empty, and so has only its end. A repeated row counts each time.
+    text. A null text is empty, and so has only its end. A row that repeats an id and its text
+    counts each time in training, and is scored once.
     """
 
     counts: DataFrame

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.llm import jobs
+from opslake.llm import jobs, key_tables
 from opslake.llm.context_tree import ContextTree
 from opslake.llm.numbering import IntegerNumbering
 from opslake.llm.unigram import UnigramModel
@@ -93,13 +93,15 @@ def test_models_without_training_texts_and_repeated_rows(spark):
     docs = docs.withColumns(dict.fromkeys(["block", "key", "id"], F.lit("mine")))
     tree, frequencies = ContextTree.fit(docs.limit(0)), UnigramModel.fit(docs.limit(0))
     scored = tree.score(docs).orderBy("doc_id").collect()
-    assert [row[:3] for row in scored] == [(None, 1, 8.0), (1, 4, 8.0), (1, 4, 8.0)]
+    assert [row[:3] for row in scored] == [(None, 1, 8.0), (1, 4, 8.0)]
     scored = frequencies.score(docs).orderBy("doc_id").collect()
-    assert list(map(tuple, scored)) == [(None, 1, 0, 0.0), (1, 3, 0, 0.0), (1, 3, 0, 0.0)]
+    assert list(map(tuple, scored)) == [(None, 1, 0, 0.0), (1, 3, 0, 0.0)]
+    assert UnigramModel.fit(docs).total == 7
     assert tree.score(docs.limit(0)).count() == frequencies.score(docs.limit(0)).count() == 0
 
 
-def test_the_job_counts_only_the_training_documents(spark, small_feeds, folder):
+def test_the_job_counts_only_the_training_documents(spark, small_feeds, folder, monkeypatch):
+    monkeypatch.setattr(key_tables, "_KEYS_AT_ONCE", 1000)
     texts = [doc.text for doc in jobs.read_table(spark, small_feeds, "documents").collect()]
     texts += ODD_TEXTS * 3
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
