@@ -36,7 +36,8 @@ def remove_repeated_chunks(
 
     A stretch of repeated chunks goes if it has ``min_lines`` lines that are not blank, so a
     heading or a closing brace alone stays. It also goes if it has ``min_words`` words, since a
-    paragraph that nobody wrapped is one line. ``line_chunks`` explains the other parameters.
+    paragraph that nobody wrapped is one line. Lines are never cut, so a passage inside a longer
+    line stays. ``line_chunks`` explains the other parameters.
 
     Every row is kept, with its text replaced. Added are ``removed_lines``, a count, and
     ``removed_spans``, each with the ``first`` and ``last`` line of the original, counted from 1.
