@@ -1,12 +1,10 @@
 """Walking hierarchies of any depth, cycles included, by repeated joins.
 
-Each step is checkpointed, which keeps plans short and spares a lost executor the earlier steps.
+Checkpoints along the way keep plans short and spare a lost executor the earlier steps.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from opslake.operators import joins
 from opslake.operators.frames import named, stacked
 from opslake.session import checkpointed
 
-_MAX_LEVELS_APART = 8
+_LEVELS_PER_CHECKPOINT = 4
 _BROADCAST_BYTES = 8 << 20
 
 
@@ -33,25 +31,27 @@ def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFr
     if (seen["size"] or 0) <= _BROADCAST_BYTES:
         steps = F.broadcast(steps)
 
-    found = links if sources is None else joins.having(links, "source", sources, "source")
-    known = None
-    for depth in count(1):
-        level, seen = _settled(found, pairs=F.count("*"))
-        paths = level.selectExpr("*", f"{depth} AS depth")
-        known = paths if known is None else known.union(paths)
-        if not seen["pairs"]:
-            return known
-        if depth % _MAX_LEVELS_APART == 0:
-            known = checkpointed(known.hint("rebalance", *pair))
-        found = (
-            level.join(steps, F.expr("target = via"))
-            .selectExpr("source", "next AS target", "true AS new")
-            .union(known.selectExpr(*pair, "false"))
-            .groupBy(*pair)
-            .agg(F.expr("every(new) AS new"))
-            .where("new")
-            .drop("new")
-        )
+    first = links if sources is None else joins.having(links, "source", sources, "source")
+    paths = first.selectExpr(*pair, "1 AS depth", "true AS new")
+    while True:
+        for _ in range(_LEVELS_PER_CHECKPOINT - 1):
+            # A lazy checkpoint cuts the plan. Only the last one of a chain is ever written.
+            paths = _one_link_further(paths, steps).checkpoint(eager=False)
+        paths, seen = _settled(_one_link_further(paths, steps), found=F.count_if("new"))
+        if not seen["found"]:
+            return paths.drop("new")
+
+
+def _one_link_further(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Extend the ``new`` paths, and mark as new only those whose pair was unknown."""
+    return (
+        paths.where("new")
+        .join(steps, F.expr("target = via"))
+        .selectExpr("source", "next AS target", "depth + 1 AS depth", "new")
+        .union(paths.selectExpr("source", "target", "depth", "false"))
+        .groupBy("source", "target")
+        .agg(F.expr("min(depth) AS depth"), F.expr("every(new) AS new"))
+    )
 
 
 def climb_to_roots(nodes: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def random_links(count):
     ids=["none", "chain", "cycles", "random"],
 )
 def test_shortest_paths(spark, links, monkeypatch):
-    monkeypatch.setattr(graphs, "_MAX_LEVELS_APART", 3)
+    monkeypatch.setattr(graphs, "_LEVELS_PER_CHECKPOINT", 3)
     rows = frame(spark, "source int, target int", [{"source": a, "target": b} for a, b in links])
     assert_rows(graphs.shortest_paths(rows), "source target depth", breadth_first(links))
 
