@@ -58,7 +58,7 @@ def remove_repeated_chunks(
     def beside_documents(found: DataFrame, how: str) -> DataFrame:
         owner = unused_name(docs, "owner")
         listed = found.groupBy(F.col("doc").alias(owner)).agg(
-            F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(spans)
+            F.sort_array(F.collect_set(F.struct("start", "stop"))).alias(spans)
         )
         rows = docs.join(listed.hint("shuffle_hash"), key == F.col(owner), how).drop(owner)
         return with_computed(rows, lines, F.when(F.isnotnull(spans), F.split(text_column, "\n")))

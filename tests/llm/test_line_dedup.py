@@ -100,6 +100,20 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_the_spans_of_a_repeated_row_are_gathered_once(spark, monkeypatch):
+    stretches = line_dedup._stretches
+
+    def of_few_spans(spans, *rest):
+        few = F.when(F.size(spans) > 3, F.raise_error("a span for each copy")).otherwise(spans)
+        return stretches(few, *rest)
+
+    monkeypatch.setattr(line_dedup, "_stretches", of_few_spans)
+    text = "\n".join(lines(0, 3, 20))
+    result = remove_repeated_chunks(documents(spark, [text] * 400, [1, 2] * 200))
+    counts = result.groupBy("doc_id", "text", "removed_lines").count().collect()
+    assert sorted(counts) == [(1, text, 0, 200), (2, "", 3, 200)]
+
+
 def test_the_job_equals_the_plain_version_without_python(spark, feeds):
     docs = jobs.read_table(spark, feeds, "documents").orderBy("doc_id").collect()
     result = jobs.deduplicate_lines(spark, feeds)
