@@ -127,22 +127,22 @@ class BlockIndex:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    return rows.select(
+    """One ``vector`` for each ``id``, so that the rows of a repeated id never crowd one task."""
+    whole = rows.select(
         F.col(id_column).cast("bigint").alias("id"),
         F.col(vector_column).cast("array<bigint>").alias("vector"),
     ).where(F.isnotnull("id") & F.forall("vector", lambda x: x.isNotNull()))
+    return whole.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors."""
+    """The ids in order, and their vectors."""
+    rows = rows.sort_by("id")
     vectors = rows["vector"].combine_chunks()
-    table = np.zeros((len(rows), 1 + width), np.int64)
-    table[:, 0] = rows["id"].to_numpy()
+    table = np.zeros((len(rows), width), np.int64)
     filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
-    table[:, 1:][filled] = vectors.flatten().to_numpy()
-    table = np.unique(table, axis=0)
-    ids, first = np.unique(table[:, 0], return_index=True)
-    return ids, table[first, 1:]
+    table[filled] = vectors.flatten().to_numpy()
+    return rows["id"].to_numpy(), table
 
 
 def _search_shard(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from opslake.llm import top_k as search_module
 from opslake.llm.top_k import BlockIndex, quantized, top_k
 
 SCHEMA = "vec_id bigint, embedding array<bigint>"
@@ -62,6 +63,19 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
     assert found(spark, [(1, [2**62])], [(2, [8])], 1) == [(1, 1, 2, 2**63 - 1)]
 
 
+def test_a_repeated_id_does_not_swell_its_shard(spark, monkeypatch):
+    search = search_module._search_shard
+
+    def search_few(group, shard, *rest):
+        if max(len(group), len(shard)) > 2:
+            raise ValueError("a row for each copy")
+        return search(group, shard, *rest)
+
+    monkeypatch.setattr(search_module, "_search_shard", search_few)
+    rows = [(1, [3]), *((2, [value]) for value in range(5, 2000))]
+    assert found(spark, rows, rows, 5) == [(1, 1, 2, 15), (2, 1, 1, 15)]
+
+
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001, 0.0155], [], None, [1.0, None], [math.nan], [1.0, -math.inf]]
     rows = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
