@@ -8,6 +8,10 @@ stay two names.
 A bitmap of fixed size, made from the benchmark's windows, drops nearly all of the corpus's windows
 where they are made. It never drops a match, and the benchmark itself is not broadcast, so it may
 be of any size. Texts are not shuffled, and every group is bounded by one item's length.
+
+Many items share a stock phrase, such as "which of the following is true", and many documents hold
+it. Where it is too short to prove a match, it is looked up only for the pairs of a document and an
+item that a rarer window has brought together. That loses no match either.
 """
 
 from __future__ import annotations
@@ -16,12 +20,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.llm import templates
 from opslake.llm.kernels import map_texts
 from opslake.llm.rows import identity, unused_name
+from opslake.operators import joins
 from opslake.session import checkpointed
 
 _BITS_PER_WINDOW = 1024
@@ -44,6 +49,10 @@ class Matching:
     min_tokens: int = 13
     min_share: float = 0.6
 
+    def met_by(self, tokens: Column, length: Column) -> Column:
+        """Whether so many tokens of an item of that length prove a match."""
+        return (tokens >= self.min_tokens) | (tokens / length >= self.min_share)
+
 
 def benchmark_matches(
     docs: DataFrame,
@@ -70,15 +79,14 @@ def benchmark_matches(
         benchmark.select("item_id", windows("text", widths=possible))
         .select("item_id", F.inline("windows"))
         .where(F.col("width") == F.least("length", F.lit(matching.window)))
+        .distinct()
     )
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     found = windows(text_column, widths=widths or [matching.window], bitmap=_bitmap(items, count))
-    hits = (
-        docs.select(F.col(id_column).alias("id"), found)
-        .select("id", F.explode("windows").alias("found"))
-        .join(items, F.col("found.hash") == F.col("hash"))
-    )
-    share = F.col("matched_tokens") / F.col("length")
+    suspects = docs.select(F.col(id_column).alias("id"), found)
+    suspects = checkpointed(suspects.select("id", F.explode("windows").alias("found")))
+    hits = _equal_windows(suspects, checkpointed(_with_stock_phrases(items, matching)))
+    matched, length = F.col("matched_tokens"), F.col("length")
     return (
         _consistent_alignments(hits)
         .select("id", "item_id", "length", "changed", F.explode("tokens").alias("token"))
@@ -87,12 +95,12 @@ def benchmark_matches(
             F.size(F.collect_set("token")).alias("matched_tokens"),
             F.max("changed").alias("reparameterised"),
         )
-        .where((F.col("matched_tokens") >= matching.min_tokens) | (share >= matching.min_share))
+        .where(matching.met_by(matched, length))
         .select(
             F.col("id").alias(id_column),
             "item_id",
             "matched_tokens",
-            share.alias("share"),
+            (matched / length).alias("share"),
             "reparameterised",
         )
     )
@@ -155,16 +163,48 @@ def _bitmap(items: DataFrame, count: int) -> np.ndarray:
     return words.view(np.uint8)
 
 
+def _covered() -> Column:
+    return F.sequence("start", F.col("start") + F.col("width") - 1)
+
+
+def _item() -> Column:
+    return F.struct("item_id", "length")
+
+
+def _with_stock_phrases(items: DataFrame, matching: Matching) -> DataFrame:
+    """Mark as ``stock`` each item's most used windows, as long as together they prove no match."""
+    items = joins.attach(items, "hash", joins.per_key(items, "hash", uses=F.count("*")))
+    so_far = F.count("*").over(Window.partitionBy("item_id", "length").orderBy(F.desc("uses")))
+    proving = (
+        items.withColumn("token", F.explode(_covered()))
+        .groupBy("item_id", "length", "token")
+        .agg(F.max("uses").alias("uses"))
+        .withColumn("enough", matching.met_by(so_far, F.col("length")))
+        .where("enough")
+    )
+    items = joins.attach(items, _item(), joins.per_key(proving, _item(), most=F.max("uses")))
+    return items.withColumn("stock", F.col("uses") > F.col("most")).drop("uses", "most")
+
+
+def _equal_windows(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``found`` window beside its equals in the items that its document may contain."""
+    rare = joins.matches(suspects, "found.hash", items.where(~F.col("stock")), "hash")
+    pairs = rare.select("id", _item().alias("item")).distinct()
+    wanted = joins.matches(pairs, "item", items.where("stock"), _item())
+    wanted = wanted.withColumn("place", F.struct("id", "hash")).drop("id")
+    stock = joins.matches(suspects, F.struct("id", "found.hash"), wanted, "place")
+    return rare.union(stock.select(rare.columns))
+
+
 def _consistent_alignments(hits: DataFrame) -> DataFrame:
     """The item's ``tokens`` that each alignment covers, and whether a slot was ``changed``.
 
     Windows that match as they stand have no slots to check, and form alignments of their own.
     """
     fillings = F.arrays_zip(F.col("slots").alias("asked"), F.col("found.slots").alias("given"))
-    covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     offset = F.col("found.start") - F.col("start")
     alignments = hits.groupBy("id", "item_id", "length", offset, F.size("slots") > 0).agg(
-        F.array_distinct(F.flatten(F.collect_set(covered))).alias("tokens"),
+        F.array_distinct(F.flatten(F.collect_set(_covered()))).alias("tokens"),
         F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"),
     )
 

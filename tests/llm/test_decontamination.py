@@ -74,6 +74,21 @@ def test_a_full_bitmap_loses_nothing(spark, benchmark, monkeypatch):
     assert [(rows[id].n_items, rows[id].item_id) for id in range(2)] == [(2, 0), (0, None)]
 
 
+def test_an_opening_that_all_items_share_pairs_nothing_but_still_counts(spark, monkeypatch):
+    hits, align = [], decontamination._consistent_alignments
+    monkeypatch.setattr(
+        decontamination, "_consistent_alignments", lambda rows: hits.append(rows) or align(rows)
+    )
+    opening = words("opening", 12)
+    items = [f"{opening} item{'x' * number} {words(number, 20)}" for number in range(100)]
+    benchmark = documents(spark, items, [None, *range(1, 100)]).toDF("item_id", "text")
+    texts = [f"{opening} item", items[7], *[opening] * 100]
+    docs = documents(spark, list(map(embedded, texts)), [None, *range(1, len(texts))])
+    found = decontamination.benchmark_matches(docs, benchmark).orderBy("doc_id").collect()
+    assert [row[:3] for row in found] == [(None, None, 13), (1, 7, 33)]
+    assert hits[0].count() == (13 - 7) + (33 - 7)
+
+
 def test_null_and_repeated_ids_clashing_columns_and_empty_tables(spark, benchmark):
     docs = documents(spark, [PROSE, "clean", PROSE, "clean", "clean"], [None, None, 1, 1, 1])
     docs = docs.withColumns(dict.fromkeys(["_document", "item_id", "hash"], F.lit("mine")))
