@@ -13,6 +13,7 @@ from opslake.operators.frames import named, stacked
 from opslake.session import checkpointed
 
 _LEVELS_PER_CHECKPOINT = 4
+_LEVELS_PER_STAGE = 8
 _BROADCAST_BYTES = 8 << 20
 
 
@@ -22,35 +23,51 @@ def shortest_paths(links: DataFrame, sources: DataFrame | None = None) -> DataFr
     The walk starts from all nodes, or only from the given ``sources``. A node on a cycle reaches
     itself. Each step extends only the pairs that the step before it found, by one link, so a pair
     meets the links of its target exactly once however the graph branches and loops. Links that
-    measure small enough are broadcast; more are joined by a shuffle.
+    measure small enough are broadcast, and their steps need no shuffle; more are joined by one.
+    A link with a null end is ignored.
     """
     pair = ["source", "target"]
-    links = links.select(*pair).distinct()
+    links = links.select(*pair).dropna().distinct()
     links, seen = _settled(links, size=F.sum(F.octet_length(F.to_json(F.struct(*pair)))))
+    walk = _walk_in_place if (seen["size"] or 0) <= _BROADCAST_BYTES else _walk_by_shuffles
     steps = links.toDF("via", "next")
-    if (seen["size"] or 0) <= _BROADCAST_BYTES:
-        steps = F.broadcast(steps)
 
     first = links if sources is None else joins.having(links, "source", sources, "source")
     paths = first.selectExpr(*pair, "1 AS depth", "true AS new")
     while True:
-        for _ in range(_LEVELS_PER_CHECKPOINT - 1):
-            # A lazy checkpoint cuts the plan. Only the last one of a chain is ever written.
-            paths = _one_link_further(paths, steps).checkpoint(eager=False)
-        paths, seen = _settled(_one_link_further(paths, steps), found=F.count_if("new"))
+        paths, seen = _settled(walk(paths, steps), found=F.count_if("new"))
         if not seen["found"]:
             return paths.drop("new")
 
 
-def _one_link_further(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Extend the ``new`` paths, and mark as new only those whose pair was unknown."""
-    return (
-        paths.where("new")
-        .join(steps, F.expr("target = via"))
-        .selectExpr("source", "next AS target", "depth + 1 AS depth", "new")
-        .union(paths.selectExpr("source", "target", "depth", "false"))
-        .groupBy("source", "target")
-        .agg(F.expr("min(depth) AS depth"), F.expr("every(new) AS new"))
+def _walk_in_place(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Walk some levels within one stage. A source has no more paths than there are links."""
+    paths, steps = paths.repartition("source"), F.broadcast(steps)
+    both = "stack(2, target, depth, false, next, depth + 1, true) AS (target, depth, new)"
+    for _ in range(_LEVELS_PER_STAGE):
+        reached = paths.join(steps, F.expr("new AND target = via"), "left")
+        paths = _shortest(reached.selectExpr("source", both).where("target IS NOT NULL"))
+    return paths
+
+
+def _walk_by_shuffles(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Walk some levels, sending only the ``new`` paths to meet the links."""
+    for level in range(_LEVELS_PER_CHECKPOINT):
+        # A lazy checkpoint cuts the plan. Only the last one of a chain is ever written.
+        known = paths.checkpoint(eager=False) if level else paths
+        paths = _shortest(
+            known.where("new")
+            .join(steps, F.expr("target = via"))
+            .selectExpr("source", "next AS target", "depth + 1 AS depth", "new")
+            .union(known.selectExpr("source", "target", "depth", "false"))
+        )
+    return paths
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    """One path for each pair, which stays ``new`` only if the pair was unknown."""
+    return paths.groupBy("source", "target").agg(
+        F.expr("min(depth) AS depth"), F.expr("every(new) AS new")
     )
 
 

@@ -31,12 +31,22 @@ def random_links(count):
     [[], [(n, n + 1) for n in range(16)], [(1, 1), (1, 2), (2, 3), (3, 2)], random_links(40)],
     ids=["none", "chain", "cycles", "random"],
 )
-def test_shortest_paths(spark, links, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["in place", "by shuffles"])
+def test_shortest_paths(spark, links, broadcast_bytes, monkeypatch):
     monkeypatch.setattr(graphs, "_LEVELS_PER_CHECKPOINT", 3)
-    rows = frame(spark, "source int, target int", [{"source": a, "target": b} for a, b in links])
+    monkeypatch.setattr(graphs, "_BROADCAST_BYTES", broadcast_bytes)
+    records = [{"source": a, "target": b} for a, b in [*links, (None, 1), (1, None)]]
+    rows = frame(spark, "source int, target int", records)
     assert_rows(graphs.shortest_paths(rows), "source target depth", breadth_first(links))
 
 
+def test_levels_over_broadcast_links_share_one_shuffle(spark):
+    paths = spark.range(9).selectExpr("id AS source", "id + 1 AS target", "1 depth", "id > 0 new")
+    walked = graphs._walk_in_place(paths, spark.range(9).selectExpr("id via", "id + 1 next"))
+    plan = walked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_branching_graph_is_walked_from_its_sources_one_link_at_a_time(spark, monkeypatch):
     joined, join = [], type(spark.range(0)).join
     monkeypatch.setattr(graphs, "_BROADCAST_BYTES", 0)
