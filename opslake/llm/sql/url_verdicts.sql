@@ -9,7 +9,7 @@ WITH rules(verdict, rule_host, rule_path) AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule,
-    coalesce(verdict, if(regexp_matches(host,
+    coalesce(verdict, if(regexp_matches(regexp_extract(host, '^(?:.*@)?(.*?)\.?(?::\d*)?$', 1),
         '(^|\.)(ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.example\.(com|net|org)$'
     ), 'block', 'allow')) AS verdict
 FROM addresses

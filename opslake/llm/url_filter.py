@@ -21,6 +21,8 @@ from opslake.operators import joins
 ALLOW, BLOCK = "allow", "block"
 
 _SITE = "site"
+# What may stand around a site's name in an address: a user name, a final dot and a port.
+_AROUND_SITE = r"\A.*@|\.?:\d*\z|\.\z"
 
 
 def filter_urls(
@@ -40,8 +42,9 @@ def filter_urls(
     A rule has a ``host``, a ``path`` and a ``verdict``, ``allow`` or ``block``. It fits that host
     and its subdomains if the page's path starts with its own. The longest rule that fits wins,
     and at equal length a block. A page that no rule fits has a null rule, and is blocked only if
-    it lies in a ``host`` of ``blocked_sites``. Entries without a host or a known verdict are
-    ignored, as are those whose path doesn't start with a slash; a null path is empty.
+    it lies in a ``host`` of ``blocked_sites``, which a user name, a port or a final dot doesn't
+    hide. Entries without a host or a known verdict are ignored, as are those whose path doesn't
+    start with a slash; a null path is empty.
 
     Lists whose cascade would exceed ``max_bytes`` are joined instead, with the same result.
     """
@@ -79,28 +82,34 @@ def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def _site(host: Column) -> Column:
+    return F.regexp_replace(host, _AROUND_SITE, "")
+
+
 def _key(kind: Column, entry: Column) -> Column:
     return F.concat_ws(" ", kind, entry)
 
 
 def _entries(rules: DataFrame, blocked_sites: DataFrame) -> DataFrame:
-    host = _lower(F.col("host")).alias("host")
+    host = _lower(F.col("host"))
     path = F.coalesce("path", F.lit("")).alias("path")
     return (
         rules.where(F.col("verdict").isin(ALLOW, BLOCK))
-        .select(F.col("verdict").alias("kind"), host, path)
-        .union(blocked_sites.select(F.lit(_SITE), host, F.lit("")))
+        .select(F.col("verdict").alias("kind"), host.alias("host"), path)
+        .union(blocked_sites.select(F.lit(_SITE), _site(host), F.lit("")))
         .where(F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)"))
     )
 
 
 def _candidates(most_labels: int, path_lengths: list[int]) -> Column:
     """All entries that could fit ``host`` and ``path``, as structs whose greatest one wins."""
-    labels = F.split("host", r"\.")
-    counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
-    domains = F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
     lengths = F.filter(F.lit(path_lengths), lambda length: length <= F.length("path"))
 
+    def domains(host: Column) -> Column:
+        labels = F.split(host, r"\.")
+        counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
+        return F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
+
     def candidate(kind: str, entry: Column, priority: Column) -> Column:
         return F.struct(
             priority.alias("priority"),
@@ -112,14 +121,16 @@ def _candidates(most_labels: int, path_lengths: list[int]) -> Column:
     def flat_map(values: Column, function: Callable[[Column], Column]) -> Column:
         return F.flatten(F.transform(values, function))
 
-    def within(domain: Column) -> Column:
+    def rules_within(domain: Column) -> Column:
         def both_verdicts(length: Column) -> Column:
             rule = F.concat(domain, F.left("path", length))
             return F.array(*(candidate(kind, rule, F.length(rule)) for kind in (ALLOW, BLOCK)))
 
-        return F.array_append(flat_map(lengths, both_verdicts), candidate(_SITE, domain, F.lit(0)))
+        return flat_map(lengths, both_verdicts)
 
-    return flat_map(domains, within)
+    host = F.col("host")
+    sites = F.transform(domains(_site(host)), lambda domain: candidate(_SITE, domain, F.lit(0)))
+    return F.concat(flat_map(domains(host), rules_within), sites)
 
 
 def _best_by_join(pages: DataFrame, candidates: Column, listed: DataFrame, best: str) -> DataFrame:

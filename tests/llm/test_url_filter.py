@@ -29,6 +29,10 @@ CASES = {
     "x://É.example.com/de/://b/": ("É.example.com", "/de/://b/", "example.com/de/", "block"),
     "http://www.spam.org/fr/1": ("www.spam.org", "/fr/1", "org/fr/", "allow"),
     "http://www.spam.org/de/1": ("www.spam.org", "/de/1", None, "block"),
+    "http://www.spam.org:8080/": ("www.spam.org:8080", "/", None, "block"),
+    "http://me:word@Spam.org.:80/": ("me:word@spam.org.:80", "/", None, "block"),
+    "http://spam.org./": ("spam.org.", "/", None, "block"),
+    "http://spam.org@good.org/": ("spam.org@good.org", "/", None, "allow"),
     "http://nospam.org/de/1": ("nospam.org", "/de/1", None, "allow"),
     "http://both.test": ("both.test", "", "both.test", "block"),
     "http://" + "a." * 20_000 + "net/": ("a." * 20_000 + "net", "/", "net/", "block"),
