@@ -21,7 +21,9 @@ class Rule(NamedTuple):
 
 
 # Every known sentence holds one of these, in any case. Other sentences are not looked at.
-LEGAL_WORDS = "licen right warrant redistribut permission domain under provided".split()
+LEGAL_WORDS = """
+    licen right warrant redistribut permission domain under provided subject governed advertising
+""".split()
 
 # A sentence with one of these that is not known makes a text's licence unknown rather than absent.
 LICENSE_WORDS = r"licen[cs]ed? under|licen[cs]e agreement|spdx license identifier|copyright"
@@ -35,6 +37,8 @@ SPELLINGS = {
     r"\b(?:gnu )?general public license|\bgnu gpl": "gpl",
     r"\bmozilla public license": "mpl",
     r"\bcreative commons": "cc",
+    r"\bcreativecommons org licenses": "licensed under cc",
+    r"\bcreativecommons org publicdomain zero": "licensed under cc0",
     r"\battribution": "by",
     r"\bnon ?commercial": "nc",
     r"\bshare ?alike": "sa",
@@ -70,11 +74,19 @@ def _versioned(name: str, words: str, category: str, versions: tuple[str, ...])
     return notices | {name: (rf"(?>{words})(?! (?:nc|nd|sa|{known})(?!\S))", category)}
 
 
+def _as_license(word: str) -> str:
+    """A word of several meanings: after "under", before a version, or near talk of a licence."""
+    context = r"(?<=under |licens.{1,200})|(?=\S+ \d(?:\.\d)?(?!\S)|.{1,200}licens)"
+    return f"(?={word})(?:{context}){word}"
+
+
 # Licences that one sentence can grant: their names in a normalised sentence, and their categories.
 _NOTICES = {
-    **_versioned("Apache", "apache(?: software)?(?: license)?", PERMISSIVE, ("2.0",)),
-    "MIT": ("mit", PERMISSIVE),
-    "ISC": ("isc", PERMISSIVE),
+    **_versioned(
+        "Apache", _as_license("apache") + "(?: software)?(?: license)?", PERMISSIVE, ("2.0",)
+    ),
+    "MIT": (_as_license("mit"), PERMISSIVE),
+    "ISC": (_as_license("isc"), PERMISSIVE),
     "BSD-3-Clause": ("(?:bsd 3 clause|3 clause bsd|new bsd)", PERMISSIVE),
     "BSD-2-Clause": ("(?:bsd 2 clause|2 clause bsd|simplified bsd)", PERMISSIVE),
     **_versioned("MPL", "mpl", COPYLEFT, ("2.0",)),
@@ -88,6 +100,16 @@ for _terms, _category in _COMMONS_TERMS.items():
     _name = f"CC {_terms}".upper().replace(" ", "-")
     _NOTICES |= _versioned(_name, f"cc {_terms}", _category, _COMMONS_VERSIONS)
 
+# The headings of licences' full texts: name, version and date of publication.
+_HEADINGS = {
+    "AGPL-3.0": "agpl 3 19 november 2007",
+    "Apache-2.0": r"apache license 2\.0 january 2004",
+    "GPL-2.0": "gpl 2 june 1991",
+    "GPL-3.0": "gpl 3 29 june 2007",
+    "LGPL-2.1": r"lgpl 2\.1 february 1999",
+    "LGPL-3.0": "lgpl 3 29 june 2007",
+}
+
 # Identifiers of the known sentences, with the words that each holds once it is normalised.
 SENTENCES = {
     "copyright": r"copyright (?:c )?\d{4}",
@@ -98,18 +120,21 @@ SENTENCES = {
     "bsd-permission": "redistribution and use in source and binary forms with or without",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software",
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "as-is": r"software is provided(?: by(?: \S+){1,12}?)? as is",
     "later-version": r"or at your option any later version|gpl \S+ or later",
     "unlicense-release": "free and unencumbered software released into the public domain",
     "public-domain": "(?<!not )(?:dedicated|released|placed) (?:to|into|in) the public domain",
     **{f"under-{name}": _UNDER + words for name, (words, _) in _NOTICES.items()},
+    **{f"heading-{name}": words for name, words in _HEADINGS.items()},
 }
 
 # In order: a rule takes its sentences away from those below it.
 _PREAMBLE = "copyright? all-rights-reserved?"
 _BSD = f"{_PREAMBLE} bsd-permission bsd-source bsd-binary"
 RULES = (
+    Rule("BSD-4-Clause", PERMISSIVE, f"{_BSD} bsd-advertising bsd-endorsement as-is?"),
     Rule("BSD-3-Clause", PERMISSIVE, f"{_BSD} bsd-endorsement as-is?"),
     Rule("BSD-2-Clause", PERMISSIVE, f"{_BSD} as-is?"),
     Rule("MIT", PERMISSIVE, f"{_PREAMBLE} mit-permission mit-condition as-is?"),
@@ -121,6 +146,7 @@ RULES = (
         if "GPL-" in name
     ),
     *(Rule(name, kind, f"{_PREAMBLE} under-{name}") for name, (_, kind) in _NOTICES.items()),
+    *(Rule(name, _NOTICES[name][1], f"{_PREAMBLE} heading-{name}") for name in _HEADINGS),
     Rule("Public-Domain", PUBLIC_DOMAIN, "public-domain"),
     Rule("All-Rights-Reserved", PROPRIETARY, "all-rights-reserved"),
 )

@@ -16,6 +16,7 @@ BSD = [
     " without specific prior written permission.",
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" WITHOUT ANY WARRANTIES.',
 ]
+ADVERTISING = "All advertising materials mentioning features or use of this software must name us."
 MIT = [
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this.",
     "The above copyright notice and this permission notice shall be included in all copies.",
@@ -39,6 +40,7 @@ CASES = {
     **LINES,
     "\n * ".join(BSD): (["BSD-3-Clause"], "permissive"),
     "\n".join(BSD[:4] + BSD[5:]): (["BSD-2-Clause"], "permissive"),
+    "\n".join([*BSD[:4], ADVERTISING, *BSD[4:]]): (["BSD-4-Clause"], "permissive"),
     "\n".join(MIT): (["MIT"], "permissive"),
     "\n".join(reversed(MIT)): ([], "unknown"),
     GNU.format("", 2): (["GPL-2.0-or-later"], "copyleft"),
@@ -57,6 +59,17 @@ CASES = {
         "proprietary",
     ),
     "word " * 100_000 + "RELEASED UNDER THE MIT LICENCE": (["MIT"], "permissive"),
+    "Released under MIT": (["MIT"], "permissive"),
+    "Released under the Apache 2.0 terms": (["Apache-2.0"], "permissive"),
+    "License: ISC": (["ISC"], "permissive"),
+    "This file is subject to the GPL.": (["GPL"], "copyleft"),
+    "See https://creativecommons.org/licenses/by-nc/4.0/": (["CC-BY-NC-4.0"], "restricted"),
+    "creativecommons.org/publicdomain/zero/1.0": (["CC0-1.0"], "public-domain"),
+    "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": (["GPL-3.0"], "copyleft"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
+    "Apache License\n  Version 2.0, January 2004": (["Apache-2.0"], "permissive"),
+    "The study was published under the supervision of MIT.": ([], "none"),
+    "The land is governed by the Apache nation, as is their right.": ([], "none"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "Licensed under the Example Works Licence.": ([], "unknown"),
     "They studied at MIT, have a driving licence and were right.": ([], "none"),
