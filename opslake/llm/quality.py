@@ -4,8 +4,9 @@ Words, word pairs and character n-grams are hashed to rows of a learned table. A
 its rows, and a softmax layer turns that into the probability of each of two labels.
 
 Training is stochastic gradient descent in numpy. In each epoch the shards of the labelled sample
-descend side by side from the same model, and their results are averaged. Sample, shards and order
-come from hashes, so the same rows give the same model however they are partitioned.
+descend side by side from the same model. Executors average their results part by part, so only one
+model is ever gathered. Sample, shards and order come from hashes, so the same rows give the same
+model however they are partitioned.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from opslake.session import checkpointed
 _LONGEST_GRAM = 4
 _SHARD_ROWS = 2500
 _MAX_SHARDS = 8
+_MODEL_PARTS = 32
 _SLICE_BYTES = 1 << 17
 _NEGLIGIBLE_ERROR = 1e-4
 
@@ -157,19 +159,27 @@ def _after_epoch(
     repeats = max(1, math.ceil(training.min_steps / count))
     order = F.xxhash64("id", "text", "turn", F.lit(epoch), F.lit(training.seed))
     descend = partial(_descend, model, training, epoch, repeats * count / shards)
-    results = sorted(
+    parts = (
         examples.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
         .select(F.pmod(order, F.lit(shards)).alias("shard"), order.alias("at"), "text", "label")
         .repartition(4 * shards, "shard")
         .sortWithinPartitions("shard", "at")
-        .mapInArrow(descend, "shard bigint, embeddings binary, weights binary, bias binary")
-        .collect()
+        .mapInArrow(descend, "shard bigint, part bigint, values binary")
+        .groupBy("part")
+        .applyInArrow(_mean_of_shards, "part bigint, values binary")
+        .toArrow()
+        .sort_by("part")
     )
-    means = (
-        sum(np.ndarray(old.shape, old.dtype, result[name]) for result in results) / len(results)
-        for name, old in model._asdict().items()
-    )
-    return QualityModel(*means)
+    values = np.frombuffer(b"".join(parts["values"].to_pylist()), np.float32)
+    means = np.split(values, np.cumsum([old.size for old in model])[:-1])
+    return QualityModel(*(mean.reshape(old.shape) for mean, old in zip(means, model)))
+
+
+def _mean_of_shards(copies: pa.Table) -> pa.Table:
+    """One part of the model. Shards are added in order, so that rounding is always the same."""
+    ordered = copies.sort_by("shard")["values"].to_pylist()
+    mean = sum(np.frombuffer(values, np.float32) for values in ordered) / len(ordered)
+    return pa.table({"part": copies["part"][:1], "values": [mean.tobytes()]})
 
 
 def _descend(
@@ -179,7 +189,7 @@ def _descend(
     steps: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Take each shard's rows in order, and return the model that each shard arrives at."""
+    """Take each shard's rows in order, and return in parts the model that it arrives at."""
 
     def examples() -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
@@ -192,8 +202,9 @@ def _descend(
         for step, (_, label, rows) in enumerate(own):
             progress = (epoch + min(step / steps, 1)) / training.epochs
             _step(model, rows, label, training, 1 - progress)
-        parameters = {name: [part.tobytes()] for name, part in model._asdict().items()}
-        yield pa.record_batch({"shard": [shard], **parameters})
+        flat = np.concatenate([parameter.ravel() for parameter in model])
+        for part, values in enumerate(np.array_split(flat, _MODEL_PARTS)):
+            yield pa.record_batch({"shard": [shard], "part": [part], "values": [values.tobytes()]})
 
 
 def _step(
