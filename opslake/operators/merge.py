@@ -20,6 +20,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslake.operators.frames import named
 from opslake.tables import Table
 
 FIRST, LAST = "_first_change", "_last_change"
@@ -115,20 +116,27 @@ def reduce_changes(
         overwrite: Let the last change replace the kept columns too.
     """
     types = dict(changes.dtypes)
-    first = last = _position(route, {name: types[name] for name in order})
+    first = last = _position_parts({name: types[name] for name in order})
     if overwrite:
         # Kept columns follow the least position, so this one falls as the changes get later.
-        first = first.withField("route", F.lit(Route.OVERWRITING.value))
-        for part in ("major", "minor"):
-            first = first.withField(part, F.bitwise_not(last[part]))
-    # Two aggregates for all columns and their positions, which makes the shuffled rows smaller.
+        first = last | {part: F.bitwise_not(last[part]) for part in last if part != "_tie"}
+    # Two aggregates for all columns and what varies of their positions keep shuffled rows small.
     kept, updated = _split_columns(changes.columns, table)
     picks = [
-        F.expr(f"min_by({_struct(FIRST, *kept)}, {FIRST}) AS _kept"),
-        F.expr(f"max_by({_struct(LAST, *updated)}, {LAST}) AS _updated"),
+        F.min_by(F.struct(*named(first), *kept), F.struct(*named(first))).alias("_kept"),
+        F.max_by(F.struct(*named(last), *updated), F.struct(*named(last))).alias("_updated"),
     ]
-    merged = _per_key(changes.withColumns({FIRST: first, LAST: last}), table, picks)
-    return merged.select(*table.keys, "_kept.*", "_updated.*", *table.summed)
+
+    def unpacked(pick: str, position: str, by: Route, names: Sequence[str]) -> list[Column]:
+        parts = {part: F.col(f"{pick}.{part}") for part in last}
+        return [_position(by, parts).alias(position), *(F.col(f"{pick}.{name}") for name in names)]
+
+    return _per_key(changes, table, picks).select(
+        *table.keys,
+        *unpacked("_kept", FIRST, Route.OVERWRITING if overwrite else route, kept),
+        *unpacked("_updated", LAST, route, updated),
+        *table.summed,
+    )
 
 
 def insertions(
@@ -158,16 +166,34 @@ def overlay_sql(table: Table, target: str, changes: str) -> str:
     Only the target's rows with a changed key are merged. The others pass by unshuffled as long
     as Spark finds the changed keys small enough to broadcast.
     """
-    keys = [key for key in table.keys if key != table.placeholder_key]
-    same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in keys)
     untouched, touched = (
-        f"SELECT * FROM {target} old {how} JOIN {changes} new ON {same_key}"
+        f"SELECT * FROM {target} old {how} JOIN {changes} new ON {_same_key(table)}"
         for how in ("ANTI", "SEMI")
     )
     merged = _merge_sql(table, f"({touched} UNION ALL SELECT * FROM {changes})", by_column=True)
     return f"{untouched} UNION ALL {merged}"
 
 
+def not_restated(earlier: DataFrame, later: DataFrame, table: Table) -> DataFrame:
+    """The earlier stored rows that may still have an effect once a later write is merged in.
+
+    A row has none if the later row of its key spans all of its changes, by the same route, or if
+    it is an outdated placeholder. Counters always add up. Only keys and positions are compared.
+    """
+    if table.summed:
+        return earlier
+    restated = (
+        f"new.{FIRST} <= old.{FIRST} AND new.{LAST} >= old.{LAST} "
+        f"AND new.{LAST}.route <= old.{LAST}.route AND old.{OUTRANKED} IS NULL"
+    )
+    if slot := table.placeholder_key:
+        outdated = f"old.{slot} IS NULL AND new.{slot} IS NOT NULL"
+        restated = f"(old.{slot} <=> new.{slot} AND {restated}) OR ({outdated})"
+    condition = F.expr(f"{_same_key(table)} AND ({restated})")
+    # A write that restates a table is as large as that table, however well its files compress.
+    return earlier.alias("old").join(later.hint("merge").alias("new"), condition, "left_anti")
+
+
 def condense(deltas: DataFrame, table: Table) -> DataFrame:
     """Stored changes as one row for each key and route, with the same effect on any target."""
     kept, updated = _split_columns(table.types, table)
@@ -213,18 +239,32 @@ def _picked(function: str, column: str, *order: str) -> Column:
     return F.expr(f"{function}(`{column}`, {position}) AS `{column}`")
 
 
-def _position(route: Route, order: Mapping[str, str]) -> Column:
-    """Ordering columns of any feed in the one shape that stored rows share."""
+def _position_parts(order: Mapping[str, str]) -> dict[str, Column]:
+    """Ordering columns of any feed as the parts of a position that they fill."""
     numbers = [
-        F.unix_micros(name) if data_type == "timestamp" else F.col(name)
+        F.unix_micros(name) if data_type == "timestamp" else F.col(name).cast("bigint")
         for name, data_type in order.items()
         if data_type != "string"
     ]
     texts = [F.col(name) for name, data_type in order.items() if data_type == "string"]
     if len(numbers) > 2 or "string" in list(order.values())[:-1]:
         raise ValueError(f"cannot order changes by {dict(order)}")
-    padding = [F.lit(0)] * (2 - len(numbers))
-    return F.struct(F.lit(route.value), *numbers, *padding, *texts or [F.lit("")]).cast(_POSITION)
+    return dict(zip(("_major", "_minor"), numbers or [F.lit(0)])) | dict(zip(("_tie",), texts))
+
+
+def _position(route: Route, parts: Mapping[str, Column]) -> Column:
+    """A position in the one shape that stored rows share."""
+    padded = {"_major": F.lit(0), "_minor": F.lit(0), "_tie": F.lit(""), **parts}
+    return F.struct(F.lit(route.value), *padded.values()).cast(_POSITION)
+
+
+def _owner_keys(table: Table) -> list[str]:
+    """The key columns that a placeholder shares with the rows that it stands in for."""
+    return [key for key in table.keys if key != table.placeholder_key]
+
+
+def _same_key(table: Table) -> str:
+    return " AND ".join(f"old.{key} <=> new.{key}" for key in _owner_keys(table))
 
 
 def _struct(*columns: str) -> str:
@@ -249,8 +289,11 @@ def _merge_sql(table: Table, rows: str, by_column: bool) -> str:
     shows as outranked is older than any write.
 
     Aggregating ``by_column`` lets Spark skip the columns that a query doesn't use. Aggregating all
-    at once shuffles less when all are needed.
+    at once is less work when all are needed.
     """
+    # A write has hardly more than one row for a key, so aggregating before the shuffle would save
+    # no rows, and would send the positions along once more for each aggregate.
+    rows = f"(SELECT * FROM {rows} DISTRIBUTE BY {', '.join(_owner_keys(table))})"
     kept, updated = _split_columns(table.types, table)
     landed = f"{LAST}.route < {Route.STREAMED.value}"
     aggregates = [f"sum({name}) AS {name}" for name in table.summed]
@@ -303,5 +346,9 @@ def _per_key(rows: DataFrame, table: Table, picks: list[Column]) -> DataFrame:
         return rows.groupBy(*table.keys).agg(*picks)
     others = [f"`{name}`" for name in rows.columns if name != slot]
     visits = rows.selectExpr(*others, *_placeholder_visits(slot))
+    # A visited placeholder is dropped, so the visitor's values need not be shuffled there.
+    at_home = F.expr(f"{slot} IS NOT NULL OR NOT _real")
+    values = [name for name in rows.columns if name not in table.keys]
+    visits = visits.withColumns({name: F.when(at_home, visits[name]) for name in values})
     merged = visits.groupBy(*table.keys).agg(*picks, F.max("_real").alias("_real"))
-    return merged.where(f"{slot} IS NOT NULL OR NOT _real").drop("_real")
+    return merged.where(at_home).drop("_real")

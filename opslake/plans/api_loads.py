@@ -201,18 +201,15 @@ def load_problems_direct(
 def _store_problems(
     landing: Landing, store: Store, reduced: DataFrame, route: merge.Route
 ) -> DataFrame:
-    """Store the delivered triggers, and alongside the problems with all triggers known by now."""
+    """Store the delivered triggers, and then the problems with all triggers known by now."""
     direct = route is merge.Route.OVERWRITING
     as_lookup = monitoring.last_host_lookup if direct else monitoring.trigger_lookup
     had_problems = store.exists(tables.PROBLEMS)
     triggers = changes.triggers(landing)
     with cached(triggers.records) as delivered:
-        known = triggers.reduced()
-        if store.exists(tables.TRIGGERS):
-            known = merge.overlay(store.read_with_history(tables.TRIGGERS), known, tables.TRIGGERS)
-        look_up = partial(monitoring.with_trigger, triggers=as_lookup(known))
-        store_problems = partial(upsert, store, tables.PROBLEMS, look_up(reduced))
-        concurrently(store.spark, [store_problems, partial(load, store, triggers)])
+        load(store, triggers)
+        look_up = partial(monitoring.with_trigger, triggers=as_lookup(store.read(tables.TRIGGERS)))
+        upsert(store, tables.PROBLEMS, look_up(reduced))
         if had_problems:
             look_up_again(store, tables.PROBLEMS, "trigger_id", delivered, look_up, route)
     return store.read(tables.PROBLEMS)

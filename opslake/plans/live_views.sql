@@ -6,9 +6,13 @@ WITH people AS (
         substring_index(lower(display_name), ' ', 1) AS word
     FROM $db.ad_users WHERE NOT is_service_account
 ), cloud AS (
-    SELECT lower(email) AS canonical_email, count(DISTINCT sku_id) AS skus,
-        min_by(struct(upn, display_name, account_enabled, department, job_title),
-            struct(user_id, sku_id)) AS account
+    -- One aggregate for each column, so that Spark shuffles only those that a query uses.
+    SELECT lower(email) AS canonical_email, bigint(size(collect_set(sku_id))) AS skus,
+        min_by(upn, struct(user_id, sku_id)) AS entra_upn,
+        min_by(display_name, struct(user_id, sku_id)) AS entra_display_name,
+        min_by(account_enabled, struct(user_id, sku_id)) AS entra_enabled,
+        min_by(department, struct(user_id, sku_id)) AS entra_department,
+        min_by(job_title, struct(user_id, sku_id)) AS entra_job_title
     FROM $db.ms365_user_licenses GROUP BY ALL
 ), holders AS (
     SELECT split(token, '') AS letters, min(asset_tag) AS tag,
@@ -24,11 +28,10 @@ WITH people AS (
     WHERE word <> '' GROUP BY word
 )
 SELECT sam_account, upn, canonical_email, display_name, first_name, last_name,
-    coalesce(department, account.department) AS department,
-    coalesce(title, account.job_title) AS job_title,
+    coalesce(department, entra_department) AS department,
+    coalesce(title, entra_job_title) AS job_title,
     ou AS ad_ou, enabled AS ad_enabled, locked_out, is_service_account,
-    last_logon AS ad_last_logon, pwd_last_set, account.upn AS entra_upn,
-    account.display_name AS entra_display_name, account.account_enabled AS entra_enabled,
+    last_logon AS ad_last_logon, pwd_last_set, entra_upn, entra_display_name, entra_enabled,
     coalesce(skus, 0) AS license_count, laptop_asset_tag
 FROM people LEFT JOIN cloud USING (canonical_email) LEFT JOIN fragments USING (word);
 

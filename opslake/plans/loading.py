@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opslake.operators import joins, merge
 from opslake.operators.rejects import quarantine_entries
 from opslake.plans.changes import Changes
-from opslake.session import concurrently
+from opslake.session import checkpointed, concurrently
 from opslake.sources.figures import report
 from opslake.sources.landing import Landing
 from opslake.sources.store import Store
@@ -72,10 +72,17 @@ def look_up_again(
 ) -> None:
     """Correct the rows that came by that route and whose ``key`` a lookup feed just delivered.
 
-    Only rows whose looked-up columns come out differently are written.
+    Only rows whose looked-up columns come out differently are written. Each distinct lookup is
+    first tried by itself, so that whole rows are moved only for the keys that prove to be stale.
     """
     values = F.struct(*table.looked_up)
+
+    def changed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        affected = joins.having(rows, key, keys, key).withColumn("_before", values)
+        return look_up(affected).where(values != F.col("_before"))
+
     stored = store.read_with_history(table).where(F.col(merge.FIRST)["route"] == route.value)
-    affected = joins.having(stored, key, delivered, key).withColumn("_before", values)
-    corrected = store.upsert(table, look_up(affected).where(values != F.col("_before")))
+    lookups = stored.select(key, *table.fallbacks, *table.looked_up).distinct()
+    stale = checkpointed(changed(lookups, delivered).select(key))
+    corrected = 0 if stale.isEmpty() else store.upsert(table, changed(stored, stale))
     report(store, table.name, {"lookups corrected": corrected})

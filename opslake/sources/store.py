@@ -3,14 +3,16 @@
 Spark cannot safely overwrite files that it is reading, so every write goes to a new numbered
 folder, and counts once Spark has marked it as finished::
 
-    sdp_tickets/00000001-snapshot/        the whole table
-    sdp_tickets/00000002-delta/           only the rows that a later run changed
-    sdp_tickets/00000034-delta-from2/     the deltas from number 2 on, condensed into one
+    sdp_tickets/00000001-snapshot/          the whole table
+    sdp_tickets/00000002-delta/             only the rows that a later run changed
+    sdp_tickets/00000034-delta-from2/       the deltas from number 2 on, condensed into one
+    sdp_tickets/00000036-promotion-from35/  no rows: delta 35 restates all, and is the snapshot now
 
 A table is its newest snapshot with the later deltas merged in. A small batch into a huge table
 therefore writes little, and a write that is cut short leaves the table as it was. Many small deltas
-are condensed among themselves; the snapshot is rewritten only when they near its size. Nothing is
-ever deleted; see ``Store.superseded``. Each table takes one writer at a time.
+are condensed among themselves; the snapshot is rewritten only when they near its size. A delta that
+restates the whole table, as loading a grown landing folder again does, needs no merging at all.
+Nothing is ever deleted; see ``Store.superseded``. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from opslake.tables import Table
 
 log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"(\d+)-(empty|snapshot|delta)(?:-batch(\d+))?(?:-from(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(empty|snapshot|delta|promotion)(?:-batch(\d+))?(?:-from(\d+))?")
 
 
 class MissingTable(LookupError):
@@ -52,6 +54,9 @@ class _Write(NamedTuple):
         batch_id = int(parts[3]) if parts[3] else None
         return cls(int(parts[1]), parts[2], batch_id, int(parts[4] or parts[1]), f"{folder}/{name}")
 
+    def as_snapshot(self) -> _Write:
+        return self._replace(kind="snapshot")
+
 
 class Store:
     """Stored tables below one root folder.
@@ -139,7 +144,10 @@ class Store:
         if not live or live[-1].kind == "empty":
             return self._write(table, reduced, "snapshot", batch_id)
         written = self._write(table, reduced, "delta", batch_id)
-        self._tidy(table)
+        if written and self._is_restated(table):
+            self._promote(table)
+        else:
+            self._tidy(table)
         return written
 
     def compact(self, table: Table) -> None:
@@ -155,7 +163,7 @@ class Store:
         """Folders that the table no longer needs, for whoever manages retention."""
         live = self._live(table)
         older = (old for old in self._list(table) if live and old.number < live[-1].number)
-        return [old.path for old in older if old not in live]
+        return [old.path for old in older if old not in live and old.covers_from != live[0].number]
 
     def expose(self, database: str, tables: Iterable[Table]) -> None:
         """Show the tables as views in a database of the catalog; a missing one has no rows.
@@ -175,10 +183,12 @@ class Store:
         return f"{self.root}/_checkpoints/{stream_name}"
 
     def _list(self, table: Table) -> list[_Write]:
-        """All writes, finished or not, oldest first."""
+        """All writes, finished or not, oldest first. A promoted delta is given as a snapshot."""
         folder = f"{self.root}/{table.name}"
         names = files.children(self.spark, folder)
-        return sorted(filter(None, (_Write.named(folder, name) for name in names)))
+        writes = sorted(filter(None, (_Write.named(folder, name) for name in names)))
+        promoted = {write.covers_from for write in writes if write.kind == "promotion"}
+        return [write.as_snapshot() if write.number in promoted else write for write in writes]
 
     def _writes(self, table: Table) -> list[_Write]:
         """The writes that may count. They are listed anew only if someone else has begun one."""
@@ -215,13 +225,33 @@ class Store:
             self._columns_at[write.path] = self.spark.read.parquet(write.path).columns
         return self._columns_at[write.path]
 
+    def _bytes(self, write: _Write) -> int:
+        if write.path not in self._bytes_at:
+            self._bytes_at[write.path] = files.size_in_bytes(self.spark, write.path)
+        return self._bytes_at[write.path]
+
+    def _is_restated(self, table: Table) -> bool:
+        """Whether the newest delta alone is the table. A small one is not worth comparing."""
+        *earlier, newest = self._live(table)
+        if 2 * self._bytes(newest) < sum(map(self._bytes, earlier)):
+            return False
+        scan = partial(self._scan, table, earlier[0])
+        return merge.not_restated(scan(earlier), scan([newest]), table).isEmpty()
+
+    def _promote(self, table: Table) -> None:
+        """Make the newest delta the snapshot, where it lies."""
+        number, newest = _next_number(self._writes(table)), self._live(table)[-1]
+        name = f"{number:08d}-promotion-from{newest.number}"
+        promotion = _Write.named(f"{self.root}/{table.name}", name)
+        files.touch(self.spark, self._start_mark(table, number))
+        files.touch(self.spark, f"{promotion.path}/_PROMOTED")
+        self._listed[table.name] = [newest.as_snapshot(), promotion]
+        self._point_views(table)
+
     def _tidy(self, table: Table) -> None:
         """Keep the deltas few and small, without rewriting much for the sake of little."""
         live = self._live(table)
-        for write in live:
-            if write.path not in self._bytes_at:
-                self._bytes_at[write.path] = files.size_in_bytes(self.spark, write.path)
-        snapshot, *sizes = (self._bytes_at[write.path] for write in live)
+        snapshot, *sizes = map(self._bytes, live)
         if sum(sizes) > max(self.min_merge_bytes, snapshot / 2):
             self.compact(table)
         elif len(sizes) >= max(self.max_deltas, 2):
@@ -245,6 +275,11 @@ class Store:
             return scan(live)
         return apply(scan(live[:1]), scan(live[1:]), table)
 
+    def _point_views(self, table: Table) -> None:
+        for database in files.children(self.spark, f"{self.root}/_databases"):
+            if self.spark.catalog.tableExists(f"`{database}`.`{table.name}`"):
+                self._point_view(database, table, self._live(table))
+
     def _point_view(self, database: str, table: Table, live: list[_Write]) -> None:
         folder = files.qualified(self.spark, f"{self.root}/{table.name}")
         columns = ", ".join(merge.stored_types(table))
@@ -285,13 +320,11 @@ class Store:
             (rows if kind == "delta" else _not_deleted(rows, table))
             .observe(written, F.count("*").alias("rows"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(write.path)
+            .parquet(write.path, compression="zstd")
         )
         self._columns_at[write.path] = list(merge.stored_types(table))
         self._listed[table.name] = [*live, write]
-        for database in files.children(self.spark, f"{self.root}/_databases"):
-            if self.spark.catalog.tableExists(f"`{database}`.`{table.name}`"):
-                self._point_view(database, table, self._live(table))
+        self._point_views(table)
         return written.get["rows"]
 
 

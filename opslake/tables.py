@@ -29,6 +29,7 @@ class Table:
         placeholder_key: A key column that is null in stand-in rows. A stand-in goes away as soon
             as the remaining key columns have a real row.
         looked_up: Columns that are filled from a second feed.
+        fallbacks: Columns that they are filled from where that feed has no value.
         deleted_when: A condition that marks a key as gone. Such rows are never read, and vanish
             with their history at the next snapshot, so this suits only changes that come in order.
         clustered_by: Compaction sorts each file by these, so that filters on them skip most of it.
@@ -44,6 +45,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     placeholder_key: str | None = None
     looked_up: tuple[str, ...] = ()
+    fallbacks: tuple[str, ...] = ()
     deleted_when: str | None = None
     clustered_by: tuple[str, ...] = ()
 
@@ -158,6 +160,7 @@ SKUS = Table(
     extras="ingested_at timestamp",
     keys=("sku_id",),
     looked_up=("friendly_name",),
+    fallbacks=("sku_part_number",),
 )
 
 USER_LICENSES = Table(
@@ -203,6 +206,7 @@ PROBLEMS = Table(
     keys=("problem_id",),
     updated=("status", "acknowledged", "recovered_at", "duration_seconds"),
     looked_up=("host_name", "host_technical", "host_group", "problem_name"),
+    fallbacks=("reported_name",),
     clustered_by=("status", "clock"),
 )
 

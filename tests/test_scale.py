@@ -10,9 +10,9 @@ from opslake import session
 from opslake.operators import asset_sheets, joins, merge
 from opslake.plans import api_loads, audits, dashboards, reports
 from opslake.plans.estate import Estate
-from opslake.sources.landing import TICKET_PAGES, Landing
+from opslake.sources.landing import CLOUD_USERS, SKU_NAMES, TICKET_PAGES, Landing
 from opslake.tables import PROBLEMS, USER_LICENSES, USERS
-from tests.helpers import final_plan, land, page, settings
+from tests.helpers import assert_rows, day, final_plan, land, page, settings
 
 # Lets tiny tables behave like ones that are too large to broadcast.
 LARGE = {
@@ -111,6 +111,16 @@ def test_filters_reach_the_files_of_a_stored_table(spark, small_feeds, store):
     assert "GreaterThanOrEqual(clock" in final_plan(reports.problem_trend(spark, store))
 
 
+def test_loading_a_folder_again_leaves_tables_that_are_read_unshuffled(spark, folder, store):
+    account = {"user_id": "u", "user_principal_name": "u@corp.example"}
+    for pull, held in enumerate([[], [{"sku_id": "s"}]], start=1):
+        land(folder, CLOUD_USERS, [{**account, "fetched_at": day(pull), "assigned_licenses": held}])
+        land(folder, SKU_NAMES, [{"sku_id": "s", "friendly_name": "Suite"}] * len(held))
+        licenses = api_loads.sync_user_licenses(spark, folder, store)
+    assert "Exchange" not in final_plan(licenses)
+    assert_rows(licenses, "user_id sku_id friendly_name", [("u", "s", "Suite")])
+
+
 def test_a_feed_with_enough_files_is_not_shuffled(spark, folder):
     for _ in range(spark.sparkContext.defaultParallelism):
         land(folder, TICKET_PAGES, [page(1, None)])

@@ -126,6 +126,34 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_table(spark, store):
     assert store.read(THINGS).count() == 1_000
 
 
+def test_a_write_that_restates_the_table_is_neither_merged_nor_rewritten(spark, store):
+    writer = Store(spark, store.root, min_merge_bytes=0)
+    early = [("a", "first", "old", 1, ""), (None, "first", "old", 1, "")]
+    grown = [*early, ("a", "second", "new", 2, ""), ("b", "first", "new", 2, "")]
+    writer.upsert(THINGS, reduced(spark, *early))
+    before = store.read(THINGS)
+    assert writer.upsert(THINGS, reduced(spark, *grown)) == 3
+    assert len(list(Path(store.root, "things").glob("*/_SUCCESS"))) == 2
+    for reader in (writer, store):
+        assert "Exchange" not in final_plan(reader.read(THINGS))
+        assert_rows(reader.read(THINGS), "id origin state", one_by_one(grown))
+    assert_rows(before, "id origin state", one_by_one(early))
+
+    late = ("b", "earliest", "stale", 0, "")
+    store.upsert(THINGS, reduced(spark, late))
+    for reader in (writer, store):
+        assert_rows(reader.read(THINGS), "id origin state", one_by_one([*grown, late]))
+        assert reader.superseded(THINGS) == [f"{store.root}/things/00000001-snapshot"]
+
+
+@pytest.mark.parametrize("missing", range(3), ids=["first change", "last change", "key"])
+def test_a_write_that_restates_only_a_part_loses_nothing(spark, store, missing):
+    early = [("a", "first", "old", 1, ""), ("a", "second", "new", 2, ""), ("b", "x", "y", 1, "")]
+    store.upsert(THINGS, reduced(spark, *early))
+    store.upsert(THINGS, reduced(spark, *early[:missing], *early[missing + 1 :]))
+    assert_rows(store.read(THINGS), "id origin state", one_by_one(early))
+
+
 def test_a_replayed_batch_does_not_count_twice_even_after_compaction(spark, tmp_path):
     hits = Table("hits", "id string, hits bigint", keys=("id",), summed=("hits",))
     batch = merge.reduce_changes(frame(spark, hits, [{"id": "a", "hits": 1}] * 2), hits)
