@@ -49,6 +49,17 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_parsed(rows: DataFrame, name: str, document: Column) -> DataFrame:
+    """``with_computed`` for a JSON document, which keeps Spark's estimate of the rows' size true.
+
+    That estimate grows with a projected column but not with a generated one, and shrinks when
+    either is dropped. A variant counts as 2 KB, so generating one would make the fields taken from
+    it seem a hundred times smaller than their files, and Spark would broadcast them.
+    """
+    # For an outer generator Spark infers no filter, which would parse the document once more.
+    return rows.withColumn(name, F.array(document)).withColumn(name, F.explode_outer(name))
+
+
 def literal_rows(
     spark: SparkSession, declaration: str, rows: Sequence[Mapping[str, object]]
 ) -> DataFrame:

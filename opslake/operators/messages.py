@@ -17,7 +17,7 @@ from opslake.functions.json_fields import (
     plain_text,
 )
 from opslake.functions.text import is_blank
-from opslake.operators.frames import named, with_computed
+from opslake.operators.frames import named, with_parsed
 from opslake.operators.rejects import accepted
 from opslake.topics import Topic
 
@@ -49,7 +49,7 @@ def subscribed(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 def validate(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """The topics' messages, each with its parsed ``record`` and any ``reason`` to refuse it."""
     allow_repeated_keys(messages.sparkSession)
-    parsed = with_computed(subscribed(messages, topics), "record", _parsed_value())
+    parsed = with_parsed(subscribed(messages, topics), "record", _parsed_value())
     return parsed.withColumn("reason", _refusal(tuple(topics)))
 
 

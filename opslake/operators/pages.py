@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.json_fields import allow_repeated_keys, parse_complete
-from opslake.operators.frames import with_computed
+from opslake.operators.frames import with_parsed
 
 # Records apply in the order in which their pages landed, and within a page from first to last.
 PAGE_ORDER = ("page_id", "record_no")
@@ -45,7 +45,7 @@ def page_records(
         error_voids: A page with an ``error`` member is refused even if it has the list.
     """
     allow_repeated_keys(pages.sparkSession)
-    parsed = with_computed(pages, "page", _parsed_body(member))
+    parsed = with_parsed(pages, "page", _parsed_body(member))
     unpacked = parsed.select(*_page_columns(member, keep_raw, error_voids))
     return (
         unpacked.selectExpr("*", "posexplode_outer(items) AS (index, item)")

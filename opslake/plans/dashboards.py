@@ -151,7 +151,8 @@ def kpis_by_dimension(
             parts.append(values.unpivot(list(ids), names, "measure", "measure_value"))
     if unreached or not parts:
         raise ValueError(f"none of the dimensions {list(by)} has the measures {sorted(unreached)}")
-    return stacked(parts)
+    # Few rows are left by now, yet each task sends back the metrics of the whole plan.
+    return stacked(parts).coalesce(spark.sparkContext.defaultParallelism)
 
 
 def directory_stats(spark: SparkSession, source: Source) -> DataFrame:
