Shuffle only active and newly resolved alerts in stream_active_alerts

Symptom: stream_active_alerts wrote 135 MB of shuffle and read 269 MB for 27 MB of input.
Evidence: Repeated uses of a batch missed its cache, so the 34 MB state shuffle was read six times, and all 700,000 problems went through the trigger join and the upsert although 36,478 were active.
Fix: Each batch is reduced once to its active problems and the stored alerts that it resolves, and that result is reused; only active problems look up their trigger, and only for its host. The stream's state is unchanged and no broadcast is forced.
Effect: at 1 GB of input CPU 1140 -> 595 s, shuffle 1.48 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 303 -> 134 MB; at 6 GB of input CPU 7948 -> 1307 s, shuffle 8.98 -> 2.66 GB, spill 0.72 -> 0.00 GB, read 2.46 -> 2.95 GB, longest task 161 -> 12 s, peak JVM execution memory of a task 1074 -> 369 MB; with hot keys, at 1 GB of input CPU 1148 -> 546 s, shuffle 1.37 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.49 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cache
 
@@ -34,6 +35,9 @@ SEVERITIES = {
 HIGH, DISASTER = 4, 5
 AVAILABILITIES = {"1": "Available", "2": "Unavailable"}
 
+# What a problem can learn from its trigger.
+TRIGGER_FIELDS = ("description", "host_id", "host_name", "host_technical", "host_group")
+
 
 def is_active() -> Column:
     """Whether a problem is still unresolved."""
@@ -97,9 +101,9 @@ def trigger_records(records: DataFrame) -> DataFrame:
     return records.select(*PAGE_ORDER, "reason", *_trigger_columns())
 
 
-def trigger_lookup(triggers: DataFrame) -> DataFrame:
-    """A lookup from trigger id to the ``trigger``, given one row for each."""
-    trigger = F.struct("description", "host_id", "host_name", "host_technical", "host_group")
+def trigger_lookup(triggers: DataFrame, fields: Sequence[str] = TRIGGER_FIELDS) -> DataFrame:
+    """A lookup from trigger id to these fields of the ``trigger``, given one row for each."""
+    trigger = F.struct(*fields)
     return triggers.select(F.col("trigger_id").alias(joins.KEY), trigger.alias("trigger"))
 
 
@@ -118,9 +122,14 @@ def last_host_lookup(triggers: DataFrame) -> DataFrame:
 
 
 def with_trigger(problems: DataFrame, triggers: DataFrame) -> DataFrame:
-    """Add the host and group of each problem's trigger, '' if unknown, and name it after that."""
+    """Add the host and group of each problem's trigger, '' if unknown, and name it after that.
+
+    Of the host's columns, only those that the lookup has are added.
+    """
     place = ("host_name", "host_technical", "host_group")
-    columns = {"host_id": F.col("trigger.host_id"), **{c: or_empty(f"trigger.{c}") for c in place}}
+    host = {"host_id": F.col("trigger.host_id"), **{c: or_empty(f"trigger.{c}") for c in place}}
+    known = triggers.schema["trigger"].dataType.names
+    columns = {name: value for name, value in host.items() if name in known}
     if "reported_name" in problems.columns:
         columns["problem_name"] = F.coalesce("trigger.description", "reported_name")
     return joins.attach(problems, "trigger_id", triggers).withColumns(columns).drop("trigger")

@@ -49,13 +49,19 @@ def stream_active_alerts(
 
     Spark's state store holds a few values for every problem, resolved ones included and without
     a watermark, so that no late poll is dropped or reopens one. It emits only the problems that a
-    batch touched. Only those are written, and only their hosts are counted again.
+    batch touched. Only those that are or were active are written, and only their hosts are counted
+    again.
     """
     landing, store = places(spark, landing, store)
-    triggers = checkpointed(monitoring.trigger_lookup(changes.triggers(landing).state()))
+    triggers = checkpointed(
+        monitoring.trigger_lookup(changes.triggers(landing).state(), ["host_technical"])
+    )
     polls = monitoring.poll_records(landing.stream(MONITOR_PROBLEMS))
     tracked = ["problem_id", "trigger_id", "severity_level", "clock", "status", "acknowledged"]
     states = merge.current_state(polls, PROBLEMS, monitoring.POLL_ORDER).select(*tracked)
+    # If a batch shows the column that it is partitioned by, only its first use in a plan finds it
+    # in the cache. Every other one would run the stateful aggregation again.
+    states = states.select(F.struct("*").alias("problem"))
     store.ensure(ACTIVE_ALERTS)
     run_stream(states, store, ACTIVE_ALERTS.name, partial(_recount, store, triggers), follow)
     store.ensure(ACTIVE_ALERT_COUNTS)
@@ -68,16 +74,29 @@ def _recount(store: Store, triggers: DataFrame, batch: DataFrame, batch_id: int)
         store.upsert(table, merge.reduce_changes(numbered, table, ["batch_id"]))
 
     before = store.read(ACTIVE_ALERTS, extras=True)
-    with cached(batch):
-        states = monitoring.with_trigger(batch, triggers)
-        states = states.withColumn("resolved", ~monitoring.is_active()).select(*before.columns)
-        # A plan runs in its left side's session. The batch's own has no adaptive execution.
-        touched = before.limit(0).union(states)
-        hosts = before.join(touched, "problem_id", "left_semi").union(touched)
-        hosts = hosts.select("host_technical").distinct()
-        neighbours = joins.having(before, "host_technical", hosts, "host_technical")
-        untouched = neighbours.join(touched, "problem_id", "left_anti")
-        active = stacked([untouched, touched.where("NOT resolved"), hosts])
-        # The counts go first, so that a repeated batch still finds the hosts that problems left.
-        write(ACTIVE_ALERT_COUNTS, monitoring.alert_counts_by_host(active))
-        write(ACTIVE_ALERTS, touched)
+    with cached(batch.select("problem.*")) as problems:
+        # With the cache filled, Spark knows the batch's size and won't broadcast a large one.
+        problems.count()
+        with cached(_alert_changes(before, problems, triggers)) as touched:
+            hosts = before.join(touched, "problem_id", "left_semi").union(touched)
+            hosts = hosts.select("host_technical").distinct()
+            neighbours = joins.having(before, "host_technical", hosts, "host_technical")
+            untouched = neighbours.join(touched, "problem_id", "left_anti")
+            active = stacked([untouched, touched.where("NOT resolved"), hosts])
+            # The counts go first, so a repeated batch still finds the hosts that problems left.
+            write(ACTIVE_ALERT_COUNTS, monitoring.alert_counts_by_host(active))
+            write(ACTIVE_ALERTS, touched)
+
+
+def _alert_changes(before: DataFrame, problems: DataFrame, triggers: DataFrame) -> DataFrame:
+    """The active problems with their hosts, and the stored alerts that are ``resolved`` now.
+
+    A resolved problem matters only if it is stored, and then its host is known without a lookup.
+    """
+    resolved = problems.where(~monitoring.is_active()).selectExpr("problem_id AS resolved_id")
+    ended = before.join(resolved, F.expr("problem_id <=> resolved_id"))
+    active = monitoring.with_trigger(problems.where(monitoring.is_active()), triggers)
+    # A plan runs in its left side's session. The batch's own has no adaptive execution.
+    return stacked(
+        [ended.withColumn("resolved", F.lit(True)), active.withColumn("resolved", F.lit(False))]
+    ).select(*before.columns)

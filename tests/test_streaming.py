@@ -6,13 +6,25 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from opslake import tables, topics
 from opslake.sources import landing as feeds
 from opslake.sources.landing import TOPIC_MESSAGES, Landing
 from opslake.sources.store import MissingTable, Store
 from opslake.streaming import alerts, consumers, detections
-from tests.helpers import assert_rows, assert_same, at, by_sql, day, land, message, page, read_feed
+from tests.helpers import (
+    assert_rows,
+    assert_same,
+    at,
+    by_sql,
+    day,
+    land,
+    message,
+    page,
+    read_feed,
+    settings,
+)
 
 TICKETS = topics.TICKETS.name
 
@@ -126,6 +138,58 @@ def test_a_poll_rewrites_only_its_own_problem_and_host(spark, folder, store):
         assert_rows(last_write, "host_technical", [("h0",)])
 
 
+def _poll(problem, trigger, fetched=1, **columns):
+    return {"eventid": problem, "objectid": trigger, "fetched_at": day(fetched), **columns}
+
+
+def _land_triggers(folder, page_id, **hosts):
+    triggers = [{"triggerid": name, "hosts": [{"host": host}]} for name, host in hosts.items()]
+    land(folder, feeds.RPC_PAGES, [page(page_id, {"result": triggers}, rpc_method="trigger.get")])
+
+
+def test_problems_that_were_never_active_are_not_written(spark, folder, store):
+    _land_triggers(folder, 1, a="web", b="mail")
+    for polls in ([_poll(1, "a")], [_poll(2, "a", r_eventid="7"), _poll(3, "b")]):
+        land(folder, feeds.MONITOR_PROBLEMS, polls)
+        counts = alerts.stream_active_alerts(spark, folder, store)
+    assert_rows(counts, "host_technical active_alerts", [("web", 1), ("mail", 1)])
+    for table in (tables.ACTIVE_ALERTS, tables.ACTIVE_ALERT_COUNTS):
+        last_write = spark.read.parquet(str(max(Path(store.root, table.name).iterdir())))
+        assert_rows(last_write, "host_technical", [("mail",)])
+
+
+def test_a_batch_updates_the_state_of_each_problem_once(spark, folder, store, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+
+    def noted(query):
+        progress.extend(query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", noted)
+    _land_triggers(folder, 1, a="web")
+    land(folder, feeds.MONITOR_PROBLEMS, [_poll(number, "a") for number in range(5)])
+    alerts.stream_active_alerts(spark, folder, store)
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in progress) == 5
+
+
+def test_alert_counts_follow_odd_late_and_repeated_polls(spark, folder, store):
+    def counts_after(*polls):
+        land(folder, feeds.MONITOR_PROBLEMS, [*polls, *polls])
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return alerts.stream_active_alerts(spark, folder, store)
+
+    _land_triggers(folder, 1, a="web", b="mail", hostless=None)
+    unknown = [_poll(3, None), _poll(4, "hostless"), _poll(5, "unlisted"), _poll(None, None)]
+    counts = counts_after(_poll(1, "a"), _poll(2, "b"), *unknown, _poll(6, "a", 3, r_eventid="9"))
+    assert_rows(counts, "host_technical active_alerts", [("web", 1), ("mail", 1), ("", 3)])
+
+    _land_triggers(folder, 2, a="proxy", b="relay")
+    resolved = [_poll(problem, None, 2, r_eventid="9") for problem in (2, 3, None)]
+    counts = counts_after(_poll(1, "a", 2), *resolved, _poll(6, "a", 2))
+    assert_rows(counts, "host_technical active_alerts", [("proxy", 1), ("", 2)])
+    assert_rows(store.read(tables.ACTIVE_ALERTS), "problem_id", [(1,), (4,), (5,)])
+
+
 def test_the_crm_consumer_fails_at_once_without_its_tables(spark, small_feeds, store):
     store.ensure(tables.ROLES)
     with pytest.raises(MissingTable, match="dynamics_user_roles"):
