Shuffle only what the measures of kpis_by_dimension read

Symptom: kpis_by_dimension wrote 299 MB of shuffle and read 332 MB for 65 MB of input.
Evidence: Four shared tables were kept with all their columns, so their merges moved 107 MB; the employees were built anew for each use, with a distinct count that shuffled cloud accounts twice; and resolved problems, which no measure counts, went through two joins.
Fix: The shared tables keep only the columns that the measures and the chosen dimensions read, the employees are built once with one aggregation per address, and only active problems are joined to hosts. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1140 -> 868 s, shuffle 3.10 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.60 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 9424 -> 5687 MB; at 6 GB of input CPU 3068 -> 1944 s, shuffle 19.15 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.57 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 5117 -> 6004 MB; with hot keys, at 1 GB of input CPU 1100 -> 738 s, shuffle 3.08 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.60 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 5021 -> 5279 MB.

@@ -38,7 +38,8 @@ def employees(users: DataFrame, licenses: DataFrame) -> DataFrame:
         licenses,
         F.lower("email"),
         cloud=F.min_by(cloud_account, F.struct("user_id", "sku_id")),
-        skus=F.count_distinct("sku_id"),
+        # A distinct count would shuffle the accounts twice. The set holds each product only once.
+        skus=F.size(F.collect_set("sku_id")).cast("bigint"),
     )
     return joins.attach(people(users), "canonical_email", cloud).select(
         "sam_account",
@@ -67,12 +68,14 @@ def employee_master(
     licenses: DataFrame,
     laptops: DataFrame,
     match: Literal["name", "email"] = "name",
+    staff: DataFrame | None = None,
 ) -> DataFrame:
     """``employees`` with the least tag among each one's laptops, as ``laptop_asset_tag``.
 
     Most registers name the holder in free text only. By default a laptop therefore counts when
     that text contains the first word of the person's display name, in any case. This is generous:
     'Ann Lee' matches 'Joanna Ray'. With ``match="email"`` the register's address decides instead.
+    A caller that has the ``employees`` already passes them as ``staff``.
     """
     if match == "name":
         key = F.substring_index(F.lower("display_name"), " ", 1)
@@ -88,7 +91,7 @@ def employee_master(
         )
     else:
         raise ValueError(f"laptops are matched by 'name' or 'email', not by {match!r}")
-    return joins.attach(employees(users, licenses), key, tags)
+    return joins.attach(employees(users, licenses) if staff is None else staff, key, tags)
 
 
 def without_laptop(master: DataFrame, require_cloud_account: bool = False) -> DataFrame:

@@ -212,7 +212,9 @@ def monitoring_kpis(
 ) -> DataFrame:
     """The problem and host measures, whole or ``by`` columns of the hosts."""
     split = Breakdown(hosts, by)
-    alerts = split.linked(problems, "host_technical", "hostname")
+    # Only active problems count in any measure, so the others need not be joined to a host.
+    active = problems.where(is_any_case("status", monitoring.ACTIVE))
+    alerts = split.linked(active, "host_technical", "hostname")
     rows = split.evaluate((alerts, problem_measures(as_of)), (split.own(hosts), host_measures()))
     return rows.select(*rows.drop("avg_alert_age_hours").columns, "avg_alert_age_hours")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opslake.operators import assets, identity, kpis, star
 from opslake.operators.frames import named, side_by_side, stacked
 from opslake.options import DEFAULT_AS_OF, choose
-from opslake.plans.estate import Estate, Source
+from opslake.plans.estate import EMPLOYEES, Columns, Estate, Source
 from opslake.tables import (
     COMPUTERS,
     DEVICES,
@@ -51,6 +51,18 @@ NAMED_DIMENSIONS = {
     "business_unit": "roles.business_unit",
 }
 
+# What the measures read of the tables that several breakdowns share.
+_MEASURED_COLUMNS: Columns = {
+    USERS: """sam_account upn email display_name department enabled pwd_no_expire
+        is_service_account last_logon""".split(),
+    USER_LICENSES: "user_id sku_id email department account_enabled".split(),
+    EMPLOYEES: """sam_account canonical_email display_name department entra_enabled
+        license_count""".split(),
+    HOSTS: ["hostname", "available"],
+    ROLES: ["role_id"],
+}
+_SHARED_SUBJECTS = {"users": USERS, "employees": EMPLOYEES, "hosts": HOSTS, "roles": ROLES}
+
 _FACT_TABLES = {
     "licenses": USER_LICENSES,
     "tickets": TICKETS,
@@ -128,7 +140,8 @@ def kpis_by_dimension(
     Each of ``by`` is one of ``NAMED_DIMENSIONS`` or a column such as ``hosts.location``. It gives a
     row for each of its values and each measure that it reaches, or each of those in ``measures``.
     """
-    estate = Estate(spark, source).sharing(USERS, USER_LICENSES, HOSTS, ROLES)
+    columns = _breakdown_columns(by)
+    estate = Estate(spark, source).sharing(USERS, USER_LICENSES, HOSTS, ROLES, columns=columns)
     subjects = {
         "hosts": partial(monitoring_kpis, as_of=as_of),
         "skus": license_kpis,
@@ -155,6 +168,21 @@ def kpis_by_dimension(
     return stacked(parts).coalesce(spark.sparkContext.defaultParallelism)
 
 
+def _breakdown_columns(by: Sequence[str]) -> Columns:
+    """What the measures and these dimensions read of the shared tables."""
+    columns = dict(_MEASURED_COLUMNS)
+    for dimension in by:
+        subject, _, column = NAMED_DIMENSIONS.get(dimension, dimension).lower().partition(".")
+        table = _SHARED_SUBJECTS.get(subject)
+        if table and column not in columns[table]:
+            columns[table] = [*columns[table], column]
+            if table == EMPLOYEES:
+                # The column may stem from any of theirs.
+                licensed = [name for name in USER_LICENSES.names if name != "friendly_name"]
+                columns |= {USERS: USERS.names, USER_LICENSES: licensed}
+    return columns
+
+
 def directory_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Totals of users, service accounts, disabled users, computers and enabled computers."""
     estate = Estate(spark, source)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from functools import cached_property
 from threading import RLock
@@ -50,6 +50,26 @@ _MERGED |= {
     tables.ACCOUNT_PULLS: changes.account_pulls,
 }
 
+# Stands for ``Estate.employees`` beside the tables whose columns a job names.
+EMPLOYEES = "employees"
+
+Columns = Mapping[Table | str, Sequence[str]]
+
+
+class _Excerpt:
+    """Some columns of a table, computed once however many threads ask for them."""
+
+    def __init__(self, columns: Sequence[str]) -> None:
+        self._columns = columns
+        self._lock = RLock()
+        self._kept: DataFrame | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        with self._lock:
+            if self._kept is None:
+                self._kept = checkpointed(rows.select(*self._columns))
+        return self._kept
+
 
 class Estate:
     """Gives reports their tables from one of three kinds of source.
@@ -65,17 +85,27 @@ class Estate:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self._frames: dict[tuple[Table, bool], DataFrame] = {}
         self._shared: dict[Table, RLock] = {}
+        self._excerpts: dict[Table | str, _Excerpt] = {}
+        self._is_borrowed = isinstance(source, Estate)
         if isinstance(source, Estate):
             self._source, self._frames = source._source, source._frames
-            self._shared = source._shared
+            self._shared, self._excerpts = source._shared, source._excerpts
         elif isinstance(source, (Store, Mapping)):
             self._source = source
         else:
             self._source = Landing.at(spark, source)
 
-    def sharing(self, *shared: Table) -> Estate:
-        """Have these tables merged from raw feeds just once, for a job that reads them often."""
-        for table in shared:
+    def sharing(self, *shared: Table, columns: Columns | None = None) -> Estate:
+        """Have these tables merged from raw feeds just once, for a job that reads them often.
+
+        Spark cannot skip the unused columns of a shared table, so a job may name the ``columns``
+        that it reads, and then gets no others. Naming those of ``EMPLOYEES`` shares them too; the
+        user and licence columns that they stem from must be among the named ones. An estate that
+        was opened on another keeps its tables whole, since other reports read them as well.
+        """
+        if columns and isinstance(self._source, Landing) and not self._is_borrowed:
+            self._excerpts = {table: _Excerpt(names) for table, names in columns.items()}
+        for table in set(shared) - set(self._excerpts):
             self._shared.setdefault(table, RLock())
         return self
 
@@ -103,18 +133,26 @@ class Estate:
     @cached_property
     def employees(self) -> DataFrame:
         """Each person's directory account with their cloud identity."""
-        return identity.employees(self[tables.USERS], self.licenses)
+        users, licenses = self[tables.USERS], self.licenses
+        if EMPLOYEES not in self._excerpts:
+            return identity.employees(users, licenses)
+        # Columns that the job did not name are null here, and are then left out again.
+        whole = merge.conform(users, tables.USERS), merge.conform(licenses, tables.USER_LICENSES)
+        return self._excerpts[EMPLOYEES].of(identity.employees(*whole))
 
     @cached_property
     def employee_master(self) -> DataFrame:
         """The employees with their laptops."""
-        return identity.employee_master(self[tables.USERS], self.licenses, self[tables.LAPTOPS])
+        return identity.employee_master(
+            self[tables.USERS], self.licenses, self[tables.LAPTOPS], staff=self.employees
+        )
 
     def _frame(self, table: Table, lookups: bool) -> DataFrame:
         with self._shared.get(table, nullcontext()):
             if (table, lookups) not in self._frames:
                 self._frames[table, lookups] = self._read(table, lookups)
-        return self._frames[table, lookups]
+        rows = self._frames[table, lookups]
+        return self._excerpts[table].of(rows) if table in self._excerpts else rows
 
     def _read(self, table: Table, lookups: bool) -> DataFrame:
         source = self._source
