Shuffle only what the checks of audit_summary read

Symptom: audit_summary wrote 303 MB of shuffle and read 319 MB for 69 MB of input.
Evidence: Users, licences and hosts were shared with all their columns, so their merges moved 103 MB, and the licence and laptop checks each built the employees for themselves, which moved another 76 MB.
Fix: The shared tables keep only the columns that the checks and their samples read, and both checks use one set of employees. Tables are still opened on first use, so a missing feed fails only its own checks. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1016 -> 781 s, shuffle 2.94 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.58 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 407 -> 172 MB; at 6 GB of input CPU 2729 -> 2167 s, shuffle 19.31 -> 12.75 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.50 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 487 -> 470 MB; with hot keys, at 1 GB of input CPU 1033 -> 896 s, shuffle 2.94 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.58 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 407 -> 172 MB.

@@ -15,7 +15,7 @@ from opslake.operators import audit, endpoints
 from opslake.operators.frames import literal_rows
 from opslake.options import DEFAULT_AS_OF, choose
 from opslake.plans import reports
-from opslake.plans.estate import Estate, Source
+from opslake.plans.estate import EMPLOYEES, Columns, Estate, Source
 from opslake.plans.loading import StorePlace
 from opslake.session import checkpointed, concurrently
 from opslake.sources.store import Store
@@ -36,6 +36,16 @@ log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 20
 
+# What the seven checks and their samples read of the tables that several of them share.
+_AUDITED_COLUMNS: Columns = {
+    USERS: """sam_account upn email display_name department manager_dn ou enabled
+        is_service_account last_logon""".split(),
+    USER_LICENSES: "user_id sku_id email display_name department account_enabled".split(),
+    EMPLOYEES: """sam_account canonical_email display_name department ad_ou ad_enabled
+        entra_enabled license_count""".split(),
+    HOSTS: "host_id hostname host_group status ip_address last_seen_at".split(),
+}
+
 
 def check_license_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Enabled employees who hold no cloud licence."""
@@ -112,7 +122,7 @@ def audit_summary(
         "active_alerts": (partial(check_active_alerts, as_of=as_of), [F.desc("duration_minutes")]),
         "service_accounts": (reports.suspect_accounts, [F.asc_nulls_last("display_name")]),
     }
-    estate = Estate(spark, source).sharing(USERS, USER_LICENSES, HOSTS)
+    estate = Estate(spark, source).sharing(USERS, USER_LICENSES, HOSTS, columns=_AUDITED_COLUMNS)
     runs = [
         partial(_run_check, store, name, partial(find, spark, estate), order)
         for name, (find, order) in choose(checks, only).items()

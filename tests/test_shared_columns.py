@@ -3,10 +3,12 @@
 import pytest
 
 from opslake.operators import identity
-from opslake.plans import dashboards
+from opslake.operators.frames import stacked
+from opslake.plans import audits, dashboards, reports
 from opslake.plans.estate import Estate
 from opslake.sources import landing as feeds
-from opslake.tables import USER_LICENSES, USERS
+from opslake.sources.store import Store
+from opslake.tables import USER_LICENSES, USERS, audit_sample_of
 from tests.helpers import assert_rows, assert_same, day, entry, final_plan, frame, land, page
 
 UNREAD = {"member_of_dns", "object_sid", "job_title", "created_datetime", "hardware", "role_name"}
@@ -117,3 +119,32 @@ def test_licences_are_counted_per_address_in_one_shuffle(spark):
     assert shuffles and not any("sku_id" in line for line in shuffles)
     assert ("license_count", "bigint") in staff.dtypes
     assert_rows(staff, "sam_account license_count", [("ann", 2), ("bob", 0), ("bare", 0)])
+
+
+def test_an_audit_shares_only_the_columns_that_it_reads(spark, odd_feeds, store, checkpoints):
+    summary = audits.audit_summary(spark, odd_feeds, store)
+    assert not UNREAD & set.union(*checkpoints)
+    assert sum({"ad_enabled", "license_count"} <= columns for columns in checkpoints) == 1
+    counts = {
+        "license_gap": 2,
+        "ad_entra_gap": 2,
+        "no_laptop": 4,
+        "shadow_devices": 2,
+        "active_alerts": 2,
+        "service_accounts": 4,
+    }
+    assert_rows(summary, "check_name finding_count", [*counts.items(), ("stale_tickets", -1)])
+
+    def samples(place):
+        return stacked(place.read(audit_sample_of(name)) for name in counts)
+
+    whole = Store(spark, f"{store.root}-whole")
+    audits.audit_summary(spark, Estate(spark, odd_feeds), whole, only=list(counts))
+    assert_same(samples(store), samples(whole))
+
+
+def test_an_audit_leaves_the_callers_estate_whole(spark, odd_feeds):
+    estate = Estate(spark, odd_feeds)
+    audits.audit_summary(spark, estate, only=["service_accounts"])
+    assert estate[USERS].columns == USERS.names
+    assert_rows(reports.service_account_activity(spark, estate), "sam_account", [("svc-backup",)])
